@@ -48,6 +48,16 @@ def plus_micros(time: Column | str, micros: Column | int) -> Column:
     return F.timestamp_add("MICROSECOND", F.lit(micros), time)
 
 
+def from_epoch_micros(micros: Column | str) -> Column:
+    """The time that lies ``micros`` microseconds after 1970-01-01 00:00."""
+    return plus_micros(moment(_EPOCH), _column(micros))
+
+
+def floor_to(time: Column | str, step_us: int) -> Column:
+    """``time`` rounded down to a multiple of ``step_us`` microseconds since 1970."""
+    return plus_micros(time, -F.pmod(epoch_micros(time), F.lit(step_us)))
+
+
 def length_us() -> Column:
     """The length of a row's ``[start_ts, end_ts)`` in microseconds."""
     return micros_between("start_ts", "end_ts")
@@ -104,3 +114,10 @@ def render(time: Column | str) -> Column:
     text = _column(time).cast("string")
     width = F.when(text.contains("."), len("YYYY-MM-DD hh:mm:ss.ffffff")).otherwise(len("YYYY-MM-DD hh:mm:ss"))
     return F.rpad(text, width, "0")
+
+
+def render_iso(time: Column | str) -> Column:
+    """``YYYY-MM-DDThh:mm:ss.ffffffZ``."""
+    text = F.replace(_column(time).cast("string"), F.lit(" "), F.lit("T"))
+    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
+    return F.concat(F.rpad(with_point, len("YYYY-MM-DDThh:mm:ss.ffffff"), "0"), F.lit("Z"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.operators.shards import Cuts, plan_cuts
+from lacuna.operators.shards import Cuts, attach_bounded, plan_cuts
 from lacuna.storage.scratch import is_small, materialize
 
 _SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -114,4 +114,4 @@ def _scan_shards(rows: DataFrame, cuts: Cuts, order: Sequence[str], columns: Map
     located = cuts.locate(cuts.attach(rows), "_position", "_shard")
     carried = located.where("_cuts IS NOT NULL").groupBy(*shard).agg(*summaries).selectExpr(*shard, *carries)
     local = _scan_groups(located.drop("_cuts", "_position"), shard, order, columns)
-    return local.join(carried, shard, "left").withColumns(results)
+    return attach_bounded(local, carried, shard).withColumns(results)

@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, packed, stack
+from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, merge, packed, stack
+from lacuna.operators.lookup import lookup
 from lacuna.operators.ordered import highest_before, scan, total, upcoming
+from lacuna.operators.shards import Cuts
+from lacuna.storage.scratch import is_small, materialize
 
 _RANKS_PER_BLOCK = 32
 _BLOCKS_PER_RUN = 8192
@@ -35,6 +38,23 @@ def flag_overlaps(
     return swept.where("_other_end IS NULL").selectExpr(*probes.columns, met)
 
 
+def nearby(rows: DataFrame, others: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """A part of ``rows`` that includes all that overlap or touch ``others``, ready to be read several times.
+
+    This keeps a small update from shuffling a large table: the update's bounds, once checked to be
+    small, are broadcast and searched while the table is scanned.
+    """
+    if is_small(rows):
+        return rows
+    reach = materialize(merge(others, keys))
+    if not is_small(reach):
+        return materialize(lookup(rows, reach.select(*keys).distinct(), keys, "left_semi"))
+    cuts = Cuts.at(edges(reach), keys, "_at")
+    located = cuts.locate(cuts.locate(cuts.attach(rows), "start_ts", "_before", exclusive=True), "end_ts", "_through")
+    # Starts and ends alternate, so an odd number of earlier bounds means that the row starts inside.
+    return materialize(located.where("_before % 2 = 1 OR _before < _through").select(*rows.columns))
+
+
 def count_overlaps(probes: DataFrame, layers: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """Add to each distinct probe, for each stacked layer, the summed weight of the intervals overlapping it."""
     counts = [f"_started_{name} - _ended_{name} AS {name}" for name in layer_names(layers, keys)]

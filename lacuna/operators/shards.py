@@ -33,6 +33,13 @@ def rows_per_shard(spark: SparkSession, row_count: int) -> int:
     return max(wanted, -(-row_count // MAX_SHARDS))
 
 
+def attach_bounded(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a ``table`` of bounded size by broadcast; a null key is a key like any other."""
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return rows.join(F.broadcast(table.withColumnsRenamed(theirs)), same_key, "left").drop(*theirs.values())
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The positions at which heavy keys are cut. Shard ``n`` runs from cut ``n - 1`` up to cut ``n``."""
@@ -41,9 +48,15 @@ class Cuts:
     keys: Sequence[str]
     longest: int
 
+    @classmethod
+    def at(cls, positions: DataFrame, keys: Sequence[str], position: str) -> Cuts:
+        """Cuts at all the given positions, whose number the caller must have bounded."""
+        table = materialize(positions.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts")))
+        return cls(table, keys, table.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the sorted array ``_cuts`` of each row's key, null for a key that is not cut."""
-        return rows.join(F.broadcast(self.table), list(self.keys), "left")
+        return attach_bounded(rows, self.table, self.keys)
 
     def locate(self, attached: DataFrame, position: str, name: str, exclusive: bool = False) -> DataFrame:
         """Add the shard that holds ``position``, or that ends with it if it is an ``exclusive`` end.
@@ -78,13 +91,11 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], position: str) -> Cuts | Non
     if row_count <= shard_rows:
         return None
     stride = min(_SAMPLES_PER_SHARD, shard_rows)
-    table = materialize(
+    quantiles = (
         rows.selectExpr(*keys, f"{position} AS _cut")
         .sample(stride / shard_rows, seed=0)
         .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_nth") % stride == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
     )
-    longest = table.agg(F.max(F.size("_cuts"))).first()[0]
-    return Cuts(table, keys, longest) if longest else None
+    cuts = Cuts.at(quantiles, keys, "_cut")
+    return cuts if cuts.longest else None

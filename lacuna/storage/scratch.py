@@ -35,9 +35,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/lacuna/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, which cuts the lineage and gives it a true size."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, which cuts the lineage and gives it a true size.
+
+    The table is read back through ``spark``, by default the session of ``rows``.
+    """
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     if (written := _tables_in_scope.get()) is not None:
