@@ -2,7 +2,7 @@
 
 The statements document the queries and serve as their tests. Each lies in the ``sql`` folder beside
 its query, under the query's name. In a statement, ``{{name}}`` stands for the result of another, and
-``WALL_TIME(text)`` for an ISO time with its zone ignored.
+the capitalised functions are the shorthands below.
 """
 
 from __future__ import annotations
@@ -13,8 +13,27 @@ from collections.abc import Callable
 from pathlib import Path
 
 _SHARED_FOLDERS = sorted(Path(__file__).parent.glob("*/sql"))
-_ISO_TIME = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)$"
+
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
+_ISO_TIME = rf"\d{{4}}-\d\d-\d\d([T ]{_CLOCK}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_CLOCK})?)?"
+_SHORTHANDS = {
+    "OVERLAP": "($1.collection_id = $2.collection_id AND $1.start_ts < $2.end_ts AND $2.start_ts < $1.end_ts)",
+    "LENGTH_US": "(epoch_us($1.end_ts) - epoch_us($1.start_ts))",
+    "SHARED_US": "(epoch_us(least($1.end_ts, $2.end_ts)) - epoch_us(greatest($1.start_ts, $2.start_ts)))",
+    "COVER_END": (
+        "if($1 IS NULL, NULL, "
+        "least(date_trunc('second', $1) + INTERVAL 1 SECOND, TIMESTAMP '9999-12-31 23:59:59.999999'))"
+    ),
+    "JSON_LIST": "if(json_type(TRY_CAST($1 AS JSON), $2) = 'ARRAY', json_extract(TRY_CAST($1 AS JSON), $2 || '[*]'), NULL)",
+    "UTC_TIME": (
+        r"(WALL_TIME($1) - coalesce(TRY_CAST(ltrim(regexp_extract($1, '[+-]\d\d:\d\d$'), '+') AS INTERVAL), "
+        "INTERVAL 0 MINUTE))"
+    ),
+    "WALL_TIME": (
+        f"if(regexp_full_match($1, '{_ISO_TIME}') AND $1 >= '0001', "
+        r"TRY_CAST(regexp_replace($1, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP), NULL)"
+    ),
+}
 
 
 def plain_sql(query: Callable) -> str | None:
@@ -22,14 +41,17 @@ def plain_sql(query: Callable) -> str | None:
     folder = Path(inspect.getfile(query)).parent / "sql"
     if not (folder / f"{query.__name__}.sql").exists():
         return None
-    return re.sub(r"WALL_TIME\((\w+)\)", lambda call: _wall_time(call[1]), _expand(query.__name__, [folder, *_SHARED_FOLDERS]))
+    statement = _with_parts(query.__name__, [folder, *_SHARED_FOLDERS])
+    for name in _SHORTHANDS:
+        statement = re.sub(rf"\b({name})\(([^()]*)\)", _spell_out, statement)
+    return statement
 
 
-def _expand(name: str, folders: list[Path]) -> str:
+def _with_parts(name: str, folders: list[Path]) -> str:
     path = next(path for folder in folders if (path := folder / f"{name}.sql").exists())
-    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{_expand(use[1], folders)})", path.read_text())
+    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{_with_parts(use[1], folders)})", path.read_text())
 
 
-def _wall_time(text: str) -> str:
-    readable = f"regexp_full_match({text}, '{_ISO_TIME}') AND NOT starts_with({text}, '0000')"
-    return f"CASE WHEN {readable} THEN TRY_CAST(regexp_replace({text}, '{_ZONE}', '') AS TIMESTAMP) END"
+def _spell_out(call: re.Match) -> str:
+    arguments = call[2].split(", ")
+    return re.sub(r"\$(\d)", lambda place: arguments[int(place[1]) - 1], _SHORTHANDS[call[1]])
