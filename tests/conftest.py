@@ -1,15 +1,23 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from lacuna.operators.shards import ROWS_PER_SHARD_SETTING
 from lacuna.session import build_session
 from lacuna.storage.scratch import SMALL_INPUT_SETTING
+from lacuna.storage.state import StateStore
+from tests.awkward_archive import AwkwardArchive
 from tests.support import settings
 
+# Treat all input as large and cut keys every few rows, as happens to heavy keys on a cluster.
+SHARDED = {SMALL_INPUT_SETTING: "0", ROWS_PER_SHARD_SETTING: "7"}
+QUERIES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,8 +43,7 @@ def data_dir():
 
 @pytest.fixture
 def sharded(spark):
-    """Treat all input as large and cut keys every few rows, as happens to heavy keys on a cluster."""
-    with settings(spark, {SMALL_INPUT_SETTING: "0", ROWS_PER_SHARD_SETTING: "7"}):
+    with settings(spark, SHARDED):
         yield
 
 
@@ -45,3 +52,40 @@ def either_layout(request):
     """Run a test once with whole keys and once with keys cut into shards."""
     if request.param == "sharded":
         request.getfixturevalue("sharded")
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return StateStore(spark, str(tmp_path / "state"))
+
+
+@pytest.fixture(scope="session")
+def archives(spark, data_dir, tmp_path_factory):
+    """The session and folder of each archive: the sample with whole keys, the awkward one in shards."""
+    awkward = tmp_path_factory.mktemp("awkward")
+    AwkwardArchive(seed=1).write(awkward)
+    in_shards = spark.newSession()
+    for name, value in SHARDED.items():
+        in_shards.conf.set(name, value)
+    return {"sample": (spark.newSession(), data_dir / "sf0.01"), "awkward": (in_shards, awkward)}
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, archives):
+    """The runs that the selected tests need, started together because each alone leaves most cores idle."""
+
+    def collect(query, archive):
+        session, folder = archives[archive]
+        return query(session, str(folder)).collect()
+
+    tests = [test for test in request.session.items if "run" in test.fixturenames]
+    wanted = dict.fromkeys((test.callspec.params["query"], test.callspec.params["run"]) for test in tests)
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {case: pool.submit(collect, *case) for case in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def run(request, query, archives, query_runs):
+    """The ``rows`` that the test's ``query`` parameter gives on an archive, and that archive's ``folder``."""
+    return SimpleNamespace(rows=query_runs[query, request.param].result(), folder=archives[request.param][1])

@@ -1,14 +1,26 @@
 """Builders for small test tables, and brute-force models of interval sets."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import groupby
+from types import SimpleNamespace
 
+import duckdb
 import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
+import pyarrow.parquet as pq
+
+from lacuna.plain_sql import plain_sql
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 INTERVALS = "collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
 
 # Half a minute before the clocks of the tests' session zone skip an hour.
@@ -21,11 +33,50 @@ def second(number):
     return ORIGIN + timedelta(seconds=number)
 
 
+def arrow_table(schema, rows):
+    """The given tuples under a DDL schema; missing trailing values are null."""
+    fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (column.split() for column in schema.split(", "))])
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
 def frame(spark, schema, rows):
-    """A DataFrame of the given tuples; missing trailing values are null."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_table(path, schema, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+
+
+def read_table(folder, name):
+    """A Parquet table as a list of records with attribute access."""
+    return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+
+
+def queue_body(payload):
+    return json.dumps({"Message": payload})
+
+
+def database(folder):
+    """An in-process DuckDB with a view of each table in the folder."""
+    connection = duckdb.connect()
+    for path in folder.glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+    return connection
+
+
+def stated_rows(folder, query):
+    """What a query's plain SQL gives, as records with attribute access."""
+    relation = database(folder).sql(plain_sql(query))
+    return [SimpleNamespace(**dict(zip(relation.columns, row))) for row in relation.fetchall()]
+
+
+def comparable(records):
+    """Mappings as a multiset, with floats cut to twelve significant digits."""
+    return Counter(
+        tuple((name, f"{value:.12g}" if isinstance(value, float) else value) for name, value in record.items())
+        for record in records
+    )
 
 
 def rows_of(result, *columns):

@@ -62,7 +62,7 @@ def test_the_number_of_shards_is_bounded(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_join(spark, either_layout, how):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN id div 100 WHEN id < 290 THEN id END AS key")
-    table = frame(spark, "key long, name string", [(0, "hot"), (250, "light"), (999, "unused")])
+    table = frame(spark, "key bigint, name string", [(0, "hot"), (250, "light"), (999, "unused")])
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, ["key"], how))
 
 
