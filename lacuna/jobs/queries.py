@@ -126,6 +126,12 @@ def gap_response_documents(spark: SparkSession, folder: str) -> DataFrame:
     return responses.gap_documents(archive.fork_state().snapshot(), archive.gets, archive.as_of, new_folder(spark, "responses"))
 
 
+def reason_response_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reason answer as a JSON document, or as a file if it is too large."""
+    archive = Archive(spark, folder)
+    return responses.reason_documents(archive.fork_state().snapshot(), archive.gets, new_folder(spark, "responses"))
+
+
 def _weekly_reports(archive: Archive) -> Snapshot:
     return reports.write_reports(archive.fork_state().snapshot(), new_folder(archive.spark, "reports"), archive.as_of)
 

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import times
-from lacuna.operators.ordered import overall, scan, total
 from lacuna.plans import answers
 from lacuna.schemas import COLLECTIONS, GAPS, GET_REQUESTS, REASONS, TOLERANCES
 from lacuna.sources.gets import checked_gap_requests, reason_requests
-from lacuna.storage.filesystem import FileSystem
+from lacuna.storage.documents import render_documents
 from lacuna.storage.quarantine import quarantine, rejects
-from lacuna.storage.scratch import materialize
 from lacuna.storage.state import Snapshot, StateStore
-from lacuna.storage.text_files import ROWS_PER_CHUNK, joined_in_order, path_segment, write_text_files
 
-# The largest response that is returned directly, and the document for an answer without rows.
+# The largest response that is returned directly, and the document for a gap answer without rows.
 MAX_RESPONSE_BYTES = 6 * 1024 * 1024
 NO_GAPS_DOCUMENT = '{"message": "No qualifying time gaps found."}'
 
@@ -51,62 +47,37 @@ def answer_reasons(store: StateStore, gets: DataFrame) -> DataFrame:
 def gap_documents(
     state: Snapshot, gets: DataFrame, as_of: datetime, location: str, size_limit: int = MAX_RESPONSE_BYTES
 ) -> DataFrame:
-    """Each valid gap request's answer as a JSON ``document``, or beyond ``size_limit`` bytes as a ``file_path``.
-
-    Files go to ``<location>/gaps/<collection>/``. Documents are rendered in chunks of bounded size,
-    and only those within the limit are ever put together in memory.
-    """
+    """Each valid gap request's answer as JSON; beyond ``size_limit`` bytes, as a file under ``<location>/gaps``."""
     requests = _valid(checked_gap_requests(gets, state.read(COLLECTIONS)), state)
     rows = answers.gap_answers(requests, state.read(GAPS), state.read(REASONS), as_of)
-    path = F.format_string(f"gaps/%s/%s-{uuid.uuid4().hex}.json", path_segment("collection_id"), "request_id")
-    chunks = materialize(_document_chunks(requests, rows).withColumn("path", path))
-    sized = scan(chunks, ["request_id"], [], size_bytes=overall("sum", "octet_length(text)"))
-    sized = sized.withColumn("_fits", F.col("size_bytes") <= size_limit)
-
-    location = FileSystem(state.store.spark, location).qualified(location)
-    oversized = sized.where("NOT _fits")
-    if not oversized.isEmpty() and (failure := write_text_files(oversized, location).where("error IS NOT NULL").first()):
-        raise OSError(f"could not write {location}/{failure.path}: {failure.error}")
-
-    documents = sized.groupBy("request_id", "tolerance", "size_bytes", "path", "_fits").agg(
-        F.expr("coalesce(sum(row_count), 0) AS gap_count"),
-        F.min_by("first_start", "chunk_no").alias("first_start"),
-        F.max_by("last_end", "chunk_no").alias("last_end"),
-        joined_in_order("chunk_no", "IF(_fits, text, '')").alias("document"),
-    )
-    return documents.select(
+    span = [times.render("start_ts"), times.render("end_ts")]
+    item = F.to_json(F.when(F.col("ongoing"), F.array(*span)).otherwise(F.array(*span, "reason")))
+    frame = {
+        "before": F.lit('{"timeGaps":['),
+        "after": F.format_string('],"gapTolerance":%s}', "tolerance"),
+        "if_empty": F.lit(NO_GAPS_DOCUMENT),
+    }
+    documents = render_documents(requests.withColumns(frame), rows, item, f"{location}/gaps", size_limit)
+    return documents.join(requests, "request_id").select(
         "request_id",
-        "gap_count",
+        F.col("row_count").alias("gap_count"),
         F.col("tolerance").alias("gap_tolerance"),
         times.render("first_start").alias("first_start"),
         times.render("last_end").alias("last_end"),
         "size_bytes",
-        F.expr("IF(_fits, document, NULL) AS document"),
-        F.when(~F.col("_fits"), F.concat(F.lit(f"{location.removeprefix('file:')}/"), "path")).alias("file_path"),
+        "document",
+        "file_path",
     )
 
 
-def _document_chunks(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``text`` of each request's document in numbered chunks."""
-    span = [times.render("start_ts"), times.render("end_ts")]
-    item = F.to_json(F.when(F.col("ongoing"), F.array(*span)).otherwise(F.array(*span, "reason")))
-    items = (
-        scan(rows, ["request_id"], ["start_ts"], _nth=total("1"))
-        .withColumn("_item", item)
-        .groupBy("request_id", F.expr(f"(_nth - 1) div {ROWS_PER_CHUNK} AS chunk_no"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("start_ts").alias("first_start"),
-            F.max_by("end_ts", "_nth").alias("last_end"),
-            joined_in_order("_nth", "IF(_nth = 1, _item, ',' || _item)").alias("_items"),
-        )
-    )
-    framed = scan(items, ["request_id"], [], _last_chunk=overall("max", "chunk_no"))
-    opening = F.expr("""IF(chunk_no = 0, '{"timeGaps":[', '')""")
-    closing = F.expr("""IF(chunk_no = _last_chunk, '],"gapTolerance":' || tolerance || '}', '')""")
-    return (
-        requests.select("request_id", "collection_id", "tolerance")
-        .join(framed, "request_id", "left")
-        .withColumn("text", F.coalesce(F.concat(opening, "_items", closing), F.lit(NO_GAPS_DOCUMENT)))
-        .drop("_items", "_last_chunk")
+def reason_documents(state: Snapshot, gets: DataFrame, location: str, size_limit: int = MAX_RESPONSE_BYTES) -> DataFrame:
+    """Each valid reason request's answer as JSON; beyond ``size_limit`` bytes, as a file under ``<location>/reasons``."""
+    requests = reason_requests(gets).where("status = 'ok'")
+    rows = answers.reason_answers(requests, state.read(REASONS))
+    names = {"start_time": "start_ts", "end_time": "end_ts"}
+    span = [F.translate(times.render(bound), " ", "T").alias(name) for name, bound in names.items()]
+    frame = {"before": F.lit('{"reasons":['), "after": F.lit("]}"), "if_empty": F.lit('{"reasons":[]}')}
+    documents = render_documents(
+        requests.withColumns(frame), rows.withColumnsRenamed(names), F.to_json(F.struct(*span, "reason")), f"{location}/reasons", size_limit
     )
+    return documents.selectExpr("request_id", "row_count AS reason_count", "size_bytes", "document", "file_path")

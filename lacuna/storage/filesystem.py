@@ -8,6 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def for_display(path: str) -> str:
+    """A qualified path as users expect it: local ones without their scheme."""
+    return path.removeprefix("file:")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 

@@ -122,6 +122,19 @@ def test_documents_hold_the_answers(run):
         assert (row.first_start, row.last_end) == ((items[0][0], items[-1][1]) if items else (None, None))
 
 
+@pytest.mark.parametrize("query", [jobs.reason_response_documents])
+def test_reason_documents_hold_the_answers(run):
+    found = sorted(stated_rows(run.folder, jobs.answer_reason_requests), key=lambda row: row.start_time)
+    answers = grouped(
+        (row.request_id, {"start_time": row.start_time.isoformat(), "end_time": row.end_time.isoformat(), "reason": row.reason})
+        for row in found
+    )
+    assert answers.keys() < {row.request_id for row in run.rows}
+    for row in run.rows:
+        assert json.loads(row.document) == {"reasons": answers[row.request_id]}
+        assert (row.reason_count, row.size_bytes) == (len(answers[row.request_id]), len(row.document.encode()))
+
+
 @pytest.mark.parametrize("query", [plans.approx_gap_length_quantiles])
 def test_gap_length_quantiles(run):
     lengths = gap_lengths(run.folder)
