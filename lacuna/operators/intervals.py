@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import times
-from lacuna.operators.ordered import highest_before, latest, scan, total, upcoming
+from lacuna.operators.flatten import flatten_partitions
+from lacuna.operators.ordered import highest_before, latest, overall, scan, total, upcoming
+from lacuna.storage.scratch import is_small
 
 COLLECTION = ("collection_id",)
 BOUNDS = ("start_ts", "end_ts")
@@ -43,6 +45,16 @@ def layer(intervals: DataFrame, name: str, weight: str = "1", keys: Sequence[str
     return intervals.selectExpr(*keys, *BOUNDS, f"{weight} AS {name}")
 
 
+def thinned(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """The same time in fewer intervals: large input is merged inside each task, before any shuffle."""
+    return bounds(intervals, keys) if is_small(intervals) else flatten_partitions(intervals, keys)
+
+
+def presence(intervals: DataFrame, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """A layer of which it only matters whether it holds an instant, not how often."""
+    return layer(thinned(intervals, keys), name, keys=keys)
+
+
 def layer_names(layers: DataFrame, keys: Sequence[str]) -> list[str]:
     """The weight columns of stacked layers."""
     return [column for column in layers.columns if column not in (*keys, *BOUNDS)]
@@ -102,22 +114,31 @@ def depth_profile(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> Dat
 
 def merge(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """The union as maximal intervals: overlapping and touching ones become one."""
-    held = layer(intervals, "held", keys=keys)
+    held = presence(intervals, "held", keys)
     return bounds(classify(held, F.expr("IF(held > 0, true, NULL)"), "_held", keys), keys)
 
 
 def merge_and_count(intervals: DataFrame, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """As :func:`merge`, with the number of rows that went into each interval in column ``name``."""
-    steps = edges(intervals).groupBy(*keys, "_at").agg(F.expr("sum(_side) AS _step"), F.expr("count(*) AS _edges"))
-    depths = scan(steps, keys, ["_at"], _depth=total("_step"), _seen=total("_edges"))
-    turns = depths.where("_depth = 0 OR _depth = _step").withColumnRenamed("_at", "start_ts")
-    spans = scan(turns, keys, ["start_ts"], end_ts=upcoming("start_ts"), _seen_at_end=upcoming("_seen"))
-    return spans.where("_depth > 0").selectExpr(*keys, *BOUNDS, f"(_seen_at_end - _seen + _edges) div 2 AS {name}")
+    swept = scan(
+        bounds(intervals, keys),
+        keys,
+        ["start_ts"],
+        _reach=highest_before("end_ts"),
+        _nth=total("1"),
+        _last_end=overall("max", "end_ts"),
+        _rows=overall("sum", "1"),
+    )
+    # An opener knows where the interval before it ended; the key's totals do for the last one.
+    openers = swept.where("_reach IS NULL OR _reach < start_ts")
+    return scan(openers, keys, ["start_ts"], _end=upcoming("_reach"), _next=upcoming("_nth")).selectExpr(
+        *keys, "start_ts", "coalesce(_end, _last_end) AS end_ts", f"coalesce(_next, _rows + 1) - _nth AS {name}"
+    )
 
 
 def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """The time in both sets, as maximal intervals."""
-    layers = stack(layer(left, "in_left", keys=keys), layer(right, "in_right", keys=keys))
+    layers = stack(presence(left, "in_left", keys), presence(right, "in_right", keys))
     return bounds(classify(layers, F.expr("IF(in_left > 0 AND in_right > 0, true, NULL)"), "_both", keys), keys)
 
 
@@ -126,7 +147,7 @@ def subtract(bases: DataFrame, removed: DataFrame, keys: Sequence[str] = COLLECT
 
     One row per maximal piece of a base, with the base's own columns in the struct ``base``.
     """
-    steps = _steps(layer(removed, "held", keys=keys), keys).selectExpr("*", "false AS _is_base")
+    steps = _steps(presence(removed, "held", keys), keys).selectExpr("*", "false AS _is_base")
     starts = bases.selectExpr(*keys, "start_ts AS _at", "true AS _is_base", packed(bases, keys, "_own"))
     swept = scan(
         stack(steps, starts),

@@ -80,7 +80,6 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns:
     of identical rows can be cut.
     """
     result = [*rows.columns, *columns]
-    rows = rows.selectExpr("*", *[f"{running.value} AS _in_{name}" for name, running in columns.items()])
     if not is_small(rows):
         rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
         order = [*order, "_tie"]
@@ -94,12 +93,16 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
+def _with_inputs(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    return rows.selectExpr("*", *[f"{running.value} AS _in_{name}" for name, running in columns.items()])
+
+
 def _scan_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     window = _window(keys, order)
     added = [f"{run.over_rows.format(value=f'_in_{name}', window=window)} AS {name}" for name, run in columns.items()]
-    return rows.selectExpr("*", *added)
+    return _with_inputs(rows, columns).selectExpr("*", *added)
 
 
 def _scan_shards(rows: DataFrame, cuts: Cuts, order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
@@ -112,6 +115,7 @@ def _scan_shards(rows: DataFrame, cuts: Cuts, order: Sequence[str], columns: Map
         results[name] = F.expr(running.combine.format(local=name, carried=f"_carried_{name}"))
 
     located = cuts.locate(cuts.attach(rows), "_position", "_shard")
-    carried = located.where("_cuts IS NOT NULL").groupBy(*shard).agg(*summaries).selectExpr(*shard, *carries)
+    heavy = _with_inputs(located.where("_cuts IS NOT NULL"), columns)
+    carried = heavy.groupBy(*shard).agg(*summaries).selectExpr(*shard, *carries)
     local = _scan_groups(located.drop("_cuts", "_position"), shard, order, columns)
     return attach_bounded(local, carried, shard).withColumns(results)

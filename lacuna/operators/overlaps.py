@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, merge, packed, stack
+from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, merge, packed, stack, thinned
 from lacuna.operators.lookup import lookup
 from lacuna.operators.ordered import highest_before, scan, total, upcoming
 from lacuna.operators.shards import Cuts
@@ -25,7 +25,7 @@ def flag_overlaps(
     probes: DataFrame, others: DataFrame, name: str, keys: Sequence[str] = COLLECTION, touching: bool = False
 ) -> DataFrame:
     """Add the boolean ``name``: whether one of ``others`` overlaps the probe, or is ``touching`` it."""
-    reaches = others.groupBy(*keys, "start_ts").agg(F.max("end_ts").alias("_other_end"))
+    reaches = thinned(others, keys).withColumnRenamed("end_ts", "_other_end")
     swept = scan(
         stack(probes, reaches),
         keys,

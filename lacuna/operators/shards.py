@@ -72,13 +72,15 @@ class Cuts:
             located = located.withColumn(name, F.expr(found))
         return located
 
-    def clip(self, intervals: DataFrame, first: str, last: str) -> DataFrame:
-        """Narrow ``[start_ts, end_ts)`` to the shards ``first`` to ``last`` of cuts made along time."""
+    def split(self, intervals: DataFrame) -> DataFrame:
+        """One piece of ``[start_ts, end_ts)`` for each ``_shard`` that it meets, for cuts made along time."""
+        located = self.locate(self.locate(self.attach(intervals), "start_ts", "_head"), "end_ts", "_tail", exclusive=True)
+        pieces = located.selectExpr(*intervals.columns, "explode(sequence(_head, _tail)) AS _shard")
         narrowed = {
-            "start_ts": F.expr(f"greatest(start_ts, get(_cuts, int({first}) - 1))"),
-            "end_ts": F.expr(f"least(end_ts, get(_cuts, int({last})))"),
+            "start_ts": F.expr("greatest(start_ts, get(_cuts, _shard - 1))"),
+            "end_ts": F.expr("least(end_ts, get(_cuts, _shard))"),
         }
-        return self.attach(intervals).withColumns(narrowed).drop("_cuts")
+        return self.attach(pieces).withColumns(narrowed).drop("_cuts")
 
 
 def plan_cuts(rows: DataFrame, keys: Sequence[str], position: str) -> Cuts | None:

@@ -16,6 +16,8 @@ from lacuna.sources.registry import extents, with_extent
 
 # Sketches with 2^14 registers are off by about 0.8%.
 _SKETCH_BITS = 14
+# Copies of an event sort next to each other, so a scan drops them without a shuffle of its own.
+_FIRST_COPY = "event_id IS DISTINCT FROM _last_id"
 
 
 def inventory(events: DataFrame) -> DataFrame:
@@ -29,9 +31,10 @@ def interval_findings(events: DataFrame, collections: DataFrame) -> DataFrame:
     """The ingest events whose time range is invalid, out of place, repeated or overlapping."""
     valid = "start_ts <= end_ts"
     compared = scan(
-        distinct_events(events.where(INGEST), *BOUNDS),
+        events.where(INGEST).select("event_id", *COLLECTION, *BOUNDS),
         COLLECTION,
         [*BOUNDS, "event_id"],
+        _last_id=previous("event_id"),
         _before=previous(f"IF({valid}, struct(start_ts, end_ts), NULL)"),
         _reach=highest_before(f"IF({valid}, end_ts, NULL)"),
     )
@@ -43,7 +46,7 @@ def interval_findings(events: DataFrame, collections: DataFrame) -> DataFrame:
         duplicate="_before = struct(start_ts, end_ts)",
         overlap="_reach > start_ts",
     )
-    rated = with_extent(compared, extents(collections), "left")
+    rated = with_extent(compared.where(_FIRST_COPY), extents(collections), "left")
     return rated.select("event_id", "collection_id", rule.alias("rule_name")).where("rule_name IS NOT NULL")
 
 
@@ -82,9 +85,10 @@ def bounding_granules(gaps: DataFrame, events: DataFrame) -> DataFrame:
 
 def late_arrivals(events: DataFrame) -> DataFrame:
     """How often, and by how much at worst, granules arrive after newer data of their collection."""
-    arrivals = distinct_events(events.where(f"{INGEST} AND start_ts IS NOT NULL"), "received_at", "start_ts")
     # Events received together are taken by rising start, so none of them can make another late.
-    fronts = scan(arrivals.drop("event_id"), COLLECTION, ["received_at", "start_ts"], _front=highest_before("start_ts"))
+    order = ["received_at", "start_ts", "event_id"]
+    arrivals = events.where(f"{INGEST} AND start_ts IS NOT NULL").select(*COLLECTION, *order)
+    fronts = scan(arrivals, COLLECTION, order, _last_id=previous("event_id"), _front=highest_before("start_ts")).where(_FIRST_COPY)
     behind_us = F.when(F.col("_front") > F.col("start_ts"), times.micros_between("start_ts", "_front"))
     return fronts.groupBy("collection_id").agg(
         F.count("*").alias("event_count"), F.count(behind_us).alias("late_count"), F.max(behind_us).alias("max_behind_us")

@@ -52,7 +52,7 @@ def weekly_backlog(collections: DataFrame, events: DataFrame, as_of: datetime) -
     """Per collection and week of arrival, the watched time newly covered and the time still missing."""
     spans = extents(collections).withColumn("end_ts", F.least("end_ts", times.moment(as_of)))
     arrivals = covers(events.where(INGEST)).withColumn("week_start", times.period_start("received_at", "week"))
-    first_covered = clip(with_extent(winners(arrivals, "week_start", F.min), spans), "extent_start", "extent_end")
+    first_covered = clip(with_extent(winners(arrivals, ["week_start"], first=True), spans), "extent_start", "extent_end")
     weeks = (
         stack(first_covered.select("collection_id", "week_start", times.length_us().alias("_us")), arrivals.select("collection_id", "week_start"))
         .groupBy("collection_id", "week_start")
@@ -67,7 +67,7 @@ def weekly_backlog(collections: DataFrame, events: DataFrame, as_of: datetime) -
 def fill_times(gaps: DataFrame, events: DataFrame, since: datetime) -> DataFrame:
     """How much of each gap the granules received ``since`` filled, when they began to, and when it closed."""
     arrivals = covers(events.where(INGEST).where(F.col("received_at") >= times.moment(since)))
-    tiles = overlay(gaps, winners(arrivals, "received_at", F.min))
+    tiles = overlay(gaps, winners(arrivals, ["received_at"], first=True))
     return tiles.groupBy("base.gap_id", "collection_id").agg(
         F.sum(F.when(F.col("mark").isNotNull(), times.length_us()).otherwise(0)).alias("filled_us"),
         F.expr("min(mark.received_at) AS first_fill_at"),

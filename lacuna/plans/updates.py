@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import times
-from lacuna.operators.intervals import BOUNDS, COLLECTION, bounds, classify, layer, merge, stack, subtract
+from lacuna.operators.intervals import BOUNDS, COLLECTION, bounds, classify, layer, merge, presence, stack, subtract
 from lacuna.operators.overlaps import count_overlaps, flag_overlaps, join_disjoint, nearby
 from lacuna.operators.precedence import winners
 from lacuna.sources.granules import DELETE, INGEST, covers, distinct_events
@@ -22,7 +22,7 @@ def gaps_from_scratch(collections: DataFrame, events: DataFrame) -> DataFrame:
 
 def remaining_gaps(gaps: DataFrame, ingested: DataFrame) -> DataFrame:
     """The gap time outside the ``ingested`` covers, as maximal intervals."""
-    layers = stack(layer(gaps, "in_gap"), layer(ingested, "covered"))
+    layers = stack(layer(gaps, "in_gap"), presence(ingested, "covered"))
     return bounds(classify(layers, F.expr("IF(in_gap > 0 AND covered = 0, true, NULL)"), "_missing"))
 
 
@@ -57,8 +57,7 @@ def last_words(changes: DataFrame, order: Sequence[str], keys: Sequence[str] = C
 
     ``changes`` are covers with a ``kind``. On ties in ``order``, a deletion comes after an ingest.
     """
-    ranked = changes.withColumn("_word", F.struct(*order, F.expr(f"{DELETE} AS is_gap")))
-    return winners(ranked, "_word", F.max, keys).select(*keys, *BOUNDS, "_word.is_gap")
+    return winners(changes.withColumn("is_gap", F.expr(DELETE)), [*order, "is_gap"], ["is_gap"], keys)
 
 
 def overrule(gaps: DataFrame, words: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from lacuna.functions import times
 from lacuna.jobs.backfill import rejected_listings
 from lacuna.jobs.gap_table import rejected_events, replace_gaps, rewrite_gaps, update_gaps
 from lacuna.jobs.messages import set_failures_aside
-from lacuna.operators.intervals import BOUNDS, COLLECTION, merge, stack
+from lacuna.operators.intervals import merge, stack
 from lacuna.operators.overlaps import nearby
 from lacuna.operators.precedence import winners
 from lacuna.plans.deliveries import judge_decoded
@@ -110,6 +110,5 @@ def _apply_in_order(state: Snapshot, table: Table, changes: DataFrame) -> list[C
     standing = nearby(state.read(table), incoming)
     # A decision beats a copy of the change that made it, so redeliveries do nothing.
     contenders = stack(standing.withColumn("stands", F.lit(True)), incoming.withColumn("stands", F.lit(False)))
-    ranked = contenders.withColumn("_rank", F.struct("sequence", "tiebreak", "is_gap", "stands"))
-    decided = materialize(winners(ranked, "_rank").select(*COLLECTION, *BOUNDS, "_rank.*"))
+    decided = materialize(winners(contenders, ["sequence", "tiebreak", "is_gap", "stands"]))
     return [rewrite(table, standing, decided), update_gaps(state, overrule, decided.where("NOT stands"))]

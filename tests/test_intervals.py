@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lacuna.functions.times import OPEN_END
+from lacuna.functions.times import OPEN_END, from_epoch_micros, length_us
 from lacuna.operators import intervals, overlaps
 from lacuna.operators.precedence import winners
 from tests.support import (
@@ -22,6 +22,7 @@ from tests.support import (
     runs,
     second,
     seconds_of,
+    settings,
 )
 
 LOOSE = random_intervals(Random(2), 110)
@@ -111,8 +112,8 @@ def test_join_overlapping(build):
     assert rows_of(overlaps.join_overlapping(build(OTHERS), build(distinct), "match"), *MATCH) == pairs(OTHERS, distinct)
 
 
-@pytest.mark.parametrize("pick, best", [(F.max, max), (F.min, min)])
-def test_winners(spark, either_layout, pick, best):
+@pytest.mark.parametrize("best", [max, min])
+def test_winners(spark, either_layout, best):
     random = Random(6)
     nested = [("hot", second(200 - reach), second(201 + reach)) for reach in range(0, 150, 5)]
     rows = [(*row, random.randrange(500)) for row in LOOSE_WITH_COPIES + nested]
@@ -121,11 +122,20 @@ def test_winners(spark, either_layout, pick, best):
         for instant in seconds_of([row]):
             expected[instant] = best(expected.get(instant, row[3]), row[3])
 
-    result = rows_of(winners(frame(spark, f"{INTERVALS}, priority int", rows), "priority", pick))
+    result = rows_of(winners(frame(spark, f"{INTERVALS}, priority int", rows), ["priority"], first=best is min))
     assert max(seconds_of(result.elements()).values()) == 1
     assert {instant: row[3] for row in result for instant in seconds_of([row])} == expected
 
 
+def test_winners_of_deep_nests_across_several_chunks(spark):
+    depth = 300_000
+    nests = spark.range(3 * depth).selectExpr(f"string(id div {depth}) AS collection_id", f"id % {depth} AS priority")
+    bounds = {"start_ts": from_epoch_micros("priority"), "end_ts": from_epoch_micros(2 * depth - F.col("priority"))}
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        won = winners(nests.withColumns(bounds), ["priority"]).groupBy("collection_id", "priority").agg(F.sum(length_us()).alias("us"))
+        assert rows_of(won.groupBy("us").count()) == Counter([(2, 3 * depth)])
+
+
 def test_cut_by_calendar_ends_exclusively(spark):
     rows = frame(spark, INTERVALS, [("a", at("2024-02-10 12:00"), at("2024-04-01"))])
     assert rows_of(intervals.cut_by_calendar(rows, "month", "month")) == Counter(
