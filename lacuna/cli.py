@@ -11,33 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lacuna import schemas
-from lacuna.jobs import backfill, gap_table, lookups, messages, reasons, registration, reports, responses, staging, upkeep
+from lacuna.jobs import (
+    backfill,
+    gap_table,
+    lookups,
+    messages,
+    reasons,
+    registration,
+    reports,
+    responses,
+    staging,
+    upkeep,
+)
 from lacuna.models import causes, closure
 from lacuna.models import queries as model_queries
-from lacuna.plans import queries as analyses
+from lacuna.plans import queries as plan_queries
 from lacuna.session import build_session
 from lacuna.sources.lists import read_list_files
 from lacuna.storage.state import Snapshot, StateStore
 from lacuna.streaming import gaps, monitors
 from lacuna.streaming.runner import read_stream
 
+STORED_TABLES = {
+    table.name: table
+    for module in (backfill, gap_table, messages, reasons, registration, reports, staging, upkeep)
+    + (causes, closure, monitors, schemas)
+    for table in vars(module).values()
+    if isinstance(table, schemas.Table)
+}
+
 
-def analyse(spark: SparkSession, name: str, tables: str) -> DataFrame:
-    """Run a named analysis over the Parquet tables in one folder."""
-    known = {
-        each: function
-        for module in (analyses, model_queries)
-        for each, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-    }
-    if name not in known:
-        raise SystemExit(f"unknown analysis {name!r}; choose from {', '.join(sorted(known))}")
-    return known[name](spark, tables)
+def show(state: Snapshot, table: str) -> DataFrame:
+    """Read a stored table, such as the quarantine or the audit's findings."""
+    if table not in state.tables:
+        raise lookups.BadRequest(f"no table {table!r}; the store has {', '.join(sorted(state.tables)) or 'none'}")
+    return state.read(STORED_TABLES[table])
 
 
 BATCH_COMMANDS: dict[str, Callable] = {
     "bootstrap": upkeep.bootstrap,
     "audit": upkeep.audit,
+    "compact": upkeep.compact,
+    "superseded": upkeep.superseded_folders,
+    "show": show,
     "deregister": upkeep.deregister,
     "onboard": registration.onboard,
     "onboard-lists": registration.onboard_lists,
@@ -49,7 +65,9 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "route": messages.route_to_queues,
     "apply-ingests": messages.apply_ingests,
     "apply-deletions": messages.apply_deletions,
+    "apply-queues": messages.apply_queues,
     "track-retries": messages.track_retries,
+    "redrive": messages.redrive,
     "add-reasons": reasons.add_reasons,
     "gaps": lookups.time_gaps,
     "reasons": lookups.known_gaps,
@@ -62,7 +80,6 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "serve-reports": reports.serve_reports,
     "predict-closure": closure.predict_closure,
     "suggest-causes": causes.suggest_causes,
-    "analyse": analyse,
 }
 STREAM_COMMANDS: dict[str, Callable] = {
     "maintain": gaps.maintain_from_queues,
@@ -73,9 +90,15 @@ STREAM_COMMANDS: dict[str, Callable] = {
     "watch-traffic": monitors.count_hourly_traffic,
     "watch-silence": monitors.watch_for_silence,
 }
+ANALYSES: dict[str, Callable] = {
+    name: function
+    for module in (plan_queries, model_queries)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
+}
 
 # Parameters that are given as the path of a Parquet table.
-_TABLES = {
+_INPUT_TABLES = {
     "collections": schemas.COLLECTIONS,
     "events": schemas.GRANULE_EVENTS,
     "topic_messages": schemas.TOPIC_MESSAGES,
@@ -101,18 +124,50 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lacuna", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in (BATCH_COMMANDS | STREAM_COMMANDS).items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "spark":
-                _add_option(command, parameter)
-        if name in STREAM_COMMANDS:
-            command.add_argument("--once", dest="interval", action="store_const", const=None, help="catch up and stop")
-        if inspect.signature(job).return_annotation == "DataFrame":
-            command.add_argument("--output", help="new folder for the result as Parquet; otherwise its top is shown")
+        _add_command(commands.add_parser, name, job)
+    analyse = commands.add_parser("analyse", help="Run an analysis over the Parquet tables in one folder.")
+    analyses = analyse.add_subparsers(required=True, metavar="ANALYSIS")
+    for name, analysis in ANALYSES.items():
+        _add_command(analyses.add_parser, name, analysis)
     return parser
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = build_parser().parse_args(arguments)
+    spark = build_session(f"lacuna {options.command}")
+    parameters = inspect.signature(options.job).parameters
+    try:
+        result = options.job(**{name: _argument(spark, name, options) for name in parameters})
+    except lookups.BadRequest as error:
+        raise SystemExit(f"bad request: {error}") from error
+    match result:
+        case StreamingQuery():
+            result.awaitTermination()
+        case Snapshot():
+            print(f"{result.store.root} is at version {result.version}")
+        case DataFrame() if options.output:
+            result.write.parquet(options.output)
+        case DataFrame():
+            result.show(truncate=False)
+        case list():
+            for line in result:
+                print(line)
+
+
+def _add_command(add_parser: Callable[..., argparse.ArgumentParser], name: str, job: Callable) -> None:
+    description, signature = inspect.getdoc(job), inspect.signature(job)
+    command = add_parser(name, help=description.splitlines()[0], description=description)
+    for parameter in signature.parameters.values():
+        if parameter.name != "spark":
+            _add_option(command, parameter)
+    if signature.return_annotation == "StreamingQuery":
+        command.add_argument("--once", dest="interval", action="store_const", const=None, help="catch up and stop")
+    if signature.return_annotation == "DataFrame":
+        command.add_argument("--output", help="new folder for the result as Parquet; otherwise its top is shown")
+    command.set_defaults(job=job)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "state" if parameter.name == "store" else parameter.name.replace("_", "-")
     default = datetime.now(UTC).replace(tzinfo=None) if parameter.name == "as_of" else parameter.default
@@ -134,28 +189,8 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
             return read_list_files(spark, value)
         case "export" if value:
             return {table: spark.read.parquet(f"{value}/{table.name}.parquet") for table in schemas.CORE_TABLES}
-        case _ if name in _TABLES and options.command in STREAM_COMMANDS:
-            return read_stream(spark, _TABLES[name], value)
-        case _ if name in _TABLES:
-            return spark.read.schema(_TABLES[name].schema).parquet(value)
+        case _ if name in _INPUT_TABLES and options.command in STREAM_COMMANDS:
+            return read_stream(spark, _INPUT_TABLES[name], value)
+        case _ if name in _INPUT_TABLES:
+            return spark.read.schema(_INPUT_TABLES[name].schema).parquet(value)
     return value
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = build_parser().parse_args(arguments)
-    job = (BATCH_COMMANDS | STREAM_COMMANDS)[options.command]
-    spark = build_session(f"lacuna {options.command}")
-    try:
-        result = job(**{name: _argument(spark, name, options) for name in inspect.signature(job).parameters})
-    except lookups.BadRequest as error:
-        raise SystemExit(f"bad request: {error}") from error
-    match result:
-        case StreamingQuery():
-            result.awaitTermination()
-        case Snapshot():
-            print(f"{result.store.root} is at version {result.version}")
-        case DataFrame() if options.output:
-            result.write.parquet(options.output)
-        case DataFrame():
-            result.show(truncate=False)

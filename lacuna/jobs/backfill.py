@@ -90,7 +90,8 @@ def send_as_messages(store: StateStore, pages: DataFrame, ingest_queue: str) ->
         details = (*_ENTRY, "collection_id", "raw_collection_id", "beginning", "ending")
         queued = enqueue(QUEUE_MESSAGES.conform(messages, *details), ingest_queue, _ENTRY)
         sent = queued.join(pages.select("page_id"), "page_id", "left_semi")
-        counts = stack(listed.select("collection_id", "entry_no"), sent.select("collection_id", "batch_id")).groupBy("collection_id").agg(
+        both = stack(listed.select("collection_id", "entry_no"), sent.select("collection_id", "batch_id"))
+        counts = both.groupBy("collection_id").agg(
             F.expr("count_if(entry_no > 0) AS fetched"), F.count("batch_id").alias("sent")
         )
         bad_pages = rejects(listed, GRANULE_PAGES.name, _ENTRY, "body", "IF(bad_page, 'bad_page', NULL)")

@@ -8,14 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.text import first_match
+from lacuna.operators.intervals import stack
 from lacuna.operators.overlaps import nearby
-from lacuna.plans.updates import gaps_from_scratch
-from lacuna.schemas import GAPS, GRANULE_EVENTS
-from lacuna.sources.granules import INGEST, cover_problem
+from lacuna.operators.precedence import winners
+from lacuna.plans.updates import gaps_from_scratch, overrule
+from lacuna.schemas import GAPS, GRANULE_EVENTS, Table
+from lacuna.sources.granules import DELETE, INGEST, cover_problem
 from lacuna.sources.registry import flag_registered
 from lacuna.storage.quarantine import as_json, quarantine, rejects
+from lacuna.storage.scratch import materialize
 from lacuna.storage.state import Change, Snapshot, StateStore, replace, rewrite, upsert
 
+# Which change has the last word on each stretch of time, for the queues and for the event log.
+_DECISION = (
+    "collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
+    "sequence bigint, tiebreak bigint, is_gap boolean"
+)
+QUEUE_DECISIONS = Table("queue_decisions", _DECISION, GAPS.key)
+EVENT_DECISIONS = Table("event_decisions", _DECISION, GAPS.key)
+
 
 def _with_gap_id(gaps: DataFrame) -> DataFrame:
     """A new gap's id is a hash of its key, so that repeating a job gives the same ids."""
@@ -39,10 +50,20 @@ def rewrite_gaps(before: DataFrame, after: DataFrame) -> Change:
 
 def update_gaps(state: Snapshot, rule: Callable[[DataFrame, DataFrame], DataFrame], intervals: DataFrame) -> Change:
     """Apply ``rule(gaps, intervals)`` to just the stored gaps that the intervals can affect."""
-    affected = nearby(state.read(GAPS), intervals)
+    affected = state.read_part(GAPS, lambda stored: nearby(stored, intervals))
     return rewrite_gaps(affected, rule(affected, intervals))
 
 
+def update_gaps_in_order(state: Snapshot, decisions: Table, changes: DataFrame) -> list[Change]:
+    """Let covers with a ``kind``, ``sequence`` and ``tiebreak`` act only where nothing newer has decided."""
+    incoming = decisions.conform(changes.withColumn("is_gap", F.expr(DELETE)))
+    standing = state.read_part(decisions, lambda stored: nearby(stored, incoming))
+    # A decision beats a copy of the change that made it, so redeliveries do nothing.
+    contenders = stack(standing.withColumn("stands", F.lit(True)), incoming.withColumn("stands", F.lit(False)))
+    decided = materialize(winners(contenders, ["sequence", "tiebreak", "is_gap", "stands"]))
+    return [rewrite(decisions, standing, decided), update_gaps(state, overrule, decided.where("NOT stands"))]
+
+
 def rejected_events(events: DataFrame, collections: DataFrame) -> DataFrame:
     """Quarantine records for the events that are not registered or have no usable cover."""
     cause = F.coalesce(first_match(unregistered="NOT registered"), cover_problem())

@@ -29,7 +29,7 @@ def time_gaps(
 ) -> DataFrame:
     """One collection's gaps between two dates, with their reasons, in order of time."""
     flags = {"use_tolerance": str(use_tolerance), "known_gap": str(unknown_only)}
-    asked = _request(state, "gaps", short_name=short_name, version_id=version, start_date=start_date, end_date=end_date, **flags)
+    asked = _request(state, "gaps", short_name, version, start_date=start_date, end_date=end_date, **flags)
     request = checked_gap_requests(asked, state.read(COLLECTIONS))
     own = F.col("collection_id") == _collection_of(request)
     request = answers.with_request_tolerance(request, state.read(TOLERANCES).where(F.col("shortname") == short_name))
@@ -41,14 +41,14 @@ def known_gaps(
     state: Snapshot, short_name: str, version: str, start_date: str | None = None, end_date: str | None = None
 ) -> DataFrame:
     """One collection's recorded reasons that overlap a range of ISO times, in order of time."""
-    asked = _request(state, "reasons", short_name=short_name, version_id=version, start_date=start_date, end_date=end_date)
+    asked = _request(state, "reasons", short_name, version, start_date=start_date, end_date=end_date)
     request = reason_requests(asked)
     reasons = state.read(REASONS).where(F.col("collection_id") == _collection_of(request))
     return answers.reason_answers(request, reasons).drop("request_id").orderBy("start_time")
 
 
-def _request(state: Snapshot, endpoint: str, **parameters: str | None) -> DataFrame:
-    values = {"request_id": 0, "endpoint": endpoint, **parameters}
+def _request(state: Snapshot, endpoint: str, short_name: str, version: str, **parameters: str | None) -> DataFrame:
+    values = {"request_id": 0, "endpoint": endpoint, "short_name": short_name, "version_id": version, **parameters}
     row = state.store.spark.range(1).select(*[F.lit(values.get(name)).alias(name) for name in GET_REQUESTS.columns])
     return GET_REQUESTS.conform(row)
 

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.text import first_match
-from lacuna.jobs.gap_table import rewrite_gaps, update_gaps
+from lacuna.jobs.gap_table import QUEUE_DECISIONS, rewrite_gaps, update_gaps, update_gaps_in_order
 from lacuna.operators.intervals import BOUNDS, stack
+from lacuna.operators.lookup import lookup
+from lacuna.operators.overlaps import nearby
 from lacuna.plans import deliveries, updates
 from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES, TOPIC_MESSAGES, Table
 from lacuna.sources import notifications
 from lacuna.sources.granules import DELETE, INGEST, cover_problem, covers
-from lacuna.sources.registry import flag_registered
+from lacuna.sources.registry import flag_registered, of_collections
 from lacuna.storage.quarantine import quarantine, rejects
 from lacuna.storage.queues import as_delivery, enqueue
-from lacuna.storage.scratch import materialize, scratch_scope
-from lacuna.storage.state import Change, Snapshot, StateStore, replace, upsert
+from lacuna.storage.scratch import materialize, reusable, scratch_scope
+from lacuna.storage.state import Change, Snapshot, StateStore, delete, replace, rewrite, upsert
 
 _DELIVERY = "batch_id bigint, message_id string, kind string, collection_id string, cause string, body string"
 _OUTCOME = "message_id string, kind string, attempts int, last_batch_id bigint, outcome string, last_cause string"
@@ -80,15 +82,48 @@ def apply_deletions(store: StateStore, messages: DataFrame) -> Snapshot:
     def changes(state: Snapshot) -> list[Change]:
         judged = deliveries.judge(messages.where(DELETE), state.read(COLLECTIONS))
         deleted = covers(judged.where("cause IS NULL")).select("message_id", "collection_id", *BOUNDS)
+        affected = state.read_part(GAPS, lambda stored: nearby(stored, deleted))
         return [
-            update_gaps(state, updates.after_deletion, deleted),
-            replace(DELETION_OVERLAPS, updates.deletion_warnings(deleted.distinct(), state.read(GAPS))),
+            rewrite_gaps(affected, updates.after_deletion(affected, deleted)),
+            replace(DELETION_OVERLAPS, updates.deletion_warnings(deleted.distinct(), affected)),
             set_failures_aside(judged),
         ]
 
     return store.update(changes)
 
 
+def in_batch_order(state: Snapshot, succeeded: DataFrame) -> list[Change]:
+    """Apply decoded deliveries of both kinds where no later batch has decided; in one batch, deletions win."""
+    changes = covers(succeeded).selectExpr("*", "batch_id AS sequence", "0 AS tiebreak")
+    return update_gaps_in_order(state, QUEUE_DECISIONS, changes)
+
+
+def apply_queues(store: StateStore, messages: DataFrame) -> Snapshot:
+    """Apply the deliveries of both queues in the order of their batches. Gaps that touch may be merged."""
+
+    def changes(state: Snapshot) -> list[Change]:
+        judged = deliveries.judge(messages, state.read(COLLECTIONS))
+        return [*in_batch_order(state, judged.where("cause IS NULL")), set_failures_aside(judged)]
+
+    return store.update(changes)
+
+
+def redrive(store: StateStore) -> Snapshot:
+    """Apply the failed deliveries that are sound by themselves, and take them off the list of failures.
+
+    These failed for a bad sibling, or before their collection was registered. Each acts at its own
+    batch's place in the order, so it cannot undo what a later batch decided.
+    """
+
+    def changes(state: Snapshot) -> list[Change]:
+        failed = state.read(FAILED_DELIVERIES).where("cause IN ('sibling', 'unregistered')")
+        decoded = notifications.decode(of_collections(failed, state.read(COLLECTIONS)))
+        sound = materialize(decoded.where(deliveries.own_flaw().isNull()))
+        return [*in_batch_order(state, sound), delete(FAILED_DELIVERIES, sound)]
+
+    return store.update(changes)
+
+
 def apply_topic(
     store: StateStore, topic_messages: DataFrame, workflows: Sequence[str] = notifications.INGEST_WORKFLOWS
 ) -> Snapshot:
@@ -116,22 +151,28 @@ def track_retries(store: StateStore, messages: DataFrame) -> Snapshot:
     """Count each message's attempts across runs; list those that wait, and give up on the others for good."""
 
     def changes(state: Snapshot) -> list[Change]:
-        judged = deliveries.judge(messages, state.read(COLLECTIONS)).withColumn("body", F.expr("IF(cause IS NULL, NULL, body)"))
-        known = state.read(ATTEMPTS)
-        unseen = ATTEMPTS.conform(judged).distinct().join(known, list(ATTEMPTS.key), "left_anti")
+        delivered = reusable(messages.select("message_id").distinct())
+
+        def stored(table: Table) -> DataFrame:
+            return state.read_part(table, lambda rows: lookup(rows, delivered, ["message_id"], "left_semi"))
+
+        judged = deliveries.judge(messages, state.read(COLLECTIONS))
+        fresh = ATTEMPTS.conform(judged.withColumn("body", F.expr("IF(cause IS NULL, NULL, body)"))).distinct()
+        known = stored(ATTEMPTS)
+        unseen = fresh.join(known, list(ATTEMPTS.key), "left_anti")
         attempts = materialize(deliveries.first_attempts(known.unionByName(unseen)))
-        outcomes = deliveries.message_outcomes(attempts)
-        bodies = attempts.where(F.col("attempts") == deliveries.MAX_ATTEMPTS).select("message_id", "body")
-        dead = outcomes.where("outcome = 'dead_letter'").join(bodies, "message_id")
-        return [
-            replace(ATTEMPTS, attempts),
-            replace(RETRIES, outcomes.where("outcome = 'waiting'")),
-            *[replace(table, dead.where(F.col("kind") == kind)) for kind, table in DEAD_LETTERS.items()],
-        ]
+        outcomes = materialize(deliveries.message_outcomes(attempts).where("outcome != 'applied'"))
+        dead = outcomes.where("outcome = 'dead_letter'")
+        results = {
+            ATTEMPTS: attempts,
+            RETRIES: outcomes.where("outcome = 'waiting'"),
+            **{table: dead.where(F.col("kind") == kind) for kind, table in DEAD_LETTERS.items()},
+        }
+        return [rewrite(table, stored(table), rows) for table, rows in results.items()]
 
     return store.update(changes)
 
 
 def message_outcomes(state: Snapshot) -> DataFrame:
     """Where every tracked message stands."""
-    return deliveries.message_outcomes(deliveries.first_attempts(state.read(ATTEMPTS)))
+    return deliveries.message_outcomes(deliveries.first_attempts(state.read(ATTEMPTS))).drop("body")

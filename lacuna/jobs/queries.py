@@ -5,12 +5,15 @@ The archive itself is never changed. Results are read back from what the job sto
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.jobs import backfill, gap_table, messages, reasons, registration, reports, responses, upkeep
 from lacuna.operators.intervals import bounds
+from lacuna.plans.history import difference
 from lacuna.schemas import GAPS, TOLERANCES
-from lacuna.sources.archive import Archive
+from lacuna.sources.archive import AS_OF, Archive
 from lacuna.storage.scratch import new_folder
 from lacuna.storage.state import Snapshot
 
@@ -65,6 +68,14 @@ def retry_and_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
     return messages.message_outcomes(messages.track_retries(archive.fork_state(), archive.queue_messages))
 
 
+def redrive_failed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The gap time that opens or closes once the sound messages of failed batches are applied after all."""
+    archive = Archive(spark, folder)
+    store = archive.fork_state()
+    before = messages.apply_queues(store, archive.queue_messages)
+    return difference(before.read(GAPS), messages.redrive(store).read(GAPS))
+
+
 def compile_backfill_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest message for each granule on the catalogue's pages."""
     archive = Archive(spark, folder)
@@ -108,10 +119,10 @@ def add_known_gap_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return reasons.add_reasons(archive.fork_state(), archive.posts)
 
 
-def answer_gap_requests(spark: SparkSession, folder: str) -> DataFrame:
+def answer_gap_requests(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows that each valid gap request gets."""
     archive = Archive(spark, folder)
-    return responses.answer_gaps(archive.fork_state(), archive.gets, archive.as_of)
+    return responses.answer_gaps(archive.fork_state(), archive.gets, as_of)
 
 
 def answer_reason_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +131,10 @@ def answer_reason_requests(spark: SparkSession, folder: str) -> DataFrame:
     return responses.answer_reasons(archive.fork_state(), archive.gets)
 
 
-def gap_response_documents(spark: SparkSession, folder: str) -> DataFrame:
+def gap_response_documents(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each gap answer as a JSON document, or as a file if it is too large."""
     archive = Archive(spark, folder)
-    return responses.gap_documents(archive.fork_state().snapshot(), archive.gets, archive.as_of, new_folder(spark, "responses"))
+    return responses.gap_documents(archive.fork_state().snapshot(), archive.gets, as_of, new_folder(spark, "responses"))
 
 
 def reason_response_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,28 +143,28 @@ def reason_response_documents(spark: SparkSession, folder: str) -> DataFrame:
     return responses.reason_documents(archive.fork_state().snapshot(), archive.gets, new_folder(spark, "responses"))
 
 
-def _weekly_reports(archive: Archive) -> Snapshot:
-    return reports.write_reports(archive.fork_state().snapshot(), new_folder(archive.spark, "reports"), archive.as_of)
+def _weekly_reports(archive: Archive, as_of: datetime) -> Snapshot:
+    return reports.write_reports(archive.fork_state().snapshot(), new_folder(archive.spark, "reports"), as_of)
 
 
-def weekly_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_gap_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows of every collection's CSV report."""
-    return reports.read_reports(_weekly_reports(Archive(spark, folder)))
+    return reports.read_reports(_weekly_reports(Archive(spark, folder), as_of))
 
 
-def weekly_report_status(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_report_status(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """How the report run went for each collection."""
-    return _weekly_reports(Archive(spark, folder)).read(reports.REPORT_STATUS).drop("error")
+    return _weekly_reports(Archive(spark, folder), as_of).read(reports.REPORT_STATUS).drop("error")
 
 
-def fetch_gap_reports(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_gap_reports(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The response to each report request, without the content that is stored with it."""
     archive = Archive(spark, folder)
-    return reports.serve_reports(_weekly_reports(archive), archive.gets).drop("content", "paths")
+    return reports.serve_reports(_weekly_reports(archive, as_of), archive.gets).drop("content", "paths")
 
 
-def topic_to_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
+def topic_to_weekly_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows of the reports once the raw notifications are applied."""
     archive = Archive(spark, folder)
     location = new_folder(spark, "reports")
-    return reports.read_reports(reports.report_on_topic(archive.fork_state(), archive.topic_messages, location, archive.as_of))
+    return reports.read_reports(reports.report_on_topic(archive.fork_state(), archive.topic_messages, location, as_of))

@@ -29,7 +29,9 @@ REGISTRATIONS = Table(
     ("request_id", "entry_no"),
 )
 LISTED_COLLECTIONS = Table(
-    "listed_collections", "collection_id string, outcome string, line_count bigint, last_tolerance int", ("collection_id",)
+    "listed_collections",
+    "collection_id string, outcome string, line_count bigint, last_tolerance int",
+    ("collection_id",),
 )
 
 _NEEDS_BACKFILL = "outcome IN ('init', 'backfill')"
@@ -69,7 +71,8 @@ def register(store: StateStore, posts: DataFrame, catalog: DataFrame) -> DataFra
         entries = materialize(registration_entries(posts.join(state.read(REGISTRATIONS), "request_id", "left_anti")))
         requested = entries.select(*ENTRY_ORDER, "collection_id", "forced")
         outcomes = materialize(with_outcome(requested, ENTRY_ORDER, state.read(COLLECTIONS), catalog))
-        failed = rejects(outcomes.where("outcome = 'failed'"), POST_REQUESTS.name, REGISTRATIONS.key, "collection_id", "outcome")
+        undescribed = outcomes.where("outcome = 'failed'")
+        failed = rejects(undescribed, POST_REQUESTS.name, REGISTRATIONS.key, payload="collection_id", cause="outcome")
         return [
             *_admit(outcomes),
             upsert(REGISTRATIONS, outcomes),
@@ -94,7 +97,7 @@ def onboard_lists(store: StateStore, lists: DataFrame, catalog: DataFrame, pages
         lines = materialize(parse_lists(lists).withColumn("collection_id", ids.collection_id(*NAME_AND_VERSION)))
         requested = lines.where("status = 'ok'").groupBy("collection_id").agg(
             F.count("*").alias("line_count"),
-            F.expr("max_by(tolerance, struct(list_id, line_no)) FILTER (WHERE tolerance IS NOT NULL) AS last_tolerance"),
+            F.expr("max_by(tolerance, (list_id, line_no)) FILTER (WHERE tolerance IS NOT NULL) AS last_tolerance"),
             F.lit(True).alias("forced"),
         )
         outcomes = materialize(with_outcome(requested, [], state.read(COLLECTIONS), catalog))

@@ -70,14 +70,15 @@ def gap_documents(
     )
 
 
-def reason_documents(state: Snapshot, gets: DataFrame, location: str, size_limit: int = MAX_RESPONSE_BYTES) -> DataFrame:
-    """Each valid reason request's answer as JSON; beyond ``size_limit`` bytes, as a file under ``<location>/reasons``."""
+def reason_documents(
+    state: Snapshot, gets: DataFrame, location: str, size_limit: int = MAX_RESPONSE_BYTES
+) -> DataFrame:
+    """As :func:`gap_documents` for reason requests, with the files under ``<location>/reasons``."""
     requests = reason_requests(gets).where("status = 'ok'")
-    rows = answers.reason_answers(requests, state.read(REASONS))
     names = {"start_time": "start_ts", "end_time": "end_ts"}
+    rows = answers.reason_answers(requests, state.read(REASONS)).withColumnsRenamed(names)
     span = [F.translate(times.render(bound), " ", "T").alias(name) for name, bound in names.items()]
     frame = {"before": F.lit('{"reasons":['), "after": F.lit("]}"), "if_empty": F.lit('{"reasons":[]}')}
-    documents = render_documents(
-        requests.withColumns(frame), rows.withColumnsRenamed(names), F.to_json(F.struct(*span, "reason")), f"{location}/reasons", size_limit
-    )
+    item = F.to_json(F.struct(*span, "reason"))
+    documents = render_documents(requests.withColumns(frame), rows, item, f"{location}/reasons", size_limit)
     return documents.selectExpr("request_id", "row_count AS reason_count", "size_bytes", "document", "file_path")

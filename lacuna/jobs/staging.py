@@ -21,7 +21,8 @@ def load_granule_files(store: StateStore, path: str) -> Snapshot:
 
     def changes(_: Snapshot) -> list[Change]:
         lines = materialize(read_granule_files(store.spark, path))
-        return [replace(STAGED_GRANULES, lines.where("cause IS NULL")), replace(REJECTED_LINES, lines.where("cause IS NOT NULL"))]
+        loaded, rejected = lines.where("cause IS NULL"), lines.where("cause IS NOT NULL")
+        return [replace(STAGED_GRANULES, loaded), replace(REJECTED_LINES, rejected)]
 
     return store.update(changes)
 

@@ -1,4 +1,4 @@
-"""Looking after the stored state: creating it, auditing it, and removing retired collections."""
+"""Looking after the stored state: creating, auditing and tidying it, and removing retired collections."""
 
 from __future__ import annotations
 
@@ -71,6 +71,18 @@ def audit(store: StateStore) -> Snapshot:
     return store.update(changes)
 
 
+def compact(store: StateStore) -> Snapshot:
+    """Rewrite the core tables in the order of their keys, so that a lookup of one collection skips most files."""
+    return store.update(lambda state: [replace(table, state.read(table).orderBy(*table.key)) for table in CORE_TABLES])
+
+
+def superseded_folders(store: StateStore, versions_to_keep: int = 100) -> list[str]:
+    """List the folders that only older versions use. Nothing is deleted; that is left to the operator."""
+    oldest_kept = store.snapshot(max(store.snapshot().version - max(versions_to_keep, 1) + 1, 0))
+    earlier = set().union(*(store.snapshot(version).folders_in_use() for version in range(1, oldest_kept.version)))
+    return sorted(earlier - oldest_kept.folders_in_use())
+
+
 def deregister(store: StateStore, catalog: DataFrame) -> Snapshot:
     """Remove the collections for which the catalogue answers "not found", and their gaps with them.
 
@@ -97,5 +109,9 @@ def removal_summary(before: Snapshot, after: Snapshot) -> DataFrame:
     rows = stack(*[table.selectExpr("collection_id", f"true AS {name}") for name, table in counted.items()])
     counts = rows.groupBy("collection_id").agg(*[F.count(name).alias(name) for name in counted])
     return counts.where("was_registered > 0").selectExpr(
-        "collection_id", "is_registered = 0 AS removed", "gaps_before - gaps_left AS gaps_deleted", "gaps_left", "reasons_left"
+        "collection_id",
+        "is_registered = 0 AS removed",
+        "gaps_before - gaps_left AS gaps_deleted",
+        "gaps_left",
+        "reasons_left",
     )

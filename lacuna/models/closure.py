@@ -21,13 +21,16 @@ from lacuna.storage.state import Change, Snapshot, StateStore, replace, upsert
 CLOSURE_SCORES = Table("closure_scores", "gap_id bigint, closed boolean, held_out boolean, score double", ("gap_id",))
 
 
-def score_gaps(gaps: DataFrame, reasons: DataFrame, events: DataFrame, stored_at: datetime, hold_out_from: datetime) -> DataFrame:
+def score_gaps(
+    gaps: DataFrame, reasons: DataFrame, events: DataFrame, stored_at: datetime, hold_out_from: datetime
+) -> DataFrame:
     """Each gap's chance of closing, from what was known at ``stored_at``, and whether it then ``closed``.
 
     Gaps that start at ``hold_out_from`` or later are ``held_out``: the model never sees their label.
     """
     known = F.col("received_at") < times.moment(stored_at)
-    left_open = subtract(gaps, covers(events.where(INGEST).where(~known))).selectExpr("base.gap_id", "false AS closed").distinct()
+    arrived_later = covers(events.where(INGEST).where(~known))
+    left_open = subtract(gaps, arrived_later).selectExpr("base.gap_id", "false AS closed").distinct()
     examples = materialize(
         flag_overlaps(with_features(gaps, events.where(known)), reasons, "has_reason")
         .join(left_open, "gap_id", "left")
@@ -46,7 +49,9 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     )
     area = "try_divide(sum(_closed * (_open_so_far - _open / 2)), sum(_closed) * sum(_open))"
     ranked = scan(levels, ["held_out"], ["score"], _open_so_far=total("_open"))
-    return ranked.selectExpr("'gap_closure' AS model", "'area_under_roc' AS metric", f"{area} AS held_out", "0.5D AS baseline")
+    return ranked.selectExpr(
+        "'gap_closure' AS model", "'area_under_roc' AS metric", f"{area} AS held_out", "0.5D AS baseline"
+    )
 
 
 def predict_closure(store: StateStore, events: DataFrame, stored_at: datetime, hold_out_from: datetime) -> Snapshot:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import ids, times
-from lacuna.operators.intervals import COLLECTION, layer, stack
+from lacuna.operators.intervals import BOUNDS, COLLECTION, layer
 from lacuna.operators.lookup import lookup
 from lacuna.operators.overlaps import count_overlaps
 from lacuna.plans.granules import cadence
@@ -22,8 +22,8 @@ def with_features(gaps: DataFrame, events: DataFrame) -> DataFrame:
 
     None of them is a date or an id, so they carry over to later gaps and to new collections.
     """
-    granules = covers(events)
-    inside = stack(layer(granules.where(INGEST), "ingests_inside"), layer(granules.where(DELETE), "deletes_inside"))
+    kinds = f"{INGEST} AS ingests_inside", f"{DELETE} AS deletes_inside"
+    inside = covers(events).selectExpr(*COLLECTION, *BOUNDS, *kinds)
     on_platform = gaps.withColumn("platform", ids.platform_of("collection_id"))
     outages = layer(on_platform.where(~times.is_open()), "platform_gaps", keys=["platform"])
     counted = count_overlaps(count_overlaps(on_platform, inside), outages, ["platform"])

@@ -14,7 +14,14 @@ from lacuna.schemas import Table
 
 MODEL_QUALITY = Table("model_quality", "model string, metric string, held_out double, baseline double", ("model",))
 
-_FOREST = {"numTrees": 12, "maxDepth": 6, "maxBins": 64, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.7", "seed": 0}
+_FOREST = {
+    "numTrees": 12,
+    "maxDepth": 6,
+    "maxBins": 64,
+    "minInstancesPerNode": 10,
+    "featureSubsetStrategy": "0.7",
+    "seed": 0,
+}
 
 
 def with_class_chances(rows: DataFrame, features: Sequence[str], class_count: int) -> DataFrame:
@@ -26,6 +33,7 @@ def with_class_chances(rows: DataFrame, features: Sequence[str], class_count: in
         return rows.withColumn("chances", F.array_repeat(F.lit(1 / class_count), class_count))
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    training = vectors.where("label IS NOT NULL").select("features", F.col("label").cast("double").alias("label", metadata=classes))
+    label = F.col("label").cast("double").alias("label", metadata=classes)
+    training = vectors.where("label IS NOT NULL").select("features", label)
     scored = RandomForestClassifier(**_FOREST).fit(training).transform(vectors)
     return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.models import causes, closure, tolerances
-from lacuna.sources.archive import Archive
+from lacuna.sources.archive import GAPS_STORED_AT, Archive
 
 HOLD_OUT_FROM = datetime(2024, 1, 1)
 
@@ -17,10 +17,12 @@ def suggest_tolerances(spark: SparkSession, folder: str) -> DataFrame:
     return tolerances.best_thresholds(Archive(spark, folder).gaps)
 
 
-def predict_gap_closure(spark: SparkSession, folder: str, hold_out_from: datetime = HOLD_OUT_FROM) -> DataFrame:
+def predict_gap_closure(
+    spark: SparkSession, folder: str, stored_at: datetime = GAPS_STORED_AT, hold_out_from: datetime = HOLD_OUT_FROM
+) -> DataFrame:
     """Each stored gap's chance of being closed by late granules."""
     archive = Archive(spark, folder)
-    state = closure.predict_closure(archive.fork_state(), archive.events, archive.gaps_stored_at, hold_out_from)
+    state = closure.predict_closure(archive.fork_state(), archive.events, stored_at, hold_out_from)
     return state.read(closure.CLOSURE_SCORES)
 
 

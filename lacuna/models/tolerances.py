@@ -30,4 +30,5 @@ def best_thresholds(gaps: DataFrame) -> DataFrame:
     distance = "(_all_logs - _short_logs) / (gap_count - short_gaps) - _short_logs / short_gaps"
     between = f"pow({distance}, 2) * short_gaps * (gap_count - short_gaps)"
     best = F.expr(f"max_by(struct(gap_count, threshold_us, short_gaps), struct({between}, threshold_us)) AS _best")
-    return splits.where("threshold_us IS NOT NULL").groupBy("collection_id").agg(best).select("collection_id", "_best.*")
+    chosen = splits.where("threshold_us IS NOT NULL").groupBy("collection_id").agg(best)
+    return chosen.select("collection_id", "_best.*")

@@ -35,4 +35,5 @@ def _merge_into_neighbour(links: DataFrame, seed: int) -> DataFrame:
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("one", "other"):
         links = links.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
-    return links.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    undirected = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+    return undirected.where("one != other").distinct()

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.functions import times
 from lacuna.functions.text import evaluated_once
 from lacuna.operators.intervals import BOUNDS, COLLECTION, edges
-from lacuna.operators.ordered import highest_before, latest, scan, total
-from lacuna.storage.scratch import materialize
+from lacuna.operators.ordered import highest_before, latest, scan, scan_in_place, total
+from lacuna.storage.scratch import materialize, reusable
 
 CANDIDATES_PER_BLOCK = 32_768
 
@@ -28,7 +29,7 @@ _PATH = f"""aggregate(
     struct(_nodes._next AS jump, array(_entry) AS path),
     (so_far, _) -> struct(
         {_DOUBLED_JUMP.format(jump="so_far.jump")} AS jump,
-        concat(so_far.path, filter(transform(so_far.path, nth -> so_far.jump[nth - _first]), nth -> nth < _past)) AS path
+        so_far.path || filter(transform(so_far.path, nth -> so_far.jump[nth - _first]), nth -> nth < _past) AS path
     ),
     so_far -> transform(so_far.path, nth -> _nodes[nth - _first])
 )"""
@@ -43,31 +44,32 @@ def minimal_cover(
     to the lowest value of the integer column ``identity``.
     """
     keys = list(keys)
-    nodes = materialize(_with_successor(_candidates(intervals, identity, keys), keys))
-    blocks = (
-        nodes.groupBy(*keys, F.expr(f"_nth div {block_size} AS _block"))
+    blocks = materialize(
+        _with_successor(reusable(_candidates(intervals, identity, keys)), keys)
+        .groupBy(*keys, F.expr(f"_nth div {block_size} AS _block"))
         .agg(F.sort_array(F.collect_list(F.struct("_nth", "_next", identity, *BOUNDS))).alias("_nodes"))
         .selectExpr("*", "_nodes[0]._nth AS _first", "_nodes[0]._nth + size(_nodes) AS _past")
     )
-    if last_block := (nodes.agg(F.max("_nth")).first()[0] or 0) // block_size:
+    if last_block := blocks.agg(F.max("_block")).first()[0]:
         entries = _block_entries(blocks, keys, last_block).selectExpr("*", f"_entry div {block_size} AS _block")
-        entered = blocks.join(entries, [*keys, "_block"])
+        paths = _with_earlier_picks(materialize(_paths(blocks.join(entries, [*keys, "_block"]), keys)), keys)
     else:
-        entered = blocks.withColumn("_entry", F.col("_first"))
-    chosen = entered.selectExpr(*keys, f"inline({_PATH})").select(*keys, identity, *BOUNDS)
-    return scan(chosen, keys, ["start_ts"], pick_no=total("1"))
+        paths = _paths(blocks.withColumn("_entry", F.col("_first")), keys).selectExpr("*", "0L AS _earlier")
+    chosen = paths.selectExpr(*keys, "_earlier", "posexplode(_path) AS (_offset, _pick)")
+    return chosen.selectExpr(*keys, "_pick.*", "_earlier + _offset + 1 AS pick_no").drop("_nth", "_next")
 
 
 def _candidates(intervals: DataFrame, identity: str, keys: list[str]) -> DataFrame:
     """The intervals that beat all that start no later; their starts and ends rise together."""
-    best = intervals.groupBy(*keys, "start_ts").agg(F.expr(f"max(struct(end_ts, ~{identity} AS inverse)) AS _best"))
-    records = scan(best, keys, ["start_ts"], _to_beat=highest_before("_best")).where("_to_beat IS NULL OR _best > _to_beat")
-    return records.selectExpr(*keys, f"~_best.inverse AS {identity}", "start_ts", "_best.end_ts")
+    merit = f"struct(end_ts, ~{identity} AS inverse)"
+    rows = intervals.select(*keys, identity, *BOUNDS, (-times.length_us()).alias("_shortness"))
+    ranked = scan(rows, keys, ["start_ts", "_shortness", identity], _to_beat=highest_before(merit))
+    return ranked.where(f"_to_beat IS NULL OR {merit} > _to_beat").select(*keys, identity, *BOUNDS)
 
 
 def _with_successor(candidates: DataFrame, keys: list[str]) -> DataFrame:
     """Number candidates from 0 as ``_nth``, and add the one that would be chosen ``_next``."""
-    swept = scan(
+    swept = scan_in_place(
         edges(candidates).selectExpr("*", "_side = -1 AS _is_end"),
         keys,
         ["_at", "_is_end", "start_ts"],
@@ -79,6 +81,18 @@ def _with_successor(candidates: DataFrame, keys: list[str]) -> DataFrame:
     return swept.where("_is_end").selectExpr(*candidates.columns, "_ended - 1 AS _nth", successor)
 
 
+def _paths(entered: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_path`` of candidates that the chain takes through each block from its ``_entry``."""
+    return evaluated_once(entered, _path=F.expr(_PATH)).select(*keys, "_block", "_path")
+
+
+def _with_earlier_picks(paths: DataFrame, keys: list[str]) -> DataFrame:
+    """Add how many candidates were chosen in ``_earlier`` blocks."""
+    sizes = paths.selectExpr(*keys, "_block", "size(_path) AS _picks")
+    counted = scan(sizes, keys, ["_block"], _so_far=total("_picks"))
+    return paths.join(counted.selectExpr(*keys, "_block", "_so_far - _picks AS _earlier"), [*keys, "_block"])
+
+
 def _block_entries(blocks: DataFrame, keys: list[str], last_block: int) -> DataFrame:
     """The candidate ``_entry`` at which the chain enters each block that it visits."""
     exits = materialize(evaluated_once(blocks, _exits=F.expr(_EXITS)).select(*keys, "_first", "_exits"))

@@ -3,23 +3,24 @@
 An interval set is a DataFrame with key columns and non-empty ``[start_ts, end_ts)``. It is
 *disjoint* if the intervals of one key do not overlap, and *maximal* if they do not touch either.
 
-The operators reduce intervals to the net change at each distinct bound before they sort anything.
-Copies collapse on the map side and the bounds of back-to-back intervals cancel, and an interval
-costs the same whether it lasts a second or eight thousand years.
+Each operator sorts its input once and sweeps over it with window functions. None forms pairs or
+time bins, so an interval costs the same whether it lasts a second or eight thousand years.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions import times
 from lacuna.operators.flatten import flatten_partitions
-from lacuna.operators.ordered import highest_before, latest, overall, scan, total, upcoming
-from lacuna.storage.scratch import is_small
+from lacuna.operators.ordered import highest_before, latest, overall, scan, scan_in_place, total, upcoming
+from lacuna.operators.shards import plan_cuts
+from lacuna.storage.scratch import reusable
+from lacuna.storage.sizes import is_small
 
 COLLECTION = ("collection_id",)
 BOUNDS = ("start_ts", "end_ts")
@@ -40,9 +41,14 @@ def packed(intervals: DataFrame, keys: Sequence[str], name: str) -> str:
     return f"struct({', '.join(column for column in intervals.columns if column not in keys)}) AS {name}"
 
 
-def layer(intervals: DataFrame, name: str, weight: str = "1", keys: Sequence[str] = COLLECTION) -> DataFrame:
-    """An interval set as the weighted layer ``name``, to be stacked with others."""
-    return intervals.selectExpr(*keys, *BOUNDS, f"{weight} AS {name}")
+def layer(intervals: DataFrame, name: str, value: str = "true", keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """An interval set as the layer ``name``, to be stacked with others."""
+    return intervals.selectExpr(*keys, *BOUNDS, f"{value} AS {name}")
+
+
+def layer_names(layers: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns that tell which of the stacked layers a row belongs to."""
+    return [column for column in layers.columns if column not in (*keys, *BOUNDS)]
 
 
 def thinned(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
@@ -50,21 +56,10 @@ def thinned(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame
     return bounds(intervals, keys) if is_small(intervals) else flatten_partitions(intervals, keys)
 
 
-def presence(intervals: DataFrame, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
-    """A layer of which it only matters whether it holds an instant, not how often."""
-    return layer(thinned(intervals, keys), name, keys=keys)
-
-
-def layer_names(layers: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The weight columns of stacked layers."""
-    return [column for column in layers.columns if column not in (*keys, *BOUNDS)]
-
-
 def edges(intervals: DataFrame) -> DataFrame:
     """Each row twice, ``_at`` its start with ``_side`` 1 and at its end with -1."""
-    return intervals.selectExpr("*", "explode(array(1, -1)) AS _side").selectExpr(
-        "*", "IF(_side = 1, start_ts, end_ts) AS _at"
-    )
+    sides = intervals.selectExpr("*", "explode(array(1, -1)) AS _side")
+    return sides.selectExpr("*", "IF(_side = 1, start_ts, end_ts) AS _at")
 
 
 def clip(intervals: DataFrame, start: Column | str = "start_ts", end: Column | str = "end_ts") -> DataFrame:
@@ -76,46 +71,15 @@ def clip(intervals: DataFrame, start: Column | str = "start_ts", end: Column | s
 def cut_by_calendar(intervals: DataFrame, unit: str, name: str) -> DataFrame:
     """One piece per ``day``, ``month`` or ``year`` that an interval meets; ``name`` is its first date."""
     step = F.expr(f"INTERVAL 1 {unit}")
-    first, last = times.period_start("start_ts", unit), times.period_start(times.plus_micros("end_ts", -1), unit)
-    periods = intervals.withColumn(name, F.explode(F.sequence(first.cast("timestamp_ntz"), last.cast("timestamp_ntz"), step)))
+    first = times.period_start("start_ts", unit).cast("timestamp_ntz")
+    last = times.period_start(times.plus_micros("end_ts", -1), unit).cast("timestamp_ntz")
+    periods = intervals.withColumn(name, F.explode(F.sequence(first, last, step)))
     return clip(periods, name, F.col(name) + step).withColumn(name, F.col(name).cast("date"))
 
 
-def _steps(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The instants ``_at`` which some layer's depth changes, with the change ``_step_<layer>``."""
-    names = layer_names(layers, keys)
-    changes = [F.expr(f"sum(_side * coalesce({name}, 0)) AS _step_{name}") for name in names]
-    steps = edges(layers).groupBy(*keys, "_at").agg(*changes)
-    return steps.where(" OR ".join(f"_step_{name} != 0" for name in names))
-
-
-def classify(layers: DataFrame, label: Column, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
-    """The maximal intervals over which ``label`` keeps one non-null value, in column ``name``.
-
-    ``label`` refers to the stacked layers by name. At an instant, each stands for the summed
-    weight of its intervals that hold the instant. Time outside all layers must have no label.
-    """
-    names = layer_names(layers, keys)
-    depths = scan(_steps(layers, keys), keys, ["_at"], **{each: total(f"_step_{each}") for each in names})
-    turns = (
-        depths.withColumn("_label", label)
-        .withColumns({each: F.expr(f"{each} - _step_{each}") for each in names})
-        .where(~F.col("_label").eqNullSafe(label))
-        .selectExpr(*keys, "_at AS start_ts", "_label")
-    )
-    stretches = scan(turns, keys, ["start_ts"], end_ts=upcoming("start_ts"))
-    return stretches.where("_label IS NOT NULL").selectExpr(*keys, *BOUNDS, f"_label AS {name}")
-
-
-def depth_profile(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
-    """The maximal intervals that are held by a constant number, ``depth``, of the given ones."""
-    return classify(layer(intervals, "held", keys=keys), F.expr("nullif(held, 0)"), "depth", keys)
-
-
 def merge(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """The union as maximal intervals: overlapping and touching ones become one."""
-    held = presence(intervals, "held", keys)
-    return bounds(classify(held, F.expr("IF(held > 0, true, NULL)"), "_held", keys), keys)
+    return _shard_by_shard(thinned(intervals, keys), keys, _merge_groups)
 
 
 def merge_and_count(intervals: DataFrame, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
@@ -130,16 +94,62 @@ def merge_and_count(intervals: DataFrame, name: str, keys: Sequence[str] = COLLE
         _rows=overall("sum", "1"),
     )
     # An opener knows where the interval before it ended; the key's totals do for the last one.
-    openers = swept.where("_reach IS NULL OR _reach < start_ts")
-    return scan(openers, keys, ["start_ts"], _end=upcoming("_reach"), _next=upcoming("_nth")).selectExpr(
+    openers = reusable(swept.where("_reach IS NULL OR _reach < start_ts"))
+    closed = scan_in_place(openers, keys, ["start_ts"], _end=upcoming("_reach"), _next=upcoming("_nth"))
+    return closed.selectExpr(
         *keys, "start_ts", "coalesce(_end, _last_end) AS end_ts", f"coalesce(_next, _rows + 1) - _nth AS {name}"
     )
 
 
+def classify(layers: DataFrame, label: Column, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """The maximal intervals over which ``label`` keeps one non-null value, in column ``name``.
+
+    ``label`` refers to the stacked layers by name; each is true at the instants that it holds.
+    Time outside all layers must have no label.
+    """
+    names = layer_names(layers, keys)
+
+    def sweep(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_time = Window.partitionBy(*group).orderBy("_at")
+        held = {each: F.expr(f"sum(IF({each}, _side, 0))").over(in_time) > 0 for each in names}
+        return (
+            edges(pieces.repartition(*group))
+            .withColumns(held)
+            .withColumn(name, label)
+            .withColumn("_before", F.lag(name).over(in_time))
+            .where(f"{name} IS DISTINCT FROM _before")
+            .select(*group, F.col("_at").alias("start_ts"), F.lead("_at").over(in_time).alias("end_ts"), name)
+            .where(f"{name} IS NOT NULL")
+        )
+
+    return _shard_by_shard(thinned(layers, [*keys, *names]), keys, sweep)
+
+
+def time_where(layers: DataFrame, condition: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """The maximal intervals over which a SQL ``condition`` on the stacked layers holds."""
+    return classify(layers, F.expr(f"IF({condition}, true, NULL)"), "_holds", keys).drop("_holds")
+
+
 def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """The time in both sets, as maximal intervals."""
-    layers = stack(presence(left, "in_left", keys), presence(right, "in_right", keys))
-    return bounds(classify(layers, F.expr("IF(in_left > 0 AND in_right > 0, true, NULL)"), "_both", keys), keys)
+    layers = stack(layer(left, "in_left", keys=keys), layer(right, "in_right", keys=keys))
+    return time_where(layers, "in_left AND in_right", keys)
+
+
+def depth_profile(intervals: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """The maximal intervals that are held by a constant number, ``depth``, of the given ones."""
+    steps = edges(intervals).groupBy(*keys, "_at").agg(F.sum("_side").alias("_step")).where("_step != 0")
+    swept = scan_in_place(reusable(steps), keys, ["_at"], depth=total("_step"), end_ts=upcoming("_at"))
+    return swept.where("depth > 0").selectExpr(*keys, "_at AS start_ts", "end_ts", "depth")
+
+
+def held_alone(intervals: DataFrame, identity: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """The maximal intervals that exactly one of the given ones holds, with that one's integer ``identity``."""
+    # Where the depth is one, the running sum of the identities is the identity.
+    changes = F.expr("sum(_side) AS _step"), F.expr(f"sum(_side * CAST({identity} AS decimal(20))) AS _ids")
+    steps = reusable(edges(intervals).groupBy(*keys, "_at").agg(*changes))
+    swept = scan_in_place(steps, keys, ["_at"], _depth=total("_step"), _sum=total("_ids"), end_ts=upcoming("_at"))
+    return swept.where("_depth = 1").selectExpr(*keys, "_at AS start_ts", "end_ts", f"bigint(_sum) AS {identity}")
 
 
 def subtract(bases: DataFrame, removed: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
@@ -147,22 +157,19 @@ def subtract(bases: DataFrame, removed: DataFrame, keys: Sequence[str] = COLLECT
 
     One row per maximal piece of a base, with the base's own columns in the struct ``base``.
     """
-    steps = _steps(presence(removed, "held", keys), keys).selectExpr("*", "false AS _is_base")
-    starts = bases.selectExpr(*keys, "start_ts AS _at", "true AS _is_base", packed(bases, keys, "_own"))
-    swept = scan(
-        stack(steps, starts),
-        keys,
-        ["_at", "_is_base"],
-        _depth=total("coalesce(_step_held, 0)"),
-        _next_step=upcoming("IF(_is_base, NULL, _at)"),
-        base=latest("_own"),
+    starts = stack(
+        thinned(removed, keys).selectExpr(*keys, "start_ts AS _at", "end_ts AS _free_from"),
+        bases.selectExpr(*keys, "start_ts AS _at", "start_ts AS _free_from", packed(bases, keys, "_own")),
+    )
+    swept = scan(starts, keys, ["_at"], _reach=highest_before("_free_from"), _next=upcoming("_at"), base=latest("_own"))
+    pieces = swept.selectExpr(
+        *keys, "greatest(_free_from, _reach) AS start_ts", "least(base.end_ts, _next) AS end_ts", "base"
     )
-    free = swept.where("_depth = 0 AND _at < base.end_ts")
-    return free.selectExpr(*keys, "_at AS start_ts", "least(base.end_ts, _next_step) AS end_ts", "base")
+    return pieces.where("base IS NOT NULL AND start_ts < end_ts")
 
 
 def overlay(bases: DataFrame, marks: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
-    """Cut ``bases`` into tiles along ``marks``; both sets are disjoint.
+    """Cut ``bases`` into tiles along ``marks``; both sets are disjoint, and cheap to read several times.
 
     A tile is the intersection of a base and a mark, or a maximal piece of a base under no mark.
     The structs ``base`` and ``mark`` hold their columns. This is an outer overlap join in one sort.
@@ -171,7 +178,7 @@ def overlay(bases: DataFrame, marks: DataFrame, keys: Sequence[str] = COLLECTION
         marks.selectExpr(*keys, "start_ts AS _at", "false AS _is_base", packed(marks, keys, "_own_mark")),
         bases.selectExpr(*keys, "start_ts AS _at", "true AS _is_base", packed(bases, keys, "_own_base")),
     )
-    swept = scan(
+    swept = scan_in_place(
         starts,
         keys,
         ["_at", "_is_base"],
@@ -197,3 +204,31 @@ def with_cluster(intervals: DataFrame, name: str, keys: Sequence[str] = COLLECTI
     reached = scan(intervals, keys, BOUNDS, _reach=highest_before("end_ts"))
     opener = latest("IF(_reach > start_ts, NULL, start_ts)")
     return scan(reached, keys, ["start_ts", "_reach"], **{name: opener}).drop("_reach")
+
+
+def _merge_groups(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Merge within groups that each fit one task."""
+    by_start = Window.partitionBy(*group).orderBy("start_ts")
+    ends = {
+        "_reach": F.max("end_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1)),
+        "_last_end": F.max("end_ts").over(by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    openers = intervals.withColumns(ends).where("_reach IS NULL OR _reach < start_ts")
+    return openers.select(*group, "start_ts", F.coalesce(F.lead("_reach").over(by_start), "_last_end").alias("end_ts"))
+
+
+def _shard_by_shard(
+    intervals: DataFrame, keys: Sequence[str], sweep: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Run a ``sweep`` that gives maximal intervals per group, with heavy keys cut into shards of time.
+
+    The input must be :func:`thinned`, so that few of its intervals cross any one cut.
+    """
+    intervals = reusable(intervals)
+    cuts = plan_cuts(intervals, keys, "start_ts")
+    if not cuts:
+        return sweep(intervals, keys)
+    pieces = sweep(cuts.split(intervals), [*keys, "_shard"])
+    # Only the pieces on a border, at most two per shard, come together to be joined up again.
+    regrouped = cuts.flag_borders(pieces).withColumn("_shard", F.expr("IF(on_border, NULL, _shard)"))
+    return _merge_groups(regrouped, pieces.drop(*BOUNDS).columns).select(*pieces.drop("_shard").columns)

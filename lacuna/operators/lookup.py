@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.shards import rows_per_shard
-from lacuna.storage.scratch import is_small, materialize, reusable
+from lacuna.storage.scratch import materialize
+from lacuna.storage.sizes import is_small
 
 # No key outside the heaviest N can hold more than one Nth of the rows.
 _SALTED_KEYS = 10_000
@@ -17,21 +18,22 @@ _SALTED_KEYS = 10_000
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or any left join.
 
-    A table whose size is checked to be small is broadcast. Otherwise the rows of heavy keys are
-    salted over several tasks, and only those keys' table rows are repeated.
+    A table whose size is checked to be small is broadcast, and few rows first narrow a large table
+    down to their keys. Otherwise the rows of heavy keys are salted over several tasks, and only
+    those keys' table rows are repeated.
     """
     keys = list(keys)
-    table = reusable(table)
+    if not is_small(table):
+        if is_small(rows):
+            table = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+        table = materialize(table)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    if is_small(rows):
-        return rows.join(table, keys, how)
-    spread = F.broadcast(_tasks_per_heavy_key(rows, keys))
-    salted = rows.join(spread, keys, "left").withColumn("_salt", F.expr("spark_partition_id() % coalesce(_tasks, 1)"))
-    repeated = table.join(spread, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_tasks, 1) - 1))")
-    )
-    return salted.drop("_tasks").join(repeated.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
+    heavy = F.broadcast(_tasks_per_heavy_key(rows, keys))
+    tasks = "coalesce(_tasks, 1)"
+    salted = rows.join(heavy, keys, "left").selectExpr(*rows.columns, f"spark_partition_id() % {tasks} AS _salt")
+    repeated = table.join(heavy, keys, "left").selectExpr(*table.columns, f"explode(sequence(0, {tasks} - 1)) AS _salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.shards import Cuts, attach_bounded, plan_cuts
-from lacuna.storage.scratch import is_small, materialize
+from lacuna.storage.scratch import materialize
+from lacuna.storage.sizes import is_small
 
 _SO_FAR = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _BEFORE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -74,19 +75,28 @@ def overall(function: str, value: str) -> Running:
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running ``columns`` over each key's rows in rising ``order``; ties come in any order.
+    """Add running ``columns`` over each key's rows in rising ``order``; ties come in any order."""
+    return scan_in_place(numbered(rows), keys, [*order, "_tie"], **columns).drop("_tie")
 
-    Large input is written once, together with a row number that breaks ties, so that even a run
-    of identical rows can be cut.
+
+def scan_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """As :func:`scan`, without writing the input first.
+
+    ``rows`` must be cheap to read several times, and few of them may tie in ``order``.
     """
-    result = [*rows.columns, *columns]
-    if not is_small(rows):
-        rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-        order = [*order, "_tie"]
-        rows = rows.withColumn("_position", F.struct(*order))
-        if cuts := plan_cuts(rows, keys, "_position"):
-            return _scan_shards(rows, cuts, order, columns).selectExpr(*result)
-    return _scan_groups(rows, keys, order or keys, columns).selectExpr(*result)
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    if cuts := plan_cuts(rows, keys, position):
+        swept = _scan_shards(rows.selectExpr("*", f"{position} AS _position"), cuts, order, columns)
+    else:
+        swept = _scan_groups(rows, keys, order, columns)
+    return swept.selectExpr(*rows.columns, *columns)
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Write large input once with a row number ``_tie``, by which even a run of identical rows can be cut."""
+    if is_small(rows):
+        return rows.selectExpr("*", "0L AS _tie")
+    return materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, merge, packed, stack, thinned
 from lacuna.operators.lookup import lookup
-from lacuna.operators.ordered import highest_before, scan, total, upcoming
+from lacuna.operators.ordered import highest_before, numbered, scan, scan_in_place, total, upcoming
 from lacuna.operators.shards import Cuts
-from lacuna.storage.scratch import is_small, materialize
+from lacuna.storage.scratch import materialize, reusable
+from lacuna.storage.sizes import is_small
 
 _RANKS_PER_BLOCK = 32
 _BLOCKS_PER_RUN = 8192
@@ -42,21 +43,23 @@ def nearby(rows: DataFrame, others: DataFrame, keys: Sequence[str] = COLLECTION)
     """A part of ``rows`` that includes all that overlap or touch ``others``, ready to be read several times.
 
     This keeps a small update from shuffling a large table: the update's bounds, once checked to be
-    small, are broadcast and searched while the table is scanned.
+    small, are broadcast and searched while the table is scanned. Of a large update, only each key's
+    first start and last end are used.
     """
     if is_small(rows):
         return rows
-    reach = materialize(merge(others, keys))
-    if not is_small(reach):
-        return materialize(lookup(rows, reach.select(*keys).distinct(), keys, "left_semi"))
-    cuts = Cuts.at(edges(reach), keys, "_at")
+    if not is_small(others):
+        hulls = others.groupBy(*keys).agg(F.min("start_ts").alias("_from"), F.max("end_ts").alias("_until"))
+        within = lookup(rows, hulls, keys).where("start_ts <= _until AND _from <= end_ts")
+        return materialize(within.select(*rows.columns))
+    cuts = Cuts.at(edges(merge(others, keys)), keys, "_at")
     located = cuts.locate(cuts.locate(cuts.attach(rows), "start_ts", "_before", exclusive=True), "end_ts", "_through")
     # Starts and ends alternate, so an odd number of earlier bounds means that the row starts inside.
     return materialize(located.where("_before % 2 = 1 OR _before < _through").select(*rows.columns))
 
 
 def count_overlaps(probes: DataFrame, layers: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
-    """Add to each distinct probe, for each stacked layer, the summed weight of the intervals overlapping it."""
+    """Add to each distinct probe, for each stacked layer, the number or summed weight of its overlaps."""
     counts = [f"_started_{name} - _ended_{name} AS {name}" for name in layer_names(layers, keys)]
     return _passed(probes, layers, keys).selectExpr(*probes.columns, *counts)
 
@@ -88,20 +91,16 @@ def join_overlapping(left: DataFrame, right: DataFrame, name: str, keys: Sequenc
 
 def _passed(probes: DataFrame, layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add per layer the weight ``_started_`` before the probe's end and ``_ended_`` by its start."""
-    sides = {"_started": 1, "_ended": -1}
-    counters = {f"{verb}_{name}": (name, side) for name in layer_names(layers, keys) for verb, side in sides.items()}
-    steps = edges(layers).groupBy(*keys, "_at").agg(
-        *[F.expr(f"sum(IF(_side = {side}, {name}, 0)) AS _new{counter}") for counter, (name, side) in counters.items()]
-    )
-    # At one instant a probe's end (side -1) reads the counters before the step, its start after it.
-    swept = scan(
-        stack(edges(probes), steps.withColumn("_side", F.lit(0))),
-        keys,
-        ["_at", "_side"],
-        **{counter: total(f"coalesce(_new{counter}, 0)") for counter in counters},
-    )
-    readings = [F.expr(f"sum(IF(_side = {side}, 0, {each})) AS {each}") for each, (_, side) in counters.items()]
-    return swept.where("_side != 0").groupBy(*probes.columns).agg(*readings)
+    counters, readings = {}, []
+    for name in layer_names(layers, keys):
+        for counter, side in ((f"_started_{name}", 1), (f"_ended_{name}", -1)):
+            counters[counter] = total(f"IF(_side = {side}, coalesce(bigint({name}), 0), 0)")
+            readings.append(F.expr(f"sum(IF(_side = {side}, 0, {counter})) AS {counter}"))
+    both = numbered(stack(probes.selectExpr("*", "true AS _is_probe"), layers))
+    # At one instant a probe's end (side -1) reads the counters before they move, and its start after.
+    moments = edges(both).selectExpr("*", "IF(_is_probe, _side, 0) AS _turn")
+    swept = scan_in_place(moments, keys, ["_at", "_turn", "_tie"], **counters)
+    return swept.where("_turn != 0").groupBy(*probes.columns).agg(*readings)
 
 
 def _join_by_rank(probes: DataFrame, targets: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -110,7 +109,8 @@ def _join_by_rank(probes: DataFrame, targets: DataFrame, name: str, keys: Sequen
     Ranks are joined in blocks, which spreads the partners of a long probe over many tasks. Blocks
     are listed run by run, so that no probe builds a huge array.
     """
-    ranked = scan(targets, keys, ["start_ts", name], _rank=total("1")).selectExpr(
+    targets = reusable(targets)
+    ranked = scan_in_place(targets, keys, ["start_ts", name], _rank=total("1")).selectExpr(
         *keys, name, "_rank", f"_rank div {_RANKS_PER_BLOCK} AS _block"
     )
     ranges = (

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lacuna.storage.scratch import materialize
+from lacuna.storage.sizes import is_small
 
 ROWS_PER_SHARD_SETTING = "spark.lacuna.rowsPerShard"
 
 # Shards grow beyond their usual size rather than beyond this number, which bounds both the
 # sample and the broadcast cuts whatever the size of the input.
 MAX_SHARDS = 250_000
-_USUAL_SHARD_ROWS = (50_000, 2_000_000)
+_USUAL_SHARD_ROWS = (50_000, 1_000_000)
 _SAMPLES_PER_SHARD = 32
-_SHARDS_PER_PARTITION = 4
+_SHARDS_PER_PARTITION = 16
+# Cutting a key into fewer shards than this would cost more than it saves.
+_FEWEST_SHARDS = 4
 
 
 def rows_per_shard(spark: SparkSession, row_count: int) -> int:
@@ -52,7 +55,7 @@ class Cuts:
     def at(cls, positions: DataFrame, keys: Sequence[str], position: str) -> Cuts:
         """Cuts at all the given positions, whose number the caller must have bounded."""
         table = materialize(positions.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts")))
-        return cls(table, keys, table.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+        return cls(table, keys, table.coalesce(1).agg(F.max(F.size("_cuts"))).first()[0] or 0)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the sorted array ``_cuts`` of each row's key, null for a key that is not cut."""
@@ -74,7 +77,8 @@ class Cuts:
 
     def split(self, intervals: DataFrame) -> DataFrame:
         """One piece of ``[start_ts, end_ts)`` for each ``_shard`` that it meets, for cuts made along time."""
-        located = self.locate(self.locate(self.attach(intervals), "start_ts", "_head"), "end_ts", "_tail", exclusive=True)
+        headed = self.locate(self.attach(intervals), "start_ts", "_head")
+        located = self.locate(headed, "end_ts", "_tail", exclusive=True)
         pieces = located.selectExpr(*intervals.columns, "explode(sequence(_head, _tail)) AS _shard")
         narrowed = {
             "start_ts": F.expr("greatest(start_ts, get(_cuts, _shard - 1))"),
@@ -82,22 +86,30 @@ class Cuts:
         }
         return self.attach(pieces).withColumns(narrowed).drop("_cuts")
 
+    def flag_borders(self, pieces: DataFrame) -> DataFrame:
+        """Add ``on_border``: whether an interval starts or ends where its ``_shard`` does."""
+        on_border = "start_ts <=> get(_cuts, _shard - 1) OR end_ts <=> get(_cuts, _shard) AS on_border"
+        return self.attach(pieces).selectExpr(*pieces.columns, on_border)
+
 
 def plan_cuts(rows: DataFrame, keys: Sequence[str], position: str) -> Cuts | None:
     """Choose cuts along the SQL expression ``position``, or none if no key is heavy.
 
-    ``rows`` is counted and sampled, so it should be a written table.
+    Large input is counted and sampled, so it should be cheap to read.
     """
+    if is_small(rows):
+        return None
     row_count = rows.count()
     shard_rows = rows_per_shard(rows.sparkSession, row_count)
-    if row_count <= shard_rows:
+    if row_count < _FEWEST_SHARDS * shard_rows:
         return None
     stride = min(_SAMPLES_PER_SHARD, shard_rows)
+    of_key = Window.partitionBy(*keys)
     quantiles = (
         rows.selectExpr(*keys, f"{position} AS _cut")
         .sample(stride / shard_rows, seed=0)
-        .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_nth") % stride == 0)
+        .withColumns({"_nth": F.row_number().over(of_key.orderBy("_cut")), "_sampled": F.count("*").over(of_key)})
+        .where(f"_nth % {stride} = 0 AND _sampled >= {_FEWEST_SHARDS * stride}")
     )
     cuts = Cuts.at(quantiles, keys, "_cut")
     return cuts if cuts.longest else None

@@ -24,7 +24,9 @@ _SHORTHANDS = {
         "if($1 IS NULL, NULL, "
         "least(date_trunc('second', $1) + INTERVAL 1 SECOND, TIMESTAMP '9999-12-31 23:59:59.999999'))"
     ),
-    "JSON_LIST": "if(json_type(TRY_CAST($1 AS JSON), $2) = 'ARRAY', json_extract(TRY_CAST($1 AS JSON), $2 || '[*]'), NULL)",
+    "JSON_LIST": (
+        "if(json_type(TRY_CAST($1 AS JSON), $2) = 'ARRAY', json_extract(TRY_CAST($1 AS JSON), $2 || '[*]'), NULL)"
+    ),
     "UTC_TIME": (
         r"(WALL_TIME($1) - coalesce(TRY_CAST(ltrim(regexp_extract($1, '[+-]\d\d:\d\d$'), '+') AS INTERVAL), "
         "INTERVAL 0 MINUTE))"

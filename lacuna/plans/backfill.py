@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import ids, times
 from lacuna.functions.text import first_match
-from lacuna.operators.intervals import stack
+from lacuna.operators.intervals import clip, merge_and_count, stack
 from lacuna.sources import notifications
 from lacuna.sources.catalog import described_extents, listed_granules, with_bounds, with_collection
 from lacuna.sources.granules import INGEST, LOG_ORDER
@@ -18,6 +18,8 @@ from lacuna.sources.registry import NAME_AND_VERSION, extents, of_collections, w
 # A backfill gets one time slice per this many granules, up to the most that are fetched at once.
 GRANULES_PER_SLICE = 20_000
 MOST_SLICES = 8
+# Fetching this much covered time again is cheaper than a request of its own.
+WINDOW_BRIDGE = timedelta(days=7)
 
 
 def _slice_width_us(slice_count: Column) -> Column:
@@ -48,7 +50,9 @@ def slice_plan(catalog: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def slice_loads(collections: DataFrame, events: DataFrame, as_of: datetime, slice_count: int = MOST_SLICES) -> DataFrame:
+def slice_loads(
+    collections: DataFrame, events: DataFrame, as_of: datetime, slice_count: int = MOST_SLICES
+) -> DataFrame:
     """How many granules each slice of a backfill fetches, and for how many it is the first to do so."""
     spans = extents(collections).withColumn("end_ts", times.closed_at("end_ts", as_of)).where("start_ts < end_ts")
     placed = with_extent(events.where(f"{INGEST} AND start_ts <= end_ts"), spans).select(
@@ -65,13 +69,26 @@ def slice_loads(collections: DataFrame, events: DataFrame, as_of: datetime, slic
     patterns = placed.groupBy("collection_id", F.expr(f"{' + '.join(bits)} AS _slices")).agg(
         F.count_distinct("event_id").alias("_events")
     )
-    slices = stack(patterns, spans.select("collection_id")).withColumn("slice_no", F.explode(F.lit(list(range(slice_count)))))
+    every_slice = f"explode(sequence(0, {slice_count - 1})) AS slice_no"
+    slices = stack(patterns, spans.select("collection_id")).selectExpr("*", every_slice)
     return slices.groupBy("collection_id", "slice_no").agg(
         F.expr("sum(IF(getbit(_slices, slice_no) = 1, _events, 0)) AS fetched"),
         F.expr("sum(IF((_slices & -_slices) = shiftleft(1L, slice_no), _events, 0)) AS first_fetched"),
     )
 
 
+def gap_windows(gaps: DataFrame, as_of: datetime, bridge: timedelta = WINDOW_BRIDGE) -> DataFrame:
+    """The time ranges to ask the catalogue for, to repair just these gaps; those within ``bridge`` share one."""
+    bridge_us = bridge // timedelta(microseconds=1)
+    reaching = clip(gaps, end=times.moment(as_of)).withColumn("end_ts", times.plus_micros("end_ts", bridge_us))
+    return merge_and_count(reaching, "gap_count").select(
+        "collection_id",
+        F.col("start_ts").alias("window_start"),
+        times.plus_micros("end_ts", -bridge_us).alias("window_end"),
+        "gap_count",
+    )
+
+
 def current_listing(pages: DataFrame) -> DataFrame:
     """One row per listed granule, with the times of its latest entry."""
     newest = F.max(F.struct("fetched_at", "page_id", "entry_no", "time_start", "time_end")).alias("_newest")
@@ -117,7 +134,8 @@ def as_messages(listed: DataFrame) -> DataFrame:
 def unannounced_granules(pages: DataFrame, events: DataFrame, collections: DataFrame) -> DataFrame:
     """Listed granules of registered collections that the event log never saw, or last saw deleted."""
     granule = ["collection_id", "granule_id"]
-    listed = listed_granules(of_collections(with_collection(pages), collections)).selectExpr(*granule, "true AS _listed")
+    registered = of_collections(with_collection(pages), collections)
+    listed = listed_granules(registered).selectExpr(*granule, "true AS _listed")
     seen = events.select(*granule, F.struct(*LOG_ORDER, "kind").alias("_event"))
     return (
         stack(listed, seen)

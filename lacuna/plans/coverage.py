@@ -16,7 +16,7 @@ from lacuna.operators.lookup import lookup
 from lacuna.operators.overlaps import join_overlapping
 from lacuna.sources.granules import INGEST, covers, distinct_events, live_covers
 from lacuna.sources.registry import clip_to, watched_time
-from lacuna.storage.scratch import materialize
+from lacuna.storage.scratch import materialize, reusable
 
 _COVERED_SHARE = "(watched_us - gap_us) / watched_us AS covered_share"
 
@@ -32,6 +32,14 @@ def redundancy(events: DataFrame) -> DataFrame:
     return profile.groupBy("collection_id", "depth").agg(F.sum(times.length_us()).alias("time_us"))
 
 
+def deletion_impact(events: DataFrame) -> DataFrame:
+    """The time that only one live granule covers, and that deleting it would therefore lose."""
+    alone = intervals.held_alone(live_covers(events), "event_id")
+    return alone.groupBy("event_id", "collection_id").agg(
+        F.count("*").alias("lost_stretches"), F.sum(times.length_us()).alias("lost_us")
+    )
+
+
 def essential_granules(events: DataFrame) -> DataFrame:
     """The fewest ingested granules that keep each collection's coverage; the others could go."""
     return minimal_cover(covers(events.where(INGEST)), "event_id").selectExpr(
@@ -41,15 +49,16 @@ def essential_granules(events: DataFrame) -> DataFrame:
 
 def timeline(collections: DataFrame, gaps: DataFrame, reasons: DataFrame, as_of: datetime) -> DataFrame:
     """Each collection's watched time cut into ``covered``, ``known_gap`` and ``unknown_gap`` stretches."""
-    layers = stack(layer(watched_time(collections, as_of), "watched"), layer(gaps, "in_gap"), layer(reasons, "explained"))
-    state = first_match(covered="in_gap = 0", known_gap="explained > 0", unknown_gap="true")
-    return intervals.classify(layers, F.when(F.col("watched") > 0, state), "coverage")
+    watched = watched_time(collections, as_of)
+    layers = stack(layer(watched, "watched"), layer(gaps, "in_gap"), layer(reasons, "explained"))
+    state = first_match(covered="NOT in_gap", known_gap="explained", unknown_gap="true")
+    return intervals.classify(layers, F.when(F.col("watched"), state), "coverage")
 
 
 def completeness(collections: DataFrame, gaps: DataFrame, reasons: DataFrame, as_of: datetime) -> DataFrame:
     """A scorecard per collection: its gaps within the watched time, and how much of them is explained."""
     watched = watched_time(collections, as_of)
-    tiles = intervals.overlay(clip_to(bounds(gaps), watched), bounds(reasons))
+    tiles = intervals.overlay(reusable(clip_to(bounds(gaps), watched)), bounds(reasons))
     figures = tiles.groupBy("collection_id").agg(
         F.expr("count_if(start_ts = base.start_ts) AS gap_count"),
         F.sum(times.length_us()).alias("gap_us"),
@@ -86,7 +95,7 @@ def help_from_other_versions(collections: DataFrame, gaps: DataFrame, as_of: dat
     def with_product(rows: DataFrame) -> DataFrame:
         return lookup(rows.withColumn("product", product), versioned, ["product"], "left_semi")
 
-    needed = with_product(gaps)
+    needed = materialize(with_product(gaps))
     offered = materialize(time_with_data(with_product(collections), needed, as_of).withColumn("product", product))
     # A gap never overlaps its own collection's data, so every pair is one of two versions.
     return join_overlapping(needed, offered, "other", ["product"]).selectExpr(

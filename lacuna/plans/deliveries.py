@@ -6,7 +6,7 @@ messages of its collection in that batch, and no others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions import times
@@ -28,6 +28,11 @@ def decoded_deliveries(messages: DataFrame) -> DataFrame:
     return notifications.decode(messages).select(*columns).distinct().withColumn("cover_end", times.cover_end("end_ts"))
 
 
+def own_flaw() -> Column:
+    """What is wrong with a decoded granule's own times, if anything; an empty cover is harmless."""
+    return F.nullif(cover_problem(), F.lit("empty"))
+
+
 def judge(messages: DataFrame, collections: DataFrame) -> DataFrame:
     """Every row of ``messages``, decoded, with the ``cause`` of its failure or null.
 
@@ -38,7 +43,7 @@ def judge(messages: DataFrame, collections: DataFrame) -> DataFrame:
 
 def judge_decoded(decoded: DataFrame, collections: DataFrame) -> DataFrame:
     """Add the ``cause`` of failure to decoded messages, which are read twice."""
-    decoded = decoded.withColumn("_flaw", F.nullif(cover_problem(), F.lit("empty")))
+    decoded = decoded.withColumn("_flaw", own_flaw())
     spoiled = decoded.where("_flaw IS NOT NULL").select(*_TRANSACTION).distinct()
     cause = F.coalesce(
         first_match(undecodable="collection_id IS NULL", unregistered="NOT registered"),
@@ -74,10 +79,10 @@ def first_attempts(deliveries: DataFrame) -> DataFrame:
 
 def message_outcomes(attempts: DataFrame) -> DataFrame:
     """Whether each message was ``applied``, is ``waiting`` for another attempt, or is a ``dead_letter``."""
-    # The first success decides, or else the last failure.
-    deciding = "min_by(struct(kind, attempts, batch_id, cause), struct(cause IS NOT NULL, IF(cause IS NULL, attempts, -attempts)))"
+    first_success_or_last_failure = F.expr("struct(cause IS NOT NULL, IF(cause IS NULL, attempts, -attempts))")
+    deciding = F.min_by(F.struct("kind", "attempts", "batch_id", "cause", "body"), first_success_or_last_failure)
     outcome = first_match(applied="cause IS NULL", dead_letter=F.col("attempts") == MAX_ATTEMPTS, waiting="true")
-    last = attempts.groupBy("message_id").agg(F.expr(f"{deciding} AS _last")).select("message_id", "_last.*")
+    last = attempts.groupBy("message_id").agg(deciding.alias("_last")).select("message_id", "_last.*")
     return last.withColumn("outcome", outcome).selectExpr(
-        "message_id", "kind", "attempts", "batch_id AS last_batch_id", "outcome", "cause AS last_cause"
+        "message_id", "kind", "attempts", "batch_id AS last_batch_id", "outcome", "cause AS last_cause", "body"
     )

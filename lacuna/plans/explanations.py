@@ -12,7 +12,7 @@ from lacuna.functions import times
 from lacuna.functions.text import cause_of, first_match
 from lacuna.operators.admission import refused_requests
 from lacuna.operators.intervals import BOUNDS, COLLECTION, bounds, clip, cut_by_calendar, overlay, stack
-from lacuna.operators.overlaps import flag_overlaps
+from lacuna.operators.overlaps import flag_overlaps, nearby
 from lacuna.sources.posts import REQUEST_ORDER
 from lacuna.sources.registry import with_name_and_version, with_tolerance
 from lacuna.storage.scratch import materialize
@@ -57,7 +57,8 @@ def downtime(gaps: DataFrame, reasons: DataFrame, as_of: datetime) -> DataFrame:
     explained = clip(overlay(gaps, reasons).where("mark IS NOT NULL"), end=times.moment(as_of))
     per_gap = (
         cut_by_calendar(explained, "year", "_year")
-        .groupBy(cause_of("mark.reason").alias("cause"), F.year("_year").alias("calendar_year"), "collection_id", "base.gap_id")
+        .withColumns({"cause": cause_of("mark.reason"), "calendar_year": F.year("_year")})
+        .groupBy("cause", "calendar_year", "collection_id", "base.gap_id")
         .agg(F.sum(times.length_us()).alias("_us"))
     )
     # Summed over a whole archive, microseconds outgrow 64 bits.
@@ -76,12 +77,16 @@ def settle_posts(entries: DataFrame, reasons: DataFrame) -> tuple[DataFrame, Dat
     """
     entries = materialize(entries)
     claims = entries.where("entry_no > 0").join(entries.where("problem IS NOT NULL"), "request_id", "left_anti")
-    conflicts = refused_requests(claims, reasons, REQUEST_ORDER).selectExpr("request_id", "0 AS entry_no", "'conflict' AS problem")
-    outcome = first_match(added="cause IS NULL", bad_request="cause = 'bad_request'", conflict="cause = 'conflict'", invalid="true")
+    refused = refused_requests(claims, nearby(bounds(reasons), claims), REQUEST_ORDER)
+    conflicts = refused.selectExpr("request_id", "0 AS entry_no", "'conflict' AS problem")
+    first_problem = F.expr("min_by(problem, entry_no) FILTER (WHERE problem IS NOT NULL)")
+    outcome = first_match(
+        added="cause IS NULL", bad_request="cause = 'bad_request'", conflict="cause = 'conflict'", invalid="true"
+    )
     outcomes = materialize(
         stack(entries, conflicts)
         .groupBy("request_id")
-        .agg(F.expr("min_by(problem, entry_no) FILTER (WHERE problem IS NOT NULL) AS cause"), F.max("entry_no").alias("_entries"))
+        .agg(first_problem.alias("cause"), F.max("entry_no").alias("_entries"))
         .withColumns({"outcome": outcome, "rows_added": F.expr("IF(cause IS NULL, _entries, 0)")})
     )
     return outcomes, entries.join(outcomes.where("rows_added > 0"), "request_id", "left_semi")

@@ -9,7 +9,7 @@ from lacuna.functions import ids, times
 from lacuna.functions.text import first_match
 from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, stack
 from lacuna.operators.lookup import lookup
-from lacuna.operators.ordered import highest_before, latest, overall, previous, scan, total, upcoming
+from lacuna.operators.ordered import highest_before, latest, numbered, previous, scan, scan_in_place, upcoming
 from lacuna.operators.quantiles import approx_quantiles
 from lacuna.sources.granules import DELETE, INGEST, covers, distinct_events, last_events
 from lacuna.sources.registry import extents, with_extent
@@ -53,33 +53,40 @@ def interval_findings(events: DataFrame, collections: DataFrame) -> DataFrame:
 def unregistered_senders(events: DataFrame, collections: DataFrame) -> DataFrame:
     """Collections that send events but are not registered, and the dotted id they may be registered as."""
     senders = lookup(events, collections.select("collection_id"), COLLECTION, "left_anti")
-    traffic = distinct_events(senders, "kind", "received_at").groupBy("collection_id").agg(
+    sent = distinct_events(senders, "kind", "received_at")
+    traffic = sent.groupBy("collection_id").agg(
         F.expr(f"count_if({INGEST}) AS ingests"),
         F.expr(f"count_if({DELETE}) AS deletes"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    spellings = collections.select(ids.without_dots("collection_id"), "collection_id").toDF("collection_id", "_registered")
-    return traffic.join(spellings.groupBy("collection_id").agg(F.min("_registered").alias("registered_as")), "collection_id", "left")
+    by_ingest_id = collections.groupBy(ids.without_dots("collection_id").alias("collection_id"))
+    return traffic.join(by_ingest_id.agg(F.min("collection_id").alias("registered_as")), "collection_id", "left")
 
 
 def bounding_granules(gaps: DataFrame, events: DataFrame) -> DataFrame:
     """For each gap the last granule that ends before it and the first that starts after it."""
-    granule_edges = edges(covers(events.where(INGEST))).groupBy("collection_id", "_at", "_side").agg(F.expr("min(event_id) AS event_id"))
-    # At one instant granule ends (side -1) come before the gap's bounds, and granule starts after them.
-    gap_edges = edges(gaps).selectExpr("collection_id", "_at", "0 AS _side", "gap_id", "_side = 1 AS _opens")
-    swept = scan(
-        stack(granule_edges, gap_edges),
+    granules = covers(events.where(INGEST)).select("event_id", *COLLECTION, *BOUNDS)
+    # At one instant granule ends come before the gap's bounds and granule starts after, the lowest ids nearest.
+    moments = edges(numbered(stack(gaps, granules))).selectExpr(
+        "*", "IF(gap_id IS NULL, _side, 0) AS _turn", "IF(_side = 1, event_id, ~event_id) AS _nearness"
+    )
+    swept = scan_in_place(
+        moments,
         COLLECTION,
-        ["_at", "_side"],
-        _ended=latest("IF(_side = -1, struct(event_id, _at), NULL)"),
-        _starting=upcoming("IF(_side = 1, struct(event_id, _at), NULL)"),
+        ["_at", "_turn", "_nearness", "_tie"],
+        _ended=latest("IF(_turn = -1, struct(event_id, _at), NULL)"),
+        _starting=upcoming("IF(_turn = 1, struct(event_id, _at), NULL)"),
     )
-    return swept.where("_side = 0").groupBy("gap_id", "collection_id").agg(
-        F.expr("max(IF(_opens, _ended.event_id, NULL)) AS before_event_id"),
-        F.expr("max(IF(_opens, _ended._at, NULL)) AS before_end"),
-        F.expr("max(IF(_opens, NULL, _starting.event_id)) AS after_event_id"),
-        F.expr("max(IF(_opens, NULL, _starting._at)) AS after_start"),
+    return (
+        swept.where("_turn = 0")
+        .groupBy("gap_id", "collection_id")
+        .agg(
+            F.expr("max(IF(_side = 1, _ended.event_id, NULL)) AS before_event_id"),
+            F.expr("max(IF(_side = 1, _ended._at, NULL)) AS before_end"),
+            F.expr("max(IF(_side = -1, _starting.event_id, NULL)) AS after_event_id"),
+            F.expr("max(IF(_side = -1, _starting._at, NULL)) AS after_start"),
+        )
     )
 
 
@@ -88,10 +95,13 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     # Events received together are taken by rising start, so none of them can make another late.
     order = ["received_at", "start_ts", "event_id"]
     arrivals = events.where(f"{INGEST} AND start_ts IS NOT NULL").select(*COLLECTION, *order)
-    fronts = scan(arrivals, COLLECTION, order, _last_id=previous("event_id"), _front=highest_before("start_ts")).where(_FIRST_COPY)
+    fronts = scan(arrivals, COLLECTION, order, _last_id=previous("event_id"), _front=highest_before("start_ts"))
     behind_us = F.when(F.col("_front") > F.col("start_ts"), times.micros_between("start_ts", "_front"))
-    return fronts.groupBy("collection_id").agg(
-        F.count("*").alias("event_count"), F.count(behind_us).alias("late_count"), F.max(behind_us).alias("max_behind_us")
+    distinct = fronts.where(_FIRST_COPY)
+    return distinct.groupBy("collection_id").agg(
+        F.count("*").alias("event_count"),
+        F.count(behind_us).alias("late_count"),
+        F.max(behind_us).alias("max_behind_us"),
     )
 
 
@@ -99,20 +109,26 @@ def cadence(events: DataFrame) -> DataFrame:
     """Each collection's median step between granule starts, and how many granules longer steps lack."""
     micros = times.epoch_micros("start_ts")
     second = F.call_function("div", micros - F.pmod(micros, F.lit(times.SECOND_US)), F.lit(times.SECOND_US))
-    starts = events.where(f"{INGEST} AND start_ts IS NOT NULL").select("collection_id", second.alias("_second")).distinct()
+    starts = events.where(f"{INGEST} AND start_ts IS NOT NULL").select("collection_id", second.alias("_second"))
     histogram = (
         scan(starts, COLLECTION, ["_second"], _before=previous("_second"))
-        .where("_before IS NOT NULL")
+        .where("_before < _second")
         .groupBy("collection_id", F.expr("_second - _before AS _step"))
         .agg(F.count("*").alias("_times"))
     )
-    ranked = scan(histogram, COLLECTION, ["_step"], _rank=total("_times"), _count=overall("sum", "_times"))
-    with_median = scan(ranked, COLLECTION, ["_step"], cadence_seconds=overall("min", "IF(2 * _rank >= _count, _step, NULL)"))
-    rounded_ratio = "(2 * _step + cadence_seconds) div (2 * cadence_seconds)"
-    return with_median.groupBy("collection_id").agg(
-        F.expr("sum(_times) AS step_count"),
-        F.expr("max(cadence_seconds) AS cadence_seconds"),
-        F.expr(f"sum(_times * greatest({rounded_ratio} - 1, 0)) AS missing_granules"),
+    # The calendar bounds these windows: fewer than a million different steps fit into ten thousand years.
+    all_steps = Window.partitionBy("collection_id")
+    past_half = 2 * F.sum("_times").over(all_steps.orderBy("_step")) >= F.sum("_times").over(all_steps)
+    rounded_ratio = "(2 * _step + _median) div (2 * _median)"
+    return (
+        histogram.withColumn("_upper_half", F.when(past_half, F.col("_step")))
+        .withColumn("_median", F.min("_upper_half").over(all_steps))
+        .groupBy("collection_id")
+        .agg(
+            F.expr("sum(_times) AS step_count"),
+            F.expr("max(_median) AS cadence_seconds"),
+            F.expr(f"sum(_times * greatest({rounded_ratio} - 1, 0)) AS missing_granules"),
+        )
     )
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from lacuna.functions import times
 from lacuna.functions.text import first_match
-from lacuna.operators.intervals import COLLECTION, classify, clip, intersect, layer, overlay, stack
+from lacuna.operators.intervals import BOUNDS, COLLECTION, classify, intersect, layer, overlay, stack
 from lacuna.operators.precedence import winners
 from lacuna.plans.updates import last_words
 from lacuna.sources.granules import INGEST, LOG_ORDER, covers, live_covers
-from lacuna.sources.registry import extents, of_collections, with_extent
+from lacuna.sources.registry import clip_to, extents, of_collections, with_extent
+from lacuna.storage.scratch import reusable
 
 
 def false_gaps(events: DataFrame) -> DataFrame:
@@ -24,11 +25,15 @@ def false_gaps(events: DataFrame) -> DataFrame:
 def drift(collections: DataFrame, gaps: DataFrame, events: DataFrame) -> DataFrame:
     """Where the stored gaps differ from the live granules: ``stale`` gap time, and ``missing`` gap time."""
     layers = stack(layer(extents(collections), "expected"), layer(live_covers(events), "live"), layer(gaps, "stored"))
-    true_gap = F.expr("expected > 0 AND live = 0")
-    stored = F.col("stored") > 0
-    return classify(layers, first_match(stale=stored & ~true_gap, missing=~stored & true_gap), "drift").select(
-        "collection_id", "drift", "start_ts", "end_ts"
-    )
+    kind = first_match(stale="stored AND (live OR NOT expected)", missing="expected AND NOT live AND NOT stored")
+    return classify(layers, kind, "drift").select("collection_id", "drift", *BOUNDS)
+
+
+def difference(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The gap time that ``opened`` and ``closed`` between two versions of the gap table."""
+    direction = first_match(opened="is_gap AND NOT was_gap", closed="was_gap AND NOT is_gap")
+    moved = classify(stack(layer(earlier, "was_gap"), layer(later, "is_gap")), direction, "direction")
+    return moved.select("collection_id", "direction", *BOUNDS)
 
 
 def changes_between(collections: DataFrame, events: DataFrame, first: datetime, second: datetime) -> DataFrame:
@@ -36,26 +41,28 @@ def changes_between(collections: DataFrame, events: DataFrame, first: datetime,
     received = F.col("received_at")
     log = covers(events.where(received < times.moment(second))).withColumn("early", received < times.moment(first))
     words = last_words(of_collections(log, collections), LOG_ORDER, [*COLLECTION, "early"]).selectExpr(
-        "collection_id",
-        "start_ts",
-        "end_ts",
-        "IF(early, IF(is_gap, 1, -1), 0) AS said_before",
-        "IF(early, 0, IF(is_gap, 1, -1)) AS said_since",
+        *COLLECTION,
+        *BOUNDS,
+        "early AND is_gap AS deleted_before",
+        "early AND NOT is_gap AS ingested_before",
+        "NOT early AND is_gap AS deleted_since",
+        "NOT early AND NOT is_gap AS ingested_since",
     )
-    was_gap = F.expr("said_before > 0 OR (said_before = 0 AND expected > 0)")
-    direction = first_match(opened=~was_gap & (F.col("said_since") > 0), closed=was_gap & (F.col("said_since") < 0))
+    was_gap = "(deleted_before OR (expected AND NOT ingested_before))"
+    direction = first_match(opened=f"deleted_since AND NOT {was_gap}", closed=f"ingested_since AND {was_gap}")
     moved = classify(stack(words, layer(extents(collections), "expected")), direction, "direction")
-    return moved.select("collection_id", "direction", "start_ts", "end_ts")
+    return moved.select("collection_id", "direction", *BOUNDS)
 
 
 def weekly_backlog(collections: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """Per collection and week of arrival, the watched time newly covered and the time still missing."""
     spans = extents(collections).withColumn("end_ts", F.least("end_ts", times.moment(as_of)))
     arrivals = covers(events.where(INGEST)).withColumn("week_start", times.period_start("received_at", "week"))
-    first_covered = clip(with_extent(winners(arrivals, ["week_start"], first=True), spans), "extent_start", "extent_end")
+    first_covered = clip_to(winners(arrivals, ["week_start"], first=True), spans)
+    week = ["collection_id", "week_start"]
     weeks = (
-        stack(first_covered.select("collection_id", "week_start", times.length_us().alias("_us")), arrivals.select("collection_id", "week_start"))
-        .groupBy("collection_id", "week_start")
+        stack(first_covered.select(*week, times.length_us().alias("_us")), arrivals.select(*week))
+        .groupBy(*week)
         .agg(F.expr("coalesce(sum(_us), 0) AS newly_covered_us"))
     )
     watched_us = F.greatest(times.micros_between("extent_start", "extent_end"), F.lit(0))
@@ -67,7 +74,7 @@ def weekly_backlog(collections: DataFrame, events: DataFrame, as_of: datetime) -
 def fill_times(gaps: DataFrame, events: DataFrame, since: datetime) -> DataFrame:
     """How much of each gap the granules received ``since`` filled, when they began to, and when it closed."""
     arrivals = covers(events.where(INGEST).where(F.col("received_at") >= times.moment(since)))
-    tiles = overlay(gaps, winners(arrivals, ["received_at"], first=True))
+    tiles = overlay(gaps, reusable(winners(arrivals, ["received_at"], first=True)))
     return tiles.groupBy("base.gap_id", "collection_id").agg(
         F.sum(F.when(F.col("mark").isNotNull(), times.length_us()).otherwise(0)).alias("filled_us"),
         F.expr("min(mark.received_at) AS first_fill_at"),

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import ids, times
 from lacuna.operators.coincidence import group_coinciding
-from lacuna.operators.intervals import BOUNDS, COLLECTION, clip, cut_by_calendar, depth_profile
+from lacuna.operators.intervals import BOUNDS, clip, cut_by_calendar, depth_profile
 from lacuna.operators.lookup import lookup
-from lacuna.operators.overlaps import join_starts
+from lacuna.operators.similarity import similar_members
+from lacuna.plans.explanations import reasons_over_gaps
 from lacuna.plans.triage import closed_gaps
-from lacuna.storage.scratch import reusable
-
-# A pair is reported if the time in which either has a gap is at most this many times the shared time.
-_EITHER_PER_SHARED = 4
+from lacuna.sources.posts import SHORTEST_REASON_SECONDS
+from lacuna.storage.scratch import materialize, reusable
 
 
 def daily_peaks(gaps: DataFrame, as_of: datetime) -> DataFrame:
@@ -29,36 +29,21 @@ def daily_peaks(gaps: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def similar_pairs(gaps: DataFrame) -> DataFrame:
-    """Pairs of collections on one platform that share at least a quarter of their combined gap time.
-
-    Only gaps that really overlap are paired, never all collections of a platform.
-    """
-    closed = closed_gaps(gaps)
-    totals = closed.groupBy("collection_id").agg(F.sum("length_us").alias("total_us"))
-    sized = lookup(closed, totals, COLLECTION).select(
-        ids.platform_of("collection_id").alias("platform"), "collection_id", *BOUNDS, "total_us"
-    )
-    sized = reusable(sized)
-    overlaps = join_starts(sized, sized, "other", ["platform"]).where(
-        "(start_ts < other.start_ts OR collection_id < other.collection_id) "
-        f"AND least(total_us, other.total_us) * {_EITHER_PER_SHARED} >= greatest(total_us, other.total_us)"
+def similar_pairs(gaps: DataFrame, at_least: Fraction = Fraction(1, 4)) -> DataFrame:
+    """Pairs of collections on one platform that share ``at_least`` a part of the time in which either has a gap."""
+    pairs = similar_members(_on_platforms(gaps), "collection_id", ["platform"], at_least)
+    return pairs.selectExpr(
+        "least(smaller, larger) AS collection_a",
+        "greatest(smaller, larger) AS collection_b",
+        "shared_us",
+        "either_us",
+        "shared_us / either_us AS similarity",
     )
-    pairs = overlaps.groupBy(
-        F.least("collection_id", "other.collection_id").alias("collection_a"),
-        F.greatest("collection_id", "other.collection_id").alias("collection_b"),
-    ).agg(
-        F.sum(times.micros_between("other.start_ts", F.least("end_ts", "other.end_ts"))).alias("shared_us"),
-        F.expr("max(total_us + other.total_us) AS _both_us"),
-    )
-    rated = pairs.selectExpr("collection_a", "collection_b", "shared_us", "_both_us - shared_us AS either_us")
-    return rated.where(f"shared_us * {_EITHER_PER_SHARED} >= either_us").selectExpr("*", "shared_us / either_us AS similarity")
 
 
 def incidents(gaps: DataFrame) -> DataFrame:
     """Each closed gap with its incident: the gaps on its platform that coincide with it, directly or in a chain."""
-    on_platform = closed_gaps(gaps).withColumn("platform", ids.platform_of("collection_id"))
-    members = reusable(group_coinciding(on_platform, "_incident", ["platform"]))
+    members = reusable(group_coinciding(_on_platforms(gaps), "_incident", ["platform"]))
     figures = members.groupBy("_incident").agg(
         F.min("gap_id").alias("incident_id"),
         F.count("*").alias("gap_count"),
@@ -67,3 +52,27 @@ def incidents(gaps: DataFrame) -> DataFrame:
         F.max("end_ts").alias("incident_end"),
     )
     return lookup(members.select("gap_id", "_incident"), figures, ["_incident"]).drop("_incident")
+
+
+def borrowed_reasons(gaps: DataFrame, reasons: DataFrame) -> DataFrame:
+    """For each gap without a reason, the text that explains the most gaps of its incident; ties go to the least.
+
+    Every row could be posted as it is: it is long enough, and it overlaps no stored reason.
+    """
+    members = incidents(gaps).where("gap_count > 1").select("gap_id", "incident_id")
+    tiles = materialize(reasons_over_gaps(gaps, reasons).join(members, "gap_id"))
+    commonest = (
+        tiles.where("reason != ''")
+        .groupBy("incident_id", "reason")
+        .agg(F.count_distinct("gap_id").alias("explained_gaps"))
+        .groupBy("incident_id")
+        .agg(F.expr("min_by(reason, (-explained_gaps, reason)) AS reason"), F.expr("max(explained_gaps) AS _gaps"))
+    )
+    wanting = tiles.where("reason IS NULL").where(times.lasts_at_least(F.lit(SHORTEST_REASON_SECONDS)))
+    return lookup(wanting.drop("reason"), commonest, ["incident_id"]).selectExpr(
+        "gap_id", "collection_id", *BOUNDS, "incident_id", "reason", "_gaps AS explained_gaps"
+    )
+
+
+def _on_platforms(gaps: DataFrame) -> DataFrame:
+    return closed_gaps(gaps).withColumn("platform", ids.platform_of("collection_id"))

@@ -8,10 +8,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.plans import backfill, coverage, deliveries, explanations, granules, history, integrity, outages, triage, updates
+from lacuna.plans import (
+    backfill,
+    coverage,
+    deliveries,
+    explanations,
+    granules,
+    history,
+    integrity,
+    outages,
+    triage,
+    updates,
+)
 from lacuna.plans.replay import History, replay
 from lacuna.sources import catalog, gets, lists, posts
-from lacuna.sources.archive import Archive
+from lacuna.sources.archive import AS_OF, GAPS_STORED_AT, Archive
 from lacuna.sources.granules import DELETE, INGEST, covers
 from lacuna.sources.registry import of_collections
 
@@ -37,16 +48,21 @@ def catalog_granules(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.current_listing(Archive(spark, folder).pages)
 
 
-def backfill_slice_plan(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_slice_plan(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The time slices in which each collection's granules should be fetched."""
     archive = Archive(spark, folder)
-    return backfill.slice_plan(archive.catalog, archive.as_of)
+    return backfill.slice_plan(archive.catalog, as_of)
 
 
-def granule_slice_counts(spark: SparkSession, folder: str) -> DataFrame:
+def granule_slice_counts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The load of eight backfill slices per collection, and the granules fetched twice at borders."""
     archive = Archive(spark, folder)
-    return backfill.slice_loads(archive.collections, archive.events, archive.as_of)
+    return backfill.slice_loads(archive.collections, archive.events, as_of)
+
+
+def gap_backfill_windows(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The time ranges to fetch again so as to repair the unknown gaps without a full backfill."""
+    return backfill.gap_windows(unknown_gaps(spark, folder, as_of), as_of)
 
 
 def backfill_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +123,8 @@ def subtract_ingested_granules(spark: SparkSession, folder: str) -> DataFrame:
 def reopen_deleted_granules(spark: SparkSession, folder: str) -> DataFrame:
     """The stored gaps after all deletions in registered collections."""
     archive = Archive(spark, folder)
-    return updates.after_deletion(archive.gaps, covers(of_collections(archive.events.where(DELETE), archive.collections)))
+    deletions = of_collections(archive.events.where(DELETE), archive.collections)
+    return updates.after_deletion(archive.gaps, covers(deletions))
 
 
 def gaps_touched_by_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,10 +145,10 @@ def gap_reason_overlay(spark: SparkSession, folder: str) -> DataFrame:
     return explanations.reasons_over_gaps(archive.gaps, archive.reasons)
 
 
-def unknown_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_gaps(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Gaps that are worth reporting and have no reason at all."""
     archive = Archive(spark, folder)
-    return explanations.gaps_without_reason(archive.gaps, archive.reasons, archive.tolerances, archive.as_of)
+    return explanations.gaps_without_reason(archive.gaps, archive.reasons, archive.tolerances, as_of)
 
 
 def unexplained_gap_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,16 +163,16 @@ def reason_usage(spark: SparkSession, folder: str) -> DataFrame:
     return explanations.usage(archive.reasons, archive.gaps)
 
 
-def downtime_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+def downtime_by_cause(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Explained gap time by cause and year."""
     archive = Archive(spark, folder)
-    return explanations.downtime(archive.gaps, archive.reasons, archive.as_of)
+    return explanations.downtime(archive.gaps, archive.reasons, as_of)
 
 
-def last_gap_per_collection(spark: SparkSession, folder: str) -> DataFrame:
+def last_gap_per_collection(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each collection's latest gap."""
     archive = Archive(spark, folder)
-    return triage.latest_gaps(archive.collections, archive.gaps, archive.as_of)
+    return triage.latest_gaps(archive.collections, archive.gaps, as_of)
 
 
 def longest_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,16 +248,16 @@ def gap_changes_between_reports(
     return history.changes_between(archive.collections, archive.events, first, second)
 
 
-def weekly_gap_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_gap_backlog(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """How each collection's missing time shrank, week by week."""
     archive = Archive(spark, folder)
-    return history.weekly_backlog(archive.collections, archive.events, archive.as_of)
+    return history.weekly_backlog(archive.collections, archive.events, as_of)
 
 
-def gap_fill_times(spark: SparkSession, folder: str) -> DataFrame:
+def gap_fill_times(spark: SparkSession, folder: str, stored_at: datetime = GAPS_STORED_AT) -> DataFrame:
     """How much of each stored gap later granules filled, and when."""
     archive = Archive(spark, folder)
-    return history.fill_times(archive.gaps, archive.events, archive.gaps_stored_at)
+    return history.fill_times(archive.gaps, archive.events, stored_at)
 
 
 def merge_granule_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,45 +270,50 @@ def redundant_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.redundancy(Archive(spark, folder).events)
 
 
+def granule_deletion_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The coverage that deleting each live granule would lose."""
+    return coverage.deletion_impact(Archive(spark, folder).events)
+
+
 def minimal_granule_cover(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest granules that keep each collection's coverage."""
     return coverage.essential_granules(Archive(spark, folder).events)
 
 
-def coverage_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_timeline(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each collection's history as covered, known-gap and unknown-gap stretches."""
     archive = Archive(spark, folder)
-    return coverage.timeline(archive.collections, archive.gaps, archive.reasons, archive.as_of)
+    return coverage.timeline(archive.collections, archive.gaps, archive.reasons, as_of)
 
 
-def collection_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def collection_completeness(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """A completeness scorecard for each collection."""
     archive = Archive(spark, folder)
-    return coverage.completeness(archive.collections, archive.gaps, archive.reasons, archive.as_of)
+    return coverage.completeness(archive.collections, archive.gaps, archive.reasons, as_of)
 
 
-def monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_coverage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The covered share of each collection and month."""
     archive = Archive(spark, folder)
-    return coverage.calendar(archive.collections, archive.gaps, archive.as_of)
+    return coverage.calendar(archive.collections, archive.gaps, as_of)
 
 
-def gaps_covered_by_other_versions(spark: SparkSession, folder: str) -> DataFrame:
+def gaps_covered_by_other_versions(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Where another version of a product has the data that a gap lacks."""
     archive = Archive(spark, folder)
-    return coverage.help_from_other_versions(archive.collections, archive.gaps, archive.as_of)
+    return coverage.help_from_other_versions(archive.collections, archive.gaps, as_of)
 
 
-def platform_joint_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def platform_joint_coverage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """When all products of a platform have data at once."""
     archive = Archive(spark, folder)
-    return coverage.joint_coverage(archive.collections, archive.gaps, archive.as_of)
+    return coverage.joint_coverage(archive.collections, archive.gaps, as_of)
 
 
-def concurrent_outages(spark: SparkSession, folder: str) -> DataFrame:
+def concurrent_outages(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The daily peak of collections that are in a gap together."""
     archive = Archive(spark, folder)
-    return outages.daily_peaks(archive.gaps, archive.as_of)
+    return outages.daily_peaks(archive.gaps, as_of)
 
 
 def shared_outage_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,6 +326,12 @@ def outage_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return outages.incidents(Archive(spark, folder).gaps)
 
 
+def reasons_from_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Reasons to post for unexplained gaps, taken from the explained gaps of the same incident."""
+    archive = Archive(spark, folder)
+    return outages.borrowed_reasons(archive.gaps, archive.reasons)
+
+
 def replay_service_history(spark: SparkSession, folder: str) -> DataFrame:
     """The answer that each read request got, given everything that had happened by then."""
     archive = Archive(spark, folder)

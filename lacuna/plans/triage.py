@@ -39,7 +39,8 @@ def longest(gaps: DataFrame, reasons: DataFrame, top: int = 10) -> DataFrame:
     # Spark applies a rank limit before the shuffle too, so no task sees all gaps of a collection.
     rank = F.row_number().over(Window.partitionBy("collection_id").orderBy(F.desc("length_us"), "start_ts"))
     ranked = closed_gaps(gaps).withColumn("gap_rank", rank).where(F.col("gap_rank") <= top)
-    return flag_overlaps(ranked.select("collection_id", "gap_rank", "gap_id", *BOUNDS, "length_us"), reasons, "has_reason")
+    shown = ranked.select("collection_id", "gap_rank", "gap_id", *BOUNDS, "length_us")
+    return flag_overlaps(shown, reasons, "has_reason")
 
 
 def tolerance_effects(
@@ -60,5 +61,6 @@ def tolerance_effects(
 
 def length_quantiles(gaps: DataFrame) -> DataFrame:
     """Typical and extreme lengths of closed gaps, per collection and for the whole archive."""
-    grains = closed_gaps(gaps).selectExpr("length_us", "stack(2, 'collection', collection_id, 'archive', '') AS (grain, _id)")
-    return approx_quantiles(grains.withColumnRenamed("_id", "collection_id"), ["grain", "collection_id"], "length_us", "gap_count")
+    both_grains = "stack(2, 'collection', collection_id, 'archive', '') AS (grain, _id)"
+    lengths = closed_gaps(gaps).selectExpr("length_us", both_grains).withColumnRenamed("_id", "collection_id")
+    return approx_quantiles(lengths, ["grain", "collection_id"], "length_us", "gap_count")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import times
-from lacuna.operators.intervals import BOUNDS, COLLECTION, bounds, classify, layer, merge, presence, stack, subtract
-from lacuna.operators.overlaps import count_overlaps, flag_overlaps, join_disjoint, nearby
+from lacuna.operators.intervals import BOUNDS, COLLECTION, bounds, layer, merge, stack, subtract, time_where
+from lacuna.operators.overlaps import count_overlaps, flag_overlaps, join_disjoint
 from lacuna.operators.precedence import winners
 from lacuna.sources.granules import DELETE, INGEST, covers, distinct_events
 from lacuna.sources.registry import extents
@@ -22,8 +22,7 @@ def gaps_from_scratch(collections: DataFrame, events: DataFrame) -> DataFrame:
 
 def remaining_gaps(gaps: DataFrame, ingested: DataFrame) -> DataFrame:
     """The gap time outside the ``ingested`` covers, as maximal intervals."""
-    layers = stack(layer(gaps, "in_gap"), presence(ingested, "covered"))
-    return bounds(classify(layers, F.expr("IF(in_gap > 0 AND covered = 0, true, NULL)"), "_missing"))
+    return time_where(stack(layer(gaps, "in_gap"), layer(ingested, "covered")), "in_gap AND NOT covered")
 
 
 def after_ingest(gaps: DataFrame, ingested: DataFrame) -> DataFrame:
@@ -42,13 +41,12 @@ def after_deletion(gaps: DataFrame, deleted: DataFrame) -> DataFrame:
     Covers and the gaps that overlap or touch one are merged and marked ``changed``; all other gaps
     stay exactly as they are. Neither the extent nor other granules over that time are consulted.
     """
-    stored = flag_overlaps(bounds(gaps), deleted, "changed", touching=True)
-    return _merge_changed(stack(stored, layer(deleted, "changed", "true")))
+    return _merge_changed(flag_overlaps(stack(bounds(gaps), bounds(deleted)), deleted, "changed", touching=True))
 
 
 def _merge_changed(intervals: DataFrame) -> DataFrame:
     """Merge the changed rows of each collection; an unchanged row is a group of its own."""
-    groups = intervals.withColumn("_group", F.when(F.col("changed"), times.moment(times.OPEN_END)).otherwise(F.col("start_ts")))
+    groups = intervals.selectExpr("*", "IF(changed, NULL, start_ts) AS _group")
     return merge(groups, [*COLLECTION, "changed", "_group"]).select(*COLLECTION, *BOUNDS, "changed")
 
 
@@ -62,20 +60,28 @@ def last_words(changes: DataFrame, order: Sequence[str], keys: Sequence[str] = C
 
 def overrule(gaps: DataFrame, words: DataFrame) -> DataFrame:
     """The maximal gaps once the disjoint ``words`` say what their time is; other time keeps its state."""
-    layers = stack(layer(gaps, "stored"), layer(words, "said", "IF(is_gap, 1, -1)"))
-    return bounds(classify(layers, F.expr("IF(said > 0 OR (said = 0 AND stored > 0), true, NULL)"), "_missing"))
+    said = words.selectExpr(*COLLECTION, *BOUNDS, "is_gap AS reopened", "NOT is_gap AS closed")
+    return time_where(stack(layer(gaps, "stored"), said), "reopened OR (stored AND NOT closed)")
 
 
 def touched_gaps(gaps: DataFrame, events: DataFrame) -> DataFrame:
     """Preview an update: the gaps that events would rewrite, and how many events meet each."""
-    met = covers(distinct_events(events, "kind", *BOUNDS))
-    deleted = met.where(DELETE)
-    widened = deleted.withColumns({"start_ts": times.plus_micros("start_ts", -1), "end_ts": times.plus_micros("end_ts", 1)})
-    layers = stack(layer(met.where(INGEST), "ingest_overlaps"), layer(deleted, "delete_overlaps"), layer(widened, "near"))
-    return (
-        count_overlaps(gaps, layers)
-        .where("ingest_overlaps > 0 OR near > 0")
-        .selectExpr("gap_id", "collection_id", "ingest_overlaps", "delete_overlaps", "near - delete_overlaps AS delete_touches")
+    # A deletion counts a second time, a microsecond wider, so that it also finds the gaps it only touches.
+    layers = (
+        covers(distinct_events(events, "kind", *BOUNDS))
+        .selectExpr("*", f"explode(IF({DELETE}, array(0, 1), array(0))) AS _margin")
+        .select(
+            "collection_id",
+            times.plus_micros("start_ts", -F.col("_margin")).alias("start_ts"),
+            times.plus_micros("end_ts", F.col("_margin")).alias("end_ts"),
+            F.expr(f"{INGEST} AS ingest_overlaps"),
+            F.expr(f"{DELETE} AND _margin = 0 AS delete_overlaps"),
+            F.expr("_margin = 1 AS near"),
+        )
+    )
+    touched = count_overlaps(gaps, layers).where("ingest_overlaps > 0 OR near > 0")
+    return touched.selectExpr(
+        "gap_id", "collection_id", "ingest_overlaps", "delete_overlaps", "near - delete_overlaps AS delete_touches"
     )
 
 
@@ -95,7 +101,8 @@ def deletions_on_gaps(events: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def deletion_warnings(deleted: DataFrame, gaps: DataFrame) -> DataFrame:
     """Per collection, how many of the distinct ``deleted`` covers hit time that already is a gap."""
-    return count_overlaps(deleted, layer(nearby(gaps, deleted), "gaps_hit")).groupBy("collection_id").agg(
+    counted = count_overlaps(deleted, layer(gaps, "gaps_hit"))
+    return counted.groupBy("collection_id").agg(
         F.expr("count(*) AS deletions"),
         F.expr("count_if(gaps_hit > 0) AS overlapping_deletions"),
         F.expr("sum(gaps_hit) AS overlap_pairs"),

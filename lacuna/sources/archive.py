@@ -12,6 +12,10 @@ from lacuna.schemas import Table
 from lacuna.storage.scratch import new_folder
 from lacuna.storage.state import StateStore
 
+# The dates that queries assume unless told otherwise: the present, and when the gap table was stored.
+AS_OF = datetime(2025, 7, 1)
+GAPS_STORED_AT = datetime(2025, 5, 1)
+
 
 def _table(table: Table) -> property:
     return property(lambda archive: archive.read(table), doc=f"The table {table.name}.")
@@ -19,12 +23,10 @@ def _table(table: Table) -> property:
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables ``<folder>/<name>.parquet``, read with fixed schemas, and the dates that go with them."""
+    """The tables ``<folder>/<name>.parquet``, read with fixed schemas."""
 
     spark: SparkSession
     folder: str
-    as_of: datetime = datetime(2025, 7, 1)
-    gaps_stored_at: datetime = datetime(2025, 5, 1)
 
     collections = _table(schemas.COLLECTIONS)
     gaps = _table(schemas.GAPS)

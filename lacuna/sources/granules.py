@@ -44,8 +44,10 @@ def last_events(events: DataFrame, *aggregates: Column) -> DataFrame:
     An event without a granule id is a granule of its own.
     """
     last = F.max(F.struct(*LOG_ORDER, "kind", "start_ts", "end_ts")).alias("_last")
-    granules = events.groupBy("collection_id", "granule_id", F.expr("IF(granule_id IS NULL, event_id, 0) AS _anonymous"))
-    return granules.agg(last, *aggregates).select("*", "_last.*").drop("_last", "_anonymous")
+    granule = ["collection_id", "granule_id", F.expr("IF(granule_id IS NULL, event_id, 0)").alias("_anonymous")]
+    # Spark sorts for this aggregate, and with a leading hash it hardly ever has to compare the texts.
+    granules = events.groupBy(F.xxhash64(*granule).alias("_hash"), *granule)
+    return granules.agg(last, *aggregates).select("*", "_last.*").drop("_last", "_hash", "_anonymous")
 
 
 def live_covers(events: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ _QUOTED_CELL = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of uploaded files; a file's ``list_id`` is a hash of its path."""
-    files = spark.read.text(path, wholetext=True)
+    """The numbered lines of uploaded files. A ``list_id`` rises with the time of upload, so the last one wins."""
+    list_id = "shiftleft(unix_seconds(_metadata.file_modification_time), 30) + pmod(hash(_metadata.file_path), 1 << 30)"
     text = F.regexp_replace("value", r"^\uFEFF|\r?\n\z", "")
-    lines = files.select(F.xxhash64("_metadata.file_path").alias("list_id"), F.posexplode(F.split(text, r"\r?\n")))
+    files = spark.read.text(path, wholetext=True)
+    lines = files.select(F.expr(list_id).alias("list_id"), F.posexplode(F.split(text, r"\r?\n")))
     return lines.selectExpr("list_id", "pos + 1 AS line_no", "col AS line_text")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions import ids, times
 from lacuna.functions.text import evaluated_once, with_json
+from lacuna.storage.sizes import spread
 
 # The workflows whose completion means that a granule was ingested.
 INGEST_WORKFLOWS = ("exec/PublishGranule", "exec/UpdateMetadata")
@@ -27,7 +28,7 @@ def route(topic_messages: DataFrame, workflows: Sequence[str] = INGEST_WORKFLOWS
     event = F.col("_note.event")
     queue = F.when(event == "Delete", "delete").when(event.isNotNull() & from_workflow, "ingest")
     kind = F.when(F.col("_note.record.status") == "completed", queue)
-    parsed = with_json(topic_messages, "_note", "payload", _PUBLISHED)
+    parsed = with_json(spread(topic_messages), "_note", "payload", _PUBLISHED)
     return parsed.select(*topic_messages.columns, kind.alias("kind"), "_note.record")
 
 
@@ -44,7 +45,7 @@ def with_granule(records: DataFrame) -> DataFrame:
 
 def decode(queue_messages: DataFrame) -> DataFrame:
     """Add the granule inside each double-encoded ``body``; whatever cannot be read is null."""
-    envelopes = with_json(queue_messages, "_envelope", "body", "Message string")
+    envelopes = with_json(spread(queue_messages), "_envelope", "body", "Message string")
     notes = with_json(envelopes, "_note", "_envelope.Message", _QUEUED)
     return with_granule(notes.select(*queue_messages.columns, "_note.record"))
 

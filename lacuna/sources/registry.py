@@ -27,7 +27,8 @@ def watched_time(collections: DataFrame, as_of: datetime) -> DataFrame:
 
 def with_extent(rows: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Add the one interval that ``spans`` holds for the row's collection as ``extent_start`` and ``extent_end``."""
-    return lookup(rows, spans.selectExpr("collection_id", "start_ts AS extent_start", "end_ts AS extent_end"), COLLECTION, how)
+    renamed = spans.selectExpr("collection_id", "start_ts AS extent_start", "end_ts AS extent_end")
+    return lookup(rows, renamed, COLLECTION, how)
 
 
 def clip_to(intervals: DataFrame, spans: DataFrame) -> DataFrame:

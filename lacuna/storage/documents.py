@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.operators.ordered import overall, scan, total
+from lacuna.operators.ordered import overall, scan, scan_in_place, total
 from lacuna.storage.filesystem import FileSystem, for_display
 from lacuna.storage.scratch import materialize
 from lacuna.storage.text_files import ROWS_PER_CHUNK, joined_in_order, path_segment, write_text_files
@@ -28,7 +28,8 @@ def render_documents(requests: DataFrame, rows: DataFrame, item: Column, folder:
     """
     name = F.format_string(f"%s/%s-{uuid.uuid4().hex}.json", path_segment("collection_id"), "request_id")
     chunks = materialize(_chunks(requests.withColumn("path", name), rows, item))
-    sized = scan(chunks, _REQUEST, [], size_bytes=overall("sum", "_bytes")).withColumn("_fits", F.col("size_bytes") <= size_limit)
+    measured = scan_in_place(chunks, _REQUEST, ["chunk_no"], size_bytes=overall("sum", "_bytes"))
+    sized = measured.withColumn("_fits", F.col("size_bytes") <= size_limit)
 
     folder = FileSystem(requests.sparkSession, folder).qualified(folder)
     oversized = sized.where("NOT _fits")

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.storage.filesystem import FileSystem
+from lacuna.storage.sizes import is_small
 
-SMALL_INPUT_SETTING = "spark.lacuna.smallInputBytes"
-_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+Result = TypeVar("Result")
 
 _tables_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
@@ -61,17 +64,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, folder).remove_folder(folder)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that ``rows`` reads. Runs no job; an unknown size counts as huge."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(tables.apply(index).computeStats().sizeInBytes())) for index in range(tables.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is small enough for one task, so that skew cannot hurt."""
-    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` for several readers: written once if large, simply computed again if small."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps that each write a table at the same time, so that they share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

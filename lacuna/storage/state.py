@@ -11,17 +11,16 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lacuna.schemas import Table
 from lacuna.storage.filesystem import FileSystem
-from lacuna.storage.scratch import input_bytes, scratch_scope
+from lacuna.storage.scratch import reusable, scratch_scope, side_by_side
+from lacuna.storage.sizes import input_bytes
 
 MAX_EDITS = 8
 # Piled-up edits are folded into one; the base is rewritten once they reach this share of its size.
@@ -62,10 +61,13 @@ def delete(table: Table, rows: DataFrame) -> Change:
 def rewrite(table: Table, before: DataFrame, after: DataFrame) -> Change:
     """Turn the stored rows ``before`` into ``after``, writing only those that differ."""
     values = [name for name in table.columns if name not in table.key]
-    old = table.conform(before).selectExpr(*table.key, f"struct({', '.join(['true', *values])}) AS _old")
-    new = table.conform(after).selectExpr(*table.key, f"struct({', '.join(['true', *values])}) AS _new")
-    differing = old.join(new, list(table.key), "full").where("_old IS DISTINCT FROM _new")
-    return Change(table, table.conform(differing.select("*", "_new.*"), "_new IS NULL AS _removed"))
+    unchanged = ["count(*) = 2", *[f"min_by({name}, _removed) <=> max_by({name}, _removed)" for name in values]]
+    sides = table.conform(before, "true AS _removed").unionByName(table.conform(after, "false AS _removed"))
+    compared = sides.groupBy(*table.key).agg(
+        *[F.min_by(name, "_removed").alias(name) for name in (*values, "_removed")],
+        F.expr(" AND ".join(unchanged)).alias("_unchanged"),
+    )
+    return Change(table, table.conform(compared.where("NOT _unchanged"), "_removed"))
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,7 @@ class Snapshot:
     marks: Marks = field(default_factory=dict)
 
     def was_written(self, table: Table) -> bool:
+        """Whether the table has any files, even without rows."""
         return any(self._folders(table).values())
 
     def read(self, table: Table) -> DataFrame:
@@ -85,6 +88,19 @@ class Snapshot:
         base, edits = self._base(table), self._edits(table)
         return _apply(table, base, _newest(table, edits)) if edits else base
 
+    def read_part(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``narrow`` picks by their key. It runs first, so only that part is ever shuffled."""
+        base, edits = self._base(table), self._edits(table)
+        if not edits:
+            return narrow(base)
+        history = narrow(_in_sequence([table.conform(base, "false AS _removed"), *edits]))
+        return reusable(table.conform(_last_of_each_key(table, history).where("NOT _removed")))
+
+    def folders_in_use(self) -> set[str]:
+        """The folders inside the store that this version's tables and marks refer to."""
+        tables = [folder for table in self.tables.values() for folder in (table["base"], *table["edits"])]
+        return {folder for folder in (*tables, *self.marks.values()) if str(folder).startswith(f"{self.store.root}/")}
+
     def stored_columns(self, table: Table) -> list[str]:
         """The columns that the table's files really have, which an older layout may exceed."""
         base = self._folders(table)["base"]
@@ -104,9 +120,7 @@ class Snapshot:
             raise ValueError(f"a commit takes one change per table, got {names}")
         if not changes and not marks:
             return self
-        writers = [inheritable_thread_target(self.store.spark)(self._write) for _ in changes]
-        with ThreadPoolExecutor() as pool:
-            written = list(pool.map(lambda write, change: write(change), writers, changes))
+        written = side_by_side(self.store.spark, *[partial(self._write, change) for change in changes])
         return self._publish(dict(zip(names, written)), marks or {})
 
     def _folders(self, table: Table) -> dict:
@@ -167,9 +181,7 @@ class StateStore:
         """A table at the newest version."""
         return self.snapshot().read(table)
 
-    def update(
-        self, compute: Callable[[Snapshot], Iterable[Change]], marks: Marks | None = None
-    ) -> Snapshot:
+    def update(self, compute: Callable[[Snapshot], Iterable[Change]], marks: Marks | None = None) -> Snapshot:
         """Commit what ``compute`` derives from the newest version, starting over if another job got in first.
 
         Updates thus take effect strictly one after another. Their scratch tables are removed afterwards.
@@ -185,12 +197,17 @@ class StateStore:
 
 
 def _newest(table: Table, edits: list[DataFrame]) -> DataFrame:
-    """The last edit of each key."""
-    if len(edits) == 1:
-        return edits[0]
-    numbered = reduce(DataFrame.unionByName, [rows.selectExpr("*", f"{nth} AS _edit") for nth, rows in enumerate(edits)])
+    """Several edits as one."""
+    return edits[0] if len(edits) == 1 else _last_of_each_key(table, _in_sequence(edits))
+
+
+def _in_sequence(edits: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [rows.selectExpr("*", f"{nth} AS _edit") for nth, rows in enumerate(edits)])
+
+
+def _last_of_each_key(table: Table, edits: DataFrame) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_edit")))
-    return numbered.withColumn("_age", age).where("_age = 1").drop("_edit", "_age")
+    return edits.withColumn("_age", age).where("_age = 1").drop("_edit", "_age")
 
 
 def _apply(table: Table, base: DataFrame, edit: DataFrame) -> DataFrame:

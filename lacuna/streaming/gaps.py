@@ -13,29 +13,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lacuna.functions import times
 from lacuna.jobs.backfill import rejected_listings
-from lacuna.jobs.gap_table import rejected_events, replace_gaps, rewrite_gaps, update_gaps
-from lacuna.jobs.messages import set_failures_aside
+from lacuna.jobs.gap_table import (
+    EVENT_DECISIONS,
+    rejected_events,
+    replace_gaps,
+    rewrite_gaps,
+    update_gaps,
+    update_gaps_in_order,
+)
+from lacuna.jobs.messages import in_batch_order, set_failures_aside
 from lacuna.operators.intervals import merge, stack
-from lacuna.operators.overlaps import nearby
-from lacuna.operators.precedence import winners
 from lacuna.plans.deliveries import judge_decoded
-from lacuna.plans.updates import overrule, remaining_gaps
-from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES, Table
+from lacuna.plans.updates import remaining_gaps
+from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES
 from lacuna.sources import notifications
 from lacuna.sources.catalog import listed_granules, with_bounds, with_collection
-from lacuna.sources.granules import DELETE, INGEST, covers
+from lacuna.sources.granules import INGEST, covers
 from lacuna.sources.registry import extents, of_collections
 from lacuna.storage.quarantine import quarantine
-from lacuna.storage.scratch import materialize
-from lacuna.storage.state import Change, Snapshot, StateStore, rewrite
+from lacuna.storage.state import Change, Snapshot, StateStore
 from lacuna.streaming.runner import UPDATE_INTERVAL, follow, read_stream
 
-_DECISION = (
-    "collection_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, sequence bigint, tiebreak bigint, is_gap boolean"
-)
-QUEUE_DECISIONS = Table("queue_decisions", _DECISION, ("collection_id", "start_ts"))
-EVENT_DECISIONS = Table("event_decisions", _DECISION, ("collection_id", "start_ts"))
-
 
 def maintain_from_queues(
     store: StateStore,
@@ -51,11 +49,11 @@ def maintain_from_queues(
 
     def apply(state: Snapshot, decoded: DataFrame) -> list[Change]:
         judged = judge_decoded(decoded, state.read(COLLECTIONS))
-        changes = covers(judged.where("cause IS NULL")).selectExpr("*", "batch_id AS sequence", "0 AS tiebreak")
-        return [*_apply_in_order(state, QUEUE_DECISIONS, changes), set_failures_aside(judged)]
+        return [*in_batch_order(state, judged.where("cause IS NULL")), set_failures_aside(judged)]
 
-    queues = [read_stream(store.spark, QUEUE_MESSAGES, folder, files_per_batch) for folder in (ingest_queue, deletion_queue)]
-    return follow(notifications.decode(stack(*queues)), store, "queues", apply, interval, _merge_touching_gaps)
+    folders = (ingest_queue, deletion_queue)
+    queues = stack(*[read_stream(store.spark, QUEUE_MESSAGES, folder, files_per_batch) for folder in folders])
+    return follow(notifications.decode(queues), store, "queues", apply, interval, _merge_touching_gaps)
 
 
 def shrink_by_ingests(store: StateStore, events: DataFrame, interval: str | None = UPDATE_INTERVAL) -> StreamingQuery:
@@ -91,7 +89,7 @@ def follow_event_log(store: StateStore, events: DataFrame, interval: str | None
         registry = state.read(COLLECTIONS)
         order = {"sequence": times.epoch_micros("received_at"), "tiebreak": F.col("event_id")}
         changes = covers(of_collections(batch, registry)).withColumns(order)
-        return [*_apply_in_order(state, EVENT_DECISIONS, changes), quarantine(rejected_events(batch, registry))]
+        return [*update_gaps_in_order(state, EVENT_DECISIONS, changes), quarantine(rejected_events(batch, registry))]
 
     return follow(events, store, "event_log", apply, interval, _start_from_extents)
 
@@ -102,13 +100,3 @@ def _merge_touching_gaps(state: Snapshot) -> list[Change]:
 
 def _start_from_extents(state: Snapshot) -> list[Change]:
     return [replace_gaps(extents(state.read(COLLECTIONS)))]
-
-
-def _apply_in_order(state: Snapshot, table: Table, changes: DataFrame) -> list[Change]:
-    """Let covers with a ``kind``, ``sequence`` and ``tiebreak`` act only where nothing newer has decided."""
-    incoming = table.conform(changes.withColumn("is_gap", F.expr(DELETE)))
-    standing = nearby(state.read(table), incoming)
-    # A decision beats a copy of the change that made it, so redeliveries do nothing.
-    contenders = stack(standing.withColumn("stands", F.lit(True)), incoming.withColumn("stands", F.lit(False)))
-    decided = materialize(winners(contenders, ["sequence", "tiebreak", "is_gap", "stands"]))
-    return [rewrite(table, standing, decided), update_gaps(state, overrule, decided.where("NOT stands"))]

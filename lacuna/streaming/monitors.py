@@ -16,11 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from lacuna.functions import ids, times
 from lacuna.jobs.messages import DELETION_OVERLAPS
 from lacuna.operators.intervals import BOUNDS, stack
+from lacuna.operators.lookup import lookup
+from lacuna.operators.overlaps import nearby
 from lacuna.plans.updates import deletion_warnings
 from lacuna.schemas import GAPS, Table
 from lacuna.sources import notifications
 from lacuna.sources.granules import DELETE, INGEST, covers
-from lacuna.storage.state import Change, Snapshot, StateStore, replace, upsert
+from lacuna.sources.registry import of_collections
+from lacuna.storage.scratch import reusable
+from lacuna.storage.state import Change, Snapshot, StateStore, rewrite, upsert
 from lacuna.streaming.runner import UPDATE_INTERVAL, follow
 
 DELETION_WARNINGS = Table("deletion_warnings", DELETION_OVERLAPS.schema, DELETION_OVERLAPS.key)
@@ -45,17 +49,18 @@ REPORT_PERIOD = timedelta(days=7)
 
 def _add_counts(state: Snapshot, table: Table, counts: DataFrame) -> Change:
     """Add a batch's ``counts`` to the running ones."""
-    counters = [name for name in table.columns if name not in table.key]
-    running = state.read(table).withColumnsRenamed({name: f"_{name}" for name in counters})
-    summed = {name: F.expr(f"{name} + coalesce(_{name}, 0)") for name in counters}
-    return upsert(table, counts.join(running, list(table.key), "left").withColumns(summed))
+    counts = reusable(counts)
+    running = state.read_part(table, lambda stored: lookup(stored, counts, table.key, "left_semi"))
+    sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
+    return upsert(table, stack(running, counts).groupBy(*table.key).agg(*sums))
 
 
 def warn_of_deletions(store: StateStore, events: DataFrame, interval: str | None = UPDATE_INTERVAL) -> StreamingQuery:
     """Count per collection the deletions that hit time which the store already holds as a gap."""
 
     def apply(state: Snapshot, deleted: DataFrame) -> list[Change]:
-        return [_add_counts(state, DELETION_WARNINGS, deletion_warnings(deleted, state.read(GAPS)))]
+        gaps = state.read_part(GAPS, lambda stored: nearby(stored, deleted))
+        return [_add_counts(state, DELETION_WARNINGS, deletion_warnings(deleted, gaps))]
 
     deleted = covers(events.where(DELETE)).select("event_id", "collection_id", *BOUNDS).dropDuplicates(["event_id"])
     return follow(deleted, store, DELETION_WARNINGS.name, apply, interval)
@@ -81,8 +86,8 @@ def count_hourly_traffic(
     )
     names = "stack(2, 'message_count', message_id, 'collection_count', collection_id) AS (counter, name)"
     first_sightings = routed.selectExpr(*HOURLY_TRAFFIC.key, names).where("name IS NOT NULL").dropDuplicates()
-    sightings = stack(routed.selectExpr(*HOURLY_TRAFFIC.key, "'delivery_count' AS counter"), first_sightings.drop("name"))
-    return follow(sightings, store, HOURLY_TRAFFIC.name, apply, interval)
+    deliveries = routed.selectExpr(*HOURLY_TRAFFIC.key, "'delivery_count' AS counter")
+    return follow(stack(deliveries, first_sightings.drop("name")), store, HOURLY_TRAFFIC.name, apply, interval)
 
 
 def watch_for_silence(
@@ -91,24 +96,36 @@ def watch_for_silence(
     """List the times when a collection sent no ingest for ``longer_than`` a period, past and ongoing.
 
     No silence fits inside one period, so the first and last arrival of each period are all the state
-    there is, however many events it had.
+    there is, however many events it had. A batch revisits only the collections that sent something,
+    and those with an arrival that has just become a period old.
     """
     period_us = longer_than // timedelta(microseconds=1)
 
     def apply(state: Snapshot, updated: DataFrame) -> list[Change]:
-        activity = state.read(FEED_ACTIVITY).join(updated, list(FEED_ACTIVITY.key), "left_anti").unionByName(updated)
-        return [upsert(FEED_ACTIVITY, updated), replace(FEED_SILENCES, _silences(activity, period_us))]
-
-    activity = events.where(INGEST).groupBy("collection_id", times.floor_to("received_at", period_us).alias("period")).agg(
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-    )
-    return follow(activity, store, FEED_SILENCES.name, apply, interval, output_mode="update")
-
-
-def _silences(activity: DataFrame, period_us: int) -> DataFrame:
-    newest = activity.agg(F.max("last_at")).scalar()
+        known, last_us = state.read(FEED_ACTIVITY), times.epoch_micros("last_at")
+        clock = [newest for rows in (known, updated) if (newest := rows.agg(F.max(last_us)).first()[0]) is not None]
+        if not clock:
+            return []
+        stale_before_us = max(clock) - period_us
+        lapsed = known.where(last_us.between(clock[0] - period_us, stale_before_us))
+        revisited = reusable(stack(updated, lapsed).select("collection_id").distinct())
+        stored = state.read_part(FEED_ACTIVITY, lambda rows: of_collections(rows, revisited))
+        reported = state.read_part(FEED_SILENCES, lambda rows: of_collections(rows, revisited))
+        activity = stored.join(updated, list(FEED_ACTIVITY.key), "left_anti").unionByName(updated)
+        silences = _silences(activity, period_us, stale_before_us)
+        return [upsert(FEED_ACTIVITY, updated), rewrite(FEED_SILENCES, reported, silences)]
+
+    periods = events.where(INGEST).groupBy("collection_id", times.floor_to("received_at", period_us).alias("period"))
+    arrivals = periods.agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    return follow(arrivals, store, FEED_SILENCES.name, apply, interval, output_mode="update")
+
+
+def _silences(activity: DataFrame, period_us: int, stale_before_us: int) -> DataFrame:
     # The calendar bounds this window: a collection has one row per period.
     resumed = F.lead("first_at").over(Window.partitionBy("collection_id").orderBy("period"))
     pauses = activity.select("collection_id", F.col("last_at").alias("silent_from"), resumed.alias("silent_until"))
-    silences = pauses.where(times.micros_between("silent_from", F.coalesce("silent_until", newest)) > period_us)
-    return silences.withColumn("ongoing", F.col("silent_until").isNull())
+    is_silence = F.coalesce(
+        times.micros_between("silent_from", "silent_until") > period_us,
+        times.epoch_micros("silent_from") < stale_before_us,
+    )
+    return pauses.where(is_silence).withColumn("ongoing", F.col("silent_until").isNull())

@@ -60,7 +60,9 @@ class AwkwardArchive:
         }
         for table, rows in tables.items():
             write_table(folder / f"{table.name}.parquet", table.schema, rows)
-        write_table(folder / "tolerances.parquet", "shortname string, versionid string, granulegap int", self.tolerances())
+        write_table(
+            folder / "tolerances.parquet", "shortname string, versionid string, granulegap int", self.tolerances()
+        )
 
     def pick(self, usual, *odd, chance=0.06):
         return self.random.choice(odd) if self.random.random() < chance else usual
@@ -86,30 +88,42 @@ class AwkwardArchive:
     def granule(self):
         first = self.random.randrange(-4, SLOTS)
         start = self.slot(first) + self.pick(timedelta(), timedelta(microseconds=1), timedelta(seconds=0.5))
-        end = self.slot(first + self.pick(1, 2, 3, 12, chance=0.3)) - self.pick(timedelta(seconds=1), timedelta(), timedelta(seconds=0.25), chance=0.3)
+        end = self.slot(first + self.pick(1, 2, 3, 12, chance=0.3))
+        end -= self.pick(timedelta(seconds=1), timedelta(), timedelta(seconds=0.25), chance=0.3)
         odd = [(None, end), (start, None), (end, start), (start, start), (start, start - timedelta(seconds=1))]
         return self.pick(self.pick((start, end), *odd), (at("1600-02-29"), end), (start, OPEN_END), chance=0.004)
 
     def iso(self, time):
         written = time and time.isoformat(self.pick("T", " ")) + self.random.choice(["Z", "Z", "", "+05:30", "-07:00"])
-        return self.pick(written, "", "2023-02-30T00:00:00Z", "2024-01-05", "2024-01-05T10:00", " 2024-01-05", chance=0.03)
+        return self.pick(
+            written, "", "2023-02-30T00:00:00Z", "2024-01-05", "2024-01-05T10:00", " 2024-01-05", chance=0.03
+        )
 
     def json(self, document):
         text = json.dumps(document)
         return self.pick(text, None, "", "ping", "{}", "[]", text[:-1], text[: len(text) // 2], text.replace('"', "'"))
 
     def sparse(self, fields):
-        return {name: self.pick(value, None, chance=0.01) for name, value in fields.items() if self.random.random() > 0.01}
+        return {
+            name: self.pick(value, None, chance=0.01) for name, value in fields.items() if self.random.random() > 0.01
+        }
 
     def collections(self):
         ends = [None, OPEN_END, self.slot(SLOTS), self.slot(SLOTS - 60)]
-        rows = [(identifier(*name), self.slot(self.random.randrange(20)), self.random.choice(ends)) for name in REGISTERED]
+        rows = [
+            (identifier(*name), self.slot(self.random.randrange(20)), self.random.choice(ends)) for name in REGISTERED
+        ]
         return [*rows, ("PLAIN", self.slot(0), None), ("SOON___1", at("2026-01-01"), None)]
 
     def gaps(self):
-        owners = {identifier(*name): 120 if name == HOT else 40 for name in REGISTERED[:-2] + REGISTERED[-1:]} | {"PLAIN": 9}
+        names = REGISTERED[:-2] + REGISTERED[-1:]
+        owners = {identifier(*name): 120 if name == HOT else 40 for name in names} | {"PLAIN": 9}
         nudges = [0, 0, 0, 0, 1, 1_000_000, -9_000_000_000]
-        return [(next(self.ids), owner, *span) for owner, cuts in owners.items() for span in self.disjoint(cuts, 0.6, nudges)]
+        return [
+            (next(self.ids), owner, *span)
+            for owner, cuts in owners.items()
+            for span in self.disjoint(cuts, 0.6, nudges)
+        ]
 
     def reasons(self):
         return [
@@ -120,7 +134,8 @@ class AwkwardArchive:
 
     def tolerances(self):
         values = [None, 0, -5, 1, 21_600, 21_601, 86_400]
-        return [(*name, self.random.choice(values)) for name in [*REGISTERED[1:9], ("SAT_RAIN", "1_0")]] + [(*HOT, 43_200)]
+        names = [*REGISTERED[1:9], ("SAT_RAIN", "1_0")]
+        return [(*name, self.random.choice(values)) for name in names] + [(*HOT, 43_200)]
 
     def event(self):
         granule = self.pick(f"G{self.random.randrange(150)}", None)
@@ -131,7 +146,15 @@ class AwkwardArchive:
     def record(self, **extra):
         start, end = self.granule()
         name = "___".join(self.name())
-        return self.sparse({"granuleId": "G1", "collectionId": name, "beginningDateTime": self.iso(start), "endingDateTime": self.iso(end), **extra})
+        return self.sparse(
+            {
+                "granuleId": "G1",
+                "collectionId": name,
+                "beginningDateTime": self.iso(start),
+                "endingDateTime": self.iso(end),
+                **extra,
+            }
+        )
 
     def notification(self):
         record = self.record(
@@ -143,7 +166,9 @@ class AwkwardArchive:
 
     def deliveries(self):
         message, kind = f"q{next(self.ids)}", self.pick("ingest", "delete", chance=0.4)
-        body = self.pick(queue_body(self.json({"record": self.record()})), None, "ping", json.dumps({"record": self.record()}))
+        body = self.pick(
+            queue_body(self.json({"record": self.record()})), None, "ping", json.dumps({"record": self.record()})
+        )
         batches = self.random.sample(range(40), self.pick(1, 2, 3, 5, chance=0.4))
         sent = at("2025-06-24") + timedelta(hours=4 * min(batches))
         return [(message, batch, kind, sent, body) for batch in batches]
@@ -172,7 +197,9 @@ class AwkwardArchive:
 
     def page(self):
         entries = [
-            self.sparse({"id": f"G{self.random.randrange(170)}", "time_start": self.iso(start), "time_end": self.iso(end)})
+            self.sparse(
+                {"id": f"G{self.random.randrange(170)}", "time_start": self.iso(start), "time_end": self.iso(end)}
+            )
             for start, end in (self.granule() for _ in range(self.random.choice([0, 1, 8, 20])))
         ]
         return (next(self.ids), *self.name(), self.this_week(), self.json({"feed": {"entry": entries}}))
@@ -180,7 +207,9 @@ class AwkwardArchive:
     def registration(self):
         tolerances = [None, 0, -7.9, 90.7, 1e3, 2**31, "+20", " 600 ", "1e3", "2.5", "", True, 43_200]
         entries = [
-            self.sparse({"short_name": name, "version": self.pick(version, "1_0"), "tolerance": self.random.choice(tolerances)})
+            self.sparse(
+                {"short_name": name, "version": self.pick(version, "1_0"), "tolerance": self.random.choice(tolerances)}
+            )
             for name, version in (self.name() for _ in range(self.random.choice([0, 1, 2, 5])))
         ]
         body = {"collections": entries, "backfill": self.random.choice([None, "force", "FORCE", "force ", ""])}
@@ -192,7 +221,15 @@ class AwkwardArchive:
             first = self.random.randrange(SLOTS)
             end = self.pick(self.slot(first + self.random.randrange(1, 5)), self.slot(first) + timedelta(seconds=0.5))
             text = self.pick(self.random.choice(TEXTS), "é" * 255, "x" * 256)
-            return self.sparse({"shortname": name, "version": version, "start_ts": self.iso(self.slot(first)), "end_ts": self.iso(end), "reason": text})
+            return self.sparse(
+                {
+                    "shortname": name,
+                    "version": version,
+                    "start_ts": self.iso(self.slot(first)),
+                    "end_ts": self.iso(end),
+                    "reason": text,
+                }
+            )
 
         body = {"reasons": [entry() for _ in range(self.random.choice([0, 1, 1, 1, 1, 2, 3]))]}
         return (next(self.ids), self.this_week(), "reasons", self.json(body))
@@ -200,11 +237,18 @@ class AwkwardArchive:
     def read_request(self):
         first = self.slot(self.random.randrange(SLOTS)).date()
         last = first + timedelta(days=self.random.choice([-1, 0, 0, 1, 2, 30]))
-        dates = [self.pick(self.pick(str(day), None, chance=0.25), "2024-1-5", "2024-02-30", "", "9999-03-01") for day in (first, last)]
-        flags = [self.pick(self.random.choice([None, "true", "False", "TRUE"]), "", "yes", chance=0.03) for _ in range(2)]
+        dates = [
+            self.pick(self.pick(str(day), None, chance=0.25), "2024-1-5", "2024-02-30", "", "9999-03-01")
+            for day in (first, last)
+        ]
+        flags = [
+            self.pick(self.random.choice([None, "true", "False", "TRUE"]), "", "yes", chance=0.03) for _ in range(2)
+        ]
         name = self.pick(self.name(), (None, "1"), ("SAT_RAIN", ""), ("SAT_RAIN", "1_0"), chance=0.1)
         endpoint = self.random.choice(["gaps", "gaps", "gaps", "reasons", "report"])
-        return (next(self.ids), self.this_week(), endpoint, *name, *dates, *flags, self.random.choice([None, "CSV", "text"]))
+        return (
+            next(self.ids), self.this_week(), endpoint, *name, *dates, *flags, self.random.choice([None, "CSV", "text"])
+        )
 
     def list_line(self):
         name, version = self.name()

@@ -9,7 +9,7 @@ import pytest
 
 from lacuna.operators.shards import ROWS_PER_SHARD_SETTING
 from lacuna.session import build_session
-from lacuna.storage.scratch import SMALL_INPUT_SETTING
+from lacuna.storage.sizes import SMALL_INPUT_SETTING
 from lacuna.storage.state import StateStore
 from tests.awkward_archive import AwkwardArchive
 from tests.support import settings
@@ -76,7 +76,8 @@ def query_runs(request, archives):
 
     def collect(query, archive):
         session, folder = archives[archive]
-        return query(session, str(folder)).collect()
+        result = query(session, str(folder))
+        return SimpleNamespace(result=result, rows=result.collect(), folder=folder)
 
     tests = [test for test in request.session.items if "run" in test.fixturenames]
     wanted = dict.fromkeys((test.callspec.params["query"], test.callspec.params["run"]) for test in tests)
@@ -86,6 +87,6 @@ def query_runs(request, archives):
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def run(request, query, archives, query_runs):
-    """The ``rows`` that the test's ``query`` parameter gives on an archive, and that archive's ``folder``."""
-    return SimpleNamespace(rows=query_runs[query, request.param].result(), folder=archives[request.param][1])
+def run(request, query, query_runs):
+    """The ``result`` and ``rows`` of the test's ``query`` parameter on an archive, and that archive's ``folder``."""
+    return query_runs[query, request.param].result()

@@ -56,7 +56,8 @@ def message(name, batch, kind, granule):
 
 
 def notification(name, published, event, granule, execution="exec/PublishGranule:1"):
-    return name, day(published), json.dumps({"event": event, "record": {**granule, "status": "completed", "execution": execution}})
+    payload = {"event": event, "record": {**granule, "status": "completed", "execution": execution}}
+    return name, day(published), json.dumps(payload)
 
 
 def event(number, kind, first_day, last_day, received, collection=SEA):
@@ -64,7 +65,9 @@ def event(number, kind, first_day, last_day, received, collection=SEA):
 
 
 def page(number, name, version, *days):
-    entries = [{"id": first, "time_start": f"2000-{first}", "time_end": f"2000-{last}T23:59:59Z"} for first, last in days]
+    entries = [
+        {"id": first, "time_start": f"2000-{first}", "time_end": f"2000-{last}T23:59:59Z"} for first, last in days
+    ]
     return number, name, version, day("01-01"), json.dumps({"feed": {"entry": entries}})
 
 

@@ -165,9 +165,15 @@ class SimpleService:
         reasons, rows = self.reason_rows(owner, window), []
         for gap in merged(self.gaps[owner]):
             if overlaps(gap, window):
-                parts = [(max(gap[0], start), min(gap[1], end), text) for start, end, text in reasons if overlaps(gap, (start, end))]
+                parts = [
+                    (max(gap[0], start), min(gap[1], end), text)
+                    for start, end, text in reasons
+                    if overlaps(gap, (start, end))
+                ]
                 rows += parts or [(*gap, None)]
-        rows = sorted(row for row in rows if row[1] - row[0] >= tolerance * SECOND and not (unknown_only and row[2] is not None))
+        rows = sorted(
+            row for row in rows if row[1] - row[0] >= tolerance * SECOND and not (unknown_only and row[2] is not None)
+        )
         if rows and rows[-1][1].year == 9999:
             rows[-1] = (rows[-1][0], now, None)
         return rows

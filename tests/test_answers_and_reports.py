@@ -24,8 +24,17 @@ def gets(spark):
 
 
 def test_how_reasons_dates_and_tolerance_shape_an_answer(store, gets):
-    reasons = [(*span("01-02", "01-03"), "short"), (*span("01-05", "01-08"), "long"), (*span("02-01", "02-01 00:00:01"), "")]
-    stocked(store, [span("01-01", "01-10"), span("02-01", "02-05"), (SEA, day("03-01"), OPEN_END)], reasons, [("SEA", "1.0", 2 * 86_400)])
+    reasons = [
+        (*span("01-02", "01-03"), "short"),
+        (*span("01-05", "01-08"), "long"),
+        (*span("02-01", "02-01 00:00:01"), ""),
+    ]
+    stocked(
+        store,
+        [span("01-01", "01-10"), span("02-01", "02-05"), (SEA, day("03-01"), OPEN_END)],
+        reasons,
+        [("SEA", "1.0", 2 * 86_400)],
+    )
     short, long, blank = [reason[1:] for reason in reasons]
     ongoing, whole = (day("03-01"), NOW, None), (day("01-01"), day("01-10"), None)
     expected = {
@@ -67,21 +76,41 @@ def test_each_oversized_document_gets_a_file_of_its_own(store, gets, tmp_path):
     assert large[0].file_path != large[1].file_path
     for response in large:
         file = Path(response.file_path)
-        assert (response.document, response.size_bytes, file.parent) == (None, file.stat().st_size, tmp_path / "gaps" / "A%2FB___1")
+        assert (response.document, response.size_bytes, file.parent) == (
+            None, file.stat().st_size, tmp_path / "gaps" / "A%2FB___1"
+        )
         assert json.loads(file.read_text())["timeGaps"] == [[str(start), str(end), None] for _, start, end in gaps]
 
 
 def test_reports_with_colliding_names_stay_apart(store, gets, tmp_path):
     twin = "SEA_1___0"
-    gaps = [span("02-01", "02-02"), span("01-01", "01-01 00:00:00.25"), (twin, day("03-01"), OPEN_END), span("01-01", "01-02", "PLAIN")]
-    written = reports.write_reports(stocked(store, gaps, collections=[SEA, twin, ICE, "PLAIN"]), str(tmp_path / "reports"), NOW)
+    gaps = [
+        span("02-01", "02-02"),
+        span("01-01", "01-01 00:00:00.25"),
+        (twin, day("03-01"), OPEN_END),
+        span("01-01", "01-02", "PLAIN"),
+    ]
+    written = reports.write_reports(
+        stocked(store, gaps, collections=[SEA, twin, ICE, "PLAIN"]), str(tmp_path / "reports"), NOW
+    )
     assert len(list(tmp_path.rglob("*SEA_1_0_filtered_time_gaps.csv"))) == len(list(tmp_path.rglob("*.csv"))) == 2
     assert rows_of(written.read(reports.REPORT_RUN)) == Counter([(NOW, 2, 1, 1)])
 
-    requests = gets(get(1, "report", output="CSV"), get(2, "report", "SEA_1", "0"), get(3, "report", "ICE", "2"), get(4, "report", ""))
+    requests = gets(
+        get(1, "report", output="CSV"),
+        get(2, "report", "SEA_1", "0"),
+        get(3, "report", "ICE", "2"),
+        get(4, "report", ""),
+    )
     assert rows_of(reports.serve_reports(written, requests), "status_code", "content_type", "content") == Counter(
         [
-            (200, "text/csv", "gap_begin,gap_end\n2000-01-01 00:00:00,2000-01-01 00:00:00.250000\n2000-02-01 00:00:00,2000-02-02 00:00:00\n"),
+            (
+                200,
+                "text/csv",
+                "gap_begin,gap_end\n"
+                "2000-01-01 00:00:00,2000-01-01 00:00:00.250000\n"
+                "2000-02-01 00:00:00,2000-02-02 00:00:00\n",
+            ),
             (200, "text/plain", "gap_begin,gap_end\n2000-03-01 00:00:00,2000-12-01 00:00:00\n"),
             (404, None, None),
             (400, None, None),
@@ -95,7 +124,10 @@ def test_a_huge_report_continues_in_ordered_parts(store, gets, tmp_path):
     gaps = [span(f"0{month}-01", f"0{month}-02") for month in range(1, 6)]
     written = reports.write_reports(stocked(store, gaps), str(tmp_path / "reports"), NOW, rows_per_file=2)
     assert rows_of(reports.read_reports(written)) == Counter(gaps)
-    parts = [Path(path).read_text().splitlines() for path in reports.serve_reports(written, gets(get(1, "report"))).first().paths]
+    parts = [
+        Path(path).read_text().splitlines()
+        for path in reports.serve_reports(written, gets(get(1, "report"))).first().paths
+    ]
     assert [part[0] for part in parts] == ["gap_begin,gap_end"] * 3
     assert [line for part in parts for line in part[1:]] == [f"{start},{end}" for _, start, end in gaps]
 
@@ -106,8 +138,12 @@ def test_a_report_that_cannot_be_written_fails_alone(store, tmp_path, monkeypatc
         return write_text_files(spoiled, folder).withColumn("path", F.regexp_replace("path", "x{300}", "ICE"))
 
     monkeypatch.setattr(reports, "write_text_files", with_one_name_too_long)
-    written = reports.write_reports(stocked(store, [span("01-01", "01-02"), span("01-01", "01-02", ICE)]), str(tmp_path / "reports"), NOW)
-    assert rows_of(written.read(reports.REPORT_STATUS), "collection_id", "status") == Counter([(SEA, "uploaded"), (ICE, "upload_failed")])
+    written = reports.write_reports(
+        stocked(store, [span("01-01", "01-02"), span("01-01", "01-02", ICE)]), str(tmp_path / "reports"), NOW
+    )
+    assert rows_of(written.read(reports.REPORT_STATUS), "collection_id", "status") == Counter(
+        [(SEA, "uploaded"), (ICE, "upload_failed")]
+    )
     assert rows_of(reports.read_reports(written)) == Counter([span("01-01", "01-02")])
 
 

@@ -26,7 +26,11 @@ def test_a_day_in_the_life_of_the_service(spark, tmp_path, capsys):
     }
     for table, rows in export.items():
         write_table(tmp_path / "export" / f"{table.name}.parquet", table.schema, rows)
-    write_table(tmp_path / "in" / "a.parquet", schemas.QUEUE_MESSAGES.schema, [message("m", 1, "ingest", record("01-03", "01-04"))])
+    write_table(
+        tmp_path / "in" / "a.parquet",
+        schemas.QUEUE_MESSAGES.schema,
+        [message("m", 1, "ingest", record("01-03", "01-04"))],
+    )
 
     def run(command):
         main(f"{command} --state {{0}}/state".format(tmp_path).split())
@@ -39,5 +43,13 @@ def test_a_day_in_the_life_of_the_service(spark, tmp_path, capsys):
     assert "launch" in capsys.readouterr().out
     run("report --location {0}/reports --as-of 2000-06-01")
     assert [len(file.read_text().splitlines()) for file in tmp_path.rglob("*.csv")] == [3]
+    run("audit")
+    run("show --table audit_counts")
+    assert "gap_overlap" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="unregistered"):
         run("gaps --short-name LAND --version 1")
+
+
+def test_an_analysis_takes_its_date_from_the_command_line(spark, data_dir, tmp_path):
+    main(f"analyse monthly_coverage --folder {data_dir}/sf0.001 --as-of 2020-02-10 --output {tmp_path}/out".split())
+    assert str(max(row.month_start for row in spark.read.parquet(f"{tmp_path}/out").collect())) == "2020-02-01"

@@ -9,8 +9,22 @@ from lacuna.functions import ids, text, times
 from lacuna.functions.times import OPEN_END
 from tests.support import at, frame
 
-UNREADABLE = ["", "N/A", "2023-02-30", "0000-01-01", "2024-1-5", "2024-01-05Z", "2024-01-05T10:00", "2024-01-05T24:00:00"]
-UNREADABLE += ["2024-01-05T10:00:00.1234567Z", "2024-01-05T10:00:00+0530", " 2024-01-05", "2024-01-05\n", "２０２４-01-05", None]
+UNREADABLE = [
+    "",
+    "N/A",
+    "2023-02-30",
+    "0000-01-01",
+    "2024-1-5",
+    "2024-01-05Z",
+    "2024-01-05T10:00",
+    "2024-01-05T24:00:00",
+    "2024-01-05T10:00:00.1234567Z",
+    "2024-01-05T10:00:00+0530",
+    " 2024-01-05",
+    "2024-01-05\n",
+    "２０２４-01-05",
+    None,
+]
 
 TEXT_CASES = {
     times.parse_wall_time: {
@@ -45,7 +59,10 @@ TIME_CASES = {
         at("9999-12-31 23:59:59"): OPEN_END,
         None: None,
     },
-    times.render: {at("2024-03-10 02:30"): "2024-03-10 02:30:00", at("0900-01-01 00:00:00.05"): "0900-01-01 00:00:00.050000"},
+    times.render: {
+        at("2024-03-10 02:30"): "2024-03-10 02:30:00",
+        at("0900-01-01 00:00:00.05"): "0900-01-01 00:00:00.050000",
+    },
     times.render_iso: {at("2024-03-10 02:30"): "2024-03-10T02:30:00.000000Z", OPEN_END: "9999-12-31T23:59:59.999999Z"},
     times.epoch_micros: {at("2024-03-10 02:30:00.5"): 1_710_037_800_500_000, OPEN_END: 253_402_300_799_999_999},
 }
@@ -53,14 +70,22 @@ TIME_CASES = {
 
 @pytest.mark.parametrize("function", [*TEXT_CASES, *TIME_CASES])
 def test_known_values(spark, function):
-    kind, cases = ("string", TEXT_CASES[function]) if function in TEXT_CASES else ("timestamp_ntz", TIME_CASES[function])
+    kind, cases = "string" if function in TEXT_CASES else "timestamp_ntz", (TEXT_CASES | TIME_CASES)[function]
     values = frame(spark, f"value {kind}", [(value,) for value in cases])
     assert dict(values.select("value", function("value")).collect()) == cases
 
 
 def test_a_broken_document_gives_no_fields(spark):
     # Made-up JSON, damaged in various ways.
-    broken = ['{"a": "x", "b": [{"c":', '{"a": "x", "b": [{}', '{"a": "x"} junk', "{'a': 'x'}", '[{"a": "x"}]', "", None]
+    broken = [
+        '{"a": "x", "b": [{"c":',
+        '{"a": "x", "b": [{}',
+        '{"a": "x"} junk',
+        "{'a': 'x'}",
+        '[{"a": "x"}]',
+        "",
+        None,
+    ]
     documents = frame(spark, "body string", [(body,) for body in [' {"a": "x"}\n', *broken]])
     parsed = text.with_json(documents, "document", "body", "a string, b array<struct<c string>>")
     assert parsed.select(F.count("document.a")).first()[0] == 1

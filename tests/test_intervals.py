@@ -55,6 +55,20 @@ def test_depth_profile(build):
     assert rows_of(intervals.depth_profile(build(LOOSE_WITH_COPIES))) == labelled_runs(seconds_of(LOOSE_WITH_COPIES))
 
 
+def test_held_alone(spark, either_layout):
+    rows = [(*row, (-2) ** 63 + number) for number, row in enumerate(LOOSE_WITH_COPIES)]
+    depths = seconds_of(rows)
+    holders = {instant: row[3] for row in rows for instant in seconds_of([row]) if depths[instant] == 1}
+    assert rows_of(intervals.held_alone(frame(spark, f"{INTERVALS}, id bigint", rows), "id")) == labelled_runs(holders)
+
+
+def test_classify(build):
+    loose, bases = seconds_of(LOOSE), seconds_of(BASES)
+    layers = intervals.stack(intervals.layer(build(LOOSE_WITH_COPIES), "loose"), intervals.layer(build(BASES), "base"))
+    result = intervals.classify(layers, F.expr("IF(base, loose, NULL)"), "both")
+    assert rows_of(result) == labelled_runs({instant: instant in loose for instant in bases})
+
+
 def test_intersect(build):
     assert rows_of(intervals.intersect(build(LOOSE), build(OTHERS))) == runs(seconds_of(LOOSE) & seconds_of(OTHERS))
 
@@ -94,7 +108,9 @@ def test_flag_overlaps(build, touching):
 
 
 def test_count_overlaps(build):
-    layers = intervals.stack(intervals.layer(build(LOOSE_WITH_COPIES), "loose"), intervals.layer(build(MARKS), "marks", "2"))
+    layers = intervals.stack(
+        intervals.layer(build(LOOSE_WITH_COPIES), "loose"), intervals.layer(build(MARKS), "marks", "2")
+    )
     expected = Counter(
         (*row, sum(overlap(row, other) for other in LOOSE_WITH_COPIES), 2 * sum(overlap(row, mark) for mark in MARKS))
         for row in OTHERS
@@ -109,7 +125,8 @@ def test_join_disjoint(build):
 
 def test_join_overlapping(build):
     distinct = sorted(set(LOOSE))
-    assert rows_of(overlaps.join_overlapping(build(OTHERS), build(distinct), "match"), *MATCH) == pairs(OTHERS, distinct)
+    joined = overlaps.join_overlapping(build(OTHERS), build(distinct), "match")
+    assert rows_of(joined, *MATCH) == pairs(OTHERS, distinct)
 
 
 @pytest.mark.parametrize("best", [max, min])
@@ -132,7 +149,8 @@ def test_winners_of_deep_nests_across_several_chunks(spark):
     nests = spark.range(3 * depth).selectExpr(f"string(id div {depth}) AS collection_id", f"id % {depth} AS priority")
     bounds = {"start_ts": from_epoch_micros("priority"), "end_ts": from_epoch_micros(2 * depth - F.col("priority"))}
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        won = winners(nests.withColumns(bounds), ["priority"]).groupBy("collection_id", "priority").agg(F.sum(length_us()).alias("us"))
+        stretches = winners(nests.withColumns(bounds), ["priority"])
+        won = stretches.groupBy("collection_id", "priority").agg(F.sum(length_us()).alias("us"))
         assert rows_of(won.groupBy("us").count()) == Counter([(2, 3 * depth)])
 
 

@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from lacuna.jobs import messages
-from lacuna.schemas import GAPS, QUEUE_MESSAGES, TOPIC_MESSAGES
+from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES, TOPIC_MESSAGES
+from lacuna.storage.state import upsert
 from tests.scenarios import ICE, SEA, gaps_in, message, notification, record, span, stocked
 from tests.support import frame, rows_of
 
@@ -21,7 +22,9 @@ INGESTS = {
         [("03-01", "03-31"), ("06-01", "06-30"), ("09-01", "09-30")],
         [span("01-01", "03-01"), span("04-01", "06-01"), span("07-01", "09-01"), span("10-01", "12-31 23:59:59")],
     ),
-    "overlapping granules": ([YEAR], [("03-01", "04-15"), ("04-01", "05-15")], [span("01-01", "03-01"), span("05-16", "12-31 23:59:59")]),
+    "overlapping granules": (
+        [YEAR], [("03-01", "04-15"), ("04-01", "05-15")], [span("01-01", "03-01"), span("05-16", "12-31 23:59:59")]
+    ),
     "spans two gaps": (
         [span("01-01", "03-31 23:59:59"), span("06-01", "09-30 23:59:59")],
         [("02-01", "07-15")],
@@ -41,7 +44,9 @@ DELETIONS = {
         [span("04-01", "05-01"), span("05-01", "07-01")],
     ),
     "joins an overlapping gap": ([span("06-01", "06-30 23:59:59")], [("06-15", "07-15")], [span("06-01", "07-16")]),
-    "overlapping deletions": ([], [("06-01", "06-15"), ("06-10", "06-25"), ("06-20", "07-05")], [span("06-01", "07-06")]),
+    "overlapping deletions": (
+        [], [("06-01", "06-15"), ("06-10", "06-25"), ("06-20", "07-05")], [span("06-01", "07-06")]
+    ),
 }
 
 
@@ -83,7 +88,11 @@ def test_a_bad_granule_fails_its_collection_in_its_batch_only(store, queue):
 def test_deletions_on_gaps_are_counted_once(store, queue):
     stocked(store, [span("01-01", "01-02"), span("01-03", "01-04")])
     wide = record("01-01", "01-09")
-    batch = queue(message("a", 1, "delete", wide), message("a", 2, "delete", wide), message("b", 1, "delete", record("01-04", "01-04")))
+    batch = queue(
+        message("a", 1, "delete", wide),
+        message("a", 2, "delete", wide),
+        message("b", 1, "delete", record("01-04", "01-04")),
+    )
     assert rows_of(messages.apply_deletions(store, batch).read(messages.DELETION_OVERLAPS)) == Counter([(SEA, 2, 1, 2)])
 
 
@@ -91,17 +100,47 @@ def test_attempts_add_up_across_runs_and_reruns_add_nothing(store, queue):
     stocked(store)
     stranger = record("01-01", "01-01", "NEW___1")
     first = queue(message("lost", 1, "delete", stranger), message("lost", 2, "delete", stranger))
-    assert rows_of(messages.track_retries(store, first).read(messages.RETRIES), "message_id", "attempts") == Counter([("lost", 2)])
+    waiting = messages.track_retries(store, first).read(messages.RETRIES)
+    assert rows_of(waiting, "message_id", "attempts") == Counter([("lost", 2)])
     third = message("lost", 3, "delete", stranger)
     for batch in (queue(third), first, queue(third)):
         state = messages.track_retries(store, batch)
-        assert rows_of(state.read(messages.DEAD_LETTERS["delete"]), "last_cause", "body") == Counter([("unregistered", third[-1])])
+        assert rows_of(state.read(messages.DEAD_LETTERS["delete"]), "last_cause", "body") == Counter(
+            [("unregistered", third[-1])]
+        )
         assert state.read(messages.RETRIES).isEmpty() and state.read(messages.DEAD_LETTERS["ingest"]).isEmpty()
 
 
+def test_a_run_leaves_the_retries_of_other_messages_alone(store, queue):
+    stocked(store)
+    sound, bad = record("01-01", "01-01"), record("02-30", "02-30")
+    messages.track_retries(store, queue(message("sibling", 1, "ingest", sound), message("bad", 1, "ingest", bad)))
+    state = messages.track_retries(store, queue(message("sibling", 2, "ingest", sound)))
+    assert rows_of(state.read(messages.RETRIES), "message_id", "attempts") == Counter([("bad", 1)])
+
+
+def test_a_redrive_applies_sound_failures_at_their_place_in_the_order(spark, store, queue):
+    stocked(store, [span("01-01", "01-05")], collections=[SEA])
+    batches = queue(
+        message("bad", 1, "ingest", record("02-30", "02-30")),
+        message("sibling", 1, "ingest", record("01-01", "01-03")),
+        message("too early", 1, "delete", record("06-01", "06-01", ICE)),
+        message("stranger", 1, "delete", record("06-01", "06-01", "NEW___1")),
+        message("newer", 2, "delete", record("01-02", "01-02")),
+    )
+    registered = frame(spark, COLLECTIONS.schema, [span("01-01", "12-31", ICE)])
+    messages.apply_queues(store, batches).commit([upsert(COLLECTIONS, registered)])
+    state = messages.redrive(store)
+    assert gaps_in(state) == Counter([span("01-02", "01-03"), span("01-04", "01-05"), span("06-01", "06-02", ICE)])
+    assert rows_of(state.read(messages.FAILED_DELIVERIES), "message_id") == Counter([("bad",), ("stranger",)])
+
+
 def test_routed_notifications_reach_their_queue_once_and_can_be_applied(spark, store, tmp_path):
     custom = notification("custom", "01-01", "Create", record("01-01", "01-01"), "exec/Reprocess:7")
-    others = [notification("usual", "01-01", "Create", record("01-02", "01-02")), notification("gone", "01-02", "Delete", record("03-01", "03-01"))]
+    others = [
+        notification("usual", "01-01", "Create", record("01-02", "01-02")),
+        notification("gone", "01-02", "Delete", record("03-01", "03-01")),
+    ]
     topic = frame(spark, TOPIC_MESSAGES.schema, [custom, custom, *others])
     folders = [str(tmp_path / name) for name in ("ingest", "delete")]
     for _ in range(2):

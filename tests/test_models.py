@@ -12,7 +12,7 @@ from lacuna.models import causes, closure
 from lacuna.models.forest import MODEL_QUALITY
 from lacuna.models.queries import HOLD_OUT_FROM
 from lacuna.schemas import GRANULE_EVENTS
-from lacuna.sources.archive import Archive
+from lacuna.sources.archive import GAPS_STORED_AT, Archive
 from tests.scenarios import day, span, stocked
 from tests.simple_service import SimpleService, cover, merged
 from tests.support import read_table, rows_of
@@ -26,20 +26,28 @@ def archive(spark, data_dir):
 def test_closure_scores_rank_held_out_gaps(archive):
     arrived = defaultdict(list)
     for event in read_table(archive.folder, "granule_events"):
-        if event.kind == "ingest" and event.received_at >= archive.gaps_stored_at:
+        if event.kind == "ingest" and event.received_at >= GAPS_STORED_AT:
             arrived[event.collection_id].append(cover(event.start_ts, event.end_ts))
     filled = {owner: merged(each for each in covers if each and each[0] < each[1]) for owner, covers in arrived.items()}
     labels = Counter(
-        (gap.gap_id, any(start <= gap.start_ts and gap.end_ts <= end for start, end in filled.get(gap.collection_id, [])), gap.start_ts >= HOLD_OUT_FROM)
+        (
+            gap.gap_id,
+            any(start <= gap.start_ts and gap.end_ts <= end for start, end in filled.get(gap.collection_id, [])),
+            gap.start_ts >= HOLD_OUT_FROM,
+        )
         for gap in read_table(archive.folder, "gaps")
     )
 
-    state = closure.predict_closure(archive.fork_state(), archive.events, archive.gaps_stored_at, HOLD_OUT_FROM)
+    state = closure.predict_closure(archive.fork_state(), archive.events, GAPS_STORED_AT, HOLD_OUT_FROM)
     scores = state.read(closure.CLOSURE_SCORES).collect()
     assert Counter(tuple(row[:3]) for row in scores) == labels
     assert all(0 <= row.score <= 1 for row in scores)
     stayed = sorted(row.score for row in scores if row.held_out and not row.closed)
-    area = mean(bisect_left(stayed, row.score) + bisect_right(stayed, row.score) for row in scores if row.held_out and row.closed) / (2 * len(stayed))
+    area = mean(
+        bisect_left(stayed, row.score) + bisect_right(stayed, row.score)
+        for row in scores
+        if row.held_out and row.closed
+    ) / (2 * len(stayed))
     assert area >= 0.8
     assert state.read(MODEL_QUALITY).first().held_out == pytest.approx(area)
 
@@ -49,12 +57,16 @@ def test_suggested_causes_beat_the_commonest_one(archive):
 
     def cause(gap):
         reasons = service.reason_rows(gap.collection_id, (gap.start_ts, gap.end_ts))
-        longest = min(reasons, key=lambda each: (max(each[0], gap.start_ts) - min(each[1], gap.end_ts), each[0]), default=None)
+        longest = min(
+            reasons, key=lambda each: (max(each[0], gap.start_ts) - min(each[1], gap.end_ts), each[0]), default=None
+        )
         return longest and longest[2].split(":")[0].strip(" ").encode().lower().decode() or None
 
     state = causes.suggest_causes(archive.fork_state(), archive.events, HOLD_OUT_FROM)
     rows = state.read(causes.CAUSE_SUGGESTIONS).collect()
-    assert Counter(tuple(row[:2]) for row in rows) == Counter((gap.gap_id, cause(gap)) for gap in read_table(archive.folder, "gaps"))
+    assert Counter(tuple(row[:2]) for row in rows) == Counter(
+        (gap.gap_id, cause(gap)) for gap in read_table(archive.folder, "gaps")
+    )
     taught = Counter(row.cause for row in rows if row.cause and not row.held_out)
     assert {row.suggested_cause for row in rows} <= taught.keys()
     tested = [row for row in rows if row.cause and row.held_out]
@@ -70,12 +82,15 @@ def test_held_out_causes_do_not_reach_the_model(spark, data_dir):
     gaps = sample.gaps.where(late | (F.col("end_ts") <= times.moment(HOLD_OUT_FROM)))
     relabelled = sample.reasons.withColumn("reason", F.when(late, "made-up cause").otherwise(F.col("reason")))
     first, second = [
-        rows_of(causes.suggest(gaps, reasons, sample.events, HOLD_OUT_FROM), "gap_id", "suggested_cause") for reasons in (sample.reasons, relabelled)
+        rows_of(causes.suggest(gaps, reasons, sample.events, HOLD_OUT_FROM), "gap_id", "suggested_cause")
+        for reasons in (sample.reasons, relabelled)
     ]
     assert first == second
 
 
-@pytest.mark.parametrize("hold_out_from, score, suggested", [(day("01-01"), 0.5, None), (day("02-01"), 0.0, "only cause")])
+@pytest.mark.parametrize(
+    "hold_out_from, score, suggested", [(day("01-01"), 0.5, None), (day("02-01"), 0.0, "only cause")]
+)
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, store, hold_out_from, score, suggested):
     stocked(store, [span("01-01", "01-02"), span("03-01", "03-02")], [(*span("01-01", "01-02"), "Only cause")])
     events = GRANULE_EVENTS.empty(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lacuna.operators import ordered
 from lacuna.operators.lookup import flag_present, lookup
 from lacuna.operators.shards import MAX_SHARDS, ROWS_PER_SHARD_SETTING, plan_cuts, rows_per_shard
+from lacuna.storage.sizes import SMALL_INPUT_SETTING
 from tests.support import frame, rows_of, settings
 
 
@@ -47,7 +48,7 @@ def test_scan_numbers_a_run_of_copies(spark, sharded):
 
 def test_cuts_follow_a_burst_and_spare_light_keys(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 30000, -1, id div 50) AS key", "IF(id < 29000, id, id * id) AS at")
-    with settings(spark, {ROWS_PER_SHARD_SETTING: "2000"}):
+    with settings(spark, {SMALL_INPUT_SETTING: "0", ROWS_PER_SHARD_SETTING: "2000"}):
         cuts = plan_cuts(rows, ["key"], "at")
     sizes = cuts.locate(cuts.attach(rows), "at", "shard").groupBy("key", "shard").count()
     assert [row.key for row in cuts.table.collect()] == [-1]
@@ -67,5 +68,7 @@ def test_lookup_equals_a_join(spark, either_layout, how):
 
 
 def test_flag_present_is_false_for_a_null_key(spark):
-    flagged = flag_present(frame(spark, "key int", [(1,), (2,), (None,)]), frame(spark, "key int", [(1,)]), ["key"], "known")
+    flagged = flag_present(
+        frame(spark, "key int", [(1,), (2,), (None,)]), frame(spark, "key int", [(1,)]), ["key"], "known"
+    )
     assert rows_of(flagged) == Counter([(1, True), (2, False), (None, False)])

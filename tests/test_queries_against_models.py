@@ -79,7 +79,8 @@ def test_onboarding_from_lists(run):
     for owner, tolerances in grouped((collection_id(*line[3:5]), line[5]) for line in lines).items():
         outcome = service.onboard(owner, forced=True)
         last = next((value for value in reversed(tolerances) if value is not None), None)
-        expected[owner, outcome, len(tolerances), last, None if outcome == "failed" else len(merged(service.gaps[owner]))] += 1
+        gap_count = None if outcome == "failed" else len(merged(service.gaps[owner]))
+        expected[owner, outcome, len(tolerances), last, gap_count] += 1
     assert Counter(map(tuple, run.rows)) == expected
 
 
@@ -87,18 +88,26 @@ def test_onboarding_from_lists(run):
 def test_reasons_are_stored_as_if_one_request_after_another(run):
     service = SimpleService(run.folder)
     posts = [post for post in in_order(read_table(run.folder, "post_requests")) if post.endpoint == "reasons"]
-    assert Counter(map(tuple, run.rows)) == Counter((post.request_id, *service.post_reasons(post.body)) for post in posts)
+    assert Counter(map(tuple, run.rows)) == Counter(
+        (post.request_id, *service.post_reasons(post.body)) for post in posts
+    )
 
 
 @pytest.mark.parametrize("query", [plans.minimal_granule_cover])
 def test_minimal_cover_follows_the_greedy_rule(run):
-    usable = [(event, span) for event in ingests(run.folder) if (span := cover(event.start_ts, event.end_ts)) and span[0] < span[1]]
+    usable = [
+        (event, span)
+        for event in ingests(run.folder)
+        if (span := cover(event.start_ts, event.end_ts)) and span[0] < span[1]
+    ]
     expected = Counter()
     for owner, left in grouped((event.collection_id, (*span, event.event_id)) for event, span in usable).items():
         reached, picks = datetime.min, 0
         while left := [span for span in left if span[1] > reached]:
             instant = max(reached, min(left)[0])
-            start, reached, event_id = max((span for span in left if span[0] <= instant), key=lambda span: (span[1], -span[2]))
+            start, reached, event_id = max(
+                (span for span in left if span[0] <= instant), key=lambda span: (span[1], -span[2])
+            )
             picks += 1
             expected[event_id, owner, picks, start, reached] += 1
     assert Counter(map(tuple, run.rows)) == expected
@@ -116,9 +125,12 @@ def test_documents_hold_the_answers(run):
         if items and items[-1][1] == "2025-07-01 00:00:00":
             items[-1].pop()
         tolerance = valid[row.request_id].use_tolerance and tolerances.get(names[row.request_id]) or 0
-        expected = {"timeGaps": items, "gapTolerance": tolerance} if items else {"message": "No qualifying time gaps found."}
+        nothing = {"message": "No qualifying time gaps found."}
+        expected = {"timeGaps": items, "gapTolerance": tolerance} if items else nothing
         assert json.loads(row.document) == expected
-        assert (row.gap_count, row.gap_tolerance, row.size_bytes, row.file_path) == (len(items), tolerance, len(row.document.encode()), None)
+        assert (row.gap_count, row.gap_tolerance, row.size_bytes, row.file_path) == (
+            len(items), tolerance, len(row.document.encode()), None
+        )
         assert (row.first_start, row.last_end) == ((items[0][0], items[-1][1]) if items else (None, None))
 
 
@@ -126,7 +138,10 @@ def test_documents_hold_the_answers(run):
 def test_reason_documents_hold_the_answers(run):
     found = sorted(stated_rows(run.folder, jobs.answer_reason_requests), key=lambda row: row.start_time)
     answers = grouped(
-        (row.request_id, {"start_time": row.start_time.isoformat(), "end_time": row.end_time.isoformat(), "reason": row.reason})
+        (
+            row.request_id,
+            {"start_time": row.start_time.isoformat(), "end_time": row.end_time.isoformat(), "reason": row.reason},
+        )
         for row in found
     )
     assert answers.keys() < {row.request_id for row in run.rows}
@@ -145,7 +160,10 @@ def test_gap_length_quantiles(run):
 @pytest.mark.parametrize("query", [plans.approx_ingest_delay])
 def test_ingest_delay_quantiles(run):
     delays = grouped(
-        ((event.collection_id, event.received_at.date().replace(day=1)), (event.received_at - event.end_ts) // MICROSECOND)
+        (
+            (event.collection_id, event.received_at.date().replace(day=1)),
+            (event.received_at - event.end_ts) // MICROSECOND,
+        )
         for event in ingests(run.folder)
         if event.end_ts
     )
@@ -155,13 +173,19 @@ def test_ingest_delay_quantiles(run):
 @pytest.mark.parametrize("query", [plans.approx_distinct_granules])
 def test_distinct_granule_estimates(run):
     weeks = grouped(
-        ((event.received_at.date() - timedelta(event.received_at.weekday()), event.kind), (event.collection_id, event.granule_id))
+        (
+            (event.received_at.date() - timedelta(event.received_at.weekday()), event.kind),
+            (event.collection_id, event.granule_id),
+        )
         for event in read_table(run.folder, "granule_events")
     )
     assert Counter(tuple(row[:3]) for row in run.rows) == Counter((*key, len(rows)) for key, rows in weeks.items())
     for row in run.rows:
-        so_far = [each for (week, kind), rows in weeks.items() if kind == row.kind and week <= row.week_start for each in rows]
-        for estimate, granules in ((row.week_granules, weeks[row.week_start, row.kind]), (row.granules_to_date, so_far)):
+        so_far = [
+            each for (week, kind), rows in weeks.items() if kind == row.kind and week <= row.week_start for each in rows
+        ]
+        this_week = weeks[row.week_start, row.kind]
+        for estimate, granules in ((row.week_granules, this_week), (row.granules_to_date, so_far)):
             true_count = len({granule for granule in granules if granule[1] is not None})
             assert abs(estimate - true_count) <= max(2, 0.05 * true_count)
 
@@ -193,7 +217,8 @@ def test_replay_equals_serving_one_thing_at_a_time(run):
         name, now = (request.short_name, request.version_id), request.received_at
         owner, dates = collection_id(*name), ((request.start_date, datetime.min), (request.end_date, datetime.max))
         if request.endpoint == "report":
-            rows = owner in service.gaps and service.gap_rows(owner, now, tolerance=service.tolerances.get(split_id(owner)) or 0)
+            tolerance = service.tolerances.get(split_id(owner)) or 0
+            rows = owner in service.gaps and service.gap_rows(owner, now, tolerance=tolerance)
             return ("ok", rows) if rows else ("not_found", [])
         if request.endpoint == "reasons":
             start, end = [default if text is None else read_time(text) for text, default in dates]
@@ -202,8 +227,12 @@ def test_replay_equals_serving_one_thing_at_a_time(run):
         if syntax[request.request_id] not in ("ok", "unregistered") or owner not in service.gaps:
             return syntax[request.request_id], []
         window = [default if text is None else datetime.strptime(text, "%Y-%m-%d") for text, default in dates]
-        use_tolerance, known_gap = [(flag or "").lower() == "true" for flag in (request.use_tolerance, request.known_gap)]
-        return "ok", service.gap_rows(owner, now, window, use_tolerance and service.tolerances.get(name) or 0, known_gap)
+        use_tolerance, known_gap = [
+            (flag or "").lower() == "true" for flag in (request.use_tolerance, request.known_gap)
+        ]
+        return "ok", service.gap_rows(
+            owner, now, window, use_tolerance and service.tolerances.get(name) or 0, known_gap
+        )
 
     def serve(request):
         status, rows = answer(request)
@@ -212,7 +241,8 @@ def test_replay_equals_serving_one_thing_at_a_time(run):
     steps = [(page.fetched_at, partial(service.land_page, page)) for page in read_table(run.folder, "granule_pages")]
     for post in in_order(read_table(run.folder, "post_requests")):
         steps.append((post.received_at, partial(getattr(service, f"post_{post.endpoint}"), post.body)))
-    batches = [rows for _, rows in sorted(grouped((row.batch_id, row) for row in read_table(run.folder, "queue_messages")).items())]
+    by_batch = grouped((row.batch_id, row) for row in read_table(run.folder, "queue_messages"))
+    batches = [rows for _, rows in sorted(by_batch.items())]
     for delivered_at, batch in zip(accumulate((max(row.sent_at for row in batch) for batch in batches), max), batches):
         for kind in ("ingest", "delete"):
             steps.append((delivered_at, partial(service.deliver, kind, [row for row in batch if row.kind == kind])))

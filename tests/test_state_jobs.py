@@ -19,7 +19,11 @@ NEW = "NEW___1_0"
 
 @pytest.fixture
 def catalog(spark):
-    return frame(spark, schemas.CATALOG_COLLECTIONS.schema, [description("NEW", "1.0", "01-01", "02-01"), ("ICE", "2", 0, '{"items": []}')])
+    return frame(
+        spark,
+        schemas.CATALOG_COLLECTIONS.schema,
+        [description("NEW", "1.0", "01-01", "02-01"), ("ICE", "2", 0, '{"items": []}')],
+    )
 
 
 @pytest.fixture
@@ -51,7 +55,14 @@ def test_bootstrap_drops_the_legacy_reason_column(store, tmp_path):
 def test_onboarding_that_stopped_after_seeding_is_finished_by_a_rerun(spark, store, catalog, pages):
     stocked(store, [span("03-01", "03-05"), span("03-01", "03-05", ICE)])
     requests = [
-        post(1, "config", collections=[{"short_name": "NEW", "version": "1.0", "tolerance": 9.9}, {"short_name": "NO", "version": "1"}]),
+        post(
+            1,
+            "config",
+            collections=[
+                {"short_name": "NEW", "version": "1.0", "tolerance": 9.9},
+                {"short_name": "NO", "version": "1"},
+            ],
+        ),
         post(2, "config", collections=[{"short_name": "SEA", "version": "1.0", "tolerance": "1h"}], backfill="Force"),
         post(3, "config", collections=[{"short_name": "ICE", "version": "2"}]),
         post(4, "config", collections=[{"short_name": "ICE", "tolerance": 5}]),
@@ -72,10 +83,14 @@ def test_onboarding_that_stopped_after_seeding_is_finished_by_a_rerun(spark, sto
 
 def test_onboarding_from_list_files(spark, store, catalog, pages, tmp_path):
     stocked(store, [span("03-01", "03-05")])
-    (tmp_path / "list.csv").write_bytes("﻿short_name,version\r\nNO,1,ten\r\nNEW,1_0,30\r\nstray\r\n SEA ,1.0\r\n".encode())
+    (tmp_path / "list.csv").write_bytes(
+        "\uFEFFshort_name,version\r\nNO,1,ten\r\nNEW,1_0,30\r\nstray\r\n SEA ,1.0\r\n".encode()
+    )
     lists = read_list_files(spark, str(tmp_path / "list.csv"))
     result = registration.onboard_lists(store, lists, catalog, pages)
-    assert rows_of(result) == Counter([("NO___1", "failed", 1, None, None), (NEW, "init", 1, 30, 1), (SEA, "backfill", 1, None, 1)])
+    assert rows_of(result) == Counter(
+        [("NO___1", "failed", 1, None, None), (NEW, "init", 1, 30, 1), (SEA, "backfill", 1, None, 1)]
+    )
     assert rows_of(store.read(TOLERANCES)) == Counter([("NEW", "1_0", 30, None)])
     assert causes_in(store) == Counter(["skipped", "bad_tolerance", "bad_page", "bad_time"])
     finished = contents(store)
@@ -85,7 +100,10 @@ def test_onboarding_from_list_files(spark, store, catalog, pages, tmp_path):
 
 def test_a_second_repair_closes_nothing(store, pages):
     stocked(store, [span("03-01", "03-05")])
-    closed = [rows_of(backfill.repair_all(store, pages).read(backfill.BACKFILL_RESULTS), "collection_id", "closed_us") for _ in range(2)]
+    closed = [
+        rows_of(backfill.repair_all(store, pages).read(backfill.BACKFILL_RESULTS), "collection_id", "closed_us")
+        for _ in range(2)
+    ]
     assert closed == [Counter([(SEA, 86_400_000_000), (ICE, 0)]), Counter([(SEA, 0), (ICE, 0)])]
 
 
@@ -101,7 +119,11 @@ def test_backfill_messages_close_gaps_by_way_of_the_queue(spark, store, pages, t
 
 def test_a_rebuild_replaces_the_gap_table(spark, store):
     registry = stocked(store, [span("03-01", "03-05")], collections=[SEA]).read(COLLECTIONS)
-    rows = [event(1, "ingest", "01-01", "01-31", "02-01"), event(2, "ingest", "05-09", "05-01", "06-01"), event(3, "ingest", "01-01", "01-01", "02-01", NEW)]
+    rows = [
+        event(1, "ingest", "01-01", "01-31", "02-01"),
+        event(2, "ingest", "05-09", "05-01", "06-01"),
+        event(3, "ingest", "01-01", "01-01", "02-01", NEW),
+    ]
     for _ in range(2):
         state = gap_table.rebuild(store, registry, frame(spark, schemas.GRANULE_EVENTS.schema, rows))
         assert gaps_in(state) == Counter([(SEA, day("02-01"), at("2100-01-01"))])
@@ -110,7 +132,13 @@ def test_a_rebuild_replaces_the_gap_table(spark, store):
 
 def test_a_refused_post_stores_nothing_and_blocks_nobody(spark, store):
     def reason(start, end, name="SEA"):
-        return {"shortname": name, "version": "1.0", "start_ts": f"2000-{start}", "end_ts": f"2000-{end}", "reason": "test"}
+        return {
+            "shortname": name,
+            "version": "1.0",
+            "start_ts": f"2000-{start}",
+            "end_ts": f"2000-{end}",
+            "reason": "test",
+        }
 
     stocked(store, reasons=[(*span("01-01", "01-03"), "stored")])
     requests = [
@@ -121,28 +149,54 @@ def test_a_refused_post_stores_nothing_and_blocks_nobody(spark, store):
     ]
     for _ in range(2):
         outcomes = reasons.add_reasons(store, frame(spark, schemas.POST_REQUESTS.schema, requests))
-        assert rows_of(outcomes) == Counter([(1, "conflict", 0), (2, "added", 2), (3, "conflict", 0), (4, "invalid", 0)])
-        assert rows_of(store.read(REASONS), *REASONS.key) == Counter([span("01-01", "01-03"), span("01-03", "01-05"), span("02-01", "02-02")])
+        assert rows_of(outcomes) == Counter(
+            [(1, "conflict", 0), (2, "added", 2), (3, "conflict", 0), (4, "invalid", 0)]
+        )
+        assert rows_of(store.read(REASONS), *REASONS.key) == Counter(
+            [span("01-01", "01-03"), span("01-03", "01-05"), span("02-01", "02-02")]
+        )
         assert causes_in(store) == Counter(conflict=2, unregistered=1)
 
 
 def test_deregistering_takes_gaps_along_but_leaves_reasons(store, catalog):
-    before = stocked(store, [span("01-01", "01-02"), span("01-01", "01-02", ICE)], [(*span("01-01", "01-02", ICE), "kept")])
+    before = stocked(
+        store, [span("01-01", "01-02"), span("01-01", "01-02", ICE)], [(*span("01-01", "01-02", ICE), "kept")]
+    )
     after = upkeep.deregister(store, catalog)
     assert after.version == before.version + 1
     assert rows_of(upkeep.removal_summary(before, after)) == Counter([(SEA, False, 0, 1, 0), (ICE, True, 1, 0, 1)])
     assert contents(upkeep.deregister(store, catalog)) == contents(after)
 
 
+def test_compacting_keeps_the_rows_and_supersedes_the_old_folders(store, pages):
+    first = stocked(store, [span("03-01", "03-05"), span("03-01", "03-05", ICE)])
+    repaired = backfill.repair_all(store, pages)
+    compacted = upkeep.compact(store)
+    assert contents(compacted) == contents(repaired) and not compacted.tables[GAPS.name]["edits"]
+    assert upkeep.superseded_folders(store, versions_to_keep=2) == []
+    unused = first.folders_in_use() | set(repaired.tables[GAPS.name]["edits"])
+    assert upkeep.superseded_folders(store, versions_to_keep=1) == sorted(unused)
+
+
 def test_the_audit_counts_zero_for_a_sound_state(store):
     stocked(store, [span("01-01", "01-02")], [(*span("01-01", "01-02"), "x" * 255)])
     assert rows_of(upkeep.audit(store).read(upkeep.AUDIT_COUNTS)) == Counter((rule, 0) for rule in RULES)
 
 
 def test_the_audit_finds_a_breach_of_every_rule(spark, store):
-    gaps = [span("01-01", "01-09"), span("01-02", "01-03"), span("01-05", "01-06"), span("01-09", "01-10"), span("02-02", "02-01")]
+    gaps = [
+        span("01-01", "01-09"),
+        span("01-02", "01-03"),
+        span("01-05", "01-06"),
+        span("01-09", "01-10"),
+        span("02-02", "02-01"),
+    ]
     gaps += [span("01-01", "01-02", NEW), (ICE, at("1999-01-01"), day("01-02"))]
-    texts = [(*span("01-01", "01-01 00:00:00.9"), ""), (*span("02-01", "02-03"), "x" * 256), (*span("02-02", "02-04"), "")]
+    texts = [
+        (*span("01-01", "01-01 00:00:00.9"), ""),
+        (*span("02-01", "02-03"), "x" * 256),
+        (*span("02-02", "02-04"), ""),
+    ]
     state = stocked(store, gaps, [*texts, (*span("01-01", "01-02", NEW), "")])
     state.commit([upsert(COLLECTIONS, frame(spark, COLLECTIONS.schema, [span("01-01", "01-01", "FLAT___1")]))])
     expected = dict.fromkeys(RULES, 1) | {"gap_overlap": 3, "reason_overlap": 2}
@@ -157,5 +211,9 @@ def test_granule_files_round_trip_and_bad_lines_are_set_aside(spark, store, tmp_
     state = staging.load_granule_files(store, str(tmp_path / "files"))
     assert rows_of(state.read(staging.STAGED_GRANULES)) == Counter(good)
     assert rows_of(state.read(staging.REJECTED_LINES), "cause", "line") == Counter(
-        [("bad_line", "only one cell"), ("bad_time", "A\t2000-01-01\tsoon"), ("bad_time", f"{ICE}\t\t2000-01-01T00:00:00.000000Z")]
+        [
+            ("bad_line", "only one cell"),
+            ("bad_time", "A\t2000-01-01\tsoon"),
+            ("bad_time", f"{ICE}\t\t2000-01-01T00:00:00.000000Z"),
+        ]
     )

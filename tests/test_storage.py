@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lacuna.schemas import Table
-from lacuna.storage.scratch import is_small, materialize, scratch_scope, shared_folder
+from lacuna.storage.scratch import materialize, scratch_scope, shared_folder
+from lacuna.storage.sizes import is_small
 from lacuna.storage.state import MAX_EDITS, ConcurrentUpdate, delete, replace, rewrite, upsert
-from lacuna.storage.text_files import path_segment, write_text_files
+from lacuna.storage.text_files import path_segment, read_text_files, write_text_files
 from tests.support import frame, rows_of
 
 STOCK = Table("stock", "item int, amount int", ("item",))
@@ -62,8 +63,10 @@ def test_edits_are_folded_without_changing_the_table(store, stock, base_rows):
     for turn in range(MAX_EDITS + 2):
         rows = dict.fromkeys(random.sample(range(8), 3), -turn)
         state = state.commit([(upsert if turn % 2 else delete)(STOCK, stock(*rows.items()).coalesce(1))])
-        expected = expected | rows if turn % 2 else {item: amount for item, amount in expected.items() if item not in rows}
+        expected = {item: amount for item, amount in expected.items() if item not in rows} | (rows if turn % 2 else {})
     assert rows_of(state.read(STOCK)) == Counter(expected.items())
+    part = state.read_part(STOCK, lambda rows: rows.where("item < 4"))
+    assert rows_of(part) == Counter(row for row in expected.items() if row[0] < 4)
     assert len(state.tables["stock"]["edits"]) <= 2
     assert (state.tables["stock"]["base"] == first.tables["stock"]["base"]) == (base_rows > 5)
 
@@ -91,8 +94,18 @@ def test_files_are_written_in_order_and_fail_alone(spark, tmp_path):
     assert (tmp_path / "three.gz").read_text() == "plain"
 
 
+def test_files_are_read_in_chunks_of_whole_lines(spark, tmp_path):
+    text = "".join(f"größe {number}\n" for number in range(5000))
+    (tmp_path / "long.txt").write_text(text)
+    paths = frame(spark, "path string, owner int", [("long.txt", 7)])
+    chunks = sorted(read_text_files(paths, f"file:{tmp_path}").collect())
+    assert len(chunks) > 1 and all(chunk.owner == 7 and chunk.text.endswith("\n") for chunk in chunks)
+    assert "".join(chunk.text for chunk in chunks) == text
+
+
 def test_path_segments_are_distinct_and_stay_in_their_folder(spark):
     names = ["..", ".", "", "a/b", "a%2Fb", "a b", "a+b", "a*", "é" * 255, "SEA___1_0"]
-    segments = [row[0] for row in frame(spark, "name string", [(name,) for name in names]).select(path_segment("name")).collect()]
+    encoded = frame(spark, "name string", [(name,) for name in names]).select(path_segment("name"))
+    segments = [segment for (segment,) in encoded.collect()]
     assert len(set(segments)) == len(names) and "SEA___1_0" in segments
     assert all(0 < len(segment.encode()) < 255 and "/" not in segment and segment[0] != "." for segment in segments)

@@ -48,7 +48,9 @@ def test_the_service_orders_late_batches_and_survives_a_crash(spark, store, feed
     ingests, deletions = feed(QUEUE_MESSAGES), feed(QUEUE_MESSAGES)
 
     def catch_up():
-        gaps.maintain_from_queues(store, str(ingests.folder), str(deletions.folder), None, files_per_batch=1).awaitTermination()
+        gaps.maintain_from_queues(
+            store, str(ingests.folder), str(deletions.folder), None, files_per_batch=1
+        ).awaitTermination()
         return gaps_in(store)
 
     stocked(store, [span("01-01", "01-03"), span("01-03", "01-06"), span("02-01", "02-02"), span("02-02", "02-03")])
@@ -79,7 +81,8 @@ def test_a_standing_stream_updates_the_table_after_each_batch(store, feed):
     try:
         query.processAllAvailable()
         assert gaps_in(store) == Counter([span("01-01", "01-04")])
-        frame(store.spark, GRANULE_EVENTS.schema, [event(3, "ingest", "01-01", "01-01", "01-02")]).write.mode("append").parquet(str(events.folder))
+        late = frame(store.spark, GRANULE_EVENTS.schema, [event(3, "ingest", "01-01", "01-01", "01-02")])
+        late.write.mode("append").parquet(str(events.folder))
         query.processAllAvailable()
     finally:
         query.stop()
@@ -100,7 +103,10 @@ def test_pages_and_live_events_share_one_table(store, feed):
     pages, events = feed(GRANULE_PAGES), feed(GRANULE_EVENTS)
     stocked(store, collections=[SEA])
     events.land(event(1, "ingest", "01-03", "01-05", "06-01"), event(2, "ingest", "03-09", "03-01", "06-01"))
-    for rows in ([page(1, "SEA", "1.0", ("01-01", "01-01"))], [page(2, "SEA", "1.0", ("01-05", "01-09")), (3, "SEA", "1.0", None, None)]):
+    for rows in (
+        [page(1, "SEA", "1.0", ("01-01", "01-01"))],
+        [page(2, "SEA", "1.0", ("01-05", "01-09")), (3, "SEA", "1.0", None, None)],
+    ):
         pages.land(*rows)
         gaps.backfill_with_live(store, pages.stream, events.stream, None).awaitTermination()
     assert gaps_in(store) == Counter([span("01-02", "01-03"), (SEA, day("01-10"), at("2100-01-01"))])
