@@ -28,14 +28,15 @@ from lacuna.models import queries as model_queries
 from lacuna.plans import queries as plan_queries
 from lacuna.session import build_session
 from lacuna.sources.lists import read_list_files
+from lacuna.storage.scratch import scratch_scope
 from lacuna.storage.state import Snapshot, StateStore
 from lacuna.streaming import gaps, monitors
 from lacuna.streaming.runner import read_stream
 
+_WRITERS = (backfill, causes, closure, gap_table, messages, monitors, reasons, registration, reports, staging, upkeep)
 STORED_TABLES = {
     table.name: table
-    for module in (backfill, gap_table, messages, reasons, registration, reports, staging, upkeep)
-    + (causes, closure, monitors, schemas)
+    for module in (schemas, *_WRITERS)
     for table in vars(module).values()
     if isinstance(table, schemas.Table)
 }
@@ -83,6 +84,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
 }
 STREAM_COMMANDS: dict[str, Callable] = {
     "maintain": gaps.maintain_from_queues,
+    "follow-topic": gaps.maintain_from_topic,
     "follow-ingests": gaps.shrink_by_ingests,
     "follow-backfill": gaps.backfill_with_live,
     "follow-log": gaps.follow_event_log,
@@ -138,9 +140,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"lacuna {options.command}")
     parameters = inspect.signature(options.job).parameters
     try:
-        result = options.job(**{name: _argument(spark, name, options) for name in parameters})
+        with scratch_scope(spark):
+            _finish(options.job(**{name: _argument(spark, name, options) for name in parameters}), options)
     except lookups.BadRequest as error:
         raise SystemExit(f"bad request: {error}") from error
+
+
+def _finish(result: object, options: argparse.Namespace) -> None:
     match result:
         case StreamingQuery():
             result.awaitTermination()

@@ -67,6 +67,11 @@ def safe_key(identifier: Column | str) -> Column:
     return F.regexp_replace(identifier, r"[^\p{L}\p{N}_]+", "_")
 
 
+def report_name_for(short_name: Column | str, version: Column | str) -> Column:
+    """The file name that the report of a short name and version is delivered under."""
+    return F.concat(short_name, F.lit("_"), without_dots(version), F.lit(REPORT_SUFFIX))
+
+
 def report_name(identifier: Column | str) -> Column:
-    """The file name that a collection's report is delivered under, null without a version."""
-    return F.concat(short_name_of(identifier), F.lit("_"), _version_part(identifier), F.lit(REPORT_SUFFIX))
+    """The file name of a collection's report, null without a version."""
+    return report_name_for(short_name_of(identifier), _version_part(identifier))

@@ -7,14 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.text import first_match
 from lacuna.operators.intervals import stack
 from lacuna.operators.overlaps import nearby
 from lacuna.operators.precedence import winners
+from lacuna.plans.deliveries import judge_singly
 from lacuna.plans.updates import gaps_from_scratch, overrule
 from lacuna.schemas import GAPS, GRANULE_EVENTS, Table
-from lacuna.sources.granules import DELETE, INGEST, cover_problem
-from lacuna.sources.registry import flag_registered
+from lacuna.sources.granules import DELETE, INGEST
 from lacuna.storage.quarantine import as_json, quarantine, rejects
 from lacuna.storage.scratch import materialize
 from lacuna.storage.state import Change, Snapshot, StateStore, replace, rewrite, upsert
@@ -66,9 +65,8 @@ def update_gaps_in_order(state: Snapshot, decisions: Table, changes: DataFrame)
 
 def rejected_events(events: DataFrame, collections: DataFrame) -> DataFrame:
     """Quarantine records for the events that are not registered or have no usable cover."""
-    cause = F.coalesce(first_match(unregistered="NOT registered"), cover_problem())
-    rated = flag_registered(events, collections).withColumn("cause", cause)
-    return rejects(rated, GRANULE_EVENTS.name, ["event_id"], as_json("kind", "granule_id", "start_ts", "end_ts"))
+    judged = judge_singly(events, collections)
+    return rejects(judged, GRANULE_EVENTS.name, ["event_id"], as_json("kind", "granule_id", "start_ts", "end_ts"))
 
 
 def rebuild(store: StateStore, collections: DataFrame, events: DataFrame) -> Snapshot:

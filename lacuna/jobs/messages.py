@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.text import first_match
 from lacuna.jobs.gap_table import QUEUE_DECISIONS, rewrite_gaps, update_gaps, update_gaps_in_order
 from lacuna.operators.intervals import BOUNDS, stack
 from lacuna.operators.lookup import lookup
@@ -15,8 +14,8 @@ from lacuna.operators.overlaps import nearby
 from lacuna.plans import deliveries, updates
 from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES, TOPIC_MESSAGES, Table
 from lacuna.sources import notifications
-from lacuna.sources.granules import DELETE, INGEST, cover_problem, covers
-from lacuna.sources.registry import flag_registered, of_collections
+from lacuna.sources.granules import DELETE, INGEST, covers
+from lacuna.sources.registry import of_collections
 from lacuna.storage.quarantine import quarantine, rejects
 from lacuna.storage.queues import as_delivery, enqueue
 from lacuna.storage.scratch import materialize, reusable, scratch_scope
@@ -28,9 +27,9 @@ _OUTCOME = "message_id string, kind string, attempts int, last_batch_id bigint,
 FAILED_DELIVERIES = Table("failed_deliveries", _DELIVERY, QUEUE_MESSAGES.key)
 ATTEMPTS = Table("delivery_attempts", _DELIVERY, QUEUE_MESSAGES.key)
 RETRIES = Table("retries", _OUTCOME, ("message_id",))
-DEAD_LETTERS = {
-    kind: Table(f"{kind}_dead_letters", f"{_OUTCOME}, body string", ("message_id",)) for kind in ("ingest", "delete")
-}
+DEAD_INGESTS = Table("ingest_dead_letters", f"{_OUTCOME}, body string", RETRIES.key)
+DEAD_DELETIONS = Table("delete_dead_letters", DEAD_INGESTS.schema, RETRIES.key)
+DEAD_LETTERS = {"ingest": DEAD_INGESTS, "delete": DEAD_DELETIONS}
 DELETION_OVERLAPS = Table(
     "deletion_overlaps",
     "collection_id string, deletions bigint, overlapping_deletions bigint, overlap_pairs bigint",
@@ -60,6 +59,11 @@ def set_failures_aside(judged: DataFrame) -> Change:
     return upsert(FAILED_DELIVERIES, FAILED_DELIVERIES.conform(judged.where("cause IS NOT NULL")).distinct())
 
 
+def set_notifications_aside(judged: DataFrame) -> Change:
+    """Quarantine the routed notifications that cannot be applied."""
+    return quarantine(rejects(judged, TOPIC_MESSAGES.name, TOPIC_MESSAGES.key, "payload"))
+
+
 def record_failures(store: StateStore, messages: DataFrame) -> Snapshot:
     """Find the deliveries that would be handed back to their queue, without touching any gap."""
     return store.update(lambda state: [set_failures_aside(deliveries.judge(messages, state.read(COLLECTIONS)))])
@@ -133,16 +137,11 @@ def apply_topic(
     """
 
     def changes(state: Snapshot) -> list[Change]:
-        routed = notifications.with_granule(notifications.route(topic_messages, workflows).where("kind IS NOT NULL"))
-        unknown = first_match(undecodable="collection_id IS NULL", unregistered="NOT registered")
-        rated = flag_registered(materialize(routed), state.read(COLLECTIONS))
-        rated = rated.withColumn("cause", F.coalesce(unknown, cover_problem()))
-        words = updates.last_words(covers(rated.where("registered")), ["published_at"])
+        routed = materialize(notifications.routed_granules(topic_messages, workflows))
+        judged = deliveries.judge_singly(routed, state.read(COLLECTIONS))
+        words = updates.last_words(covers(judged.where("cause IS NULL")), ["published_at"])
         gaps = state.read(GAPS)
-        return [
-            rewrite_gaps(gaps, updates.overrule(gaps, words)),
-            quarantine(rejects(rated, TOPIC_MESSAGES.name, TOPIC_MESSAGES.key, "payload")),
-        ]
+        return [rewrite_gaps(gaps, updates.overrule(gaps, words)), set_notifications_aside(judged)]
 
     return store.update(changes)
 

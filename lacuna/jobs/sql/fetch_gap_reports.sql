@@ -4,7 +4,8 @@ WITH reports AS (
     GROUP BY ALL
 ),
 asked AS (
-    SELECT *, replace(version_id, '.', '_') AS version_part, nullif(short_name, '') || '___' || nullif(version_part, '') AS collection_id
+    SELECT *, replace(version_id, '.', '_') AS version_part,
+        nullif(short_name, '') || '___' || nullif(version_part, '') AS collection_id
     FROM get_requests
     WHERE endpoint = 'report'
 )

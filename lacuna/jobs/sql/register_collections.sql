@@ -11,7 +11,8 @@ SELECT request_id, entry_no, collection_id,
         WHEN entries.extent_start IS NULL THEN 'failed'
         ELSE 'init'
     END AS outcome,
-    if(outcome = 'init', entries.extent_start, NULL) AS extent_start, if(outcome = 'init', entries.extent_end, NULL) AS extent_end
+    if(outcome = 'init', entries.extent_start, NULL) AS extent_start,
+    if(outcome = 'init', entries.extent_end, NULL) AS extent_end
 FROM entries
 UNION ALL BY NAME
 SELECT request_id, 0 AS entry_no, 'rejected' AS outcome FROM {{registration_requests}} WHERE rejected

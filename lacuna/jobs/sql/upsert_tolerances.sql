@@ -10,7 +10,9 @@ winning AS (
     SELECT shortname, versionid, granulegap, request_id
     FROM writes
     WHERE granulegap IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY shortname, versionid ORDER BY received_at DESC, request_id DESC, entry_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY shortname, versionid ORDER BY received_at DESC, request_id DESC, entry_no DESC
+    ) = 1
 )
 SELECT * FROM winning
 UNION ALL BY NAME

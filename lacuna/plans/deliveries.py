@@ -54,6 +54,13 @@ def judge_decoded(decoded: DataFrame, collections: DataFrame) -> DataFrame:
     return checked.withColumn("cause", cause).drop("_flaw", "_spoiled", "registered")
 
 
+def judge_singly(granules: DataFrame, collections: DataFrame) -> DataFrame:
+    """Add the ``cause`` for which a granule that came in no batch cannot be applied; it fails no other."""
+    unknown = first_match(undecodable="collection_id IS NULL", unregistered="NOT registered")
+    checked = flag_registered(granules, collections)
+    return checked.withColumn("cause", F.coalesce(unknown, cover_problem())).drop("registered")
+
+
 def batch_summary(messages: DataFrame, collections: DataFrame) -> DataFrame:
     """Per delivered batch, its records, messages and collections, and how many of them failed."""
     judged = judge_decoded(materialize(notifications.decode(messages).drop("body")), collections)

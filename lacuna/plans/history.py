@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from lacuna.functions import times
 from lacuna.functions.text import first_match
-from lacuna.operators.intervals import BOUNDS, COLLECTION, classify, intersect, layer, overlay, stack
+from lacuna.operators.intervals import BOUNDS, COLLECTION, bounds, classify, intersect, layer, overlay, stack, thinned
+from lacuna.operators.overlaps import nearby
 from lacuna.operators.precedence import winners
 from lacuna.plans.updates import last_words
-from lacuna.sources.granules import INGEST, LOG_ORDER, covers, live_covers
+from lacuna.sources.granules import DELETE, INGEST, LOG_ORDER, covers, live_covers
 from lacuna.sources.registry import clip_to, extents, of_collections, with_extent
 from lacuna.storage.scratch import reusable
 
 
 def false_gaps(events: DataFrame) -> DataFrame:
     """Time that a deletion made a gap although a granule that is still there covers it."""
-    return intersect(last_words(covers(events), LOG_ORDER).where("is_gap"), live_covers(events))
+    deleted = reusable(thinned(covers(events.where(DELETE))))
+    contested = nearby(covers(events.drop("granule_id")), deleted)
+    return intersect(last_words(contested, LOG_ORDER).where("is_gap"), nearby(bounds(live_covers(events)), deleted))
 
 
 def drift(collections: DataFrame, gaps: DataFrame, events: DataFrame) -> DataFrame:
@@ -40,7 +43,9 @@ def changes_between(collections: DataFrame, events: DataFrame, first: datetime,
     """The gap time that ``opened`` and ``closed`` between two cut-offs, by replaying the log up to each."""
     received = F.col("received_at")
     log = covers(events.where(received < times.moment(second))).withColumn("early", received < times.moment(first))
-    words = last_words(of_collections(log, collections), LOG_ORDER, [*COLLECTION, "early"]).selectExpr(
+    touched = reusable(thinned(log.where("NOT early")))
+    relevant = of_collections(nearby(log.drop("granule_id"), touched), collections)
+    words = last_words(relevant, LOG_ORDER, [*COLLECTION, "early"]).selectExpr(
         *COLLECTION,
         *BOUNDS,
         "early AND is_gap AS deleted_before",

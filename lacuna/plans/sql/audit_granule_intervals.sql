@@ -2,7 +2,9 @@ WITH ingests AS (SELECT DISTINCT * FROM granule_events WHERE kind = 'ingest'),
 clashes AS (
     SELECT e.event_id, bool_or(earlier.start_ts = e.start_ts AND earlier.end_ts = e.end_ts) AS repeats,
         bool_or(earlier.end_ts > e.start_ts) AS is_overlapped
-    FROM ingests e JOIN ingests earlier ON earlier.collection_id = e.collection_id AND e.start_ts BETWEEN earlier.start_ts AND earlier.end_ts
+    FROM ingests e
+        JOIN ingests earlier ON earlier.collection_id = e.collection_id AND e.start_ts BETWEEN earlier.start_ts
+            AND earlier.end_ts
     WHERE (earlier.start_ts, earlier.end_ts, earlier.event_id) < (e.start_ts, e.end_ts, e.event_id)
     GROUP BY ALL
 )

@@ -1,7 +1,13 @@
-WITH landed AS (SELECT short_name, version_id, count(*) AS landed, count(entries) AS good FROM {{parsed_pages}} GROUP BY ALL),
-listed AS (SELECT short_name, version_id, count(*) AS listed, count(DISTINCT granule_id) AS ids FROM {{page_entries}} GROUP BY ALL)
+WITH landed AS (
+    SELECT short_name, version_id, count(*) AS landed, count(entries) AS good FROM {{parsed_pages}} GROUP BY ALL
+),
+listed AS (
+    SELECT short_name, version_id, count(*) AS listed, count(DISTINCT granule_id) AS ids
+    FROM {{page_entries}} GROUP BY ALL
+)
 SELECT short_name, version_id, granule_hits AS expected, coalesce(landed.landed, 0) AS page_count,
-    coalesce(landed.landed - good, 0) AS bad_pages, coalesce(listed.listed, 0) AS fetched, coalesce(ids, 0) AS distinct_granules,
+    coalesce(landed.landed - good, 0) AS bad_pages, coalesce(listed.listed, 0) AS fetched,
+    coalesce(ids, 0) AS distinct_granules,
     CASE
         WHEN expected IS NULL THEN 'unknown'
         WHEN distinct_granules = expected THEN 'complete'

@@ -1,7 +1,9 @@
 WITH ranges AS (
     SELECT short_name, version_id, JSON_LIST(body, '$.items') AS items,
         items[1] ->> '$.umm.TemporalExtents[0].RangeDateTimes[0].BeginningDateTime' AS beginning,
-        coalesce(items[1] ->> '$.umm.TemporalExtents[0].RangeDateTimes[0].EndingDateTime', '9999-12-31 23:59:59.999999') AS ending
+        coalesce(
+            items[1] ->> '$.umm.TemporalExtents[0].RangeDateTimes[0].EndingDateTime', '9999-12-31 23:59:59.999999'
+        ) AS ending
     FROM catalog_collections
 ),
 rated AS (
@@ -15,5 +17,6 @@ rated AS (
     END AS status
     FROM ranges
 )
-SELECT short_name, version_id, status, if(status = 'ok', start_ts, NULL) AS extent_start, if(status = 'ok', end_ts, NULL) AS extent_end
+SELECT short_name, version_id, status, if(status = 'ok', start_ts, NULL) AS extent_start,
+    if(status = 'ok', end_ts, NULL) AS extent_end
 FROM rated

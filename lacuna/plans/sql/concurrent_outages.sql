@@ -9,7 +9,8 @@ instants AS (
     SELECT unnest(range(date_trunc('day', min(start_ts))::TIMESTAMP, max(end_ts), INTERVAL 1 DAY)) FROM closed
 ),
 levels AS (
-    SELECT instant, count(DISTINCT collection_id) AS level FROM instants JOIN closed ON start_ts <= instant AND instant < end_ts GROUP BY ALL
+    SELECT instant, count(DISTINCT collection_id) AS level
+    FROM instants JOIN closed ON start_ts <= instant AND instant < end_ts GROUP BY ALL
 )
 SELECT instant::DATE AS gap_day, level AS peak_collections, instant AS peak_at
 FROM levels

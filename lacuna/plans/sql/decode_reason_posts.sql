@@ -1,6 +1,9 @@
-WITH requests AS (SELECT request_id, JSON_LIST(body, '$.reasons') AS entries FROM post_requests WHERE endpoint = 'reasons'),
+WITH requests AS (
+    SELECT request_id, JSON_LIST(body, '$.reasons') AS entries FROM post_requests WHERE endpoint = 'reasons'
+),
 fields AS (
-    SELECT request_id, entry_no, (entry ->> 'shortname') || '___' || replace(entry ->> 'version', '.', '_') AS collection_id,
+    SELECT request_id, entry_no,
+        (entry ->> 'shortname') || '___' || replace(entry ->> 'version', '.', '_') AS collection_id,
         entry ->> 'start_ts' AS beginning, entry ->> 'end_ts' AS ending, entry ->> 'reason' AS reason
     FROM (SELECT request_id, unnest(entries) AS entry, generate_subscripts(entries, 1)::INT AS entry_no FROM requests)
 ),

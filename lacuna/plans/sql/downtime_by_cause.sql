@@ -8,7 +8,9 @@ pieces AS (
         - epoch_us(greatest(start_ts, make_date(calendar_year, 1, 1))) AS piece_us
     FROM years
 )
-SELECT translate(trim(split_part(reason, ':', 1), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cause,
+SELECT translate(
+    trim(split_part(reason, ':', 1), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+) AS cause,
     calendar_year, sum(piece_us)::DOUBLE / 3600000000 AS gap_hours, count(DISTINCT gap_id) AS gap_count,
     count(DISTINCT collection_id) AS collection_count
 FROM pieces

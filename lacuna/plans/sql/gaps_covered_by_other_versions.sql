@@ -4,4 +4,5 @@ SELECT gap_id, g.collection_id, d.collection_id AS other_collection_id,
 FROM gaps g
     JOIN ids own ON own.collection_id = g.collection_id
     JOIN ids other ON other.short_name = own.short_name AND other.collection_id != own.collection_id
-    JOIN {{time_with_data}} d ON d.collection_id = other.collection_id AND d.start_ts < g.end_ts AND g.start_ts < d.end_ts
+    JOIN {{time_with_data}} d ON d.collection_id = other.collection_id AND d.start_ts < g.end_ts
+        AND g.start_ts < d.end_ts

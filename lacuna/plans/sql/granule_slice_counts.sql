@@ -1,5 +1,6 @@
 WITH sliced AS (
-    SELECT collection_id, start_ts AS extent_start, if(year(end_ts) = 9999, TIMESTAMP '2025-07-01', end_ts) AS extent_end, 8 AS slice_count
+    SELECT collection_id, start_ts AS extent_start,
+        if(year(end_ts) = 9999, TIMESTAMP '2025-07-01', end_ts) AS extent_end, 8 AS slice_count
     FROM {{extents}}
     WHERE extent_start < extent_end
 ),

@@ -4,7 +4,8 @@ connected (gap_id, other_id) AS (
     UNION
     SELECT gap_id, gap_b FROM connected JOIN links ON gap_a = other_id
 )
-SELECT connected.gap_id, min(other_id) AS incident_id, count(*) AS gap_count, count(DISTINCT collection_id) AS collection_count,
+SELECT connected.gap_id, min(other_id) AS incident_id, count(*) AS gap_count,
+    count(DISTINCT collection_id) AS collection_count,
     min(start_ts) AS incident_start, max(end_ts) AS incident_end
 FROM connected JOIN gaps ON gaps.gap_id = other_id
 GROUP BY ALL

@@ -3,7 +3,10 @@ WITH members AS (
     FROM {{split_ids}}
 ),
 sizes AS (SELECT platform AS k, count(DISTINCT product) AS product_count FROM members GROUP BY ALL),
-bounded AS (SELECT platform AS collection_id, product, start_ts, end_ts FROM {{time_with_data}} JOIN members USING (collection_id)),
+bounded AS (
+    SELECT platform AS collection_id, product, start_ts, end_ts
+    FROM {{time_with_data}} JOIN members USING (collection_id)
+),
 spans AS (
     SELECT k, start_ts, end_ts
     FROM {{stretches_between_bounds}} s JOIN sizes ON k = s.collection_id

@@ -1,4 +1,6 @@
-WITH totals AS (SELECT collection_id, sum(LENGTH_US(gaps)) AS total_us FROM gaps WHERE year(end_ts) != 9999 GROUP BY ALL),
+WITH totals AS (
+    SELECT collection_id, sum(LENGTH_US(gaps)) AS total_us FROM gaps WHERE year(end_ts) != 9999 GROUP BY ALL
+),
 pairs AS (
     SELECT collection_a, collection_b, sum(overlap_us)::BIGINT AS shared_us
     FROM {{overlapping_platform_gaps}}

@@ -1,7 +1,12 @@
 WITH typed AS (
     SELECT *, short_name || '___' || replace(version_id, '.', '_') AS id,
-        if(regexp_full_match(start_date, '\d{4}-\d\d?-\d\d?') AND start_date >= '0001', TRY_CAST(start_date AS DATE), NULL) AS first_day,
-        if(regexp_full_match(end_date, '\d{4}-\d\d?-\d\d?') AND end_date >= '0001', TRY_CAST(end_date AS DATE), NULL) AS last_day
+        if(
+            regexp_full_match(start_date, '\d{4}-\d\d?-\d\d?') AND start_date >= '0001', TRY_CAST(start_date AS DATE),
+            NULL
+        ) AS first_day,
+        if(
+            regexp_full_match(end_date, '\d{4}-\d\d?-\d\d?') AND end_date >= '0001', TRY_CAST(end_date AS DATE), NULL
+        ) AS last_day
     FROM get_requests
     WHERE endpoint = 'gaps'
 ),

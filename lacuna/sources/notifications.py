@@ -43,6 +43,11 @@ def with_granule(records: DataFrame) -> DataFrame:
     ).drop("record")
 
 
+def routed_granules(topic_messages: DataFrame, workflows: Sequence[str] = INGEST_WORKFLOWS) -> DataFrame:
+    """The notifications that reach a queue, with their ``kind`` and their typed granule."""
+    return with_granule(route(topic_messages, workflows).where("kind IS NOT NULL"))
+
+
 def decode(queue_messages: DataFrame) -> DataFrame:
     """Add the granule inside each double-encoded ``body``; whatever cannot be read is null."""
     envelopes = with_json(spread(queue_messages), "_envelope", "body", "Message string")

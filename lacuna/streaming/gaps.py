@@ -7,6 +7,8 @@ word on each stretch of time, so that an older change that arrives later cannot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,9 @@ from lacuna.jobs.gap_table import (
     update_gaps,
     update_gaps_in_order,
 )
-from lacuna.jobs.messages import in_batch_order, set_failures_aside
+from lacuna.jobs.messages import in_batch_order, set_failures_aside, set_notifications_aside
 from lacuna.operators.intervals import merge, stack
-from lacuna.plans.deliveries import judge_decoded
+from lacuna.plans.deliveries import judge_decoded, judge_singly
 from lacuna.plans.updates import remaining_gaps
 from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES
 from lacuna.sources import notifications
@@ -31,6 +33,7 @@ from lacuna.sources.catalog import listed_granules, with_bounds, with_collection
 from lacuna.sources.granules import INGEST, covers
 from lacuna.sources.registry import extents, of_collections
 from lacuna.storage.quarantine import quarantine
+from lacuna.storage.queues import as_delivery
 from lacuna.storage.state import Change, Snapshot, StateStore
 from lacuna.streaming.runner import UPDATE_INTERVAL, follow, read_stream
 
@@ -56,6 +59,22 @@ def maintain_from_queues(
     return follow(notifications.decode(queues), store, "queues", apply, interval, _merge_touching_gaps)
 
 
+def maintain_from_topic(
+    store: StateStore,
+    topic_messages: DataFrame,
+    interval: str | None = UPDATE_INTERVAL,
+    workflows: Sequence[str] = notifications.INGEST_WORKFLOWS,
+) -> StreamingQuery:
+    """The service without queues: route raw notifications and apply them in order of publication."""
+
+    def apply(state: Snapshot, routed: DataFrame) -> list[Change]:
+        judged = judge_singly(as_delivery(routed, "published_at"), state.read(COLLECTIONS))
+        return [*in_batch_order(state, judged.where("cause IS NULL")), set_notifications_aside(judged)]
+
+    granules = notifications.routed_granules(topic_messages, workflows)
+    return follow(granules, store, "topic", apply, interval, _merge_touching_gaps)
+
+
 def shrink_by_ingests(store: StateStore, events: DataFrame, interval: str | None = UPDATE_INTERVAL) -> StreamingQuery:
     """Take a stream of typed ingest events out of the stored gaps."""
 

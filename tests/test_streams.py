@@ -99,6 +99,17 @@ def test_an_older_ingest_never_undoes_a_newer_deletion(store, feed):
     assert gaps_in(store) == Counter([span("01-02", "01-03"), (SEA, day("01-10"), at("2100-01-01"))])
 
 
+def test_notifications_count_in_order_of_publication_and_fail_alone(store, feed):
+    topic = feed(TOPIC_MESSAGES)
+    stocked(store, [span("01-01", "01-05")])
+    older = [notification(last, "06-01", "Create", record("01-01", last)) for last in ("01-03", "02-30")]
+    for rows in ([notification("newer", "06-02", "Delete", record("01-02", "01-02"))], older):
+        topic.land(*rows)
+        gaps.maintain_from_topic(store, topic.stream, None).awaitTermination()
+    assert gaps_in(store) == Counter([span("01-02", "01-03"), span("01-04", "01-05")])
+    assert causes_in(store) == Counter(["bad_time"])
+
+
 def test_pages_and_live_events_share_one_table(store, feed):
     pages, events = feed(GRANULE_PAGES), feed(GRANULE_EVENTS)
     stocked(store, collections=[SEA])
