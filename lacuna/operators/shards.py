@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lacuna.functions.text import evaluated_once
 from lacuna.storage.scratch import materialize
 from lacuna.storage.sizes import is_small
 
@@ -65,15 +66,16 @@ class Cuts:
         """Add the shard that holds ``position``, or that ends with it if it is an ``exclusive`` end.
 
         The binary search is unrolled so that it stays in generated code, which reads the broadcast
-        array in place instead of copying it into every row.
+        array in place instead of copying it into every row. Its result is sealed off from later
+        filters, into which Catalyst would otherwise inline every step twice over.
         """
         passed = "<" if exclusive else "<="
         located = attached.withColumn(name, F.lit(0))
         for bit in reversed(range(self.longest.bit_length())):
             step = 1 << bit
-            found = f"{name} + IF(get(_cuts, {name} + {step - 1}) {passed} {position}, {step}, 0)"
+            found = f"IF(get(_cuts, {name} | {step - 1}) {passed} {position}, {name} | {step}, {name})"
             located = located.withColumn(name, F.expr(found))
-        return located
+        return evaluated_once(located, **{name: F.col(name)})
 
     def split(self, intervals: DataFrame) -> DataFrame:
         """One piece of ``[start_ts, end_ts)`` for each ``_shard`` that it meets, for cuts made along time."""

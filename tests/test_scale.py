@@ -11,7 +11,7 @@ from lacuna.jobs import lookups
 from lacuna.operators import intervals, overlaps
 from lacuna.operators.lookup import lookup
 from lacuna.operators.precedence import winners
-from lacuna.operators.shards import ROWS_PER_SHARD_SETTING
+from lacuna.operators.shards import ROWS_PER_SHARD_SETTING, Cuts
 from lacuna.plans import queries as plans
 from lacuna.storage.sizes import SMALL_INPUT_SETTING, is_small
 from tests.scenarios import SEA, day, span, stocked
@@ -68,6 +68,14 @@ def test_a_few_rows_look_up_a_large_table_without_shuffling_it(spark, capsys):
     assert sorted(map(tuple, found.collect())) == [(0, 0), (1, -1), (2, -2)]
 
 
+def test_a_filter_on_a_searched_position_does_not_repeat_the_search(spark, capsys):
+    rows = spark.range(200).selectExpr("string(id div 200) AS key", "id AS at")
+    cuts = Cuts.at(rows, ["key"], "at")
+    odd = cuts.locate(cuts.attach(rows), "at", "shard").where("shard % 2 = 1").select("at")
+    assert plan_of(odd, capsys).count("_cuts#") < 4 * cuts.longest.bit_length()
+    assert sorted(row.at for row in odd.collect()) == list(range(0, 200, 2))
+
+
 def test_asking_about_one_collection_filters_the_scans(store, capsys):
     state = stocked(store, [span("01-01", "01-05")], [(*span("01-01", "01-02"), "launch")])
     plan = plan_of(lookups.time_gaps(state, "SEA", "1.0", day("12-01")), capsys)
