@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 OPEN_END = datetime.max
 SECOND_US = 1_000_000
 HOUR_US = 3600 * SECOND_US
-DAY_US = 24 * HOUR_US
 
 _EPOCH = datetime(1970, 1, 1)
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"

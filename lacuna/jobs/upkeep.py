@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import ids
+from lacuna.jobs.gap_table import EVENT_DECISIONS, QUEUE_DECISIONS
 from lacuna.operators.intervals import stack
 from lacuna.plans.integrity import RULES, state_findings
 from lacuna.schemas import COLLECTIONS, CORE_TABLES, GAPS, REASONS, TOLERANCES, Table
 from lacuna.sources.catalog import described_extents
 from lacuna.sources.registry import NAME_AND_VERSION, of_collections
-from lacuna.storage.scratch import materialize
+from lacuna.storage.scratch import materialize, reusable
 from lacuna.storage.state import Change, Snapshot, StateStore, delete, replace
 
 AUDIT_FINDINGS = Table(
@@ -91,8 +92,9 @@ def deregister(store: StateStore, catalog: DataFrame) -> Snapshot:
 
     def changes(state: Snapshot) -> list[Change]:
         unlisted = described_extents(catalog).where("status = 'not_found'")
-        retired = unlisted.select(ids.collection_id(*NAME_AND_VERSION).alias("collection_id")).distinct()
-        return [delete(table, of_collections(state.read(table), retired)) for table in (COLLECTIONS, GAPS)]
+        retired = reusable(unlisted.select(ids.collection_id(*NAME_AND_VERSION).alias("collection_id")).distinct())
+        tables = filter(state.was_written, (COLLECTIONS, GAPS, QUEUE_DECISIONS, EVENT_DECISIONS))
+        return [delete(table, state.read_part(table, lambda rows: of_collections(rows, retired))) for table in tables]
 
     return store.update(changes)
 

@@ -18,6 +18,9 @@ from lacuna.operators.shards import Cuts
 from lacuna.storage.scratch import materialize, reusable
 from lacuna.storage.sizes import is_small
 
+# An update with no more keys than this also names them to the scan, which can then skip the others' pages.
+KEYS_TO_PUSH_DOWN = 256
+
 _RANKS_PER_BLOCK = 32
 _BLOCKS_PER_RUN = 8192
 
@@ -53,9 +56,12 @@ def nearby(rows: DataFrame, others: DataFrame, keys: Sequence[str] = COLLECTION)
         within = lookup(rows, hulls, keys).where("start_ts <= _until AND _from <= end_ts")
         return materialize(within.select(*rows.columns))
     cuts = Cuts.at(edges(merge(others, keys)), keys, "_at")
-    located = cuts.locate(cuts.locate(cuts.attach(rows), "start_ts", "_before", exclusive=True), "end_ts", "_through")
+    names = [name for (name,) in cuts.table.select(keys[0]).take(KEYS_TO_PUSH_DOWN + 1)]
+    if len(names) <= KEYS_TO_PUSH_DOWN and None not in names:
+        rows = rows.where(F.col(keys[0]).isin(names))
+    located = cuts.locate(cuts.attach(rows), "start_ts", "_before", exclusive=True)
     # Starts and ends alternate, so an odd number of earlier bounds means that the row starts inside.
-    return materialize(located.where("_before % 2 = 1 OR _before < _through").select(*rows.columns))
+    return materialize(located.where("_before % 2 = 1 OR get(_cuts, _before) <= end_ts").select(*rows.columns))
 
 
 def count_overlaps(probes: DataFrame, layers: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:

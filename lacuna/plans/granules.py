@@ -111,7 +111,7 @@ def cadence(events: DataFrame) -> DataFrame:
     second = F.call_function("div", micros - F.pmod(micros, F.lit(times.SECOND_US)), F.lit(times.SECOND_US))
     starts = events.where(f"{INGEST} AND start_ts IS NOT NULL").select("collection_id", second.alias("_second"))
     histogram = (
-        scan(starts, COLLECTION, ["_second"], _before=previous("_second"))
+        scan(starts, COLLECTION, ["_second"], _before=highest_before("_second"))
         .where("_before < _second")
         .groupBy("collection_id", F.expr("_second - _before AS _step"))
         .agg(F.count("*").alias("_times"))

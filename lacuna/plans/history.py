@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions import times
 from lacuna.functions.text import first_match
-from lacuna.operators.intervals import BOUNDS, COLLECTION, bounds, classify, intersect, layer, overlay, stack, thinned
+from lacuna.operators.intervals import BOUNDS, COLLECTION, classify, intersect, layer, overlay, stack, thinned
 from lacuna.operators.overlaps import nearby
 from lacuna.operators.precedence import winners
 from lacuna.plans.updates import last_words
@@ -21,8 +21,9 @@ from lacuna.storage.scratch import reusable
 def false_gaps(events: DataFrame) -> DataFrame:
     """Time that a deletion made a gap although a granule that is still there covers it."""
     deleted = reusable(thinned(covers(events.where(DELETE))))
-    contested = nearby(covers(events.drop("granule_id")), deleted)
-    return intersect(last_words(contested, LOG_ORDER).where("is_gap"), nearby(bounds(live_covers(events)), deleted))
+    both = stack(covers(events.drop("granule_id")), layer(live_covers(events), "live"))
+    contested = nearby(both, deleted)
+    return intersect(last_words(contested.where("live IS NULL"), LOG_ORDER).where("is_gap"), contested.where("live"))
 
 
 def drift(collections: DataFrame, gaps: DataFrame, events: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ class Table:
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()], *extra)
 
     def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that the optimizer knows to be empty."""
         return self.conform(spark.range(1).where("false").selectExpr(*[f"NULL AS {name}" for name in self.columns]))
 
 

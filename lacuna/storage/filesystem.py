@@ -34,6 +34,7 @@ class FileSystem:
         self._files.mkdirs(self._path(path))
 
     def remove_folder(self, path: str) -> None:
+        """Only for a folder that this run made itself."""
         self._files.delete(self._path(path), True)
 
     def read_text(self, path: str) -> str:

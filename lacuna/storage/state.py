@@ -8,6 +8,7 @@ from the same version only one can publish. Nothing is ever overwritten or delet
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
@@ -22,8 +23,10 @@ from lacuna.storage.filesystem import FileSystem
 from lacuna.storage.scratch import reusable, scratch_scope, side_by_side
 from lacuna.storage.sizes import input_bytes
 
+log = logging.getLogger(__name__)
+
+# This many piled-up edits are folded into one; the base is rewritten once they reach this share of its size.
 MAX_EDITS = 8
-# Piled-up edits are folded into one; the base is rewritten once they reach this share of its size.
 _REWRITE_SHARE = 0.2
 _UPDATE_ATTEMPTS = 5
 
@@ -152,6 +155,7 @@ class Snapshot:
             self.store.files.publish_text(self.store.version_file(self.version + 1), json.dumps(content, indent=1))
         except FileExistsError as error:
             raise ConcurrentUpdate(f"version {self.version + 1} of {self.store.root} already exists") from error
+        log.info("%s: version %d changes %s", self.store.root, self.version + 1, ", ".join([*tables, *marks]))
         return Snapshot(self.store, self.version + 1, **content)
 
 
@@ -164,6 +168,7 @@ class StateStore:
         self.root = self.files.qualified(root)
 
     def version_file(self, version: int) -> str:
+        """The file whose appearance publishes a version."""
         return f"{self.root}/versions/{version:010d}.json"
 
     def new_folder(self, parent: str) -> str:
@@ -191,8 +196,8 @@ class StateStore:
             with scratch_scope(self.spark):
                 try:
                     return snapshot.commit(compute(snapshot), marks)
-                except ConcurrentUpdate:
-                    continue
+                except ConcurrentUpdate as overtaken:
+                    log.warning("%s; starting over", overtaken)
         raise ConcurrentUpdate(f"{self.root} changed under {_UPDATE_ATTEMPTS} attempts in a row")
 
 
