@@ -116,7 +116,7 @@ def redrive(store: StateStore) -> Snapshot:
     """Apply the failed deliveries that are sound by themselves, and take them off the list of failures.
 
     These failed for a bad sibling, or before their collection was registered. Each acts at its own
-    batch's place in the order, so it cannot undo what a later batch decided.
+    batch's place in the order, so it cannot undo a later batch of ``apply_queues`` or the standing service.
     """
 
     def changes(state: Snapshot) -> list[Change]:

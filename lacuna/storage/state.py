@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 MAX_EDITS = 8
 _REWRITE_SHARE = 0.2
 _UPDATE_ATTEMPTS = 5
+_turns_by_root: dict[str, RLock] = {}
 
 Marks = Mapping[str, int | str]
 
@@ -64,7 +66,8 @@ def delete(table: Table, rows: DataFrame) -> Change:
 def rewrite(table: Table, before: DataFrame, after: DataFrame) -> Change:
     """Turn the stored rows ``before`` into ``after``, writing only those that differ."""
     values = [name for name in table.columns if name not in table.key]
-    unchanged = ["count(*) = 2", *[f"min_by({name}, _removed) <=> max_by({name}, _removed)" for name in values]]
+    on_both_sides = "min(_removed) != max(_removed)"
+    unchanged = [on_both_sides, *[f"min_by({name}, _removed) <=> max_by({name}, _removed)" for name in values]]
     sides = table.conform(before, "true AS _removed").unionByName(table.conform(after, "false AS _removed"))
     compared = sides.groupBy(*table.key).agg(
         *[F.min_by(name, "_removed").alias(name) for name in (*values, "_removed")],
@@ -166,6 +169,7 @@ class StateStore:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        self._turn = _turns_by_root.setdefault(self.root, RLock())
 
     def version_file(self, version: int) -> str:
         """The file whose appearance publishes a version."""
@@ -189,11 +193,12 @@ class StateStore:
     def update(self, compute: Callable[[Snapshot], Iterable[Change]], marks: Marks | None = None) -> Snapshot:
         """Commit what ``compute`` derives from the newest version, starting over if another job got in first.
 
-        Updates thus take effect strictly one after another. Their scratch tables are removed afterwards.
+        Updates thus take effect strictly one after another; within one application they simply wait
+        for their turn. Their scratch tables are removed afterwards.
         """
         for _ in range(_UPDATE_ATTEMPTS):
-            snapshot = self.snapshot()
-            with scratch_scope(self.spark):
+            with self._turn, scratch_scope(self.spark):
+                snapshot = self.snapshot()
                 try:
                     return snapshot.commit(compute(snapshot), marks)
                 except ConcurrentUpdate as overtaken:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lacuna.schemas import Table
-from lacuna.storage.scratch import materialize, scratch_scope, shared_folder
+from lacuna.storage.scratch import materialize, scratch_scope, shared_folder, side_by_side
 from lacuna.storage.sizes import is_small
-from lacuna.storage.state import MAX_EDITS, ConcurrentUpdate, delete, replace, rewrite, upsert
+from lacuna.storage.state import MAX_EDITS, ConcurrentUpdate, StateStore, delete, replace, rewrite, upsert
 from lacuna.storage.text_files import path_segment, read_text_files, write_text_files
 from tests.support import frame, rows_of
 
@@ -55,6 +55,15 @@ def test_an_overtaken_update_starts_over(store, stock):
     assert rows_of(store.update(double).read(STOCK)) == Counter([(1, 20)])
 
 
+def test_jobs_of_one_application_take_turns(spark, store, stock):
+    def add_one(state):
+        return [replace(STOCK, state.read(STOCK).selectExpr("item", "amount + 1 AS amount"))]
+
+    store.update(lambda _: [replace(STOCK, stock((1, 0)))])
+    side_by_side(spark, *[lambda: StateStore(spark, store.root).update(add_one)] * 8)
+    assert rows_of(store.read(STOCK)) == Counter([(1, 8)])
+
+
 @pytest.mark.parametrize("base_rows", [5, 60_000])
 def test_edits_are_folded_without_changing_the_table(store, stock, base_rows):
     random = Random(1)
