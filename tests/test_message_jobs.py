@@ -2,14 +2,17 @@
 
 import json
 from collections import Counter
+from datetime import timedelta
+from random import Random
 
 import pytest
 
 from lacuna.jobs import messages
 from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES, TOPIC_MESSAGES
+from lacuna.storage.sizes import SMALL_INPUT_SETTING, is_small
 from lacuna.storage.state import upsert
 from tests.scenarios import ICE, SEA, gaps_in, message, notification, record, span, stocked
-from tests.support import frame, rows_of
+from tests.support import frame, random_intervals, rows_of, runs, second, seconds_of, settings
 
 YEAR = span("01-01", "12-31 23:59:59")
 
@@ -119,6 +122,27 @@ def test_a_run_leaves_the_retries_of_other_messages_alone(store, queue):
     assert rows_of(state.read(messages.RETRIES), "message_id", "attempts") == Counter([("bad", 1)])
 
 
+def test_small_batches_in_any_order_keep_a_large_table_right(spark, store, queue):
+    random = Random(7)
+    stored = [(SEA, second(3 * number), second(3 * number + 2)) for number in range(3000)]
+    expected, batches = set(seconds_of(stored)), []
+    for batch, kind in enumerate(["delete", "ingest", "delete", "ingest"]):
+        covers = [(SEA, start, end) for _, start, end in random_intervals(random, 12, span=150)]
+        expected = expected | seconds_of(covers).keys() if kind == "delete" else expected - seconds_of(covers).keys()
+        granules = [
+            {"collectionId": SEA, "beginningDateTime": str(start), "endingDateTime": str(end - timedelta(seconds=1))}
+            for _, start, end in covers
+        ]
+        batches.append(queue(*[message(f"m{n}", batch, kind, granule) for n, granule in enumerate(granules)]))
+
+    stocked(store, stored)
+    with settings(spark, {SMALL_INPUT_SETTING: "40000"}):
+        assert not is_small(store.read(GAPS))
+        for batch in (2, 3, 0, 1, 2):
+            messages.apply_queues(store, batches[batch])
+    assert gaps_in(store) == runs(expected)
+
+
 def test_a_redrive_applies_sound_failures_at_their_place_in_the_order(spark, store, queue):
     stocked(store, [span("01-01", "01-05")], collections=[SEA])
     batches = queue(

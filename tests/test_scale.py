@@ -13,6 +13,8 @@ from lacuna.operators.lookup import lookup
 from lacuna.operators.precedence import winners
 from lacuna.operators.shards import ROWS_PER_SHARD_SETTING, Cuts
 from lacuna.plans import queries as plans
+from lacuna.plans.answers import gaps_in_windows
+from lacuna.schemas import REASONS
 from lacuna.storage.sizes import SMALL_INPUT_SETTING, is_small
 from tests.scenarios import SEA, day, span, stocked
 from tests.support import settings
@@ -61,6 +63,23 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, operato
     assert max(sizes) < 2.5 * sum(sizes) / PARTITIONS
 
 
+def test_requests_are_not_paired_with_the_gaps_that_their_tolerance_hides(spark):
+    gaps = spark.range(ROWS).select(
+        F.lit("hot").alias("collection_id"),
+        from_epoch_micros(F.expr("10000000 * id")).alias("start_ts"),
+        from_epoch_micros(F.expr("10000000 * id + IF(id = 7, 5000000, 1)")).alias("end_ts"),
+    )
+    requests = spark.range(ROWS).selectExpr(
+        "id AS request_id",
+        "'hot' AS collection_id",
+        "IF(id = 0, 0, 5) AS tolerance",
+        "false AS known_gap",
+        "date(NULL) AS start_date",
+        "date(NULL) AS end_date",
+    )
+    assert gaps_in_windows(requests, gaps, REASONS.empty(spark)).count() == 2 * ROWS - 1
+
+
 def test_a_few_rows_look_up_a_large_table_without_shuffling_it(spark, capsys):
     table = spark.range(2_000_000).selectExpr("id AS key", "-id AS value")
     found = lookup(spark.range(3).selectExpr("id AS key"), table, ["key"])
