@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.operators.lookup import lookup
 from lacuna.storage.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """Give each ``node`` of the undirected links ``(one, other)`` a ``component``, named by one member.
 
     Each pass merges every node into the neighbour with the lowest hash. A new hash per pass shrinks
     even a long chain by a constant factor, so the passes are logarithmic in a component's size.
+    Once no more than ``finish_at`` links are left, ``finish`` may label their nodes in one step.
     """
     links = materialize(links.select("one", "other").distinct())
-    merges = [_merge_into_neighbour(links, seed=0)]
-    while not (links := materialize(_contract(links, merges[-1]))).isEmpty():
+    merges = []
+    while not merges or not links.isEmpty():
+        if finish and links.count() <= finish_at:
+            merges.append(finish(links))
+            break
         merges.append(_merge_into_neighbour(links, seed=len(merges)))
+        links = materialize(_contract(links, merges[-1]))
 
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS _final")
-        labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(_final, component) AS component")
+        labels = lookup(merge, later, ["component"], "left")
+        labels = labels.selectExpr("node", "coalesce(_final, component) AS component")
     return labels
 
 
@@ -34,6 +45,7 @@ def _merge_into_neighbour(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("one", "other"):
-        links = links.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+        moved = lookup(links, merge.withColumnRenamed("node", end), [end])
+        links = moved.drop(end).withColumnRenamed("component", end)
     undirected = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
     return undirected.where("one != other").distinct()

@@ -29,7 +29,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         table = materialize(table)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    heavy = F.broadcast(_tasks_per_heavy_key(rows, keys))
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that deals the ``rows`` of heavy keys to several tasks; ``table`` has few rows per key.
+
+    A caller that knows how many ``_rows`` each key has saves a pass by giving these ``counts``.
+    """
+    keys = list(keys)
+    if counts is None:
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    heavy = F.broadcast(_tasks_per_heavy_key(counts, keys))
     tasks = "coalesce(_tasks, 1)"
     salted = rows.join(heavy, keys, "left").selectExpr(*rows.columns, f"spark_partition_id() % {tasks} AS _salt")
     repeated = table.join(heavy, keys, "left").selectExpr(*table.columns, f"explode(sequence(0, {tasks} - 1)) AS _salt")
@@ -42,8 +55,7 @@ def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: s
     return found.withColumn(name, F.col(name).isNotNull())
 
 
-def _tasks_per_heavy_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+def _tasks_per_heavy_key(counts: DataFrame, keys: list[str]) -> DataFrame:
     heaviest = materialize(counts.orderBy(F.desc("_rows")).limit(_SALTED_KEYS))
-    task_rows = rows_per_shard(rows.sparkSession, heaviest.agg(F.sum("_rows")).first()[0] or 0)
+    task_rows = rows_per_shard(counts.sparkSession, heaviest.agg(F.sum("_rows")).first()[0] or 0)
     return heaviest.where(f"_rows > {task_rows}").selectExpr(*keys, f"int(ceil(_rows / {task_rows})) AS _tasks")

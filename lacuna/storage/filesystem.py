@@ -13,6 +13,13 @@ def for_display(path: str) -> str:
     return path.removeprefix("file:")
 
 
+def folder_for_tasks(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` and qualify its path. Tasks never create it, so they fail if they do not share it."""
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    return files.qualified(folder)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
