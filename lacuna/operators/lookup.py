@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.shards import rows_per_shard
 from lacuna.storage.scratch import materialize
-from lacuna.storage.sizes import is_small
+from lacuna.storage.sizes import ONE_ROW_PER_KEY, is_small
 
 # No key outside the heaviest N can hold more than one Nth of the rows.
 _SALTED_KEYS = 10_000
+_FILTERING = ("left_semi", "left_anti")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,10 +27,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if not is_small(table):
         if is_small(rows):
             table = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
-        table = materialize(table)
-    if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+        if not is_small(table := materialize(table)):
+            return salted_join(rows, table, keys, how)
+    return rows.join(F.broadcast(table if how in _FILTERING else table.alias(ONE_ROW_PER_KEY)), keys, how)
 
 
 def salted_join(

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.storage.filesystem import FileSystem
-from lacuna.storage.sizes import is_small
+from lacuna.storage.sizes import reads_little
 
 Result = TypeVar("Result")
 
@@ -66,7 +66,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` for several readers: written once if large, simply computed again if small."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if reads_little(rows) else materialize(rows)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -1,25 +1,65 @@
-"""How much a DataFrame reads, which decides whether it may be broadcast and whether skew can hurt."""
+"""How large a DataFrame is, which decides whether it may be broadcast and whether skew can hurt."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from dataclasses import dataclass, field
+from functools import lru_cache
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SMALL_INPUT_SETTING = "spark.lacuna.smallInputBytes"
+# The alias of a joined table that has one row per key, so that the join is known not to multiply rows.
+ONE_ROW_PER_KEY = "one_row_per_key"
+
 _SMALL_INPUT_BYTES = 8 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024
+# Small rows may take this many times the small input size once they are uncompressed.
+_EXPANSION = 8
+_FIELD_BYTES = 8
+_MULTIPLYING_STEP = re.compile(r"\bJoin (?!LeftSemi|LeftAnti)|\b(?:sequence|array_repeat|repeat)\(")
+
+
+@dataclass(frozen=True)
+class _Source:
+    """A table that a plan reads. Two are equal if they are the same files of the same size."""
+
+    identity: int
+    stored_bytes: int
+    plan: JavaObject = field(compare=False)
+    spark: SparkSession = field(compare=False)
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that ``rows`` reads. Runs no job; an unknown size counts as huge."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(tables.apply(index).computeStats().sizeInBytes())) for index in range(tables.size()))
+    """The stored size of the largest table that ``rows`` reads. Runs no job; an unknown size counts as huge."""
+    return max(source.stored_bytes for source in _sources(rows))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads is small enough for one task."""
+def reads_little(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from small files only. That says nothing yet about how many they are."""
     return input_bytes(rows) < _small_bytes(rows)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are few and short enough for one task, or to be broadcast.
+
+    Small files can hold many rows, so their content is measured, once. A join or a generated sequence
+    can make many rows out of few, so a plan with such a step is measured itself.
+    """
+    sources, limit = _sources(rows), _small_bytes(rows)
+    if any(source.stored_bytes >= limit for source in sources):
+        return False
+    limit *= _EXPANSION
+    if not all(_source_fits(source, limit) for source in set(sources)):
+        return False
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    multiplies = len(_MULTIPLYING_STEP.findall(plan)) > plan.count(f"SubqueryAlias {ONE_ROW_PER_KEY}")
+    return not multiplies or _fits(rows, limit)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal modest input out to all cores before costly work on each row; large input has enough splits already."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
@@ -27,5 +67,44 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _small_bytes(rows) else rows
 
 
+def _sources(rows: DataFrame) -> list[_Source]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [
+        _Source(leaf.semanticHash(), int(str(leaf.computeStats().sizeInBytes())), leaf, rows.sparkSession)
+        for leaf in map(leaves.apply, range(leaves.size()))
+    ]
+
+
+@lru_cache(maxsize=256)
+def _source_fits(source: _Source, limit: int) -> bool:
+    spark = source.spark
+    table = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source.plan)
+    return _fits(DataFrame(table, spark), limit)
+
+
+def _fits(rows: DataFrame, limit: int) -> bool:
+    """Measure uncompressed bytes, and stop early at more rows than could ever fit."""
+    sizes = rows.selectExpr(f"{_FIELD_BYTES} + {_fields_size('', rows.schema)} AS size")
+    return (sizes.limit(limit // (2 * _FIELD_BYTES)).agg(F.sum("size")).collect()[0][0] or 0) < limit
+
+
+def _fields_size(prefix: str, kind: StructType) -> str:
+    return " + ".join(_value_size(f"{prefix}`{each.name.replace('`', '``')}`", each.dataType) for each in kind) or "0"
+
+
+def _value_size(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = _fields_size(f"{value}.", kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (size, item) -> size + {_value_size('item', kind.elementType)})"
+    elif isinstance(kind, MapType):
+        content = f"octet_length(to_json({value}))"
+    else:
+        return f"{_FIELD_BYTES}L"
+    return f"{_FIELD_BYTES}L + coalesce({content}, 0)"
+
+
 def _small_bytes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
