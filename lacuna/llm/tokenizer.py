@@ -16,9 +16,9 @@ from lacuna.llm.arrays import offsets_of
 
 # Ids travel between tasks as binary values of this type, which needs no object per id.
 ID_TYPE = np.dtype("<u4")
-ENCODER_BATCH_BYTES = 2 * 1024 * 1024
+ENCODER_BATCH_BYTES = 1024 * 1024
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 256
 
@@ -58,6 +58,8 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core, and each further thread of the library would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = True
