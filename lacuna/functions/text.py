@@ -26,10 +26,21 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
-    """Add the JSON object in column ``text`` as a struct; null, never partly filled, if it is broken."""
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    parsed = F.from_json(F.when(closed, F.col(text)), f"{schema}, _broken string", _STRICT_JSON)
-    return evaluated_once(rows, **{name: parsed}).withColumn(name, F.expr(f"IF({name}._broken IS NULL, {name}, NULL)"))
+    """Add the JSON object in column ``text`` as a struct; null, never partly filled, if its syntax is broken.
+
+    A value of another shape than ``schema`` expects is null by itself, and leaves the rest readable.
+    """
+    # Spark stops reading after the first value. Here that is a list of the text and its checksum, so
+    # the checksum is the second element only if the text is exactly one value.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"parts":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    parts_type = f"array<struct<{schema}, _seal bigint>>"
+    parsed = evaluated_once(rows, **{name: F.from_json(sealed, f"parts {parts_type}, _broken string", _STRICT_JSON)})
+    # What the typed reader gave up on is read again as a variant, which minds only the syntax.
+    by_value = F.try_variant_get(F.try_parse_json(f"{name}._broken"), "$.parts", parts_type)
+    parts = F.when(F.col(f"{name}._broken").isNull(), F.col(f"{name}.parts")).otherwise(by_value)
+    whole = F.when(F.get(name, 1)["_seal"] == seal, F.get(name, 0))
+    return evaluated_once(parsed, **{name: parts}).withColumn(name, whole)
 
 
 def strip(text: Column | str) -> Column:

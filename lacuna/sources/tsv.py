@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from lacuna.functions import times
 from lacuna.functions.text import evaluated_once, first_match
 
-_CELLS = "collection_id string, start_text string, end_text string, malformed_line string"
-_FORMAT = {"sep": "\t", "quote": "", "columnNameOfCorruptRecord": "malformed_line"}
-
 # Escaping these in ids keeps one record per line, so that large files can be split among tasks.
 # The backslash comes first and is written in octal, so that no two escapes can be confused.
 _ESCAPES = {"\\": "\\134", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
@@ -36,17 +33,15 @@ def write_granule_files(granules: DataFrame, path: str) -> None:
 
 def read_granule_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line as a typed granule; one that cannot be loaded has a ``cause`` and keeps its ``line``."""
+    lines = spark.read.schema("line string").text(path).withColumn("cells", F.split("line", "\t"))
     typed = evaluated_once(
-        spark.read.schema(_CELLS).options(**_FORMAT).csv(path),
-        start_ts=times.parse_wall_time("start_text"),
-        end_ts=times.parse_wall_time("end_text"),
+        lines, start_ts=times.parse_wall_time(F.get("cells", 1)), end_ts=times.parse_wall_time(F.get("cells", 2))
     )
-    cause = first_match(bad_line="malformed_line IS NOT NULL", bad_time="start_ts IS NULL OR end_ts IS NULL")
-    line = F.coalesce("malformed_line", F.array_join(F.array("collection_id", "start_text", "end_text"), "\t", ""))
+    cause = first_match(bad_line="size(cells) != 3", bad_time="start_ts IS NULL OR end_ts IS NULL")
     return typed.select(
-        _unescaped(F.coalesce("collection_id", F.lit(""))).alias("collection_id"),
+        _unescaped(F.get("cells", 0)).alias("collection_id"),
         "start_ts",
         "end_ts",
         cause.alias("cause"),
-        F.when(cause.isNotNull(), line).alias("line"),
+        F.when(cause.isNotNull(), F.col("line")).alias("line"),
     )

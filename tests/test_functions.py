@@ -81,6 +81,12 @@ def test_a_broken_document_gives_no_fields(spark):
         '{"a": "x", "b": [{"c":',
         '{"a": "x", "b": [{}',
         '{"a": "x"} junk',
+        '{"a": "x"}}',
+        '{"a": "x"} junk}',
+        '{"a": "x"}{"a": "y"}',
+        '{"a": "x"}, {"_seal": 0}',
+        '{"a": "x"}]}',
+        '{"a": "x", "b": 5}}',
         "{'a': 'x'}",
         '[{"a": "x"}]',
         "",
@@ -89,3 +95,10 @@ def test_a_broken_document_gives_no_fields(spark):
     documents = frame(spark, "body string", [(body,) for body in [' {"a": "x"}\n', *broken]])
     parsed = text.with_json(documents, "document", "body", "a string, b array<struct<c string>>")
     assert parsed.select(F.count("document.a")).first()[0] == 1
+
+
+def test_a_value_of_the_wrong_shape_is_null_by_itself(spark):
+    bodies = ['{"a": "x", "b": [5, {"c": "y"}, []]}', '{"b": "[]", "a": "z"}']
+    documents = frame(spark, "body string", zip(bodies))
+    parsed = text.with_json(documents, "document", "body", "a string, b array<struct<c string>>")
+    assert dict(parsed.select("document.a", "document.b.c").collect()) == {"x": [None, "y", None], "z": None}
