@@ -73,8 +73,9 @@ def audit(store: StateStore) -> Snapshot:
 
 
 def compact(store: StateStore) -> Snapshot:
-    """Rewrite the core tables in the order of their keys, so that a lookup of one collection skips most files."""
-    return store.update(lambda state: [replace(table, state.read(table).orderBy(*table.key)) for table in CORE_TABLES])
+    """Fold the edits of the core and decision tables into sorted files, of which a lookup or update skips most."""
+    tables = (*CORE_TABLES, QUEUE_DECISIONS, EVENT_DECISIONS)
+    return store.update(lambda state: [replace(each, state.read(each)) for each in tables if state.was_written(each)])
 
 
 def superseded_folders(store: StateStore, versions_to_keep: int = 100) -> list[str]:

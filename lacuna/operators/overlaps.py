@@ -7,19 +7,24 @@ that it overlaps on the other side, so their cost follows the size of their resu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, merge, packed, stack, thinned
-from lacuna.operators.lookup import lookup
-from lacuna.operators.ordered import highest_before, numbered, scan, scan_in_place, total, upcoming
+from lacuna.operators.lookup import lookup, salted_join
+from lacuna.operators.ordered import highest_before, numbered, overall, scan, scan_in_place, total, upcoming
 from lacuna.operators.shards import Cuts
+from lacuna.schemas import DAYS_OF_BOUNDS
 from lacuna.storage.scratch import materialize, reusable
 from lacuna.storage.sizes import is_small
 
 # An update with no more keys than this also names them to the scan, which can then skip the others' pages.
 KEYS_TO_PUSH_DOWN = 256
+# Any update names this many ranges of keys to the scan, each with the time that it concerns.
+_RANGES_TO_PUSH_DOWN = 16
 
 _RANKS_PER_BLOCK = 32
 _BLOCKS_PER_RUN = 8192
@@ -45,17 +50,20 @@ def flag_overlaps(
 def nearby(rows: DataFrame, others: DataFrame, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """A part of ``rows`` that includes all that overlap or touch ``others``, ready to be read several times.
 
-    This keeps a small update from shuffling a large table: the update's bounds, once checked to be
-    small, are broadcast and searched while the table is scanned. Of a large update, only each key's
-    first start and last end are used.
+    This keeps an update from reading and shuffling a large table. The scan is told the update's keys and
+    times, by which it skips most of a sorted table. The update's bounds, once checked to be small, are
+    then broadcast and searched. Of a large update, only each key's first start and last end are used.
     """
     if is_small(rows):
         return rows
     if not is_small(others):
-        hulls = others.groupBy(*keys).agg(F.min("start_ts").alias("_from"), F.max("end_ts").alias("_until"))
-        within = lookup(rows, hulls, keys).where("start_ts <= _until AND _from <= end_ts")
-        return materialize(within.select(*rows.columns))
+        reach = F.min("start_ts").alias("_from"), F.max("end_ts").alias("_until")
+        hulls = materialize(others.groupBy(*keys).agg(*reach))
+        within = lookup(_around(rows, hulls, keys[0]), hulls, keys)
+        return materialize(within.where("start_ts <= _until AND _from <= end_ts").select(*rows.columns))
     cuts = Cuts.at(edges(merge(others, keys)), keys, "_at")
+    hulls = cuts.table.selectExpr(*keys, "array_min(_cuts) AS _from", "array_max(_cuts) AS _until")
+    rows = _around(rows, hulls, keys[0])
     names = [name for (name,) in cuts.table.select(keys[0]).take(KEYS_TO_PUSH_DOWN + 1)]
     if len(names) <= KEYS_TO_PUSH_DOWN and None not in names:
         rows = rows.where(F.col(keys[0]).isin(names))
@@ -72,7 +80,8 @@ def count_overlaps(probes: DataFrame, layers: DataFrame, keys: Sequence[str] = C
 
 def join_disjoint(probes: DataFrame, targets: DataFrame, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
     """Pair each distinct probe with the disjoint ``targets`` it overlaps, as the struct ``name``."""
-    return _join_by_rank(probes, targets.selectExpr(*keys, *BOUNDS, packed(targets, keys, name)), name, keys)
+    packets = targets.selectExpr(*keys, *BOUNDS, packed(targets, keys, name))
+    return _join_by_rank(reusable(probes), packets, name, keys, distinct=True)
 
 
 def join_starts(
@@ -95,33 +104,83 @@ def join_overlapping(left: DataFrame, right: DataFrame, name: str, keys: Sequenc
     )
 
 
-def _passed(probes: DataFrame, layers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add per layer the weight ``_started_`` before the probe's end and ``_ended_`` by its start."""
+def join_as_of(probes: DataFrame, versions: DataFrame, name: str, keys: Sequence[str] = COLLECTION) -> DataFrame:
+    """Pair each distinct probe with the ``versions`` that it overlaps and that held when it was ``asked_at``.
+
+    A version holds from ``valid_from`` until ``valid_until``, and those that hold together are disjoint.
+    The probes, in order of asking, are the leaves of a segment tree. A version is filed under the few
+    nodes that make up its life, and a probe looks only at those above it, so neither time is a filter.
+    """
+    probes = reusable(probes)
+    moments = probes.selectExpr(*keys, "asked_at AS start_ts", "asked_at + INTERVAL 1 MICROSECOND AS end_ts")
+    life = "valid_from AS start_ts", "valid_until AS end_ts"
+    lives = versions.selectExpr(*keys, packed(versions, keys, "_version"), *life)
+    filed = (
+        _passed(lives, layer(moments, "rows", keys=keys), keys)
+        .where("_ended_rows < _started_rows")
+        .selectExpr("*", "explode(sequence(0, length(bin(_started_rows - _ended_rows)) - 1)) AS _height")
+        .selectExpr("*", "-shiftright(-_ended_rows, _height) AS _first", "shiftright(_started_rows, _height) AS _stop")
+        .where("_first < _stop")
+        .selectExpr("*", "stack(2, _first, _first, _stop, _stop - 1) AS (_border, _node)")
+        .where("_border % 2 = 1")
+        .selectExpr(*keys, "_height", "_node", "_version.*")
+    )
+    in_order = ["asked_at", *probes.drop(*keys, "asked_at").columns]
+    looking = (
+        scan_in_place(probes, keys, in_order, _nth=total("1"), _leaves=overall("sum", "1"))
+        .selectExpr("*", "explode(sequence(0, length(bin(_leaves)) - 1)) AS _height")
+        .selectExpr(*probes.columns, "_height", "shiftright(_nth - 1, _height) AS _node")
+    )
+    pairs = join_disjoint(materialize(looking), materialize(filed), name, [*keys, "_height", "_node"])
+    return pairs.drop("_height", "_node")
+
+
+def _around(rows: DataFrame, hulls: DataFrame, key: str) -> DataFrame:
+    """At least the rows that meet their key's hull, chosen by a condition that a Parquet scan can use."""
+    start_day, end_day = (F.expr(name if name in rows.columns else day) for name, day in DAYS_OF_BOUNDS.items())
+    extremes = F.min(key), F.max(key), F.expr("min(date(_from))"), F.expr("max(date(_until))")
+    ranges = hulls.repartitionByRange(_RANGES_TO_PUSH_DOWN, key).groupBy(F.spark_partition_id()).agg(*extremes)
+    boxes = [
+        F.col(key).between(first, last) & ((end_day >= start) & (start_day <= end) | end_day.isNull())
+        for _, first, last, start, end in ranges.dropna().collect()
+    ]
+    return rows.where(reduce(or_, boxes, F.col(key).isNull()))
+
+
+def _passed(probes: DataFrame, layers: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:
+    """Add per layer the weight ``_started_`` before the probe's end and ``_ended_`` by its start.
+
+    Rows that are ``distinct`` and cheap to read need not be written with a number; their hash breaks ties.
+    """
     counters, readings = {}, []
     for name in layer_names(layers, keys):
         for counter, side in ((f"_started_{name}", 1), (f"_ended_{name}", -1)):
             counters[counter] = total(f"IF(_side = {side}, coalesce(bigint({name}), 0), 0)")
             readings.append(F.expr(f"sum(IF(_side = {side}, 0, {counter})) AS {counter}"))
-    both = numbered(stack(probes.selectExpr("*", "true AS _is_probe"), layers))
+    both = stack(probes.selectExpr("*", "true AS _is_probe"), layers)
+    both = both.withColumn("_tie", F.xxhash64(*both.columns)) if distinct else numbered(both)
     # At one instant a probe's end (side -1) reads the counters before they move, and its start after.
     moments = edges(both).selectExpr("*", "IF(_is_probe, _side, 0) AS _turn")
     swept = scan_in_place(moments, keys, ["_at", "_turn", "_tie"], **counters)
     return swept.where("_turn != 0").groupBy(*probes.columns).agg(*readings)
 
 
-def _join_by_rank(probes: DataFrame, targets: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+def _join_by_rank(
+    probes: DataFrame, targets: DataFrame, name: str, keys: Sequence[str], distinct: bool = False
+) -> DataFrame:
     """Overlap join for targets of which none lies strictly inside another.
 
     Ranks are joined in blocks, which spreads the partners of a long probe over many tasks. Blocks
-    are listed run by run, so that no probe builds a huge array.
+    are listed run by run, so that no probe builds a huge array, and salted if many probes meet them.
     """
     targets = reusable(targets)
     ranked = scan_in_place(targets, keys, ["start_ts", name], _rank=total("1")).selectExpr(
         *keys, name, "_rank", f"_rank div {_RANKS_PER_BLOCK} AS _block"
     )
+    few_probes = is_small(probes)
+    met = _passed(probes, layer(targets, "rows", keys=keys), keys, distinct).where("_ended_rows < _started_rows")
     ranges = (
-        _passed(probes, layer(targets, "rows", keys=keys), keys)
-        .where("_ended_rows < _started_rows")
+        (met if few_probes else materialize(met))
         .selectExpr(
             "*",
             f"(_ended_rows + 1) div {_RANKS_PER_BLOCK} AS _first_block",
@@ -130,5 +189,6 @@ def _join_by_rank(probes: DataFrame, targets: DataFrame, name: str, keys: Sequen
         .selectExpr("*", f"explode(sequence(_first_block, _last_block, {_BLOCKS_PER_RUN})) AS _run")
         .selectExpr("*", f"explode(sequence(_run, least(_run + {_BLOCKS_PER_RUN - 1}, _last_block))) AS _block")
     )
-    pairs = ranges.join(ranked, [*keys, "_block"]).where("_ended_rows < _rank AND _rank <= _started_rows")
-    return pairs.selectExpr(*probes.columns, name)
+    block = [*keys, "_block"]
+    pairs = ranges.join(ranked, block) if few_probes else salted_join(ranges, ranked, block)
+    return pairs.where("_ended_rows < _rank AND _rank <= _started_rows").selectExpr(*probes.columns, name)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _TIME = "timestamp_ntz"
 _INTERVAL = f"collection_id string, start_ts {_TIME}, end_ts {_TIME}"
+_INTERVAL_KEY = ("collection_id", "start_ts", "end_ts")
+# Spark hands no filter on a time without a zone to Parquet, so intervals are stored with these dates as well.
+DAYS_OF_BOUNDS = {"_start_day": "date(start_ts)", "_end_day": "date(end_ts)"}
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,16 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def scan_aids(self) -> dict[str, str]:
+        """SQL for the date columns that are stored only for scans to skip by. Adopted files lack them."""
+        return DAYS_OF_BOUNDS if self.key == _INTERVAL_KEY else {}
+
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """SQL for the order in which rows are stored, so that scans can skip by key and, for intervals, by time."""
+        return ("trunc(_end_day, 'month')", *self.key) if self.scan_aids else self.key
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Exactly this table's columns and types, followed by any ``extra`` SQL expressions."""
         return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()], *extra)
@@ -41,8 +54,8 @@ COLLECTIONS = Table(
     f"collection_id string, temporal_extent_start {_TIME}, temporal_extent_end {_TIME}",
     ("collection_id",),
 )
-GAPS = Table("gaps", f"gap_id bigint, {_INTERVAL}", ("collection_id", "start_ts", "end_ts"))
-REASONS = Table("reasons", f"{_INTERVAL}, reason string", ("collection_id", "start_ts", "end_ts"))
+GAPS = Table("gaps", f"gap_id bigint, {_INTERVAL}", _INTERVAL_KEY)
+REASONS = Table("reasons", f"{_INTERVAL}, reason string", _INTERVAL_KEY)
 TOLERANCES = Table(
     "tolerances", "shortname string, versionid string, granulegap int, request_id bigint", ("shortname", "versionid")
 )

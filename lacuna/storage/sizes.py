@@ -21,6 +21,7 @@ _BYTES_WORTH_A_TASK = 128 * 1024
 _EXPANSION = 8
 _FIELD_BYTES = 8
 _MULTIPLYING_STEP = re.compile(r"\bJoin (?!LeftSemi|LeftAnti)|\b(?:sequence|array_repeat|repeat)\(")
+_SCAN_STEP = re.compile(r"[ :+-]*(?:Project|Filter|Union|Relation)\b")
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ def reads_little(rows: DataFrame) -> bool:
     return input_bytes(rows) < _small_bytes(rows)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are stored rows that were at most filtered, projected and stacked."""
+    return all(map(_SCAN_STEP.match, _plan_text(rows).splitlines()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are few and short enough for one task, or to be broadcast.
 
@@ -55,7 +61,7 @@ def is_small(rows: DataFrame) -> bool:
     limit *= _EXPANSION
     if not all(_source_fits(source, limit) for source in set(sources)):
         return False
-    plan = rows._jdf.queryExecution().analyzed().toString()
+    plan = _plan_text(rows)
     multiplies = len(_MULTIPLYING_STEP.findall(plan)) > plan.count(f"SubqueryAlias {ONE_ROW_PER_KEY}")
     return not multiplies or _fits(rows, limit)
 
@@ -67,6 +73,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _small_bytes(rows) else rows
 
 
+def _plan_text(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().analyzed().toString()
+
+
 def _sources(rows: DataFrame) -> list[_Source]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return [

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lacuna.schemas import Table
 from lacuna.storage.filesystem import FileSystem
 from lacuna.storage.scratch import reusable, scratch_scope, side_by_side
-from lacuna.storage.sizes import input_bytes
+from lacuna.storage.sizes import input_bytes, reads_little
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +30,11 @@ log = logging.getLogger(__name__)
 MAX_EDITS = 8
 _REWRITE_SHARE = 0.2
 _UPDATE_ATTEMPTS = 5
+# A page is the least that a scan can skip.
+_ROWS_PER_PAGE = 2000
 _turns_by_root: dict[str, RLock] = {}
 
-Marks = Mapping[str, int | str]
+Marks = Mapping[str, int | str | list[str]]
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -95,22 +97,24 @@ class Snapshot:
         return _apply(table, base, _newest(table, edits)) if edits else base
 
     def read_part(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``narrow`` picks by their key. It runs first, so only that part is ever shuffled."""
-        base, edits = self._base(table), self._edits(table)
+        """The rows that ``narrow`` picks by their key and the table's scan aids, before anything is shuffled."""
+        stored = Table(table.name, ", ".join([table.schema, *(f"{name} date" for name in table.scan_aids)]), table.key)
+        base, edits = self._base(stored), self._edits(stored)
         if not edits:
-            return narrow(base)
-        history = narrow(_in_sequence([table.conform(base, "false AS _removed"), *edits]))
+            return table.conform(narrow(base))
+        history = narrow(_in_sequence([stored.conform(base, "false AS _removed"), *edits]))
         return reusable(table.conform(_last_of_each_key(table, history).where("NOT _removed")))
 
     def folders_in_use(self) -> set[str]:
         """The folders inside the store that this version's tables and marks refer to."""
         tables = [folder for table in self.tables.values() for folder in (table["base"], *table["edits"])]
-        return {folder for folder in (*tables, *self.marks.values()) if str(folder).startswith(f"{self.store.root}/")}
+        marked = [folder for mark in self.marks.values() if isinstance(mark, list) for folder in mark]
+        return {folder for folder in (*tables, *marked) if str(folder).startswith(f"{self.store.root}/")}
 
     def stored_columns(self, table: Table) -> list[str]:
-        """The columns that the table's files really have, which an older layout may exceed."""
+        """The columns of data that the table's files really have, which an older layout may exceed."""
         base = self._folders(table)["base"]
-        return self.store.spark.read.parquet(base).columns if base else table.columns
+        return self.store.spark.read.parquet(base).drop(*table.scan_aids).columns if base else table.columns
 
     def adopt(self, locations: Mapping[Table, str | None]) -> Snapshot:
         """Create the absent tables from existing Parquet data, without copying it, or else empty."""
@@ -149,7 +153,7 @@ class Snapshot:
             if sum(map(input_bytes, piled)) >= _REWRITE_SHARE * input_bytes(self._base(table)):
                 rows, replaces = _apply(table, self._base(table), rows), True
         folder = self.store.new_folder(f"tables/{table.name}")
-        rows.write.parquet(folder)
+        _laid_out(table, rows).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         return {"base": folder, "edits": []} if replaces else {"base": base, "edits": [*edits, folder]}
 
     def _publish(self, tables: Mapping[str, dict], marks: Marks) -> Snapshot:
@@ -206,6 +210,14 @@ class StateStore:
         raise ConcurrentUpdate(f"{self.root} changed under {_UPDATE_ATTEMPTS} attempts in a row")
 
 
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Sort every file, and give each file of a large table its own range of the order."""
+    if not (order := [F.expr(term) for term in table.layout]):
+        return rows
+    rows = rows.withColumns({name: F.expr(value) for name, value in table.scan_aids.items()})
+    return rows.sortWithinPartitions(order) if reads_little(rows) else rows.orderBy(order)
+
+
 def _newest(table: Table, edits: list[DataFrame]) -> DataFrame:
     """Several edits as one."""
     return edits[0] if len(edits) == 1 else _last_of_each_key(table, _in_sequence(edits))
