@@ -10,6 +10,7 @@ from lacuna.functions.text import first_match
 from lacuna.jobs.gap_table import rewrite_gaps
 from lacuna.operators.intervals import stack
 from lacuna.plans.backfill import as_messages
+from lacuna.plans.deliveries import own_flaw
 from lacuna.plans.updates import after_ingest, remaining_gaps
 from lacuna.schemas import COLLECTIONS, GAPS, GRANULE_PAGES, QUEUE_MESSAGES, Table
 from lacuna.sources.catalog import listed_granules, with_bounds, with_collection
@@ -82,11 +83,14 @@ def repair_all(store: StateStore, pages: DataFrame) -> Snapshot:
 def send_as_messages(store: StateStore, pages: DataFrame, ingest_queue: str) -> DataFrame:
     """Queue one ingest message per listed granule, and return these pages' messages as the queue holds them.
 
+    Entries with unreadable or reversed times travel in batches of their own, so that they fail no others.
     The store gets the bad pages, and per collection the granules fetched and the messages found in the queue.
     """
     with scratch_scope(store.spark):
-        listed = materialize(listed_granules(with_collection(pages)))
-        messages = as_delivery(as_messages(listed), "fetched_at").withColumn("kind", F.lit("ingest"))
+        listed = materialize(with_bounds(listed_granules(with_collection(pages))))
+        batch = F.when(own_flaw().isNull(), F.col("batch_id")).otherwise(F.bitwise_not("batch_id"))
+        messages = as_delivery(as_messages(listed), "fetched_at")
+        messages = messages.withColumns({"kind": F.lit("ingest"), "batch_id": batch})
         details = (*_ENTRY, "collection_id", "raw_collection_id", "beginning", "ending")
         queued = enqueue(QUEUE_MESSAGES.conform(messages, *details), ingest_queue, _ENTRY)
         sent = queued.join(pages.select("page_id"), "page_id", "left_semi")

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.intervals import stack
-from lacuna.operators.overlaps import nearby
+from lacuna.operators.overlaps import flag_overlaps, nearby
 from lacuna.operators.precedence import winners
 from lacuna.plans.deliveries import judge_singly
 from lacuna.plans.updates import gaps_from_scratch, overrule
 from lacuna.schemas import GAPS, GRANULE_EVENTS, Table
 from lacuna.sources.granules import DELETE, INGEST
 from lacuna.storage.quarantine import as_json, quarantine, rejects
-from lacuna.storage.scratch import materialize
+from lacuna.storage.scratch import materialize, reusable
 from lacuna.storage.state import Change, Snapshot, StateStore, replace, rewrite, upsert
 
 # Which change has the last word on each stretch of time, for the queues and for the event log.
@@ -47,20 +47,30 @@ def rewrite_gaps(before: DataFrame, after: DataFrame) -> Change:
     return rewrite(GAPS, _with_gap_id(before), _with_gap_id(after))
 
 
+def gaps_near(state: Snapshot, intervals: DataFrame) -> DataFrame:
+    """The stored gaps that overlap or touch the intervals, and perhaps others."""
+    return state.read_part(GAPS, lambda stored: nearby(stored, intervals))
+
+
 def update_gaps(state: Snapshot, rule: Callable[[DataFrame, DataFrame], DataFrame], intervals: DataFrame) -> Change:
-    """Apply ``rule(gaps, intervals)`` to just the stored gaps that the intervals can affect."""
-    affected = state.read_part(GAPS, lambda stored: nearby(stored, intervals))
+    """Apply ``rule(gaps, intervals)`` to the gaps nearby; it must leave those alone that the intervals do not meet."""
+    affected = gaps_near(state, intervals)
     return rewrite_gaps(affected, rule(affected, intervals))
 
 
 def update_gaps_in_order(state: Snapshot, decisions: Table, changes: DataFrame) -> list[Change]:
-    """Let covers with a ``kind``, ``sequence`` and ``tiebreak`` act only where nothing newer has decided."""
+    """Let covers with a ``kind``, ``sequence`` and ``tiebreak`` act only where nothing newer has decided.
+
+    The gaps that overlap or touch the time they act on come out maximal. All others stay as they are.
+    """
     incoming = decisions.conform(changes.withColumn("is_gap", F.expr(DELETE)))
     standing = state.read_part(decisions, lambda stored: nearby(stored, incoming))
     # A decision beats a copy of the change that made it, so redeliveries do nothing.
     contenders = stack(standing.withColumn("stands", F.lit(True)), incoming.withColumn("stands", F.lit(False)))
     decided = materialize(winners(contenders, ["sequence", "tiebreak", "is_gap", "stands"]))
-    return [rewrite(decisions, standing, decided), update_gaps(state, overrule, decided.where("NOT stands"))]
+    words = decided.where("NOT stands")
+    met = reusable(flag_overlaps(gaps_near(state, words), words, "_met", touching=True).where("_met").drop("_met"))
+    return [rewrite(decisions, standing, decided), rewrite_gaps(met, overrule(met, words))]
 
 
 def rejected_events(events: DataFrame, collections: DataFrame) -> DataFrame:

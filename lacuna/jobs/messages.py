@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.jobs.gap_table import QUEUE_DECISIONS, rewrite_gaps, update_gaps, update_gaps_in_order
+from lacuna.jobs.counters import add_counts
+from lacuna.jobs.gap_table import QUEUE_DECISIONS, gaps_near, rewrite_gaps, update_gaps, update_gaps_in_order
 from lacuna.operators.intervals import BOUNDS, stack
 from lacuna.operators.lookup import lookup
-from lacuna.operators.overlaps import nearby
 from lacuna.plans import deliveries, updates
 from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES, TOPIC_MESSAGES, Table
 from lacuna.sources import notifications
@@ -35,6 +35,7 @@ DELETION_OVERLAPS = Table(
     "collection_id string, deletions bigint, overlapping_deletions bigint, overlap_pairs bigint",
     ("collection_id",),
 )
+SERVICE_OVERLAPS = Table("service_deletion_overlaps", DELETION_OVERLAPS.schema, DELETION_OVERLAPS.key)
 
 
 def route_to_queues(
@@ -86,7 +87,7 @@ def apply_deletions(store: StateStore, messages: DataFrame) -> Snapshot:
     def changes(state: Snapshot) -> list[Change]:
         judged = deliveries.judge(messages.where(DELETE), state.read(COLLECTIONS))
         deleted = covers(judged.where("cause IS NULL")).select("message_id", "collection_id", *BOUNDS)
-        affected = state.read_part(GAPS, lambda stored: nearby(stored, deleted))
+        affected = gaps_near(state, deleted)
         return [
             rewrite_gaps(affected, updates.after_deletion(affected, deleted)),
             replace(DELETION_OVERLAPS, updates.deletion_warnings(deleted.distinct(), affected)),
@@ -103,7 +104,10 @@ def in_batch_order(state: Snapshot, succeeded: DataFrame) -> list[Change]:
 
 
 def apply_queues(store: StateStore, messages: DataFrame) -> Snapshot:
-    """Apply the deliveries of both queues in the order of their batches. Gaps that touch may be merged."""
+    """Apply the deliveries of both queues in the order of their batches.
+
+    Gaps that overlap or touch the time that changes hands come out maximal; all others stay as they are.
+    """
 
     def changes(state: Snapshot) -> list[Change]:
         judged = deliveries.judge(messages, state.read(COLLECTIONS))
@@ -120,14 +124,29 @@ def redrive(store: StateStore) -> Snapshot:
     """
 
     def changes(state: Snapshot) -> list[Change]:
-        failed = state.read(FAILED_DELIVERIES).where("cause IN ('sibling', 'unregistered')")
-        decoded = notifications.decode(of_collections(failed, state.read(COLLECTIONS)))
-        sound = materialize(decoded.where(deliveries.own_flaw().isNull()))
-        return [*in_batch_order(state, sound), delete(FAILED_DELIVERIES, sound)]
+        sound = _recoverable(state)
+        return [*in_batch_order(state, sound), delete(FAILED_DELIVERIES, sound), *_follow_failures(state, sound)]
 
     return store.update(changes)
 
 
+def service_changes(state: Snapshot, decoded: DataFrame, with_redrive: bool = False) -> list[Change]:
+    """All that one update of the standing service stores for the ``decoded`` deliveries of both queues."""
+    judged = deliveries.judge_decoded(decoded, state.read(COLLECTIONS))
+    if with_redrive:
+        recovered = _recoverable(state)
+        judged = materialize(stack(judged.withColumn("cause", F.expr("nullif(cause, 'sibling')")), recovered))
+        failures = rewrite(FAILED_DELIVERIES, recovered, judged.where("cause IS NOT NULL"))
+    else:
+        judged = materialize(judged)
+        failures = set_failures_aside(judged)
+    succeeded = judged.where("cause IS NULL")
+    deleted = covers(succeeded.where(DELETE)).select("message_id", "collection_id", *BOUNDS)
+    overlaps = updates.deletion_warnings(deleted.distinct(), gaps_near(state, deleted))
+    records = [failures, add_counts(state, SERVICE_OVERLAPS, overlaps), *_follow_failures(state, judged)]
+    return [*in_batch_order(state, succeeded), *records]
+
+
 def apply_topic(
     store: StateStore, topic_messages: DataFrame, workflows: Sequence[str] = notifications.INGEST_WORKFLOWS
 ) -> Snapshot:
@@ -148,30 +167,44 @@ def apply_topic(
 
 def track_retries(store: StateStore, messages: DataFrame) -> Snapshot:
     """Count each message's attempts across runs; list those that wait, and give up on the others for good."""
+    return store.update(lambda state: _count_attempts(state, deliveries.judge(messages, state.read(COLLECTIONS))))
 
-    def changes(state: Snapshot) -> list[Change]:
-        delivered = reusable(messages.select("message_id").distinct())
 
-        def stored(table: Table) -> DataFrame:
-            return state.read_part(table, lambda rows: lookup(rows, delivered, ["message_id"], "left_semi"))
+def message_outcomes(state: Snapshot) -> DataFrame:
+    """Where every tracked message stands."""
+    return deliveries.message_outcomes(deliveries.first_attempts(state.read(ATTEMPTS))).drop("body")
 
-        judged = deliveries.judge(messages, state.read(COLLECTIONS))
-        fresh = ATTEMPTS.conform(judged.withColumn("body", F.expr("IF(cause IS NULL, NULL, body)"))).distinct()
-        known = stored(ATTEMPTS)
-        unseen = fresh.join(known, list(ATTEMPTS.key), "left_anti")
-        attempts = materialize(deliveries.first_attempts(known.unionByName(unseen)))
-        outcomes = materialize(deliveries.message_outcomes(attempts).where("outcome != 'applied'"))
-        dead = outcomes.where("outcome = 'dead_letter'")
-        results = {
-            ATTEMPTS: attempts,
-            RETRIES: outcomes.where("outcome = 'waiting'"),
-            **{table: dead.where(F.col("kind") == kind) for kind, table in DEAD_LETTERS.items()},
-        }
-        return [rewrite(table, stored(table), rows) for table, rows in results.items()]
 
-    return store.update(changes)
+def _recoverable(state: Snapshot) -> DataFrame:
+    """The stored failures that would succeed now if they came alone, decoded and without a ``cause``."""
+    failed = state.read(FAILED_DELIVERIES).where("cause IN ('sibling', 'unregistered')")
+    decoded = notifications.decode(of_collections(failed, state.read(COLLECTIONS)))
+    return materialize(decoded.withColumn("cause", deliveries.own_flaw()).where("cause IS NULL"))
 
 
-def message_outcomes(state: Snapshot) -> DataFrame:
-    """Where every tracked message stands."""
-    return deliveries.message_outcomes(deliveries.first_attempts(state.read(ATTEMPTS))).drop("body")
+def _follow_failures(state: Snapshot, judged: DataFrame) -> list[Change]:
+    """Count attempts only from a message's first failure on, so that the tables grow with failures, not traffic."""
+    troubled = stack(judged.where("cause IS NOT NULL"), state.read(ATTEMPTS)).select("message_id").distinct()
+    followed = materialize(lookup(judged, troubled, ["message_id"], "left_semi"))
+    return [] if followed.isEmpty() else _count_attempts(state, followed)
+
+
+def _count_attempts(state: Snapshot, judged: DataFrame) -> list[Change]:
+    """Add judged deliveries to the attempts, and file their messages anew. One that has ever succeeded stays so."""
+    delivered = reusable(judged.select("message_id").distinct())
+
+    def stored(table: Table) -> DataFrame:
+        return state.read_part(table, lambda rows: lookup(rows, delivered, ["message_id"], "left_semi"))
+
+    fresh = ATTEMPTS.conform(judged.withColumn("body", F.expr("IF(cause IS NULL, NULL, body)")))
+    best = F.min(F.struct("cause", "kind", "collection_id", "body")).alias("_best")
+    known = stored(ATTEMPTS).unionByName(fresh).groupBy(*ATTEMPTS.key).agg(best).select(*ATTEMPTS.key, "_best.*")
+    attempts = materialize(deliveries.first_attempts(known))
+    outcomes = materialize(deliveries.message_outcomes(attempts).where("outcome != 'applied'"))
+    dead = outcomes.where("outcome = 'dead_letter'")
+    results = {
+        ATTEMPTS: attempts,
+        RETRIES: outcomes.where("outcome = 'waiting'"),
+        **{table: dead.where(F.col("kind") == kind) for kind, table in DEAD_LETTERS.items()},
+    }
+    return [rewrite(table, stored(table), rows) for table, rows in results.items()]

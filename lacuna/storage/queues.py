@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions import times
+from lacuna.functions import ids, times
 from lacuna.storage.filesystem import FileSystem
 
 
@@ -17,10 +17,18 @@ def as_delivery(messages: DataFrame, sent_at: str) -> DataFrame:
 
 
 def enqueue(deliveries: DataFrame, folder: str, identity: Sequence[str]) -> DataFrame:
-    """Add the deliveries whose ``identity`` is not in the queue yet, and return all that it then holds."""
+    """Add the deliveries whose ``identity`` is not in the queue yet, and return all that it then holds.
+
+    A copy has the batch of its original, so only that range of the queue is searched. The messages of one
+    batch and ``raw_collection_id`` fail together; they go into one file, which a stream sees whole or not
+    at all. ``deliveries`` should be cheap to read.
+    """
     spark = deliveries.sparkSession
     reader = spark.read.schema(deliveries.schema)
     if FileSystem(spark, folder).exists(folder):
-        deliveries = deliveries.join(reader.parquet(folder), list(identity), "left_anti")
-    deliveries.write.mode("append").parquet(folder)
+        batches = F.col("batch_id").between(*deliveries.agg(F.min("batch_id"), F.max("batch_id")).first())
+        queued = reader.parquet(folder).where(batches | F.col("batch_id").isNull())
+        deliveries = deliveries.join(queued, list(identity), "left_anti")
+    together = deliveries.repartition("batch_id", ids.without_dots("raw_collection_id"))
+    together.write.mode("append").option("maxRecordsPerFile", 0).parquet(folder)
     return reader.parquet(folder)

@@ -23,10 +23,9 @@ from lacuna.jobs.gap_table import (
     update_gaps,
     update_gaps_in_order,
 )
-from lacuna.jobs.messages import in_batch_order, set_failures_aside, set_notifications_aside
-from lacuna.operators.intervals import merge, stack
-from lacuna.plans.deliveries import judge_decoded, judge_singly
-from lacuna.plans.updates import remaining_gaps
+from lacuna.jobs.messages import in_batch_order, service_changes, set_notifications_aside
+from lacuna.operators.intervals import merge, stack, subtract
+from lacuna.plans.deliveries import judge_singly
 from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES
 from lacuna.sources import notifications
 from lacuna.sources.catalog import listed_granules, with_bounds, with_collection
@@ -43,19 +42,22 @@ def maintain_from_queues(
     ingest_queue: str,
     deletion_queue: str,
     interval: str | None = UPDATE_INTERVAL,
-    files_per_batch: int | None = None,
+    redrive: bool = False,
 ) -> StreamingQuery:
     """The standing service: apply both queue folders to the stored gaps, in order of ``batch_id``.
 
-    The messages of a delivered batch fail or succeed together, so they must land together.
+    Each update also stores the failures, their attempts and dead letters, and running counts of the
+    deletions that hit a stored gap. With ``redrive``, it applies the failed deliveries that are sound by
+    themselves as well, such as those that came before their collection was registered.
+
+    A collection's messages in one batch fail or succeed together, so they must land together. Every update
+    takes all files that have landed.
     """
 
     def apply(state: Snapshot, decoded: DataFrame) -> list[Change]:
-        judged = judge_decoded(decoded, state.read(COLLECTIONS))
-        return [*in_batch_order(state, judged.where("cause IS NULL")), set_failures_aside(judged)]
+        return service_changes(state, decoded, redrive)
 
-    folders = (ingest_queue, deletion_queue)
-    queues = stack(*[read_stream(store.spark, QUEUE_MESSAGES, folder, files_per_batch) for folder in folders])
+    queues = stack(*[read_stream(store.spark, QUEUE_MESSAGES, folder) for folder in (ingest_queue, deletion_queue)])
     return follow(notifications.decode(queues), store, "queues", apply, interval, _merge_touching_gaps)
 
 
@@ -80,7 +82,7 @@ def shrink_by_ingests(store: StateStore, events: DataFrame, interval: str | None
 
     def apply(state: Snapshot, batch: DataFrame) -> list[Change]:
         unusable = rejected_events(batch, state.read(COLLECTIONS))
-        return [update_gaps(state, remaining_gaps, covers(batch)), quarantine(unusable)]
+        return [update_gaps(state, subtract, covers(batch)), quarantine(unusable)]
 
     return follow(events.where(INGEST), store, "ingests", apply, interval, _merge_touching_gaps)
 
@@ -93,7 +95,7 @@ def backfill_with_live(
     def apply(state: Snapshot, batch: DataFrame) -> list[Change]:
         unusable = rejected_events(batch.where("page_id IS NULL"), state.read(COLLECTIONS))
         return [
-            update_gaps(state, remaining_gaps, covers(batch)),
+            update_gaps(state, subtract, covers(batch)),
             quarantine(unusable, rejected_listings(batch.where("page_id IS NOT NULL"))),
         ]
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lacuna.functions import ids, times
+from lacuna.jobs.counters import add_counts
+from lacuna.jobs.gap_table import gaps_near
 from lacuna.jobs.messages import DELETION_OVERLAPS
 from lacuna.operators.intervals import BOUNDS, stack
-from lacuna.operators.lookup import lookup
-from lacuna.operators.overlaps import nearby
 from lacuna.plans.updates import deletion_warnings
-from lacuna.schemas import GAPS, Table
+from lacuna.schemas import Table
 from lacuna.sources import notifications
 from lacuna.sources.granules import DELETE, INGEST, covers
 from lacuna.sources.registry import of_collections
@@ -47,20 +47,11 @@ FEED_SILENCES = Table(
 REPORT_PERIOD = timedelta(days=7)
 
 
-def _add_counts(state: Snapshot, table: Table, counts: DataFrame) -> Change:
-    """Add a batch's ``counts`` to the running ones."""
-    counts = reusable(counts)
-    running = state.read_part(table, lambda stored: lookup(stored, counts, table.key, "left_semi"))
-    sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
-    return upsert(table, stack(running, counts).groupBy(*table.key).agg(*sums))
-
-
 def warn_of_deletions(store: StateStore, events: DataFrame, interval: str | None = UPDATE_INTERVAL) -> StreamingQuery:
     """Count per collection the deletions that hit time which the store already holds as a gap."""
 
     def apply(state: Snapshot, deleted: DataFrame) -> list[Change]:
-        gaps = state.read_part(GAPS, lambda stored: nearby(stored, deleted))
-        return [_add_counts(state, DELETION_WARNINGS, deletion_warnings(deleted, gaps))]
+        return [add_counts(state, DELETION_WARNINGS, deletion_warnings(deleted, gaps_near(state, deleted)))]
 
     deleted = covers(events.where(DELETE)).select("event_id", "collection_id", *BOUNDS).dropDuplicates(["event_id"])
     return follow(deleted, store, DELETION_WARNINGS.name, apply, interval)
@@ -76,7 +67,7 @@ def count_hourly_traffic(
 
     def apply(state: Snapshot, sightings: DataFrame) -> list[Change]:
         tallies = [F.count_if(F.col("counter") == name).alias(name) for name in HOURLY_TRAFFIC.columns[2:]]
-        return [_add_counts(state, HOURLY_TRAFFIC, sightings.groupBy(*HOURLY_TRAFFIC.key).agg(*tallies))]
+        return [add_counts(state, HOURLY_TRAFFIC, sightings.groupBy(*HOURLY_TRAFFIC.key).agg(*tallies))]
 
     routed = notifications.route(topic_messages, workflows).select(
         times.floor_to("published_at", times.HOUR_US).alias("hour_start"),

@@ -17,13 +17,10 @@ UPDATE_INTERVAL = "30 seconds"
 _BEFORE_FIRST_BATCH = -1
 
 
-def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """Follow the Parquet files that land in ``folder``, however late their timestamps are."""
     FileSystem(spark, folder).make_folder(folder)
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(table.schema).option("maxFileAge", "36500d").parquet(folder)
 
 
 def follow(

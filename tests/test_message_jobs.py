@@ -174,3 +174,28 @@ def test_routed_notifications_reach_their_queue_once_and_can_be_applied(spark, s
     assert [row.message_id for row in deletions.collect()] == ["gone"]
     stocked(store, [span("01-01", "01-05")])
     assert gaps_in(messages.apply_ingests(store, ingests)) == Counter([span("01-02", "01-05")])
+
+
+@pytest.mark.parametrize("small_bytes", ["8388608", "40000", "0"], ids=["all small", "small update", "all large"])
+def test_which_touching_gaps_are_merged_does_not_depend_on_any_size(spark, store, queue, small_bytes):
+    far_away = [(ICE, second(number), second(number + 1)) for number in range(3000)]
+    touching = [span(f"0{month}-0{day}", f"0{month}-0{day + 2}") for month in range(1, 6) for day in (1, 3)]
+    stocked(store, touching + far_away)
+    batches = queue(
+        message("first", 1, "delete", record("01-02", "01-02")),
+        message("last", 1, "ingest", record("05-04", "05-04")),
+        message("bad", 2, "delete", record("02-30", "02-30")),
+        message("sibling", 2, "delete", record("03-03", "03-03")),
+    )
+    always = [*far_away, span("01-01", "01-05"), *touching[2:4], *touching[6:9], span("05-03", "05-04")]
+    with settings(spark, {SMALL_INPUT_SETTING: small_bytes}):
+        assert gaps_in(messages.apply_queues(store, batches)) == Counter([*always, *touching[4:6]])
+        assert gaps_in(messages.redrive(store)) == Counter([*always, span("03-01", "03-05")])
+
+
+def test_messages_that_fail_together_are_queued_in_one_file(spark, tmp_path):
+    notes = [notification(f"m{n}", f"01-0{1 + n % 5}", "Create", record("01-01", "01-01")) for n in range(200)]
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "3"}
+    with settings(spark, many_files):
+        messages.route_to_queues(frame(spark, TOPIC_MESSAGES.schema, notes), f"{tmp_path}/in", f"{tmp_path}/out")
+    assert len(rows_of(spark.read.parquet(f"{tmp_path}/in"), "batch_id", "_metadata.file_name")) == 5

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lacuna.jobs import backfill, messages
-from lacuna.schemas import GRANULE_EVENTS, GRANULE_PAGES, QUEUE_MESSAGES, TOPIC_MESSAGES
-from lacuna.storage.state import StateStore
+from lacuna.schemas import COLLECTIONS, GRANULE_EVENTS, GRANULE_PAGES, QUEUE_MESSAGES, TOPIC_MESSAGES
+from lacuna.storage.state import StateStore, upsert
 from lacuna.streaming import gaps, monitors
 from lacuna.streaming.runner import read_stream
 from tests.scenarios import ICE, SEA, causes_in, day, event, gaps_in, message, notification, page, record, span, stocked
@@ -44,13 +44,15 @@ def crash_once(monkeypatch, after_commit):
     monkeypatch.setattr(StateStore, "update", dying)
 
 
+def serve(store, ingests, deletions, **options):
+    gaps.maintain_from_queues(store, str(ingests.folder), str(deletions.folder), None, **options).awaitTermination()
+
+
 def test_the_service_orders_late_batches_and_survives_a_crash(spark, store, feed, monkeypatch):
     ingests, deletions = feed(QUEUE_MESSAGES), feed(QUEUE_MESSAGES)
 
     def catch_up():
-        gaps.maintain_from_queues(
-            store, str(ingests.folder), str(deletions.folder), None, files_per_batch=1
-        ).awaitTermination()
+        serve(store, ingests, deletions)
         return gaps_in(store)
 
     stocked(store, [span("01-01", "01-03"), span("01-03", "01-06"), span("02-01", "02-02"), span("02-02", "02-03")])
@@ -73,6 +75,48 @@ def test_the_service_orders_late_batches_and_survives_a_crash(spark, store, feed
     assert catch_up() == Counter([span("01-05", "01-06"), span("02-01", "02-03")])
 
 
+def test_a_batch_that_lands_in_two_files_still_fails_together(store, feed):
+    ingests, deletions = feed(QUEUE_MESSAGES), feed(QUEUE_MESSAGES)
+    stocked(store, [span("01-01", "01-05")])
+    ingests.land(message("sibling", 1, "ingest", record("01-01", "01-01")))
+    ingests.land(message("bad", 1, "ingest", record("02-30", "02-30")))
+    serve(store, ingests, deletions)
+    assert gaps_in(store) == Counter([span("01-01", "01-05")])
+
+
+def test_the_service_counts_attempts_and_overlaps_once_across_a_crash(store, feed, monkeypatch):
+    ingests, deletions = feed(QUEUE_MESSAGES), feed(QUEUE_MESSAGES)
+    stocked(store, [span("01-01", "01-05")])
+    bad, sound = record("02-30", "02-30"), record("01-01", "01-01")
+    ingests.land(message("bad", 1, "ingest", bad), message("sibling", 1, "ingest", sound))
+    deletions.land(message("on a gap", 1, "delete", record("01-03", "01-03")))
+    serve(store, ingests, deletions)
+    assert rows_of(store.read(messages.RETRIES), "message_id", "attempts") == Counter([("bad", 1), ("sibling", 1)])
+
+    ingests.land(*[message("bad", batch, "ingest", bad) for batch in (2, 3)], message("sibling", 4, "ingest", sound))
+    deletions.land(message("on data", 4, "delete", record("06-01", "06-01")))
+    crash_once(monkeypatch, after_commit=True)
+    with pytest.raises(StreamingQueryException):
+        serve(store, ingests, deletions)
+    serve(store, ingests, deletions)
+    assert store.read(messages.RETRIES).isEmpty()
+    assert rows_of(store.read(messages.DEAD_INGESTS), "message_id", "attempts") == Counter([("bad", 3)])
+    assert rows_of(store.read(messages.SERVICE_OVERLAPS)) == Counter([(SEA, 2, 1, 1)])
+
+
+def test_with_redrive_the_service_applies_what_came_before_its_collection(spark, store, feed):
+    ingests, deletions = feed(QUEUE_MESSAGES), feed(QUEUE_MESSAGES)
+    stocked(store, [span("01-01", "01-05")], collections=[SEA])
+    deletions.land(message("too early", 1, "delete", record("06-01", "06-01", ICE)))
+    serve(store, ingests, deletions, redrive=True)
+    store.update(lambda _: [upsert(COLLECTIONS, frame(spark, COLLECTIONS.schema, [span("01-01", "12-31", ICE)]))])
+    ingests.land(*[message(first, 2, "ingest", record(first, first)) for first in ("02-30", "01-01")])
+    serve(store, ingests, deletions, redrive=True)
+    assert gaps_in(store) == Counter([span("01-02", "01-05"), span("06-01", "06-02", ICE)])
+    for table in (messages.FAILED_DELIVERIES, messages.RETRIES):
+        assert rows_of(store.read(table), "message_id") == Counter([("02-30",)])
+
+
 def test_a_standing_stream_updates_the_table_after_each_batch(store, feed):
     events = feed(GRANULE_EVENTS)
     stocked(store, [span("01-01", "01-05")])
