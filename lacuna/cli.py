@@ -80,6 +80,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "report": reports.write_reports,
     "report-on-topic": reports.report_on_topic,
     "serve-reports": reports.serve_reports,
+    "fetch-report": lookups.gap_report,
     "predict-closure": closure.predict_closure,
     "suggest-causes": causes.suggest_causes,
 }

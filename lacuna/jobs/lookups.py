@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.jobs.reports import REPORT_FILES, read_reports
 from lacuna.plans import answers
 from lacuna.schemas import COLLECTIONS, GAPS, GET_REQUESTS, REASONS, TOLERANCES
-from lacuna.sources.gets import checked_gap_requests, reason_requests
+from lacuna.sources.gets import checked_gap_requests, reason_requests, report_requests
 from lacuna.storage.state import Snapshot
 
 
@@ -47,6 +48,15 @@ def known_gaps(
     return answers.reason_answers(request, reasons).drop("request_id").orderBy("start_time")
 
 
+def gap_report(reports: Snapshot, short_name: str, version: str) -> DataFrame:
+    """The rows of one collection's latest report, in order of time. Only its own file is read."""
+    request = report_requests(_request(reports, "report", short_name, version))
+    own = reports.read(REPORT_FILES).where(F.col("collection_id") == _collection_of(request))
+    if own.isEmpty():
+        raise BadRequest("not_found")
+    return read_reports(reports, own).drop("collection_id").orderBy("gap_begin")
+
+
 def _request(state: Snapshot, endpoint: str, short_name: str, version: str, **parameters: str | None) -> DataFrame:
     values = {"request_id": 0, "endpoint": endpoint, "short_name": short_name, "version_id": version, **parameters}
     row = state.store.spark.range(1).select(*[F.lit(values.get(name)).alias(name) for name in GET_REQUESTS.columns])

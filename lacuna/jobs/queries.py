@@ -158,9 +158,9 @@ def weekly_report_status(spark: SparkSession, folder: str, as_of: datetime = AS_
 
 
 def fetch_gap_reports(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The response to each report request, without the content that is stored with it."""
+    """The response to each report request, without the content or path that is delivered with it."""
     archive = Archive(spark, folder)
-    return reports.serve_reports(_weekly_reports(archive, as_of), archive.gets).drop("content", "paths")
+    return reports.serve_reports(_weekly_reports(archive, as_of), archive.gets).drop("content", "path")
 
 
 def topic_to_weekly_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -33,7 +33,7 @@ def render_documents(requests: DataFrame, rows: DataFrame, item: Column, folder:
 
     folder = FileSystem(requests.sparkSession, folder).qualified(folder)
     oversized = sized.where("NOT _fits")
-    if not oversized.isEmpty() and (failure := write_text_files(oversized, folder).where("error IS NOT NULL").first()):
+    if not oversized.isEmpty() and (failure := write_text_files(oversized, folder).first()):
         raise OSError(f"could not write {folder}/{failure.path}: {failure.error}")
 
     documents = sized.groupBy("request_id", "size_bytes", "path", "_fits").agg(

@@ -11,6 +11,9 @@ ship_with_tasks(__name__)
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a qualified ``folder``, and the folder's path on it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    if not folder.startswith("file:"):
+        return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    files, path = fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
+    if files.get_file_info(path).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{folder} does not exist on this machine; use a folder that all executors share")
+    return files, path

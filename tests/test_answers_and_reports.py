@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lacuna.functions.times import OPEN_END
-from lacuna.jobs import reports, responses
+from lacuna.jobs import lookups, reports, responses
+from lacuna.operators.shards import ROWS_PER_SHARD_SETTING
 from lacuna.schemas import GET_REQUESTS, TOPIC_MESSAGES
-from lacuna.storage.text_files import ROWS_PER_CHUNK, write_text_files
+from lacuna.storage.sizes import SMALL_INPUT_SETTING
+from lacuna.storage.text_files import ROWS_PER_CHUNK
 from tests.scenarios import ICE, SEA, causes_in, day, get, notification, record, span, stocked
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 NOW = day("12-01")
 
@@ -117,34 +119,58 @@ def test_reports_with_colliding_names_stay_apart(store, gets, tmp_path):
         ]
     )
     too_large = reports.serve_reports(written, gets(get(1, "report")), size_limit=50).first()
-    assert too_large.content is None and Path(*too_large.paths).read_text().startswith("gap_begin,gap_end\n")
-
-
-def test_a_huge_report_continues_in_ordered_parts(store, gets, tmp_path):
-    gaps = [span(f"0{month}-01", f"0{month}-02") for month in range(1, 6)]
-    written = reports.write_reports(stocked(store, gaps), str(tmp_path / "reports"), NOW, rows_per_file=2)
-    assert rows_of(reports.read_reports(written)) == Counter(gaps)
-    parts = [
-        Path(path).read_text().splitlines()
-        for path in reports.serve_reports(written, gets(get(1, "report"))).first().paths
-    ]
-    assert [part[0] for part in parts] == ["gap_begin,gap_end"] * 3
-    assert [line for part in parts for line in part[1:]] == [f"{start},{end}" for _, start, end in gaps]
-
-
-def test_a_report_that_cannot_be_written_fails_alone(store, tmp_path, monkeypatch):
-    def with_one_name_too_long(chunks, folder):
-        spoiled = chunks.withColumn("path", F.regexp_replace("path", "ICE", "x" * 300))
-        return write_text_files(spoiled, folder).withColumn("path", F.regexp_replace("path", "x{300}", "ICE"))
-
-    monkeypatch.setattr(reports, "write_text_files", with_one_name_too_long)
-    written = reports.write_reports(
-        stocked(store, [span("01-01", "01-02"), span("01-01", "01-02", ICE)]), str(tmp_path / "reports"), NOW
-    )
+    assert too_large.content is None and Path(too_large.path).read_text().startswith("gap_begin,gap_end\n")
+
+
+def test_a_report_of_many_chunks_is_one_ordered_file(spark, store, tmp_path):
+    starts = [day("01-01") + timedelta(minutes=minute) for minute in range(3 * ROWS_PER_CHUNK + 1)]
+    gaps = [(SEA, start, start + timedelta(seconds=1)) for start in starts]
+    with settings(spark, {SMALL_INPUT_SETTING: "0", ROWS_PER_SHARD_SETTING: "4000"}):
+        written = reports.write_reports(stocked(store, gaps), str(tmp_path / "reports"), NOW)
+    (file,) = tmp_path.rglob("*.csv")
+    assert file.read_text().splitlines() == ["gap_begin,gap_end", *(f"{start},{end}" for _, start, end in gaps)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        read_back = reports.read_reports(written)
+        assert read_back.rdd.getNumPartitions() > 1 and rows_of(read_back) == Counter(gaps)
+
+
+def test_before_the_first_run_every_report_is_missing(store, gets):
+    served = reports.serve_reports(store.snapshot(), gets(get(1, "report"), get(2, "report", "")))
+    assert rows_of(served, "request_id", "status_code", "content") == Counter([(1, 404, None), (2, 400, None)])
+    assert reports.read_reports(store.snapshot()).isEmpty()
+
+
+def test_one_report_is_fetched_by_name_and_stored_once_for_many_requests(store, gets, tmp_path):
+    state = stocked(store, [span("01-01", "01-02"), span("03-01", "03-02", ICE)])
+    written = reports.write_reports(state, str(tmp_path / "reports"), NOW)
+    fetched = lookups.gap_report(written, "ICE", "2")
+    assert rows_of(fetched) == Counter([(day("03-01"), day("03-02"))])
+    assert sum(file.endswith(".csv") for file in fetched.inputFiles()) == 1
+    with pytest.raises(lookups.BadRequest, match="not_found"):
+        lookups.gap_report(written, "LAND", "1")
+    assert reports.serve_reports(written, gets(*[get(number, "report") for number in range(9)])).count() == 9
+    assert written.store.read(reports.SERVED_REPORTS).count() == 1
+
+
+def test_a_report_that_cannot_be_written_fails_alone_and_the_last_good_one_stays(store, tmp_path, monkeypatch):
+    location, stored_path = str(tmp_path / "reports"), reports._stored_path
+
+    def report(as_of, *unwritable):
+        too_long = F.when(F.col("collection_id").isin(*unwritable), F.repeat("collection_id", 99))
+        monkeypatch.setattr(reports, "_stored_path", lambda: too_long.otherwise(stored_path()))
+        return reports.write_reports(store.snapshot(), location, day(as_of))
+
+    stocked(store, [(SEA, day("01-01"), OPEN_END), (ICE, day("01-01"), OPEN_END)])
+    first = report("02-01")
+    written = report("03-01", ICE)
     assert rows_of(written.read(reports.REPORT_STATUS), "collection_id", "status") == Counter(
         [(SEA, "uploaded"), (ICE, "upload_failed")]
     )
-    assert rows_of(reports.read_reports(written)) == Counter([span("01-01", "01-02")])
+    assert first.read(reports.REPORT_FILES).first().folder in written.folders_in_use()
+    with pytest.raises(OSError, match="no report could be written"):
+        report("04-01", ICE, SEA)
+    published = reports.read_reports(written.store.snapshot())
+    assert rows_of(published) == Counter([span("01-01", "03-01"), span("01-01", "02-01", ICE)])
 
 
 def test_each_run_of_the_chain_replaces_the_reports(spark, store, tmp_path):

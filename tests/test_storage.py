@@ -11,7 +11,8 @@ from lacuna.schemas import Table
 from lacuna.storage.scratch import materialize, scratch_scope, shared_folder, side_by_side
 from lacuna.storage.sizes import is_small
 from lacuna.storage.state import MAX_EDITS, ConcurrentUpdate, StateStore, delete, replace, rewrite, upsert
-from lacuna.storage.text_files import path_segment, read_text_files, write_text_files
+from lacuna.storage.task_files import open_folder
+from lacuna.storage.text_files import path_segment, write_text_files
 from tests.support import frame, rows_of
 
 STOCK = Table("stock", "item int, amount int", ("item",))
@@ -103,13 +104,9 @@ def test_files_are_written_in_order_and_fail_alone(spark, tmp_path):
     assert (tmp_path / "three.gz").read_text() == "plain"
 
 
-def test_files_are_read_in_chunks_of_whole_lines(spark, tmp_path):
-    text = "".join(f"größe {number}\n" for number in range(5000))
-    (tmp_path / "long.txt").write_text(text)
-    paths = frame(spark, "path string, owner int", [("long.txt", 7)])
-    chunks = sorted(read_text_files(paths, f"file:{tmp_path}").collect())
-    assert len(chunks) > 1 and all(chunk.owner == 7 and chunk.text.endswith("\n") for chunk in chunks)
-    assert "".join(chunk.text for chunk in chunks) == text
+def test_a_task_refuses_a_local_folder_that_its_machine_lacks(tmp_path):
+    with pytest.raises(FileNotFoundError, match="share"):
+        open_folder(f"file:{tmp_path}/elsewhere")
 
 
 def test_path_segments_are_distinct_and_stay_in_their_folder(spark):
