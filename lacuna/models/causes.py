@@ -1,17 +1,23 @@
-"""Suggest a cause for every gap, learned from the gaps that operators have explained."""
+"""Suggest a cause for every gap, learned from the gaps that operators have explained.
+
+Reasons are free text, so there may be any number of causes. A random forest only sorts similar gaps into
+leaves. The model proper is a table of counts per leaf and cause, in which every cause is a row.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.functions import times
 from lacuna.functions.text import cause_of
 from lacuna.models.features import GAP_FEATURES, with_features
-from lacuna.models.forest import MODEL_QUALITY, with_class_chances
+from lacuna.models.forest import MODEL_QUALITY, with_leaves
 from lacuna.operators.intervals import overlay
+from lacuna.operators.lookup import lookup
+from lacuna.operators.ordered import scan, total
 from lacuna.schemas import GAPS, REASONS, Table
 from lacuna.storage.scratch import materialize
 from lacuna.storage.state import Change, Snapshot, StateStore, replace, upsert
@@ -20,9 +26,8 @@ CAUSE_SUGGESTIONS = Table(
     "cause_suggestions", "gap_id bigint, cause string, held_out boolean, suggested_cause string", ("gap_id",)
 )
 
-# Reasons are free text. The commonest causes are classes of their own; all others share one, which
-# is learned from but never suggested.
-_NAMED_CLASSES = 50
+# To choose their splits, the trees see the causes dealt in turn into this many groups, commonest first.
+_SPLIT_GROUPS = 64
 
 
 def recorded_causes(gaps: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -41,17 +46,32 @@ def suggest(gaps: DataFrame, reasons: DataFrame, events: DataFrame, hold_out_fro
         with_features(gaps, events)
         .join(recorded_causes(gaps, reasons), "gap_id", "left")
         .withColumn("held_out", F.col("start_ts") >= times.moment(hold_out_from))
+        .withColumn("taught", F.expr("IF(held_out, NULL, cause)"))
     )
-    teaches = F.expr("cause IS NOT NULL AND NOT held_out")
-    commonest = examples.where(teaches).groupBy("cause").count().orderBy(F.desc("count"), "cause").take(_NAMED_CLASSES)
-    names = F.lit([row.cause for row in commonest]).cast("array<string>")
-    label = F.when(teaches, F.array_position(names, F.col("cause")))
-    scored = with_class_chances(examples.withColumn("label", label), GAP_FEATURES, len(commonest) + 1)
-    named_chances = F.slice("chances", 2, len(commonest))
-    best = F.array_position(named_chances, F.array_max(named_chances)).cast("int") - 1
-    return scored.select(
-        "gap_id", "cause", "held_out", F.get(names, best).alias("suggested_cause"), F.get(names, 0).alias("usual_cause")
-    )
+    rarities = examples.dropna(subset="taught").groupBy("held_out", "taught").agg(F.expr("-count(*) AS _rarity"))
+    ranked = materialize(scan(rarities, ["held_out"], ["_rarity", "taught"], _rank=total("1")))
+    usual = F.lit((first := ranked.where("_rank = 1").first()) and first.taught).cast("string")
+    groups = ranked.selectExpr("taught", f"(_rank - 1) % {_SPLIT_GROUPS} AS label")
+    placed = materialize(with_leaves(lookup(examples, groups, ["taught"], "left"), GAP_FEATURES, _SPLIT_GROUPS))
+    suggested = lookup(placed, materialize(_likeliest_causes(placed)), ["leaves"], "left")
+    return suggested.select("gap_id", "cause", "held_out", "suggested_cause", usual.alias("usual_cause"))
+
+
+def _likeliest_causes(placed: DataFrame) -> DataFrame:
+    """For each combination of ``leaves``, the cause with the greatest summed share of their examples.
+
+    Each leaf nominates its commonest cause, so the work for a gap does not grow with the number of causes.
+    """
+    leaf, each_leaf = ["tree", "leaf"], "posexplode(leaves) AS (tree, leaf)"
+    counts = placed.dropna(subset="taught").selectExpr("taught", each_leaf).groupBy(*leaf, "taught").count()
+    counts = materialize(counts)
+    commonest = F.expr("min_by(taught, (-count, taught)) AS top")
+    summaries = counts.groupBy(*leaf).agg(F.sum("count").alias("cases"), commonest)
+    visited = lookup(placed.select("leaves").distinct().selectExpr("leaves", each_leaf), summaries, leaf)
+    nominated = visited.withColumn("nominees", F.collect_set("top").over(Window.partitionBy("leaves")))
+    shares = lookup(nominated.withColumn("taught", F.explode("nominees")), counts, [*leaf, "taught"])
+    tally = shares.groupBy("leaves", "taught").agg(F.expr("sum(CAST(count / cases AS decimal(10, 9))) AS share"))
+    return tally.groupBy("leaves").agg(F.expr("min_by(taught, (-share, taught)) AS suggested_cause"))
 
 
 def held_out_quality(suggestions: DataFrame) -> DataFrame:

@@ -31,9 +31,21 @@ def with_class_chances(rows: DataFrame, features: Sequence[str], class_count: in
     """
     if rows.where("label IS NOT NULL").isEmpty():
         return rows.withColumn("chances", F.array_repeat(F.lit(1 / class_count), class_count))
+    scored = _fit_and_apply(rows, features, class_count)
+    return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
+
+
+def with_leaves(rows: DataFrame, features: Sequence[str], class_count: int) -> DataFrame:
+    """Add the array ``leaves``: the leaf that each tree of such a forest puts the row in."""
+    if rows.where("label IS NOT NULL").isEmpty():
+        return rows.withColumn("leaves", F.lit([0]))
+    scored = _fit_and_apply(rows, features, class_count)
+    return scored.select(*rows.columns, vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves"))
+
+
+def _fit_and_apply(rows: DataFrame, features: Sequence[str], class_count: int) -> DataFrame:
     classes = {"ml_attr": {"type": "nominal", "num_vals": class_count}}
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     label = F.col("label").cast("double").alias("label", metadata=classes)
     training = vectors.where("label IS NOT NULL").select("features", label)
-    scored = RandomForestClassifier(**_FOREST).fit(training).transform(vectors)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
+    return RandomForestClassifier(leafCol="leaves", **_FOREST).fit(training).transform(vectors)

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 from statistics import mean
 
 import pytest
@@ -11,11 +12,12 @@ from lacuna.functions import times
 from lacuna.models import causes, closure
 from lacuna.models.forest import MODEL_QUALITY
 from lacuna.models.queries import HOLD_OUT_FROM
+from lacuna.operators.intervals import stack
 from lacuna.schemas import GRANULE_EVENTS
 from lacuna.sources.archive import GAPS_STORED_AT, Archive
-from tests.scenarios import day, span, stocked
+from tests.scenarios import SEA, day, span, stocked
 from tests.simple_service import SimpleService, cover, merged
-from tests.support import read_table, rows_of
+from tests.support import read_table, rows_of, settings
 
 
 @pytest.fixture
@@ -88,6 +90,31 @@ def test_held_out_causes_do_not_reach_the_model(spark, data_dir):
     assert first == second
 
 
+def test_neither_held_out_labels_nor_later_events_reach_the_closure_model(spark, data_dir):
+    sample = Archive(spark, str(data_dir / "sf0.001"))
+    late = F.col("start_ts") >= times.moment(HOLD_OUT_FROM)
+    gaps = sample.gaps.where(late | (F.col("end_ts") <= times.moment(HOLD_OUT_FROM)))
+    # Made-up later events, which close every held-out gap and delete the time of every other one.
+    kind = F.when(late, "ingest").otherwise("delete").alias("kind")
+    later = gaps.select("collection_id", "start_ts", "end_ts", kind, times.moment(GAPS_STORED_AT).alias("received_at"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        first, second = [
+            closure.score_gaps(gaps, sample.reasons, events, GAPS_STORED_AT, HOLD_OUT_FROM)
+            for events in (sample.events, stack(sample.events, later))
+        ]
+    assert rows_of(first, "gap_id", "closed") != rows_of(second, "gap_id", "closed")
+    assert rows_of(first, "gap_id", "score") == rows_of(second, "gap_id", "score")
+
+
+def test_even_the_rarest_of_sixty_causes_can_be_suggested(spark, store):
+    examples = [(f"cause {number}", 1) for number in range(59)] * 25 + [("rarest", 3000)] * 24 + [(None, 3000)]
+    starts = [day("01-01") + timedelta(hours=hour) for hour in range(len(examples))]
+    rows = [(SEA, start, start + timedelta(seconds=length), text) for start, (text, length) in zip(starts, examples)]
+    stocked(store, [row[:3] for row in rows], rows[:-1])
+    state = causes.suggest_causes(store, GRANULE_EVENTS.empty(spark), day("12-01"))
+    assert state.read(causes.CAUSE_SUGGESTIONS).where("cause IS NULL").first().suggested_cause == "rarest"
+
+
 @pytest.mark.parametrize(
     "hold_out_from, score, suggested", [(day("01-01"), 0.5, None), (day("02-01"), 0.0, "only cause")]
 )
