@@ -1,13 +1,15 @@
 """Find the members of a group whose interval sets largely coincide: a Jaccard similarity join over time.
 
-Only intervals that overlap are paired. Even that would pair all members when one interval is common
-to the whole group, so crowded intervals are held back by prefix filtering (Chaudhuri, Ganti and
-Kaushik, ICDE 2006): as many of them as could not make a pair similar by themselves. They are then
-counted only for the pairs that the other intervals bring up, which keeps the result exact.
+Only intervals that overlap are paired, and only of members whose total times are close enough for them
+to be similar. Even that would pair all members when one interval is common to the whole group, so
+crowded intervals are held back by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): as many
+of them as could not make a pair similar by themselves. They are then counted only for the pairs that
+the other intervals bring up, which keeps the result exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -43,7 +45,7 @@ def similar_members(
     held_back = f"_crowd > {crowd} AND NOT {suffices('_crowded_us', '2 * _total_us')} AS _held_back"
     rated = materialize(rated.where("_crowd > 1").selectExpr("*", held_back))
 
-    pairs = _shared_time(rated.where("NOT _held_back"), rated, keys)
+    pairs = _shared_time(rated.where("NOT _held_back"), rated, keys, at_least)
     if not (rest := rated.where("_held_back")).isEmpty():
         most = rest.groupBy(F.col("_member").alias("smaller")).agg(F.max("_crowded_us").alias("_rest_us"))
         hopeful = pairs.join(most, "smaller", "left").where(suffices("shared_us + coalesce(_rest_us, 0)", "_summed_us"))
@@ -64,10 +66,16 @@ def _with_totals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _shared_time(probes: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The time that each member's ``probes`` share with each member that has more time in total."""
-    columns = [*keys, "_member", "_total_us", *BOUNDS]
-    overlaps = join_overlapping(probes.select(*columns), others.select(*columns), "other", keys).where(
+def _shared_time(probes: DataFrame, others: DataFrame, keys: Sequence[str], at_least: Fraction) -> DataFrame:
+    """The time that each member's ``probes`` share with each member that has more time in total, but not too much.
+
+    A similar member has at most ``1 / at_least`` times as much, so the total's bit length is part of the join key.
+    """
+    columns, bits = [*keys, "_member", "_total_us", *BOUNDS], "length(bin(_total_us))"
+    bands = ", ".join(f"{bits} + {more}" for more in range((math.ceil(1 / at_least) - 1).bit_length() + 1))
+    looking = probes.selectExpr(*columns, f"explode(array({bands})) AS _band")
+    banded = others.selectExpr(*columns, f"{bits} AS _band")
+    overlaps = join_overlapping(looking, banded, "other", [*keys, "_band"]).where(
         "(_total_us, _member) < (other._total_us, other._member)"
     )
     return (

@@ -84,6 +84,18 @@ def rows_of(result, *columns):
     return Counter(tuple(row) for row in result.select(*(columns or result.columns)).collect())
 
 
+def results_of(monkeypatch, module, name):
+    """A list that receives whatever the module's function of that name returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments, **options):
+        results.append(result := function(*arguments, **options))
+        return result
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

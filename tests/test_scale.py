@@ -1,25 +1,37 @@
 """What keeps jobs working on a cluster: the shape of their plans, and balance under a hot key."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from lacuna import schemas
 from lacuna.cli import ANALYSES
 from lacuna.functions.times import from_epoch_micros
 from lacuna.jobs import lookups
+from lacuna.jobs import queries as jobs
+from lacuna.jobs.gap_table import QUEUE_DECISIONS
 from lacuna.operators import intervals, overlaps
 from lacuna.operators.lookup import lookup
+from lacuna.operators.ordered import scan, total
 from lacuna.operators.precedence import winners
 from lacuna.operators.shards import ROWS_PER_SHARD_SETTING, Cuts
 from lacuna.plans import queries as plans
 from lacuna.plans.answers import gaps_in_windows
+from lacuna.plans.replay import History, replay
 from lacuna.schemas import REASONS
-from lacuna.storage.sizes import SMALL_INPUT_SETTING, is_small
-from tests.scenarios import SEA, day, span, stocked
-from tests.support import settings
+from lacuna.storage.scratch import materialize
+from lacuna.storage.sizes import SMALL_INPUT_SETTING, is_small, reads_little
+from lacuna.storage.state import MAX_EDITS, StateStore, upsert
+from tests.executions import executed_plans
+from tests.scenarios import SEA, day, get, message, span, stocked
+from tests.support import at, frame, results_of, rows_of, settings
 
 ROWS = 90_000
+MANY = 2000
+DAY_US = 86_400_000_000
 PARTITIONS = 16
 # A small table is treated as a large one would be, and Spark may neither broadcast it nor merge its partitions.
 LIKE_A_CLUSTER = {
@@ -35,6 +47,7 @@ OPERATORS = {
     "subtract": lambda rows: intervals.subtract(rows, rows.where("id % 2 = 0")),
     "overlay": lambda rows: intervals.overlay(rows, rows),
     "count_overlaps": lambda rows: overlaps.count_overlaps(rows, intervals.layer(rows, "met")),
+    "join_disjoint": lambda rows: overlaps.join_disjoint(rows, hulls(rows), "hull"),
     "winners": lambda rows: winners(rows, ["id"]),
     "lookup": lambda rows: lookup(rows, rows.select("collection_id").distinct(), ["collection_id"]),
 }
@@ -45,11 +58,39 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+def hulls(rows):
+    return rows.groupBy("collection_id").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
+
+
+def hot_gaps(spark, length_us):
+    """One gap a day from 1970 on, all in one collection."""
+    return spark.range(MANY).select(
+        F.col("id").alias("gap_id"),
+        F.lit(SEA).alias("collection_id"),
+        from_epoch_micros(F.col("id") * DAY_US).alias("start_ts"),
+        from_epoch_micros(F.col("id") * DAY_US + F.expr(length_us)).alias("end_ts"),
+    )
+
+
+def reasons_for_all_but_one(gaps):
+    return REASONS.conform(gaps.where("gap_id != 7").withColumn("reason", F.lit("made-up outage")))
+
+
 @pytest.mark.parametrize("query", [query for query in ANALYSES.values() if query.__module__ == plans.__name__])
 def test_no_analysis_pairs_all_rows_or_runs_in_one_task(run, capsys):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan_of(run.result, capsys))
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.apply_deletion_queue, jobs.answer_gap_requests, jobs.add_known_gap_reasons, jobs.fetch_gap_reports]
+)
+def test_no_step_of_a_job_pairs_all_rows(spark, data_dir, job):
+    with settings(spark, {SMALL_INPUT_SETTING: "0"}), executed_plans(spark) as plans_run:
+        job(spark, str(data_dir / "sf0.001")).collect()
+    steps = {step for plan in plans_run for step in plan.steps}
+    assert len(plans_run) > 1 and not steps & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_a_key_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, operator):
     rows = spark.range(ROWS, numPartitions=2 * PARTITIONS).select(
@@ -80,6 +121,90 @@ def test_requests_are_not_paired_with_the_gaps_that_their_tolerance_hides(spark)
     assert gaps_in_windows(requests, gaps, REASONS.empty(spark)).count() == 2 * ROWS - 1
 
 
+def test_requests_for_unknown_gaps_are_not_paired_with_the_explained_ones(spark, monkeypatch):
+    gaps = hot_gaps(spark, "5000000")
+    requests = spark.range(MANY).selectExpr(
+        "id AS request_id",
+        f"'{SEA}' AS collection_id",
+        "0 AS tolerance",
+        "true AS known_gap",
+        "date(NULL) AS start_date",
+        "date(NULL) AS end_date",
+    )
+    pairs = results_of(monkeypatch, overlaps, "_join_by_rank")
+    assert gaps_in_windows(requests, gaps, reasons_for_all_but_one(gaps)).count() == MANY
+    assert pairs[0].count() <= 3 * MANY
+
+
+@pytest.mark.parametrize("hidden_by", ["tolerance", "reasons", "tolerance after deletions", "dates after deletions"])
+def test_a_replay_pairs_requests_only_with_about_the_rows_that_they_get(spark, monkeypatch, hidden_by):
+    gaps = hot_gaps(spark, "IF(id = 7, 5000000, 1000000)")
+    asked = {
+        "tolerance": {"tolerance": "true"},
+        "reasons": {"known": "true"},
+        "dates": {"start": "1970-01-08", "end": "1970-01-09"},
+    }[hidden_by.split()[0]]
+    deleted = [
+        {"collectionId": SEA, "beginningDateTime": str(start), "endingDateTime": str(end - timedelta(seconds=1))}
+        for *_, start, end in gaps.collect()
+        if "deletions" in hidden_by
+    ]
+    deliveries = [message(f"m{n}", 1, "delete", granule) for n, granule in enumerate(deleted)]
+    history = History(
+        collections=frame(spark, schemas.COLLECTIONS.schema, [(SEA, at("1970-01-01"))]),
+        gaps=gaps.where(F.lit(not deleted)),
+        reasons=reasons_for_all_but_one(gaps),
+        tolerances=frame(spark, schemas.TOLERANCES.schema, [("SEA", "1.0", 5)]),
+        queue_messages=frame(spark, schemas.QUEUE_MESSAGES.schema, deliveries),
+        catalog=schemas.CATALOG_COLLECTIONS.empty(spark),
+        pages=schemas.GRANULE_PAGES.empty(spark),
+        posts=schemas.POST_REQUESTS.empty(spark),
+        gets=frame(spark, schemas.GET_REQUESTS.schema, [get(number, "gaps", **asked) for number in range(MANY)]),
+    )
+    pairs = results_of(monkeypatch, overlaps, "_join_by_rank")
+    assert rows_of(replay(history), "start_ts") == Counter({(at("1970-01-08"),): MANY})
+    assert sum(rows.count() for rows in pairs) <= 4 * MANY
+
+
+def test_millions_of_copies_in_a_tiny_file_are_spread_at_default_settings(spark):
+    copies = materialize(spark.range(3_000_000).selectExpr("'hot' AS key", "0 AS at"))
+    assert reads_little(copies) and not is_small(copies)
+    sizes = scan(copies, ["key"], ["at"], nth=total("1")).groupBy(F.spark_partition_id()).agg(F.count("nth")).collect()
+    assert max(size for _, size in sizes) < 1_500_000
+
+
+def test_a_large_join_of_small_tables_is_not_broadcast(spark, capsys):
+    left, right = (spark.range(2500).selectExpr("id div 2500 AS side", f"id AS {name}") for name in ("a", "b"))
+    table = left.join(right, "side").selectExpr("xxhash64(a, b) AS key", "a")
+    assert is_small(left) and not is_small(table)
+    assert "_salt" in plan_of(lookup(spark.range(2_000_000).selectExpr("id AS key"), table, ["key"]), capsys)
+
+
+@pytest.mark.parametrize("table", [schemas.GAPS, QUEUE_DECISIONS], ids=lambda table: table.name)
+def test_a_wide_batch_scans_no_more_when_the_history_grows_tenfold(spark, tmp_path, table):
+    def days_ago(first, stop):
+        start = F.expr("20000 - id div 1000") * DAY_US
+        rows = spark.range(1000 * first, 1000 * stop).select(
+            F.expr("'C' || (id % 1000) AS collection_id"),
+            from_epoch_micros(start).alias("start_ts"),
+            from_epoch_micros(start + 1000).alias("end_ts"),
+        )
+        return intervals.stack(rows, table.empty(spark))
+
+    def scanned(days):
+        state = StateStore(spark, f"{tmp_path}/{days}").snapshot().commit([upsert(table, days_ago(0, days))])
+        for _ in range(MAX_EDITS):
+            state = state.commit([upsert(table, days_ago(5, 6).coalesce(1))])
+        assert not state.tables[table.name]["edits"]
+        with executed_plans(spark) as plans_run:
+            met = state.read_part(table, lambda stored: overlaps.nearby(stored, days_ago(0, 1)))
+        assert met.count() == 1000
+        return sum(rows for plan in plans_run for scan, rows in plan.scans if table.types.keys() <= set(scan))
+
+    with settings(spark, {SMALL_INPUT_SETTING: "20000"}):
+        assert 1000 <= scanned(1000) <= 1.5 * scanned(100)
+
+
 def test_a_few_rows_look_up_a_large_table_without_shuffling_it(spark, capsys):
     table = spark.range(2_000_000).selectExpr("id AS key", "-id AS value")
     found = lookup(spark.range(3).selectExpr("id AS key"), table, ["key"])
