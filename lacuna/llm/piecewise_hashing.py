@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.arrays import offsets_of, piece_hashes
+from lacuna.llm.arrays import piece_hashes
 from lacuna.llm.batches import map_texts, text_portions
 from lacuna.llm.documents import whole_text
 from lacuna.llm.words import code_points
