@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.shards import rows_per_shard
 from lacuna.storage.scratch import materialize
-from lacuna.storage.sizes import ONE_ROW_PER_KEY, is_small
+from lacuna.storage.sizes import ONE_ROW_PER_KEY, is_plain_scan, is_small
 
 # No key outside the heaviest N can hold more than one Nth of the rows.
 _SALTED_KEYS = 10_000
@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if not is_small(table):
         if is_small(rows):
             table = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
-        if not is_small(table := materialize(table)):
+        if is_plain_scan(table) or not is_small(table := materialize(table)):
             return salted_join(rows, table, keys, how)
     return rows.join(F.broadcast(table if how in _FILTERING else table.alias(ONE_ROW_PER_KEY)), keys, how)
 
@@ -42,7 +42,8 @@ def salted_join(
     keys = list(keys)
     if counts is None:
         counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heavy = F.broadcast(_tasks_per_heavy_key(counts, keys))
+    if (heavy := _tasks_per_heavy_key(counts, keys)) is None:
+        return rows.join(table, keys, how)
     tasks = "coalesce(_tasks, 1)"
     salted = rows.join(heavy, keys, "left").selectExpr(*rows.columns, f"spark_partition_id() % {tasks} AS _salt")
     repeated = table.join(heavy, keys, "left").selectExpr(*table.columns, f"explode(sequence(0, {tasks} - 1)) AS _salt")
@@ -55,7 +56,11 @@ def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: s
     return found.withColumn(name, F.col(name).isNotNull())
 
 
-def _tasks_per_heavy_key(counts: DataFrame, keys: list[str]) -> DataFrame:
-    heaviest = materialize(counts.orderBy(F.desc("_rows")).limit(_SALTED_KEYS))
-    task_rows = rows_per_shard(counts.sparkSession, heaviest.agg(F.sum("_rows")).first()[0] or 0)
-    return heaviest.where(f"_rows > {task_rows}").selectExpr(*keys, f"int(ceil(_rows / {task_rows})) AS _tasks")
+def _tasks_per_heavy_key(counts: DataFrame, keys: list[str]) -> DataFrame | None:
+    spark = counts.sparkSession
+    heaviest = counts.select(*keys, "_rows").orderBy(F.desc("_rows")).limit(_SALTED_KEYS).toArrow()
+    sizes = heaviest["_rows"].to_numpy()
+    task_rows = rows_per_shard(spark, int(sizes.sum()))
+    if not (heavy := heaviest.filter(sizes > task_rows)):
+        return None
+    return F.broadcast(spark.createDataFrame(heavy).selectExpr(*keys, f"int(ceil(_rows / {task_rows})) AS _tasks"))

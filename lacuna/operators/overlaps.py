@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, merge, packed, stack, thinned
-from lacuna.operators.lookup import lookup, salted_join
+from lacuna.operators.lookup import salted_join
 from lacuna.operators.ordered import highest_before, numbered, overall, scan, scan_in_place, total, upcoming
 from lacuna.operators.shards import Cuts
 from lacuna.schemas import DAYS_OF_BOUNDS
@@ -51,16 +51,14 @@ def nearby(rows: DataFrame, others: DataFrame, keys: Sequence[str] = COLLECTION)
     """A part of ``rows`` that includes all that overlap or touch ``others``, ready to be read several times.
 
     This keeps an update from reading and shuffling a large table. The scan is told the update's keys and
-    times, by which it skips most of a sorted table. The update's bounds, once checked to be small, are
-    then broadcast and searched. Of a large update, only each key's first start and last end are used.
+    times, by which it skips most of a sorted table. If the update is checked to be small, its bounds
+    are then broadcast and searched.
     """
     if is_small(rows):
         return rows
     if not is_small(others):
-        reach = F.min("start_ts").alias("_from"), F.max("end_ts").alias("_until")
-        hulls = materialize(others.groupBy(*keys).agg(*reach))
-        within = lookup(_around(rows, hulls, keys[0]), hulls, keys)
-        return materialize(within.where("start_ts <= _until AND _from <= end_ts").select(*rows.columns))
+        hulls = others.groupBy(*keys).agg(F.min("start_ts").alias("_from"), F.max("end_ts").alias("_until"))
+        return reusable(_around(rows, hulls, keys[0]))
     cuts = Cuts.at(edges(merge(others, keys)), keys, "_at")
     hulls = cuts.table.selectExpr(*keys, "array_min(_cuts) AS _from", "array_max(_cuts) AS _until")
     rows = _around(rows, hulls, keys[0])
@@ -138,7 +136,7 @@ def join_as_of(probes: DataFrame, versions: DataFrame, name: str, keys: Sequence
 def _around(rows: DataFrame, hulls: DataFrame, key: str) -> DataFrame:
     """At least the rows that meet their key's hull, chosen by a condition that a Parquet scan can use."""
     start_day, end_day = (F.expr(name if name in rows.columns else day) for name, day in DAYS_OF_BOUNDS.items())
-    extremes = F.min(key), F.max(key), F.expr("min(date(_from))"), F.expr("max(date(_until))")
+    extremes = F.min(key), F.max(key), F.expr("unix_date(date(min(_from)))"), F.expr("unix_date(date(max(_until)))")
     ranges = hulls.repartitionByRange(_RANGES_TO_PUSH_DOWN, key).groupBy(F.spark_partition_id()).agg(*extremes)
     boxes = [
         F.col(key).between(first, last) & ((end_day >= start) & (start_day <= end) | end_day.isNull())

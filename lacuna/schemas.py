@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 _TIME = "timestamp_ntz"
 _INTERVAL = f"collection_id string, start_ts {_TIME}, end_ts {_TIME}"
 _INTERVAL_KEY = ("collection_id", "start_ts", "end_ts")
-# Spark hands no filter on a time without a zone to Parquet, so intervals are stored with these dates as well.
-DAYS_OF_BOUNDS = {"_start_day": "date(start_ts)", "_end_day": "date(end_ts)"}
+# Spark hands no filter on a time without a zone to Parquet, so intervals are stored with these day numbers too.
+DAYS_OF_BOUNDS = {"_start_day": "unix_date(date(start_ts))", "_end_day": "unix_date(date(end_ts))"}
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,13 @@ class Table:
 
     @property
     def scan_aids(self) -> dict[str, str]:
-        """SQL for the date columns that are stored only for scans to skip by. Adopted files lack them."""
+        """SQL for the integer columns that are stored only for scans to skip by. Adopted files lack them."""
         return DAYS_OF_BOUNDS if self.key == _INTERVAL_KEY else {}
 
     @property
     def layout(self) -> tuple[str, ...]:
         """SQL for the order in which rows are stored, so that scans can skip by key and, for intervals, by time."""
-        return ("trunc(_end_day, 'month')", *self.key) if self.scan_aids else self.key
+        return ("_end_day div 32", *self.key) if self.scan_aids else self.key
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Exactly this table's columns and types, followed by any ``extra`` SQL expressions."""

@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.storage.filesystem import FileSystem
-from lacuna.storage.sizes import is_plain_scan, reads_little
+from lacuna.storage.sizes import is_plain_scan, may_multiply, reads_little
 
 Result = TypeVar("Result")
 
@@ -66,7 +66,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """``rows`` for several readers: written once, unless they are little work to compute again."""
-    return rows if reads_little(rows) or is_plain_scan(rows) else materialize(rows)
+    cheap = is_plain_scan(rows) or (reads_little(rows) and not may_multiply(rows))
+    return rows if cheap else materialize(rows)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

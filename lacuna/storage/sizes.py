@@ -8,7 +8,6 @@ from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 SMALL_INPUT_SETTING = "spark.lacuna.smallInputBytes"
@@ -52,18 +51,19 @@ def is_plain_scan(rows: DataFrame) -> bool:
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are few and short enough for one task, or to be broadcast.
 
-    Small files can hold many rows, so their content is measured, once. A join or a generated sequence
-    can make many rows out of few, so a plan with such a step is measured itself.
+    Small files can hold many rows, so their content is measured, once. Rows that :func:`may_multiply` are
+    never small; once they are written, their table may be.
     """
     sources, limit = _sources(rows), _small_bytes(rows)
-    if any(source.stored_bytes >= limit for source in sources):
-        return False
-    limit *= _EXPANSION
-    if not all(_source_fits(source, limit) for source in set(sources)):
+    if any(source.stored_bytes >= limit for source in sources) or may_multiply(rows):
         return False
+    return all(_uncompressed_bytes(source) < _EXPANSION * limit for source in set(sources))
+
+
+def may_multiply(rows: DataFrame) -> bool:
+    """Whether a join or a generated sequence could make many ``rows`` out of few."""
     plan = _plan_text(rows)
-    multiplies = len(_MULTIPLYING_STEP.findall(plan)) > plan.count(f"SubqueryAlias {ONE_ROW_PER_KEY}")
-    return not multiplies or _fits(rows, limit)
+    return len(_MULTIPLYING_STEP.findall(plan)) > plan.count(f"SubqueryAlias {ONE_ROW_PER_KEY}")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -86,16 +86,10 @@ def _sources(rows: DataFrame) -> list[_Source]:
 
 
 @lru_cache(maxsize=256)
-def _source_fits(source: _Source, limit: int) -> bool:
+def _uncompressed_bytes(source: _Source) -> int:
     spark = source.spark
-    table = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source.plan)
-    return _fits(DataFrame(table, spark), limit)
-
-
-def _fits(rows: DataFrame, limit: int) -> bool:
-    """Measure uncompressed bytes, and stop early at more rows than could ever fit."""
-    sizes = rows.selectExpr(f"{_FIELD_BYTES} + {_fields_size('', rows.schema)} AS size")
-    return (sizes.limit(limit // (2 * _FIELD_BYTES)).agg(F.sum("size")).collect()[0][0] or 0) < limit
+    table = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source.plan), spark)
+    return table.selectExpr(f"sum({_FIELD_BYTES} + {_fields_size('', table.schema)})").collect()[0][0] or 0
 
 
 def _fields_size(prefix: str, kind: StructType) -> str:

@@ -98,7 +98,7 @@ class Snapshot:
 
     def read_part(self, table: Table, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that ``narrow`` picks by their key and the table's scan aids, before anything is shuffled."""
-        stored = Table(table.name, ", ".join([table.schema, *(f"{name} date" for name in table.scan_aids)]), table.key)
+        stored = Table(table.name, ", ".join([table.schema, *(f"{name} int" for name in table.scan_aids)]), table.key)
         base, edits = self._base(stored), self._edits(stored)
         if not edits:
             return table.conform(narrow(base))

@@ -177,7 +177,7 @@ def test_a_large_join_of_small_tables_is_not_broadcast(spark, capsys):
     left, right = (spark.range(2500).selectExpr("id div 2500 AS side", f"id AS {name}") for name in ("a", "b"))
     table = left.join(right, "side").selectExpr("xxhash64(a, b) AS key", "a")
     assert is_small(left) and not is_small(table)
-    assert "_salt" in plan_of(lookup(spark.range(2_000_000).selectExpr("id AS key"), table, ["key"]), capsys)
+    assert "Broadcast" not in plan_of(lookup(spark.range(2_000_000).selectExpr("id AS key"), table, ["key"]), capsys)
 
 
 @pytest.mark.parametrize("table", [schemas.GAPS, QUEUE_DECISIONS], ids=lambda table: table.name)
