@@ -1,9 +1,10 @@
 """Find passages that repeat an earlier document, exactly or with edits: seed, chain and align.
 
-Seeds are the winnowed word k-mers of each text (Schleimer et al., SIGMOD 2003). Each is joined only to
-its first occurrence in the corpus, so a passage in a million documents gives a million matches, not their
-square. Matches between two documents are chained, and only the stretches of text around a chain are
-fetched to align it.
+Seeds are the winnowed word k-mers of each text (Schleimer et al., SIGMOD 2003). Each is joined to its
+first occurrence in the corpus, so a passage in a million documents gives a million matches, not their
+square. In a large corpus that occurrence is often unrelated, so a seed is also joined to the first one
+that goes on with the same words for most of a passage's length. Matches between two documents are
+chained, and only the stretches of text around a chain are fetched to align it.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.arrays import changes, mix, offsets_of
+from lacuna.llm.arrays import MULTIPLIER, changes, mix, offsets_of
 from lacuna.llm.batches import columns_of, map_partitions, map_texts, rows_of
 from lacuna.llm.chaining import Fragment, align, best_chains
 from lacuna.llm.documents import document_id, document_key, replace_spans, whole_text
-from lacuna.llm.words import ngrams, split_words
+from lacuna.llm.words import Words, ngrams, split_words
 from lacuna.operators.lookup import lookup, salted_join
 from lacuna.storage.scratch import materialize
 from lacuna.storage.sizes import spread
@@ -54,6 +55,11 @@ class Repetition:
         if self.min_words < self.seed_words + 3 * (self.window - 1):
             raise ValueError("the window is too wide to find every unedited passage of min_words")
 
+    @property
+    def context_words(self) -> int:
+        """How many words an unedited passage has at least, from its first seed on."""
+        return self.min_words - self.window + 1
+
 
 def find_repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
     """Each passage of a ``doc_id`` that repeats one of a ``source_doc_id``, which is smaller.
@@ -76,9 +82,8 @@ def remove_repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -
     return replace_spans(docs, texts.select("doc_id", document_key()).join(spans, "doc_id"), "")
 
 
-def winnow(texts: list[str], rule: Repetition) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def winnow(words: Words, rule: Repetition) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, word position and hash of each k-mer that is the smallest of some window."""
-    words = split_words(texts)
     firsts, hashes = ngrams(words.hashes, words.owners, rule.seed_words)
     owners, count = words.owners[firsts], max(len(firsts) - rule.window + 1, 0)
     smallest = hashes[:count].copy()
@@ -119,32 +124,48 @@ def _passages(texts: DataFrame, rule: Repetition) -> DataFrame:
                     there = source.span(row, found.source_start, found.source_stop, source_origin["char"])
                     yield doc_id, *here, source_id, *there, found.stop - found.start, found.similarity
 
-    chains = materialize(_chains(_matches(texts, rule), rule))
+    chains = materialize(_chains(_matches(materialize(_seeds(texts, rule)), rule), rule))
     excerpts = _with_excerpts(chains, texts, margin=rule.min_words + rule.seed_words)
     return map_texts(excerpts, lambda batch: columns_of(aligned(batch)), _PASSAGES).distinct()
 
 
-def _matches(texts: DataFrame, rule: Repetition) -> DataFrame:
-    """Each seed's ``place`` in a ``doc_id``, with the ``source_id`` and ``source_place`` of its first occurrence."""
+def _seeds(texts: DataFrame, rule: Repetition) -> DataFrame:
+    """Each seed's ``place`` in a ``doc_id``, and a hash of the ``context`` that starts there, if the text has one."""
 
     def seeds_of(batch: pa.RecordBatch) -> list:
-        owners, places, hashes = winnow(batch["text"].to_pylist(), rule)
+        words = split_words(batch["text"].to_pylist())
+        owners, places, hashes = winnow(words, rule)
         first_in_text = np.zeros(len(hashes), bool)
         first_in_text[np.unique(hashes + mix(owners.astype(np.uint64)), return_index=True)[1]] = True
-        return [hashes.view(np.int64), batch["doc_id"].take(owners), places, first_in_text]
-
-    seeds = materialize(map_texts(spread(texts), seeds_of, "seed long, doc_id long, place int, first_in_text boolean"))
-    origins = materialize(
-        seeds.groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.expr("min_by(place, IF(first_in_text, doc_id, NULL)) AS source_place"),
-            F.count("*").alias("_rows"),
-        )
-        .where("_rows > 1")
-    )
-    matched = salted_join(seeds.drop("first_in_text"), origins.drop("_rows"), ["seed"], counts=origins)
-    return matched.where("doc_id != source_id")
+        firsts, context = words.word_offsets[owners] + places, hashes
+        for step in range(rule.seed_words, rule.context_words):
+            context = context * MULTIPLIER + words.hashes.take(firsts + step, mode="clip")
+        cut_short = firsts + rule.context_words > words.word_offsets[owners + 1]
+        contexts = pa.array(mix(context).astype(np.int32), mask=cut_short)
+        return [hashes.view(np.int64), batch["doc_id"].take(owners), places, contexts, first_in_text]
+
+    return map_texts(spread(texts), seeds_of, "seed long, doc_id long, place int, context int, first_in_text boolean")
+
+
+def _matches(seeds: DataFrame, rule: Repetition) -> DataFrame:
+    """Pairs of a ``place`` in a ``doc_id`` and a ``source_place`` in an earlier ``source_id`` with the same k-mer."""
+    first_of_all = F.min("doc_id"), F.expr("min_by(place, IF(first_in_text, doc_id, NULL))")
+    repeated = materialize(_with_first(seeds, ["seed"], *first_of_all).drop("first_in_text"))
+
+    earliest = F.min(F.struct("doc_id", "place"))
+    in_context = repeated.dropna().selectExpr("seed", "context", "doc_id", "place", "source_id AS matched_id")
+    others = _with_first(in_context, ["seed", "context"], earliest["doc_id"], earliest["place"])
+    steps = F.explode(F.lit(list(range(0, rule.context_words - rule.seed_words + 1, rule.window)))).alias("step")
+    along = {name: F.col(name) + F.col("step") for name in ("place", "source_place")}
+    further = others.where("source_id != matched_id").select("*", steps).withColumns(along)
+    return repeated.union(further.select(*repeated.columns)).where("doc_id != source_id")
+
+
+def _with_first(seeds: DataFrame, keys: list[str], source_id: Column, source_place: Column) -> DataFrame:
+    """The seeds whose ``keys`` occur more than once, with the given aggregates of those occurrences."""
+    firsts = source_id.alias("source_id"), source_place.alias("source_place"), F.count("*").alias("_rows")
+    origins = materialize(seeds.groupBy(*keys).agg(*firsts).where("_rows > 1"))
+    return salted_join(seeds, origins.drop("_rows"), keys, counts=origins)
 
 
 def _chains(matches: DataFrame, rule: Repetition) -> DataFrame:
@@ -163,7 +184,7 @@ def _chains(matches: DataFrame, rule: Repetition) -> DataFrame:
                     anchors = [(at, at + shift) for first, last, shift in chain for at in sorted({first, last})]
                     yield doc_id, source_id, *map(list, zip(*anchors))
 
-    in_order = F.expr("sort_array(collect_list(struct(place, source_place - place AS shift))) AS matches")
+    in_order = F.expr("sort_array(collect_set(struct(place, source_place - place AS shift))) AS matches")
     pairs = matches.groupBy("doc_id", "source_id").agg(in_order)
     promising = pairs.where(f"element_at(matches, -1).place - matches[0].place >= {rule.window - 1}")
     return map_partitions(promising, lambda batches: (columns_of(chains_of(batch)) for batch in batches), _CHAINS)
@@ -171,12 +192,13 @@ def _chains(matches: DataFrame, rule: Repetition) -> DataFrame:
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     """Add the ``own_text`` and the source's ``text`` around each chain, and the word and character they begin at."""
+    chains = chains.withColumn("head", F.expr("array(places[0], source_places[0])"))
 
     def requests(holder: str, places: str) -> DataFrame:
         first = f"greatest({places}[0] - {margin}, 0) div {_BLOCK_WORDS}"
         last = f"(element_at({places}, -1) + {margin}) div {_BLOCK_WORDS}"
         blocks = f"explode(sequence({first}, {last})) AS block"
-        return chains.selectExpr("doc_id", "source_id", "places[0] AS head", f"{holder} AS holder", blocks)
+        return chains.selectExpr("doc_id", "source_id", "head", f"{holder} AS holder", blocks)
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         words = split_words(batch["text"].to_pylist())
@@ -203,4 +225,4 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
         .groupBy("doc_id", "source_id", "head")
         .agg(*excerpt("doc_id", "own_text", "own_origin"), *excerpt("source_id", "text", "source_origin"))
     )
-    return chains.withColumn("head", F.expr("places[0]")).join(excerpts, ["doc_id", "source_id", "head"])
+    return chains.join(excerpts, ["doc_id", "source_id", "head"])

@@ -9,6 +9,7 @@ import pytest
 from lacuna.llm.chaining import GAP_COST, Fragment, align, best_chains, chain_scores
 from lacuna.llm.passages import Repetition, find_repeated_passages, remove_repeated_passages, winnow
 from lacuna.llm.queries import repeated_passages
+from lacuna.llm.words import split_words
 from tests.llm.texts import awkward_rows, documents, prose, with_clashing_columns, words
 from tests.support import read_table, rows_of
 
@@ -62,8 +63,8 @@ def test_an_alignment_never_claims_more_similarity_than_there_is(every):
 
 
 def test_seeds_do_not_depend_on_the_neighbours_in_a_batch():
-    owners, places, hashes = winnow(["", prose(9, 1), prose(200, 2), prose(30, 3)], Repetition())
-    _, own_places, own_hashes = winnow([prose(200, 2)], Repetition())
+    owners, places, hashes = winnow(split_words(["", prose(9, 1), prose(200, 2), prose(30, 3)]), Repetition())
+    _, own_places, own_hashes = winnow(split_words([prose(200, 2)]), Repetition())
     assert (places[owners == 2].tolist(), hashes[owners == 2].tolist()) == (own_places.tolist(), own_hashes.tolist())
 
 
@@ -91,6 +92,13 @@ def test_swapped_and_doubled_passages_are_each_found(spark):
     assert passage_texts(spark, rows) == Counter({(2, one, 1, one): 2, (2, other, 1, other): 1})
 
 
+def test_a_passage_is_found_although_earlier_documents_have_each_of_its_phrases(spark):
+    passage = prose(60, "familiar")
+    phrases = [(n, f"a{n} {' '.join(passage.split()[3 * n : 3 * n + 36])} z{n}") for n in range(9)]
+    rows = [*phrases, *[(n, f"{prose(30, n)} {passage} {prose(30, 7 * n)}") for n in (20, 21)]]
+    assert passage_texts(spark, rows) == Counter([(21, passage, 20, passage)])
+
+
 def test_a_passage_in_many_documents_is_traced_to_the_first_alone(spark, either_layout):
     common = prose(60, "common")
     rows = [(n, f"{prose(20, n)} a{n} {common} z{n}") for n in range(150)]
