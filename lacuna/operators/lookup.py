@@ -58,7 +58,8 @@ def flag_present(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: s
 
 def _tasks_per_heavy_key(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     spark = counts.sparkSession
-    heaviest = counts.select(*keys, "_rows").orderBy(F.desc("_rows")).limit(_SALTED_KEYS).toArrow()
+    large = counts.select(*keys, "_rows").where(F.col("_rows") > rows_per_shard(spark, 0))
+    heaviest = large.orderBy(F.desc("_rows")).limit(_SALTED_KEYS).toArrow()
     sizes = heaviest["_rows"].to_numpy()
     task_rows = rows_per_shard(spark, int(sizes.sum()))
     if not (heavy := heaviest.filter(sizes > task_rows)):

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def executed_plans(spark):
-    """A list that afterwards holds the ``steps`` and the Parquet ``scans`` of each plan that the block ran."""
+    """A list that afterwards holds the ``text``, ``steps`` and Parquet ``scans`` of each plan that the block ran."""
     context, label, plans = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobDescription(label)
     try:
@@ -22,7 +22,8 @@ def executed_plans(spark):
             nodes = _items(history.planGraph(execution.executionId()).allNodes())
             values = {entry._1(): entry._2() for entry in _items(history.executionMetrics(execution.executionId()))}
             scans = [_scan(node, values) for node in nodes if node.name().startswith("Scan parquet")]
-            plans.append(SimpleNamespace(steps=[node.name() for node in nodes], scans=scans))
+            steps = [node.name() for node in nodes]
+            plans.append(SimpleNamespace(text=execution.physicalPlanDescription(), steps=steps, scans=scans))
 
 
 def _scan(node, values):

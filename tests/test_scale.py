@@ -220,11 +220,14 @@ def test_a_filter_on_a_searched_position_does_not_repeat_the_search(spark, capsy
     assert sorted(row.at for row in odd.collect()) == list(range(0, 200, 2))
 
 
-def test_asking_about_one_collection_filters_the_scans(store, capsys):
+def test_asking_about_one_collection_filters_the_scans(spark, store):
     state = stocked(store, [span("01-01", "01-05")], [(*span("01-01", "01-02"), "launch")])
-    plan = plan_of(lookups.time_gaps(state, "SEA", "1.0", day("12-01")), capsys)
-    scans = re.findall(r"PushedFilters: .*\nReadSchema: .*end_ts", plan)
-    assert scans and all(f"EqualTo(collection_id,{SEA})" in scan for scan in scans)
+    in_full = {"spark.sql.ui.explainMode": "formatted", "spark.sql.maxMetadataStringLength": "1000"}
+    with settings(spark, in_full), executed_plans(spark) as plans_run:
+        lookups.time_gaps(state, "SEA", "1.0", day("12-01")).collect()
+    scans = re.findall(r"Location: .*/tables/(gaps|reasons)/.*\n(.*)", "".join(plan.text for plan in plans_run))
+    assert {table for table, _ in scans} == {"gaps", "reasons"}
+    assert all(f"EqualTo(collection_id,{SEA})" in pushed_filters for _, pushed_filters in scans)
 
 
 def test_an_analysis_reads_only_the_rows_and_columns_it_needs(spark, data_dir, capsys):
