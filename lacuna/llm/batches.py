@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,16 @@ BATCH_BYTES = 512 * 1024
 
 _BYTES_PER_ROW = 64
 _TASK_BYTES = (1024 * 1024, 64 * 1024 * 1024)
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 4 MB at a time, unless the session says otherwise.
+
+    Its default suits short rows. With long texts it makes both sides hold on to much larger buffers.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, "4m")
 
 
 def text_portions(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
@@ -33,6 +43,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Stream each partition's batches through ``function``, which yields lists of columns of ``schema``."""
+    use_small_transfers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.llm.batches import use_small_transfers
 from lacuna.operators.lookup import lookup
 from lacuna.storage.scratch import materialize
 
@@ -46,6 +47,7 @@ def replace_spans(docs: DataFrame, spans: DataFrame, replacement: str) -> DataFr
         pairs = zip(texts.to_pylist(), places.to_pylist())
         return pa.array([text and _replace(text, found, replacement) for text, found in pairs], pa.string())
 
+    use_small_transfers(docs.sparkSession)
     joined = with_decisions(docs, materialize(spans.select("key", "spans")), "left")
     edited = joined.select("row", replaced(F.expr("IF(spans IS NULL, NULL, row.text)"), "spans").alias("edited"))
     row = F.col("row").withField("text", F.coalesce("edited", "row.text"))

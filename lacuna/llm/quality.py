@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.arrays import changes
-from lacuna.llm.batches import text_portions
+from lacuna.llm.batches import text_portions, use_small_transfers
 from lacuna.llm.documents import document_id, whole_text
 from lacuna.llm.ftrl import Ftrl, SparseRows, probabilities
 from lacuna.llm.words import ngrams, split_words
@@ -83,6 +83,7 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THR
     Only the text counts, and all of it; null is scored as empty. Every row gets a result, also if its
     id is null or repeated. No rows give no result. Other columns are ignored.
     """
+    use_small_transfers(docs.sparkSession)
     texts = spread(docs.select(document_id(), whole_text()))
     scored = texts.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -90,6 +91,7 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = THR
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`score_documents` predicts to be good, with all their columns."""
+    use_small_transfers(docs.sparkSession)
     return spread(docs).where(model.score(whole_text()) >= threshold)
 
 
