@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.operators.intervals import BOUNDS, COLLECTION, edges, layer, layer_names, merge, packed, stack, thinned
@@ -134,15 +134,20 @@ def join_as_of(probes: DataFrame, versions: DataFrame, name: str, keys: Sequence
 
 
 def _around(rows: DataFrame, hulls: DataFrame, key: str) -> DataFrame:
-    """At least the rows that meet their key's hull, chosen by a condition that a Parquet scan can use."""
-    start_day, end_day = (F.expr(name if name in rows.columns else day) for name, day in DAYS_OF_BOUNDS.items())
+    """At least the rows that meet their key's hull, chosen by their key and bounds alone."""
     extremes = F.min(key), F.max(key), F.expr("unix_date(date(min(_from)))"), F.expr("unix_date(date(max(_until)))")
     ranges = hulls.repartitionByRange(_RANGES_TO_PUSH_DOWN, key).groupBy(F.spark_partition_id()).agg(*extremes)
-    boxes = [
-        F.col(key).between(first, last) & ((end_day >= start) & (start_day <= end) | end_day.isNull())
-        for _, first, last, start, end in ranges.dropna().collect()
-    ]
-    return rows.where(reduce(or_, boxes, F.col(key).isNull()))
+    boxes = ranges.dropna().collect()
+
+    def in_a_box(start_day: Column, end_day: Column) -> Column:
+        tests = [F.col(key).between(*names) & (end_day >= low) & (start_day <= high) for _, *names, low, high in boxes]
+        return reduce(or_, tests, F.col(key).isNull() | end_day.isNull())
+
+    # The stored days let the scan skip. They cannot decide, because adopted files lack them.
+    if DAYS_OF_BOUNDS.keys() <= set(rows.columns):
+        rows = rows.where(in_a_box(*map(F.col, DAYS_OF_BOUNDS)))
+    # The coalesce keeps Catalyst from folding both conditions into one that no scan could use.
+    return rows.where(F.coalesce(in_a_box(*map(F.expr, DAYS_OF_BOUNDS.values())), F.lit(False)))
 
 
 def _passed(probes: DataFrame, layers: DataFrame, keys: Sequence[str], distinct: bool = False) -> DataFrame:

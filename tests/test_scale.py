@@ -223,7 +223,7 @@ def test_a_filter_on_a_searched_position_does_not_repeat_the_search(spark, capsy
 def test_asking_about_one_collection_filters_the_scans(spark, store):
     state = stocked(store, [span("01-01", "01-05")], [(*span("01-01", "01-02"), "launch")])
     in_full = {"spark.sql.ui.explainMode": "formatted", "spark.sql.maxMetadataStringLength": "1000"}
-    with settings(spark, in_full), executed_plans(spark) as plans_run:
+    with settings(spark, {SMALL_INPUT_SETTING: "1000", **in_full}), executed_plans(spark) as plans_run:
         lookups.time_gaps(state, "SEA", "1.0", day("12-01")).collect()
     scans = re.findall(r"Location: .*/tables/(gaps|reasons)/.*\n(.*)", "".join(plan.text for plan in plans_run))
     assert {table for table, _ in scans} == {"gaps", "reasons"}

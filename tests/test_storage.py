@@ -7,13 +7,15 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
-from lacuna.schemas import Table
+from lacuna.operators.overlaps import nearby
+from lacuna.schemas import GAPS, Table
 from lacuna.storage.scratch import materialize, scratch_scope, shared_folder, side_by_side
 from lacuna.storage.sizes import is_small
 from lacuna.storage.state import MAX_EDITS, ConcurrentUpdate, StateStore, delete, replace, rewrite, upsert
 from lacuna.storage.task_files import open_folder
 from lacuna.storage.text_files import path_segment, write_text_files
-from tests.support import frame, rows_of
+from tests.scenarios import span
+from tests.support import frame, rows_of, write_table
 
 STOCK = Table("stock", "item int, amount int", ("item",))
 ORDERS = Table("orders", STOCK.schema, STOCK.key)
@@ -81,6 +83,15 @@ def test_edits_are_folded_without_changing_the_table(store, stock, base_rows):
     assert (state.tables["stock"]["base"] == first.tables["stock"]["base"]) == (base_rows > 5)
 
 
+def test_a_row_removed_from_an_adopted_table_stays_removed_in_every_part(spark, store, tmp_path, sharded):
+    january, june = (1, *span("01-01", "01-02")), (2, *span("06-01", "06-02"))
+    write_table(tmp_path / "export.parquet", GAPS.schema, [january, june])
+    adopted = store.snapshot().adopt({GAPS: str(tmp_path / "export.parquet")})
+    state = adopted.commit([delete(GAPS, frame(spark, GAPS.schema, [june]))])
+    part = state.read_part(GAPS, lambda stored: nearby(stored, frame(spark, GAPS.schema, [january])))
+    assert rows_of(part) == Counter([january])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, stock):
     kept = materialize(stock((1, 1)))
     with scratch_scope(spark):
