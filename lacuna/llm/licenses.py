@@ -155,10 +155,12 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
 
 def _sample_paragraphs(docs: DataFrame, count: int) -> list[str]:
+    """Only about twice as many documents as needed are drawn, so what tasks hand in does not grow with the corpus."""
+    one_in = max(docs.count() // (2 * count + 1), 1)
     texts = docs.select(whole_text(), F.xxhash64(document_id(), whole_text()).alias("lot"))
-    lines = texts.selectExpr("lot", r"split(text, '\n') AS lines")
-    drawn = lines.selectExpr("lot", "lines[int(pmod(lot, size(lines)))] AS line")
-    usable = drawn.where(F.length("line").between(1, _LONGEST_BACKGROUND))
+    lines = texts.where(f"lot % {one_in} = 0").selectExpr("lot", r"split(text, '\n') AS lines")
+    drawn = lines.selectExpr("lot", "lines[pmod(hash(lot), size(lines))] AS line")
+    usable = drawn.where(F.length("line").between(1, _LONGEST_BACKGROUND)).distinct()
     return [row.line for row in usable.orderBy("lot", "line").limit(count).collect()]
 
 
