@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +20,14 @@ _FIELD_BYTES = 8
 _MULTIPLYING_STEP = re.compile(r"\bJoin (?!LeftSemi|LeftAnti)|\b(?:sequence|array_repeat|repeat)\(")
 _SCAN_STEP = re.compile(r"[ :+-]*(?:Project|Filter|Union|Relation)\b")
 
-
-@dataclass(frozen=True)
-class _Source:
-    """A table that a plan reads. Two are equal if they are the same files of the same size."""
-
-    identity: int
-    stored_bytes: int
-    plan: JavaObject = field(compare=False)
-    spark: SparkSession = field(compare=False)
+# The uncompressed bytes of the small tables met lately, by the identity and stored size of their files.
+_measured: dict[tuple[int, int], int] = {}
+_REMEMBERED_TABLES = 10_000
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that ``rows`` reads. Runs no job; an unknown size counts as huge."""
-    return max(source.stored_bytes for source in _sources(rows))
+    return max(map(_stored_bytes, _sources(rows)))
 
 
 def reads_little(rows: DataFrame) -> bool:
@@ -54,10 +46,10 @@ def is_small(rows: DataFrame) -> bool:
     Small files can hold many rows, so their content is measured, once. Rows that :func:`may_multiply` are
     never small; once they are written, their table may be.
     """
-    sources, limit = _sources(rows), _small_bytes(rows)
-    if any(source.stored_bytes >= limit for source in sources) or may_multiply(rows):
+    if not reads_little(rows) or may_multiply(rows):
         return False
-    return all(_uncompressed_bytes(source) < _EXPANSION * limit for source in set(sources))
+    limit = _EXPANSION * _small_bytes(rows)
+    return all(_uncompressed_bytes(rows.sparkSession, source) < limit for source in _sources(rows))
 
 
 def may_multiply(rows: DataFrame) -> bool:
@@ -77,19 +69,24 @@ def _plan_text(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().analyzed().toString()
 
 
-def _sources(rows: DataFrame) -> list[_Source]:
+def _sources(rows: DataFrame) -> list[JavaObject]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [
-        _Source(leaf.semanticHash(), int(str(leaf.computeStats().sizeInBytes())), leaf, rows.sparkSession)
-        for leaf in map(leaves.apply, range(leaves.size()))
-    ]
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _stored_bytes(source: JavaObject) -> int:
+    return int(str(source.computeStats().sizeInBytes()))
 
 
-@lru_cache(maxsize=256)
-def _uncompressed_bytes(source: _Source) -> int:
-    spark = source.spark
-    table = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source.plan), spark)
-    return table.selectExpr(f"sum({_FIELD_BYTES} + {_fields_size('', table.schema)})").collect()[0][0] or 0
+def _uncompressed_bytes(spark: SparkSession, source: JavaObject) -> int:
+    identity = source.semanticHash(), _stored_bytes(source)
+    if (size := _measured.get(identity)) is None:
+        table = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source), spark)
+        size = table.selectExpr(f"sum({_FIELD_BYTES} + {_fields_size('', table.schema)})").collect()[0][0] or 0
+        if len(_measured) >= _REMEMBERED_TABLES:
+            _measured.clear()
+        _measured[identity] = size
+    return size
 
 
 def _fields_size(prefix: str, kind: StructType) -> str:
