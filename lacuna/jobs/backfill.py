@@ -9,10 +9,12 @@ from lacuna.functions import times
 from lacuna.functions.text import first_match
 from lacuna.jobs.gap_table import rewrite_gaps
 from lacuna.operators.intervals import stack
+from lacuna.operators.lookup import lookup
 from lacuna.plans.backfill import as_messages
-from lacuna.plans.deliveries import own_flaw
+from lacuna.plans.deliveries import judge_alone, own_flaw
 from lacuna.plans.updates import after_ingest, remaining_gaps
 from lacuna.schemas import COLLECTIONS, GAPS, GRANULE_PAGES, QUEUE_MESSAGES, Table
+from lacuna.sources import notifications
 from lacuna.sources.catalog import listed_granules, with_bounds, with_collection
 from lacuna.sources.granules import cover_problem, covers
 from lacuna.sources.registry import of_collections
@@ -21,14 +23,26 @@ from lacuna.storage.queues import as_delivery, enqueue
 from lacuna.storage.scratch import materialize, scratch_scope
 from lacuna.storage.state import Change, Snapshot, StateStore, replace, upsert
 
+_ENTRY = ("page_id", "entry_no")
+
 BACKFILL_RESULTS = Table(
     "backfill_results",
     "collection_id string, usable_entries bigint, gaps_before bigint, gaps_after bigint, closed_us bigint",
     ("collection_id",),
 )
 BACKFILL_SENDS = Table("backfill_sends", "collection_id string, fetched bigint, sent bigint", ("collection_id",))
-
-_ENTRY = ("page_id", "entry_no")
+QUEUED_BACKFILLS = Table(
+    "queued_backfills",
+    "collection_id string, sent bigint, applied bigint, dead_letters bigint, gaps_after bigint, closed_us bigint",
+    ("collection_id",),
+)
+DRAINED_PAGES = Table("drained_pages", "page_id bigint, collection_id string", GRANULE_PAGES.key)
+# A listed granule's id may be empty or repeated, so its message is known by its place on a page.
+BACKFILL_DEAD_LETTERS = Table(
+    "backfill_dead_letters",
+    "page_id bigint, entry_no int, message_id string, collection_id string, cause string, body string",
+    _ENTRY,
+)
 
 
 def rejected_listings(listed: DataFrame) -> DataFrame:
@@ -101,3 +115,47 @@ def send_as_messages(store: StateStore, pages: DataFrame, ingest_queue: str) ->
         bad_pages = rejects(listed, GRANULE_PAGES.name, _ENTRY, "body", "IF(bad_page, 'bad_page', NULL)")
         store.update(lambda _: [upsert(BACKFILL_SENDS, counts), quarantine(bad_pages)])
     return sent
+
+
+def send_and_drain(store: StateStore, pages: DataFrame, ingest_queue: str) -> DataFrame:
+    """Backfill by way of the ingest queue, and return once every message is applied or a dead letter.
+
+    A message fails only for a fault of its own. The result has one row for each collection with a page: its
+    messages and the gap time they closed, over all runs, and the maximal gaps left. A page is recorded as
+    drained in the commit that applies it, so a run after a stop finishes the work and counts nothing twice.
+    """
+    sent = send_as_messages(store, pages, ingest_queue).select(*_ENTRY, "message_id", "body")
+    given = DRAINED_PAGES.conform(with_collection(pages))
+
+    def changes(state: Snapshot) -> list[Change]:
+        fresh = materialize(given.join(state.read(DRAINED_PAGES), "page_id", "left_anti"))
+        if fresh.isEmpty():
+            return []
+        owners = materialize(fresh.select("collection_id").distinct())
+        waiting = notifications.decode(lookup(sent, fresh.select("page_id"), ["page_id"], "left_semi"))
+        judged = judge_alone(waiting, state.read(COLLECTIONS))
+        judged = materialize(judged.withColumn("body", F.expr("IF(cause IS NULL, NULL, body)")))
+        before = of_collections(state.read(GAPS), owners)
+        after = materialize(remaining_gaps(before, covers(judged.where("cause IS NULL"))))
+        earlier = of_collections(state.read(QUEUED_BACKFILLS), owners).drop("gaps_after")
+        return [
+            rewrite_gaps(before, after),
+            upsert(BACKFILL_DEAD_LETTERS, judged.where("cause IS NOT NULL")),
+            upsert(QUEUED_BACKFILLS, _accounts(stack(owners, earlier), judged, before, after)),
+            upsert(DRAINED_PAGES, fresh),
+        ]
+
+    return of_collections(store.update(changes).read(QUEUED_BACKFILLS), given.select("collection_id").distinct())
+
+
+def _accounts(so_far: DataFrame, judged: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Add to each collection's figures ``so_far`` its judged messages and what they did to its gaps."""
+    outcomes = "1L AS sent", "bigint(cause IS NULL) AS applied", "bigint(cause IS NOT NULL) AS dead_letters"
+    figures = stack(
+        so_far,
+        judged.selectExpr("collection_id", *outcomes),
+        before.select("collection_id", times.length_us().alias("closed_us")),
+        after.select("collection_id", (-times.length_us()).alias("closed_us"), F.expr("1L AS gaps_after")),
+    )
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in QUEUED_BACKFILLS.columns[1:]]
+    return figures.groupBy("collection_id").agg(*sums)

@@ -83,6 +83,12 @@ def compile_backfill_messages(spark: SparkSession, folder: str) -> DataFrame:
     return sent.select("page_id", "entry_no", "message_id", "raw_collection_id", "beginning", "ending", "body")
 
 
+def backfill_through_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each collection's listed granules, and of its gaps, when they go through the ingest queue."""
+    archive = Archive(spark, folder)
+    return backfill.send_and_drain(archive.fork_state(), archive.pages, new_folder(spark, "ingest-queue"))
+
+
 def force_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """What a backfill of all registered collections closes."""
     archive = Archive(spark, folder)

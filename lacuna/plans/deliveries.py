@@ -33,6 +33,21 @@ def own_flaw() -> Column:
     return F.nullif(cover_problem(), F.lit("empty"))
 
 
+def failure_cause(registered: Column, spoiled: Column) -> Column:
+    """The first reason for which a decoded message fails, or null."""
+    unknown = first_match(undecodable="collection_id IS NULL", unregistered=~registered)
+    return F.coalesce(unknown, own_flaw(), first_match(sibling=spoiled))
+
+
+def flag_spoiled(decoded: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add the boolean ``spoiled``: whether a message of the row's batch, queue and collection has a flaw.
+
+    Flaws are looked for ``among`` the same messages in a form that is cheaper to read, if there is one.
+    """
+    flawed = (decoded if among is None else among).where(own_flaw().isNotNull())
+    return flag_present(decoded, flawed.select(*_TRANSACTION).distinct(), _TRANSACTION, "spoiled")
+
+
 def judge(messages: DataFrame, collections: DataFrame) -> DataFrame:
     """Every row of ``messages``, decoded, with the ``cause`` of its failure or null.
 
@@ -43,15 +58,15 @@ def judge(messages: DataFrame, collections: DataFrame) -> DataFrame:
 
 def judge_decoded(decoded: DataFrame, collections: DataFrame) -> DataFrame:
     """Add the ``cause`` of failure to decoded messages, which are read twice."""
-    decoded = decoded.withColumn("_flaw", own_flaw())
-    spoiled = decoded.where("_flaw IS NOT NULL").select(*_TRANSACTION).distinct()
-    cause = F.coalesce(
-        first_match(undecodable="collection_id IS NULL", unregistered="NOT registered"),
-        "_flaw",
-        first_match(sibling="_spoiled"),
-    )
-    checked = flag_present(flag_registered(decoded, collections), spoiled, _TRANSACTION, "_spoiled")
-    return checked.withColumn("cause", cause).drop("_flaw", "_spoiled", "registered")
+    checked = flag_spoiled(flag_registered(decoded, collections), among=decoded)
+    cause = failure_cause(F.col("registered"), F.col("spoiled"))
+    return checked.withColumn("cause", cause).drop("spoiled", "registered")
+
+
+def judge_alone(decoded: DataFrame, collections: DataFrame) -> DataFrame:
+    """Add the ``cause`` for which each decoded message would fail in a batch of its own."""
+    cause = failure_cause(F.col("registered"), spoiled=F.lit(False))
+    return flag_registered(decoded, collections).withColumn("cause", cause).drop("registered")
 
 
 def judge_singly(granules: DataFrame, collections: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lacuna.plain_sql import plain_sql
+from lacuna.storage.state import StateStore
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -96,6 +97,19 @@ def results_of(monkeypatch, module, name):
     return results
 
 
+def crash_once(monkeypatch, after_commit):
+    """Make the next update of any store die just before, or just after, it is published."""
+    update = StateStore.update
+
+    def dying(*arguments):
+        monkeypatch.setattr(StateStore, "update", update)
+        if after_commit:
+            update(*arguments)
+        raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(StateStore, "update", dying)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

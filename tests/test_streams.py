@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from lacuna.jobs import backfill, messages
 from lacuna.schemas import COLLECTIONS, GRANULE_EVENTS, GRANULE_PAGES, QUEUE_MESSAGES, TOPIC_MESSAGES
-from lacuna.storage.state import StateStore, upsert
+from lacuna.storage.state import upsert
 from lacuna.streaming import gaps, monitors
 from lacuna.streaming.runner import read_stream
 from tests.scenarios import ICE, SEA, causes_in, day, event, gaps_in, message, notification, page, record, span, stocked
-from tests.support import at, frame, rows_of, write_table
+from tests.support import at, crash_once, frame, rows_of, write_table
 
 
 class Feed:
@@ -31,19 +31,6 @@ def feed(spark, tmp_path):
     return lambda table: Feed(spark, table, tmp_path / uuid.uuid4().hex)
 
 
-def crash_once(monkeypatch, after_commit):
-    """Make the next update of any store die just before, or just after, it is published."""
-    update = StateStore.update
-
-    def dying(*arguments):
-        monkeypatch.setattr(StateStore, "update", update)
-        if after_commit:
-            update(*arguments)
-        raise RuntimeError("made-up crash")
-
-    monkeypatch.setattr(StateStore, "update", dying)
-
-
 def serve(store, ingests, deletions, **options):
     gaps.maintain_from_queues(store, str(ingests.folder), str(deletions.folder), None, **options).awaitTermination()
 
