@@ -31,13 +31,13 @@ from lacuna.session import build_session
 from lacuna.sources.lists import read_list_files
 from lacuna.storage.scratch import scratch_scope
 from lacuna.storage.state import Snapshot, StateStore
-from lacuna.streaming import gaps, monitors
+from lacuna.streaming import gaps, monitors, service
 from lacuna.streaming.runner import read_stream
 
 _WRITERS = (backfill, causes, closure, gap_table, messages, monitors, reasons, registration, reports, staging, upkeep)
 STORED_TABLES = {
     table.name: table
-    for module in (schemas, *_WRITERS)
+    for module in (schemas, service, *_WRITERS)
     for table in vars(module).values()
     if isinstance(table, schemas.Table)
 }
@@ -62,6 +62,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "store-tolerances": registration.store_tolerances,
     "backfill": backfill.repair_all,
     "queue-backfill": backfill.send_as_messages,
+    "drain-backfill": backfill.send_and_drain,
     "rebuild": gap_table.rebuild,
     "load-granules": staging.load_granule_files,
     "route": messages.route_to_queues,
@@ -78,6 +79,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "gap-documents": responses.gap_documents,
     "reason-documents": responses.reason_documents,
     "report": reports.write_reports,
+    "refresh-reports": reports.refresh_reports,
     "report-on-topic": reports.report_on_topic,
     "serve-reports": reports.serve_reports,
     "fetch-report": lookups.gap_report,
@@ -85,6 +87,7 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "suggest-causes": causes.suggest_causes,
 }
 STREAM_COMMANDS: dict[str, Callable] = {
+    "run-service": service.run_service,
     "maintain": gaps.maintain_from_queues,
     "follow-topic": gaps.maintain_from_topic,
     "follow-ingests": gaps.shrink_by_ingests,
@@ -118,6 +121,7 @@ _OPTION_KINDS = {
     "int | None": {"type": int},
     "bool": {"action": "store_true"},
     "datetime": {"type": datetime.fromisoformat},
+    "datetime | None": {"type": datetime.fromisoformat},
     "timedelta": {"type": lambda days: timedelta(days=float(days)), "metavar": "DAYS"},
     "Sequence[str]": {"nargs": "+"},
 }

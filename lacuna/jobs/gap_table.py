@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.operators.intervals import stack
+from lacuna.operators.intervals import merge, stack
 from lacuna.operators.overlaps import flag_overlaps, nearby
 from lacuna.operators.precedence import winners
 from lacuna.plans.deliveries import judge_singly
@@ -52,6 +52,17 @@ def gaps_near(state: Snapshot, intervals: DataFrame) -> DataFrame:
     return state.read_part(GAPS, lambda stored: nearby(stored, intervals))
 
 
+def gaps_met(state: Snapshot, intervals: DataFrame) -> DataFrame:
+    """Exactly the stored gaps that overlap or touch the intervals."""
+    flagged = flag_overlaps(gaps_near(state, intervals), intervals, "_met", touching=True)
+    return reusable(flagged.where("_met").drop("_met"))
+
+
+def merge_touching_gaps(state: Snapshot) -> list[Change]:
+    """Make all stored gaps maximal."""
+    return [rewrite_gaps(state.read(GAPS), merge(state.read(GAPS)))]
+
+
 def update_gaps(state: Snapshot, rule: Callable[[DataFrame, DataFrame], DataFrame], intervals: DataFrame) -> Change:
     """Apply ``rule(gaps, intervals)`` to the gaps nearby; it must leave those alone that the intervals do not meet."""
     affected = gaps_near(state, intervals)
@@ -69,7 +80,7 @@ def update_gaps_in_order(state: Snapshot, decisions: Table, changes: DataFrame)
     contenders = stack(standing.withColumn("stands", F.lit(True)), incoming.withColumn("stands", F.lit(False)))
     decided = materialize(winners(contenders, ["sequence", "tiebreak", "is_gap", "stands"]))
     words = decided.where("NOT stands")
-    met = reusable(flag_overlaps(gaps_near(state, words), words, "_met", touching=True).where("_met").drop("_met"))
+    met = gaps_met(state, words)
     return [rewrite(decisions, standing, decided), rewrite_gaps(met, overrule(met, words))]
 
 

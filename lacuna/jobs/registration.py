@@ -7,13 +7,15 @@ finishes when it is run again.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions import ids
 from lacuna.jobs.backfill import backfill_collections
 from lacuna.jobs.gap_table import add_gaps
-from lacuna.plans.registration import last_tolerances, with_outcome
+from lacuna.plans.registration import NEEDS_BACKFILL, last_tolerances, with_outcome
 from lacuna.schemas import COLLECTION_LISTS, COLLECTIONS, GAPS, POST_REQUESTS, TOLERANCES, Table
 from lacuna.sources.lists import parse_lists
 from lacuna.sources.posts import ENTRY_ORDER, registration_entries
@@ -34,15 +36,23 @@ LISTED_COLLECTIONS = Table(
     ("collection_id",),
 )
 
-_NEEDS_BACKFILL = "outcome IN ('init', 'backfill')"
+
+class SettledRequests(NamedTuple):
+    """Each entry's outcome, the changes that record them (but for the gaps), and what goes to the quarantine."""
+
+    outcomes: DataFrame
+    records: list[Change]
+    refused: DataFrame
 
 
-def _admit(outcomes: DataFrame) -> list[Change]:
-    """Register the collections with outcome ``init`` and seed their gaps."""
-    new = outcomes.where("outcome = 'init'").selectExpr(
+def _new_collections(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("outcome = 'init'").selectExpr(
         "collection_id", "extent_start AS temporal_extent_start", "extent_end AS temporal_extent_end"
     )
-    return [upsert(COLLECTIONS, new), add_gaps(extents(new))]
+
+
+def _seed_gaps(outcomes: DataFrame) -> Change:
+    return add_gaps(extents(_new_collections(outcomes)))
 
 
 def _rejected_entries(entries: DataFrame) -> DataFrame:
@@ -61,6 +71,21 @@ def store_tolerances(store: StateStore, posts: DataFrame) -> Snapshot:
     return store.update(changes)
 
 
+def settle_requests(state: Snapshot, posts: DataFrame, catalog: DataFrame) -> SettledRequests:
+    """Decide the registration requests that were not handled before."""
+    entries = materialize(registration_entries(posts.join(state.read(REGISTRATIONS), "request_id", "left_anti")))
+    requested = entries.select(*ENTRY_ORDER, "collection_id", "forced")
+    outcomes = materialize(with_outcome(requested, ENTRY_ORDER, state.read(COLLECTIONS), catalog))
+    undescribed = outcomes.where("outcome = 'failed'")
+    failed = rejects(undescribed, POST_REQUESTS.name, REGISTRATIONS.key, payload="collection_id", cause="outcome")
+    records = [
+        upsert(COLLECTIONS, _new_collections(outcomes)),
+        upsert(REGISTRATIONS, outcomes),
+        upsert(TOLERANCES, last_tolerances(entries, ENTRY_ORDER)),
+    ]
+    return SettledRequests(outcomes, records, _rejected_entries(entries).unionByName(failed))
+
+
 def register(store: StateStore, posts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Register and seed the requested collections, store their tolerances, and return each entry's outcome.
 
@@ -68,24 +93,15 @@ def register(store: StateStore, posts: DataFrame, catalog: DataFrame) -> DataFra
     """
 
     def changes(state: Snapshot) -> list[Change]:
-        entries = materialize(registration_entries(posts.join(state.read(REGISTRATIONS), "request_id", "left_anti")))
-        requested = entries.select(*ENTRY_ORDER, "collection_id", "forced")
-        outcomes = materialize(with_outcome(requested, ENTRY_ORDER, state.read(COLLECTIONS), catalog))
-        undescribed = outcomes.where("outcome = 'failed'")
-        failed = rejects(undescribed, POST_REQUESTS.name, REGISTRATIONS.key, payload="collection_id", cause="outcome")
-        return [
-            *_admit(outcomes),
-            upsert(REGISTRATIONS, outcomes),
-            upsert(TOLERANCES, last_tolerances(entries, ENTRY_ORDER)),
-            quarantine(_rejected_entries(entries), failed),
-        ]
+        settled = settle_requests(state, posts, catalog)
+        return [*settled.records, _seed_gaps(settled.outcomes), quarantine(settled.refused)]
 
     return store.update(changes).read(REGISTRATIONS).join(posts.select("request_id"), "request_id", "left_semi")
 
 
 def onboard(store: StateStore, posts: DataFrame, catalog: DataFrame, pages: DataFrame) -> DataFrame:
     """Register the requested collections, backfill the new and the forced ones, and return their gaps."""
-    wanted = register(store, posts, catalog).where(_NEEDS_BACKFILL).select("collection_id").distinct()
+    wanted = register(store, posts, catalog).where(NEEDS_BACKFILL).select("collection_id").distinct()
     return of_collections(backfill_collections(store, pages, wanted).read(GAPS), wanted)
 
 
@@ -103,13 +119,14 @@ def onboard_lists(store: StateStore, lists: DataFrame, catalog: DataFrame, pages
         outcomes = materialize(with_outcome(requested, [], state.read(COLLECTIONS), catalog))
         flaw = "CASE WHEN status = 'skipped' THEN status WHEN bad_tolerance THEN 'bad_tolerance' END"
         return [
-            *_admit(outcomes),
+            upsert(COLLECTIONS, _new_collections(outcomes)),
+            _seed_gaps(outcomes),
             replace(LISTED_COLLECTIONS, outcomes),
             upsert(TOLERANCES, last_tolerances(lines, order).withColumn("request_id", F.lit(None))),
             quarantine(rejects(lines, COLLECTION_LISTS.name, order, "line_text", flaw)),
         ]
 
     listed = store.update(changes).read(LISTED_COLLECTIONS)
-    gaps = backfill_collections(store, pages, listed.where(_NEEDS_BACKFILL)).read(GAPS)
+    gaps = backfill_collections(store, pages, listed.where(NEEDS_BACKFILL)).read(GAPS)
     counted = listed.join(gaps.groupBy("collection_id").count(), "collection_id", "left")
-    return counted.selectExpr(*listed.columns, f"IF({_NEEDS_BACKFILL}, coalesce(count, 0), NULL) AS gap_count")
+    return counted.selectExpr(*listed.columns, f"IF({NEEDS_BACKFILL}, coalesce(count, 0), NULL) AS gap_count")

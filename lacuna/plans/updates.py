@@ -101,9 +101,13 @@ def deletions_on_gaps(events: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def deletion_warnings(deleted: DataFrame, gaps: DataFrame) -> DataFrame:
     """Per collection, how many of the distinct ``deleted`` covers hit time that already is a gap."""
-    counted = count_overlaps(deleted, layer(gaps, "gaps_hit"))
-    return counted.groupBy("collection_id").agg(
+    return overlap_totals(count_overlaps(deleted, layer(gaps, "gaps_hit")), "gaps_hit")
+
+
+def overlap_totals(deletions: DataFrame, gaps_hit: str) -> DataFrame:
+    """Per collection, the totals of deletions that each tell in column ``gaps_hit`` how many gaps they overlap."""
+    return deletions.groupBy("collection_id").agg(
         F.expr("count(*) AS deletions"),
-        F.expr("count_if(gaps_hit > 0) AS overlapping_deletions"),
-        F.expr("sum(gaps_hit) AS overlap_pairs"),
+        F.expr(f"count_if({gaps_hit} > 0) AS overlapping_deletions"),
+        F.expr(f"sum({gaps_hit}) AS overlap_pairs"),
     )

@@ -17,16 +17,16 @@ from lacuna.functions import times
 from lacuna.jobs.backfill import rejected_listings
 from lacuna.jobs.gap_table import (
     EVENT_DECISIONS,
+    merge_touching_gaps,
     rejected_events,
     replace_gaps,
-    rewrite_gaps,
     update_gaps,
     update_gaps_in_order,
 )
 from lacuna.jobs.messages import in_batch_order, service_changes, set_notifications_aside
-from lacuna.operators.intervals import merge, stack, subtract
+from lacuna.operators.intervals import stack, subtract
 from lacuna.plans.deliveries import judge_singly
-from lacuna.schemas import COLLECTIONS, GAPS, QUEUE_MESSAGES
+from lacuna.schemas import COLLECTIONS, QUEUE_MESSAGES
 from lacuna.sources import notifications
 from lacuna.sources.catalog import listed_granules, with_bounds, with_collection
 from lacuna.sources.granules import INGEST, covers
@@ -58,7 +58,7 @@ def maintain_from_queues(
         return service_changes(state, decoded, redrive)
 
     queues = stack(*[read_stream(store.spark, QUEUE_MESSAGES, folder) for folder in (ingest_queue, deletion_queue)])
-    return follow(notifications.decode(queues), store, "queues", apply, interval, _merge_touching_gaps)
+    return follow(notifications.decode(queues), store, "queues", apply, interval, merge_touching_gaps)
 
 
 def maintain_from_topic(
@@ -74,7 +74,7 @@ def maintain_from_topic(
         return [*in_batch_order(state, judged.where("cause IS NULL")), set_notifications_aside(judged)]
 
     granules = notifications.routed_granules(topic_messages, workflows)
-    return follow(granules, store, "topic", apply, interval, _merge_touching_gaps)
+    return follow(granules, store, "topic", apply, interval, merge_touching_gaps)
 
 
 def shrink_by_ingests(store: StateStore, events: DataFrame, interval: str | None = UPDATE_INTERVAL) -> StreamingQuery:
@@ -84,7 +84,7 @@ def shrink_by_ingests(store: StateStore, events: DataFrame, interval: str | None
         unusable = rejected_events(batch, state.read(COLLECTIONS))
         return [update_gaps(state, subtract, covers(batch)), quarantine(unusable)]
 
-    return follow(events.where(INGEST), store, "ingests", apply, interval, _merge_touching_gaps)
+    return follow(events.where(INGEST), store, "ingests", apply, interval, merge_touching_gaps)
 
 
 def backfill_with_live(
@@ -115,9 +115,5 @@ def follow_event_log(store: StateStore, events: DataFrame, interval: str | None
     return follow(events, store, "event_log", apply, interval, _start_from_extents)
 
 
-def _merge_touching_gaps(state: Snapshot) -> list[Change]:
-    return [rewrite_gaps(state.read(GAPS), merge(state.read(GAPS)))]
-
-
 def _start_from_extents(state: Snapshot) -> list[Change]:
     return [replace_gaps(extents(state.read(COLLECTIONS)))]

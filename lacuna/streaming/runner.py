@@ -23,6 +23,11 @@ def read_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     return spark.readStream.schema(table.schema).option("maxFileAge", "36500d").parquet(folder)
 
 
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream of one row without columns per trigger, which makes an update run even when nothing has landed."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).select()
+
+
 def follow(
     stream: DataFrame,
     store: StateStore,

@@ -36,6 +36,14 @@ def cover(start, end):
     return start, end.replace(microsecond=0) + SECOND if end < datetime.max - SECOND else datetime.max
 
 
+def announced(message):
+    """The collection and the cover in a queue message, each None if it cannot be read."""
+    record = field(field(message.body, "Message"), "record") or {}
+    bounds = read_time(record.get("beginningDateTime")), read_time(record.get("endingDateTime"))
+    owner = record.get("collectionId")
+    return owner and owner.replace(".", "_"), cover(*bounds)
+
+
 def collection_id(name, version):
     return f"{name}___{version.replace('.', '_')}"
 
@@ -147,9 +155,8 @@ class SimpleService:
     def deliver(self, kind, messages):
         spans = defaultdict(list)
         for message in messages:
-            record = field(field(message.body, "Message"), "record") or {}
-            bounds = read_time(record.get("beginningDateTime")), read_time(record.get("endingDateTime"))
-            spans[(record.get("collectionId") or "").replace(".", "_")].append(cover(*bounds))
+            owner, span = announced(message)
+            spans[owner].append(span)
         for owner, covers in spans.items():
             if owner in self.gaps and all(span and span[0] <= span[1] for span in covers):
                 covers = [span for span in covers if span[0] < span[1]]
