@@ -169,7 +169,9 @@ class _Update:
         deliveries = due.where(F.col("feed").isin(*_QUEUES)).selectExpr(
             "message_id", "number AS batch_id", "kind", "due_at", "body"
         )
-        known = stack(*[self.state.read(table).select("message_id") for table in (WAITING, SETTLED)])
+        delivered = deliveries.select("message_id").distinct()
+        settled = self.state.read_part(SETTLED, lambda rows: lookup(rows, delivered, SETTLED.key, "left_semi"))
+        known = stack(settled, self.state.read(WAITING)).select("message_id")
         new = lookup(first_deliveries(deliveries), known, ["message_id"], "left_anti")
         return flag_spoiled(materialize(notifications.decode(new))).withColumn("attempts", F.lit(0))
 
