@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.arrays import changes, mix, offsets_of, runs
-from lacuna.llm.batches import columns_of, map_texts, text_portions
+from lacuna.llm.batches import columns_of, map_texts, text_portions, use_small_transfers
 from lacuna.llm.documents import KEY_TYPE, document_key, whole_text, with_decisions
 from lacuna.llm.words import ngrams, split_words
 from lacuna.storage.scratch import materialize
@@ -62,14 +63,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     its own text, also if its id is null or repeated. An empty table on either side gives no rows. Other
     columns are ignored.
     """
-    matches = _matches(docs, benchmark, rule)
+    matches = _matches(docs, _indexes(benchmark, rule))
     return matches.select("key.doc_id", *matches.columns[1:])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    contaminated = materialize(_matches(docs, benchmark, rule).select("key").distinct())
-    return with_decisions(docs, contaminated, "left_anti").select("row.*")
+    """The rows, with all their columns, in which :func:`find_contamination` finds no item.
+
+    The first block of items filters the documents where they lie, so a benchmark of one block needs no join.
+    """
+    indexes = _indexes(benchmark, rule)
+    if (first := next(indexes, None)) is None:
+        return docs
+    if (second := next(indexes, None)) is not None:
+        contaminated = materialize(_matches(docs, chain([second], indexes)).select("key").distinct())
+        docs = with_decisions(docs, contaminated, "left_anti").select("row.*")
+
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for portion in text_portions(texts):
+            clean[portion][[place for place, *_ in first.search(texts[portion])]] = False
+        return pa.array(clean)
+
+    use_small_transfers(docs.sparkSession)
+    return docs.where(is_clean(whole_text()))
 
 
 class _Shingles:
@@ -164,9 +182,13 @@ def _sign(texts: pa.Array, rule: Containment) -> tuple[np.ndarray, np.ndarray]:
     return sizes, signatures
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
+def _indexes(benchmark: DataFrame, rule: Containment) -> Iterator[ItemIndex]:
+    return (ItemIndex(block, rule) for block in _blocks(benchmark, rule) if len(block))
+
+
+def _matches(docs: DataFrame, indexes: Iterator[ItemIndex]) -> DataFrame:
     spark, texts = docs.sparkSession, spread(docs.select(document_key(), whole_text()))
-    found = [_search_block(texts, ItemIndex(block, rule)) for block in _blocks(benchmark, rule) if len(block)]
+    found = [_search_block(texts, index) for index in indexes]
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES)
 
 

@@ -47,14 +47,15 @@ def test_items_of_all_sizes_are_found_whole_edited_or_scattered(spark, block_byt
     assert 2 * len(items) < found.count() < 4 * len(items)
 
 
-def test_awkward_rows_and_items(spark, awkward):
+@pytest.mark.parametrize("block_bytes", [Containment.block_bytes, 1500])
+def test_awkward_rows_and_items(spark, awkward, block_bytes):
     twice, nameless = " ".join(words(80, "twice")[:20]), prose(70, "no id")
     last = " ".join(words(90_000, "very long")[-12:])
     items = [(1, None), (2, ""), (3, "it's"), (4, twice), (4, twice), (None, nameless), (6, last)]
     items.append((6, prose(60, "the other")))
     benchmark = with_clashing_columns(frame(spark, ITEMS, items))
     assert rows_of(find_contamination(awkward, benchmark)) == plain_matches(awkward_rows(), items)
-    kept = drop_contaminated(awkward, benchmark)
+    kept = drop_contaminated(awkward, benchmark, Containment(block_bytes=block_bytes))
     assert kept.columns == awkward.columns
     assert rows_of(kept, "doc_id") == Counter(zip([1, 2, 3, None, 5, -(2**63)]))
 
