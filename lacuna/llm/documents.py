@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.batches import use_small_transfers
-from lacuna.operators.lookup import lookup
+from lacuna.llm.sparse_join import sparse_lookup
 from lacuna.storage.scratch import materialize
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -33,7 +33,7 @@ def document_key() -> Column:
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents, each packed into the struct ``row``, to ``decisions`` with one row per ``key``."""
-    return lookup(docs.select(document_key(), F.struct("*").alias("row")), decisions, ["key"], how)
+    return sparse_lookup(docs.select(document_key(), F.struct("*").alias("row")), decisions, ["key"], how)
 
 
 def replace_spans(docs: DataFrame, spans: DataFrame, replacement: str) -> DataFrame:

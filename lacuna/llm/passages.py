@@ -22,6 +22,7 @@ from lacuna.llm.arrays import MULTIPLIER, changes, mix, offsets_of
 from lacuna.llm.batches import columns_of, map_partitions, map_texts, rows_of
 from lacuna.llm.chaining import Fragment, align, best_chains
 from lacuna.llm.documents import document_id, document_key, replace_spans, whole_text
+from lacuna.llm.sparse_join import sparse_lookup
 from lacuna.llm.words import Words, ngrams, split_words
 from lacuna.operators.lookup import lookup, salted_join
 from lacuna.storage.scratch import materialize
@@ -218,7 +219,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
 
     wanted = requests("doc_id", "places").union(requests("source_id", "source_places"))
     by_document = wanted.groupBy(F.col("holder").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
-    needed = lookup(spread(texts), materialize(by_document), ["doc_id"])
+    needed = sparse_lookup(spread(texts), materialize(by_document), ["doc_id"], "inner")
     pieces = map_texts(needed, lambda batch: columns_of(cut(batch)), "holder long, block long, char long, piece string")
     excerpts = (
         salted_join(wanted, pieces, ["holder", "block"])

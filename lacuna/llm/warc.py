@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lacuna.llm.batches import bounded, columns_of, map_partitions, rows_of
 from lacuna.llm.documents import whole_text
 from lacuna.llm.seekable import SeekableReader, SeekableWriter
+from lacuna.llm.sparse_join import sparse_lookup
 from lacuna.llm.warc_records import RECORD_SCHEMA, Record, parse_page, record_id, render_info, render_page
 from lacuna.operators.lookup import lookup
 from lacuna.storage.filesystem import FileSystem, folder_for_tasks
@@ -135,7 +136,7 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    marked = lookup(spread(digested), materialize(repeated.drop("copies")), ["digest"], "left")
+    marked = sparse_lookup(spread(digested), materialize(repeated.drop("copies")), ["digest"], "left")
     return marked.withColumn("original", F.expr("IF(first <=> page_id, NULL, first)")).selectExpr(
         "page_id", "url", "digest", "size", "original", "binary(IF(original IS NULL, html, '')) AS text"
     )
