@@ -154,11 +154,13 @@ def _matches(seeds: DataFrame, rule: Repetition) -> DataFrame:
     repeated = materialize(_with_first(seeds, ["seed"], *first_of_all).drop("first_in_text"))
 
     earliest = F.min(F.struct("doc_id", "place"))
-    in_context = repeated.dropna().selectExpr("seed", "context", "doc_id", "place", "source_id AS matched_id")
+    matched = "source_id AS matched_id", "source_place AS matched_place"
+    in_context = repeated.dropna().selectExpr("seed", "context", "doc_id", "place", *matched)
     others = _with_first(in_context, ["seed", "context"], earliest["doc_id"], earliest["place"])
     steps = F.explode(F.lit(list(range(0, rule.context_words - rule.seed_words + 1, rule.window)))).alias("step")
     along = {name: F.col(name) + F.col("step") for name in ("place", "source_place")}
-    further = others.where("source_id != matched_id").select("*", steps).withColumns(along)
+    elsewhere = others.where("source_id != matched_id OR source_place != matched_place")
+    further = elsewhere.select("*", steps).withColumns(along)
     return repeated.union(further.select(*repeated.columns)).where("doc_id != source_id")
 
 

@@ -99,6 +99,13 @@ def test_a_passage_is_found_although_earlier_documents_have_each_of_its_phrases(
     assert passage_texts(spark, rows) == Counter([(21, passage, 20, passage)])
 
 
+def test_a_partial_copy_earlier_in_the_source_does_not_hide_the_passage(spark):
+    passages = {n: prose(52, f"lead {n}") for n in range(20)}
+    rows = [(n, f"{' '.join(text.split()[:36])} {prose(300, n)} {text}") for n, text in passages.items()]
+    rows += [(100 + n, text) for n, text in passages.items()]
+    assert passage_texts(spark, rows) == Counter((100 + n, text, n, text) for n, text in passages.items())
+
+
 def test_a_passage_in_many_documents_is_traced_to_the_first_alone(spark, either_layout):
     common = prose(60, "common")
     rows = [(n, f"{prose(20, n)} a{n} {common} z{n}") for n in range(150)]
