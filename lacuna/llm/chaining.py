@@ -108,6 +108,21 @@ def align(words: Sequence, source: Sequence, anchors: Sequence[tuple[int, int]],
     return found
 
 
+def fewest_edits(words: Sequence, source: Sequence) -> int:
+    """The edit distance of two sequences, with a column of its table held in bits (Myers, 1999)."""
+    places: dict = {}
+    for place, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << place
+    everywhere = (1 << len(words)) - 1
+    rises, falls = everywhere, 0
+    for word in source:
+        equal = places.get(word, 0) | falls
+        level = ((equal & rises) + rises ^ rises) | equal
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & everywhere, gains & level & everywhere
+    return len(source) + rises.bit_count() - falls.bit_count()
+
+
 def _gap(earlier: Fragment, later: Fragment) -> int:
     return later.first - earlier.last + max(later.shift - earlier.shift, 0)
 

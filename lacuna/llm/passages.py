@@ -1,26 +1,28 @@
-"""Find passages that repeat an earlier document, exactly or with edits: seed, chain and align.
+"""Find passages that repeat earlier text, exactly or with edits: seed, chain and align.
 
-Seeds are the winnowed word k-mers of each text (Schleimer et al., SIGMOD 2003). Each is joined to its
-first occurrence in the corpus, so a passage in a million documents gives a million matches, not their
-square. In a large corpus that occurrence is often unrelated, so a seed is also joined to the first one
-that goes on with the same words for most of a passage's length. Matches between two documents are
-chained, and only the stretches of text around a chain are fetched to align it.
+Seeds are the word k-mers of each text. Each occurrence of a seed is matched to the earliest one whose
+surrounding words make a passage with its own. So an unrelated occurrence hides no source, and a passage in
+a million documents gives a million matches, not their square. Matches between two documents are chained,
+and only the stretches of text around a chain are fetched to align it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.arrays import MULTIPLIER, changes, mix, offsets_of
 from lacuna.llm.batches import columns_of, map_partitions, map_texts, rows_of
-from lacuna.llm.chaining import Fragment, align, best_chains
+from lacuna.llm.chaining import Alignment, Fragment, align, best_chains, fewest_edits
+from lacuna.llm.contexts import ROUNDING, SourceSearch, shared_ngrams
 from lacuna.llm.documents import document_id, document_key, replace_spans, whole_text
 from lacuna.llm.sparse_join import sparse_lookup
 from lacuna.llm.words import Words, ngrams, split_words
@@ -29,7 +31,12 @@ from lacuna.storage.scratch import materialize
 from lacuna.storage.sizes import spread
 
 _BLOCK_WORDS = 256
-_CHAINS = "doc_id long, source_id long, places array<int>, source_places array<int>"
+_BUCKET_BYTES = 2 * 1024 * 1024
+_SEARCH_ROWS = 20_000
+_SHARD_ROWS = 8192
+_CONTEXTS = "seed long, doc_id long, place int, last int, stretch int, shards int, context binary"
+_MATCHES = "doc_id long, place int, last int, stretch int, source_id long, source_place int, extent array<int>"
+_CHAINS = "doc_id long, source_id long, places array<int>, source_places array<int>, around array<array<int>>"
 _PASSAGES = (
     "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long, "
     "n_words long, similarity double"
@@ -40,9 +47,9 @@ _PASSAGES = (
 class Repetition:
     """What counts as a repeated passage: ``min_words`` words, of which the share ``similarity`` need no edit.
 
-    Words are compared without case and punctuation. One k-mer of ``seed_words`` words is kept in every
-    ``window``, so any unedited run of ``seed_words + window - 1`` words has a seed in both texts.
-    A chain must span as many words as such a run to be aligned.
+    Words are compared without case and punctuation, and a passage begins and ends with an unedited word.
+    One k-mer of ``seed_words`` words is kept in every ``window`` (Schleimer et al., SIGMOD 2003), so any
+    unedited run of ``seed_words + window - 1`` words has a seed in both texts, and one seed is enough.
     """
 
     min_words: int = 50
@@ -58,8 +65,8 @@ class Repetition:
 
     @property
     def context_words(self) -> int:
-        """How many words an unedited passage has at least, from its first seed on."""
-        return self.min_words - self.window + 1
+        """How far a seed's context reaches each way. Passages of twice ``min_words`` have a half that is one."""
+        return math.ceil((2 * self.min_words - 1) / self.similarity)
 
 
 def find_repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
@@ -94,14 +101,7 @@ def winnow(words: Words, rule: Repetition) -> tuple[np.ndarray, np.ndarray, np.n
     chosen = np.zeros(len(hashes), bool)
     for step in range(rule.window):
         chosen[step : step + count] |= whole & (hashes[step : step + count] == smallest)
-    owners, hashes = owners[chosen], hashes[chosen]
-    places = firsts[chosen] - words.word_offsets[owners]
-
-    # Periodic text gives one seed over and over. Number it by window, so that its matches rise on both sides.
-    run_starts = changes(owners, hashes)
-    lap = (places - places[run_starts][np.cumsum(run_starts) - 1]) // rule.window
-    kept = run_starts | changes(lap)
-    return owners[kept], places[kept], (hashes + lap.astype(np.uint64))[kept]
+    return owners[chosen], firsts[chosen] - words.word_offsets[owners[chosen]], hashes[chosen]
 
 
 def _one_text_per_id(docs: DataFrame) -> DataFrame:
@@ -116,81 +116,241 @@ def _one_text_per_id(docs: DataFrame) -> DataFrame:
 def _passages(texts: DataFrame, rule: Repetition) -> DataFrame:
     def aligned(batch: pa.RecordBatch) -> Iterator[tuple]:
         words, source = split_words(batch["own_text"].to_pylist()), split_words(batch["text"].to_pylist())
-        described = batch.select(["doc_id", "source_id", "places", "source_places", "own_origin", "source_origin"])
-        for row, (doc_id, source_id, places, source_places, origin, source_origin) in enumerate(rows_of(described)):
-            anchors = [(at - origin["word"], to - source_origin["word"]) for at, to in zip(places, source_places)]
-            for found in align(words.hashes_of(row).tolist(), source.hashes_of(row).tolist(), anchors, rule.similarity):
-                if found.stop - found.start >= rule.min_words:
-                    here = words.span(row, found.start, found.stop, origin["char"])
-                    there = source.span(row, found.source_start, found.source_stop, source_origin["char"])
-                    yield doc_id, *here, source_id, *there, found.stop - found.start, found.similarity
-
-    chains = materialize(_chains(_matches(materialize(_seeds(texts, rule)), rule), rule))
-    excerpts = _with_excerpts(chains, texts, margin=rule.min_words + rule.seed_words)
+        for row, chain in enumerate(batch.drop_columns(["own_text", "text"]).to_pylist()):
+            for found in _along(chain, words.hashes_of(row).tolist(), source.hashes_of(row).tolist(), rule):
+                here = words.span(row, found.start, found.stop, chain["own_origin"]["char"])
+                there = source.span(row, found.source_start, found.source_stop, chain["source_origin"]["char"])
+                yield chain["doc_id"], *here, chain["source_id"], *there, found.stop - found.start, found.similarity
+
+    contexts = materialize(_contexts(texts, materialize(_repeated_seeds(texts, rule)), rule))
+    chains = materialize(_chains(_matches(contexts, rule), rule))
+    excerpts = _with_excerpts(chains, texts, margin=rule.context_words)
     return map_texts(excerpts, lambda batch: columns_of(aligned(batch)), _PASSAGES).distinct()
 
 
-def _seeds(texts: DataFrame, rule: Repetition) -> DataFrame:
-    """Each seed's ``place`` in a ``doc_id``, and a hash of the ``context`` that starts there, if the text has one."""
+def _along(chain: dict, words: list, source: list, rule: Repetition) -> list[Alignment]:
+    """The passages along a chain. Where its alignment falls short, those found ``around`` its seeds stand in."""
+    origin, source_origin = chain["own_origin"]["word"], chain["source_origin"]["word"]
+    anchors = [(at - origin, to - source_origin) for at, to in zip(chain["places"], chain["source_places"])]
+    later, earlier = words, source
+    if chain["doc_id"] == chain["source_id"]:
+        border = chain["around"][0][2]
+        later, earlier = [None] * (border - origin) + words[border - origin :], source[: border - source_origin]
+    stretches = align(later, earlier, [(at, to) for at, to in anchors if to < len(earlier)], rule.similarity)
+    found = [each for each in stretches if each.stop - each.start >= rule.min_words]
+    for first, end, start, stop, source_start, source_stop in chain["around"]:
+        if not any(each.start <= first - origin and end - origin <= each.stop for each in found):
+            here, there = (start - origin, stop - origin), (source_start - source_origin, source_stop - source_origin)
+            passage = Alignment(*here, *there, fewest_edits(words[slice(*here)], source[slice(*there)]))
+            if passage.similarity >= rule.similarity:
+                found = [each for each in found if each.start < passage.start or each.stop > passage.stop] + [passage]
+    return found
+
+
+def _repeated_seeds(texts: DataFrame, rule: Repetition) -> DataFrame:
+    """The ``seeds`` of each ``doc_id`` that occur more than once.
+
+    Each has its place, a ``company`` that hashes where the other occurrences lie from there, and the number
+    of ``shards`` that they fill. Seeds travel packed by bucket, and a clash of hashes only adds candidates.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(size // _BUCKET_BYTES, cores, min(size >> 16, 1024))
+    kinds = {"seeds": np.uint32, "docs": np.int64, "places": np.int32}
+
+    def packed(batch: pa.RecordBatch) -> list:
+        owners, places, hashes = winnow(split_words(batch["text"].to_pylist()), rule)
+        bucket, order = _sorted((hashes >> 32) % buckets)
+        firsts = np.flatnonzero(changes(bucket))
+        columns = zip((hashes, batch["doc_id"].to_numpy()[owners], places), kinds.values())
+        return [bucket[firsts], *(_packed(column[order].astype(kind), firsts) for column, kind in columns)]
+
+    def repeated(bucket: pa.Table) -> pa.Table:
+        seeds, docs, places = (np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in kinds.items())
+        seeds, order = _sorted(seeds)
+        sizes = np.diff(np.flatnonzero(changes(seeds)), append=len(seeds))
+        order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        docs, places, firsts = docs[order], places[order], offsets_of(sizes)[:-1]
+        apart = places - np.repeat(np.minimum.reduceat(places, firsts), sizes)
+        members = mix(mix(docs.view(np.uint64) + MULTIPLIER) + apart.astype(np.uint64))
+        company = np.repeat(np.add.reduceat(members, firsts), sizes) + members
+        shards = np.repeat(-(-sizes // _SHARD_ROWS), sizes).astype(np.int32)
+        return pa.table({"doc_id": docs, "place": places, "company": company.astype(np.int32), "shards": shards})
+
+    seeds = map_texts(spread(texts), packed, "bucket long, seeds binary, docs binary, places binary")
+    found = seeds.groupBy("bucket").applyInArrow(repeated, "doc_id long, place int, company int, shards int")
+    by_document = found.repartition("doc_id").groupBy("doc_id")
+    return by_document.agg(F.collect_list(F.struct("place", "company", "shards")).alias("seeds"))
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of 32 bits in rising order, and where each came from."""
+    both = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+    return (both >> 32).view(np.int64), (both & 0xFFFFFFFF).view(np.int64)
+
+
+def _packed(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The bytes of the values from each of ``firsts`` to the next."""
+    offsets = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _contexts(texts: DataFrame, repeated: DataFrame, rule: Repetition) -> DataFrame:
+    """The ``context`` of each run of seeds, from ``place`` to ``last``, that follow one another wherever they occur.
+
+    Its ``stretch`` is the place since which every seed is repeated.
+    """
+    reach = rule.context_words
 
-    def seeds_of(batch: pa.RecordBatch) -> list:
+    def contexts_of(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"].to_pylist())
-        owners, places, hashes = winnow(words, rule)
-        first_in_text = np.zeros(len(hashes), bool)
-        first_in_text[np.unique(hashes + mix(owners.astype(np.uint64)), return_index=True)[1]] = True
-        firsts, context = words.word_offsets[owners] + places, hashes
-        for step in range(rule.seed_words, rule.context_words):
-            context = context * MULTIPLIER + words.hashes.take(firsts + step, mode="clip")
-        cut_short = firsts + rule.context_words > words.word_offsets[owners + 1]
-        contexts = pa.array(mix(context).astype(np.int32), mask=cut_short)
-        return [hashes.view(np.int64), batch["doc_id"].take(owners), places, contexts, first_in_text]
-
-    return map_texts(spread(texts), seeds_of, "seed long, doc_id long, place int, context int, first_in_text boolean")
-
-
-def _matches(seeds: DataFrame, rule: Repetition) -> DataFrame:
-    """Pairs of a ``place`` in a ``doc_id`` and a ``source_place`` in an earlier ``source_id`` with the same k-mer."""
-    first_of_all = F.min("doc_id"), F.expr("min_by(place, IF(first_in_text, doc_id, NULL))")
-    repeated = materialize(_with_first(seeds, ["seed"], *first_of_all).drop("first_in_text"))
-
-    earliest = F.min(F.struct("doc_id", "place"))
-    matched = "source_id AS matched_id", "source_place AS matched_place"
-    in_context = repeated.dropna().selectExpr("seed", "context", "doc_id", "place", *matched)
-    others = _with_first(in_context, ["seed", "context"], earliest["doc_id"], earliest["place"])
-    steps = F.explode(F.lit(list(range(0, rule.context_words - rule.seed_words + 1, rule.window)))).alias("step")
-    along = {name: F.col(name) + F.col("step") for name in ("place", "source_place")}
-    elsewhere = others.where("source_id != matched_id OR source_place != matched_place")
-    further = elsewhere.select("*", steps).withColumns(along)
-    return repeated.union(further.select(*repeated.columns)).where("doc_id != source_id")
-
-
-def _with_first(seeds: DataFrame, keys: list[str], source_id: Column, source_place: Column) -> DataFrame:
-    """The seeds whose ``keys`` occur more than once, with the given aggregates of those occurrences."""
-    firsts = source_id.alias("source_id"), source_place.alias("source_place"), F.count("*").alias("_rows")
-    origins = materialize(seeds.groupBy(*keys).agg(*firsts).where("_rows > 1"))
-    return salted_join(seeds, origins.drop("_rows"), keys, counts=origins)
+        owners = batch["seeds"].value_parent_indices().to_numpy()
+        places, company, shards = (column.to_numpy() for column in batch["seeds"].flatten().flatten())
+        at, order = _sorted(words.word_offsets[owners] + places)
+        firsts = np.flatnonzero(changes(at - np.arange(len(at)), company[order], owners[order]))
+        lasts = np.append(firsts, len(at))[1:] - 1
+        padded = at + reach * (owners[order] + 1)
+        codes = np.zeros(len(words.hashes) + reach * (len(batch) + 1), np.uint16)
+        codes[np.arange(len(words.hashes)) + reach * (words.owners + 1)] = words.hashes % 0xFFFE + 2
+        possible = _among_enough_seeds(padded, len(codes), rule)[firsts] & _anchoring(words, at[firsts], rule)
+        stretches = np.maximum.accumulate(np.where(changes(padded - np.arange(len(at))), np.arange(len(at)), 0))
+        firsts, lasts = firsts[possible], lasts[possible]
+        seeds = np.zeros(len(firsts), np.uint64)
+        for step in range(rule.seed_words):
+            seeds = seeds * MULTIPLIER + words.hashes[at[firsts] + step]
+        contexts = sliding_window_view(codes, 2 * reach)[padded[firsts] - reach].ravel()
+        heads, contexts = order[firsts], _packed(contexts, np.arange(len(firsts)) * 2 * reach)
+        docs = batch["doc_id"].take(owners[heads])
+        where = (places[order[chosen]] for chosen in (firsts, lasts, stretches[firsts]))
+        return [seeds.view(np.int64), docs, *where, shards[heads], contexts]
+
+    return map_texts(texts.join(repeated.hint("merge"), "doc_id"), contexts_of, _CONTEXTS)
+
+
+def _anchoring(words: Words, firsts: np.ndarray, rule: Repetition) -> np.ndarray:
+    """Which seeds are anchors. One word over and over is anchored at both ends and once in every ``min_words``."""
+    borders = np.append(np.flatnonzero(changes(words.hashes, words.owners)), len(words.hashes))
+    run = np.searchsorted(borders, firsts, side="right")
+    at_end = firsts + rule.seed_words >= borders[run]
+    return at_end | ((firsts - borders[run - 1]) % rule.min_words == 0)
+
+
+def _among_enough_seeds(places: np.ndarray, count: int, rule: Repetition) -> np.ndarray:
+    """Whether each of the repeated seeds at ``places`` lies in a stretch with as many as any passage has."""
+    least = shared_ngrams(rule.min_words, rule.seed_words, rule.similarity)
+    if rule.window > 1 or least <= 0:
+        return np.ones(len(places), bool)
+    rate = shared_ngrams(rule.min_words + 1, rule.seed_words, rule.similarity) - least
+    width = rule.min_words - rule.seed_words + 1
+    lowest = offsets_of(np.bincount(places, minlength=count)) - rate * np.arange(count + 1)
+    highest = lowest.copy()
+    for power in range(rule.min_words.bit_length()):
+        step = 1 << power
+        lowest[step:] = np.minimum(lowest[step:], lowest[:-step])
+        highest[:-step] = np.maximum(highest[:-step], highest[step:])
+    enough = offsets_of(highest[width:] - lowest[:-width] >= least - rate * width - ROUNDING)
+    return enough[places + 1] > enough[places + 1 - width]
+
+
+def _matches(contexts: DataFrame, rule: Repetition) -> DataFrame:
+    """The earliest ``source_id`` and ``source_place`` that each run of seeds repeats, and the passage's ``extent``.
+
+    Two texts are first compared only where a shared run of words opens. That search stops at a source, which
+    may end before a later one does, so the rest of a stretch with a source is then compared with all texts.
+    """
+    found = materialize(_search(contexts.withColumn("asking", F.lit(True)), rule, openings=rule.window == 1))
+    if rule.window == 1:
+        sourced = found.groupBy("doc_id", "stretch").agg(F.min("place").alias("since"))
+        asking = F.expr("(place > since) <=> true")
+        onward = contexts.join(sourced, ["doc_id", "stretch"], "left").withColumn("asking", asking)
+        found = found.union(_search(onward, rule, openings=False))
+    earliest = F.min(F.struct("source_id", "source_place", "extent")).alias("source")
+    return found.groupBy("doc_id", "place", "last").agg(earliest).select("doc_id", "place", "last", "source.*")
+
+
+def _search(contexts: DataFrame, rule: Repetition, openings: bool) -> DataFrame:
+    """Sources for the rows that are ``asking``. A frequent seed is dealt into shards, each two of which form a cell."""
+
+    def search(rows: pa.Table) -> list:
+        seeds, cells, docs, places, asking = (rows[name].to_numpy() for name in (*order, "asking"))
+        codes = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint16).reshape(len(rows), -1)
+        among = SourceSearch(np.cumsum(changes(seeds, cells)), docs, places, codes, rule.min_words, rule.similarity)
+        sources, extents = among.earliest(asking, among.lead_ins(rule.seed_words) if openings else np.arange(len(rows)))
+        own = np.flatnonzero(sources >= 0)
+        described = (rows[name].to_numpy()[own] for name in ("doc_id", "place", "last", "stretch"))
+        return [*described, docs[sources[own]], places[sources[own]], extents[own].tolist()]
+
+    def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if len(rows := pa.Table.from_batches(held)) >= _SEARCH_ROWS:
+                if last := np.flatnonzero(changes(rows["seed"].to_numpy(), rows["cell"].to_numpy()))[-1]:
+                    yield search(rows[:last])
+                    held = rows[last:].to_batches()
+        if sum(map(len, held)):
+            yield search(pa.Table.from_batches(held))
+
+    order = "seed", "cell", "doc_id", "place"
+    dealt = contexts.selectExpr("*", "pmod(xxhash64(doc_id, place), shards) AS own")
+    met = dealt.selectExpr("*", "explode(sequence(0, shards - 1)) AS other").where("shards = 1 OR own != other")
+    cells = met.withColumn("cell", F.expr("least(own, other) * shards + greatest(own, other)"))
+    grouped = cells.select(*order, "last", "stretch", "asking", "context").repartition("seed", "cell")
+    return map_partitions(grouped.sortWithinPartitions(*order), search_cells, _MATCHES)
 
 
 def _chains(matches: DataFrame, rule: Repetition) -> DataFrame:
-    """The anchors of each chain that is long enough, as rising ``places`` and ``source_places``."""
+    """The anchors of each chain, as rising ``places`` and ``source_places``, and the passages ``around`` them.
+
+    Each of those is the start and stop of the seeds that it stands for, of its words, and of its source's.
+    """
 
     def chains_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        pair = batch["matches"].value_parent_indices().to_numpy()
-        places, shifts = (column.to_numpy() for column in batch["matches"].flatten().flatten())
-        firsts = np.flatnonzero(changes(pair, shifts) | (np.diff(places, prepend=0) > rule.window))
-        lasts = np.append(firsts[1:], len(places)) - 1
-        fragments = list(map(Fragment, places[firsts].tolist(), places[lasts].tolist(), shifts[firsts].tolist()))
-        ranges = pairwise(offsets_of(np.bincount(pair[firsts])).tolist())
+        *columns, extents = batch["matches"].flatten().flatten()
+        table = np.column_stack([*columns, extents.flatten().to_numpy().reshape(-1, 5)]).tolist()
+        ranges = pairwise(offsets_of(batch["matches"].value_lengths().to_numpy()).tolist())
         for (doc_id, source_id), (start, stop) in zip(rows_of(batch.select([0, 1])), ranges):
-            for chain in best_chains(fragments[start:stop], rule.seed_words):
-                if chain[-1].last - chain[0].first >= rule.window - 1:
+            around = _fragments(table[start:stop], rule)
+            chains = best_chains(list(around), rule.seed_words)
+            if doc_id == source_id:
+                chains = (part for chain in chains for part in _clear_of_source(chain, around))
+            for chain in chains:
+                if passages := [around[fragment] for fragment in chain if around[fragment]]:
                     anchors = [(at, at + shift) for first, last, shift in chain for at in sorted({first, last})]
-                    yield doc_id, source_id, *map(list, zip(*anchors))
-
-    in_order = F.expr("sort_array(collect_set(struct(place, source_place - place AS shift))) AS matches")
-    pairs = matches.groupBy("doc_id", "source_id").agg(in_order)
-    promising = pairs.where(f"element_at(matches, -1).place - matches[0].place >= {rule.window - 1}")
-    return map_partitions(promising, lambda batches: (columns_of(chains_of(batch)) for batch in batches), _CHAINS)
+                    yield doc_id, source_id, *map(list, zip(*anchors)), passages
+
+    in_order = F.expr("sort_array(collect_list(struct(place, last, source_place, extent))) AS matches")
+    pairs = matches.where("doc_id != source_id").groupBy("doc_id", "source_id").agg(in_order)
+    return map_partitions(pairs, lambda batches: (columns_of(chains_of(batch)) for batch in batches), _CHAINS)
+
+
+def _fragments(matches: list[list[int]], rule: Repetition) -> dict[Fragment, list[int]]:
+    """The passage around each match. It stands for later matches within it, of which periodic text has many."""
+    around, latest = {}, None
+    for first, last, source_place, back, on, source_back, source_on, _ in matches:
+        if latest and last + rule.seed_words <= latest[3]:
+            latest[1] = last + rule.seed_words
+            if source_place - first == next(reversed(around)).shift:
+                around[Fragment(first, last, source_place - first)] = []
+        else:
+            here, there = (first - back, first + on), (source_place - source_back, source_place + source_on)
+            latest = [first, last + rule.seed_words, *here, *there]
+            around[Fragment(first, last, source_place - first)] = latest
+    return around
+
+
+def _clear_of_source(chain: list[Fragment], around: dict[Fragment, list[int]]) -> Iterator[list[Fragment]]:
+    """Cut a chain within one text wherever its source runs into the repeat."""
+    part, border = [], None
+    for fragment in chain:
+        if around[fragment]:
+            if border is not None and around[fragment][1] + fragment.shift > border:
+                yield part
+                part, border = [], None
+            if border is None:
+                border = around[fragment][2]
+        part.append(fragment)
+    yield part
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
@@ -201,7 +361,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
         first = f"greatest({places}[0] - {margin}, 0) div {_BLOCK_WORDS}"
         last = f"(element_at({places}, -1) + {margin}) div {_BLOCK_WORDS}"
         blocks = f"explode(sequence({first}, {last})) AS block"
-        return chains.selectExpr("doc_id", "source_id", "head", f"{holder} AS holder", blocks)
+        return chains.selectExpr("doc_id", "source_id", "head", f"{holder} AS holder", f"'{holder}' AS side", blocks)
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         words = split_words(batch["text"].to_pylist())
@@ -213,7 +373,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
                     yield holder, block, borders[block], text[borders[block] : borders[block + 1]]
 
     def excerpt(holder: str, text: str, origin: str) -> list:
-        held = f"FILTER (WHERE holder = {holder})"
+        held = f"FILTER (WHERE side = '{holder}')"
         return [
             F.expr(f"array_join(sort_array(collect_list(struct(block, piece)) {held}).piece, '') AS {text}"),
             F.expr(f"named_struct('word', min(block * {_BLOCK_WORDS}) {held}, 'char', min(char) {held}) AS {origin}"),

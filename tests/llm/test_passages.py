@@ -106,6 +106,22 @@ def test_a_partial_copy_earlier_in_the_source_does_not_hide_the_passage(spark):
     assert passage_texts(spark, rows) == Counter((100 + n, text, n, text) for n, text in passages.items())
 
 
+@pytest.mark.parametrize("shard_rows", [8192, 40])
+def test_an_edited_passage_meets_its_source_behind_unrelated_holders_of_its_seeds(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr("lacuna.llm.passages._SHARD_ROWS", shard_rows, raising=False)
+    # The edit is made up for the test.
+    passage = words(60, "familiar")
+    source, copy = " ".join(passage), " ".join([*passage[:30], "changed", *passage[31:]])
+    phrases = [(n, f"a{n} {' '.join(passage[n % 9 * 3 : n % 9 * 3 + 36])} z{n}") for n in range(99)]
+    assert passage_texts(spark, [*phrases, (200, source), (201, copy)]) == Counter([(201, copy, 200, source)])
+
+
+def test_a_source_that_ends_early_does_not_hide_a_longer_one(spark):
+    whole, opening = prose(400, "whole"), prose(60, "whole")
+    found = passage_texts(spark, [(1, opening), (2, whole), (3, whole)])
+    assert found == Counter([(2, opening, 1, opening), (3, opening, 1, opening), (3, whole, 2, whole)])
+
+
 def test_a_passage_in_many_documents_is_traced_to_the_first_alone(spark, either_layout):
     common = prose(60, "common")
     rows = [(n, f"{prose(20, n)} a{n} {common} z{n}") for n in range(150)]
