@@ -50,12 +50,13 @@ class Repetition:
     Words are compared without case and punctuation, and a passage begins and ends with an unedited word.
     One k-mer of ``seed_words`` words is kept in every ``window`` (Schleimer et al., SIGMOD 2003), so any
     unedited run of ``seed_words + window - 1`` words has a seed in both texts, and one seed is enough.
+    Every passage of the default length and similarity has an unedited run of four words.
     """
 
     min_words: int = 50
     similarity: float = 0.8
-    seed_words: int = 5
-    window: int = 12
+    seed_words: int = 4
+    window: int = 1
 
     def __post_init__(self):
         if min(self.seed_words, self.window) < 1 or not 0 < self.similarity <= 1:

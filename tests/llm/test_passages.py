@@ -122,6 +122,32 @@ def test_a_source_that_ends_early_does_not_hide_a_longer_one(spark):
     assert found == Counter([(2, opening, 1, opening), (3, opening, 1, opening), (3, whole, 2, whole)])
 
 
+def test_every_edited_passage_that_is_similar_enough_is_found(spark):
+    # The edits are made up for the test.
+    dice, rows, expected = random.Random(1), [], set()
+    for n in range(400):
+        source = words(dice.choice([50, 60, 75]), f"recall {n}")
+        places = range(4, len(source) - 1, 5) if n < 20 else dice.sample(range(1, len(source) - 1), dice.randint(6, 15))
+        copy = list(source)
+        for place in sorted(places, reverse=True):
+            copy[place : place + 1] = dice.choice([["changed"], [], ["added", copy[place]]]) if n % 2 else ["changed"]
+        rows += [(n, " ".join(source)), (1000 + n, " ".join(copy))]
+        if len(copy) >= 50 and 5 * edit_distance(copy, source) <= max(len(copy), len(source)):
+            expected.add((1000 + n, n))
+    found = passage_texts(spark, rows)
+    assert len(expected) > 200
+    assert len(expected & {(doc_id, source_id) for doc_id, _, source_id, _ in found}) == len(expected)
+    for copy, source in ((copy.split(), source.split()) for _, copy, _, source in found):
+        assert len(copy) >= 50 and 5 * edit_distance(copy, source) <= max(len(copy), len(source))
+
+
+def test_periodic_passages_are_found_whatever_their_period(spark):
+    passages = {period: " ".join((words(period, period) * 60)[:60]) for period in range(1, 31)}
+    rows = [(base + n, f"a{base + n} {text} z{base + n}") for n, text in passages.items() for base in (0, 100)]
+    found = passage_texts(spark, rows)
+    assert sum((100 + n, text, n, text) in found for n, text in passages.items()) == found.total() == len(passages)
+
+
 def test_a_passage_in_many_documents_is_traced_to_the_first_alone(spark, either_layout):
     common = prose(60, "common")
     rows = [(n, f"{prose(20, n)} a{n} {common} z{n}") for n in range(150)]
