@@ -71,11 +71,11 @@ class Repetition:
 
 
 def find_repeated_passages(docs: DataFrame, rule: Repetition = Repetition()) -> DataFrame:
-    """Each passage of a ``doc_id`` that repeats one of a ``source_doc_id``, which is smaller.
+    """Each passage of a ``doc_id`` that repeats one of a ``source_doc_id``, which is smaller or the same.
 
     ``start`` and ``end`` and those of the source are in code points, ends exclusive. A passage also has
     its ``n_words`` and a ``similarity`` that the two texts reach at least. Passages with different
-    sources may overlap. Repeats within one document are not sought.
+    sources may overlap. A source in the same document ends before its repeat starts.
 
     Null and empty texts have no passages. Rows with a null id cannot be named and take no part. Rows
     with one id are one document, whose text is the greatest of theirs. No rows give no passages. Other
@@ -321,7 +321,7 @@ def _chains(matches: DataFrame, rule: Repetition) -> DataFrame:
                     yield doc_id, source_id, *map(list, zip(*anchors)), passages
 
     in_order = F.expr("sort_array(collect_list(struct(place, last, source_place, extent))) AS matches")
-    pairs = matches.where("doc_id != source_id").groupBy("doc_id", "source_id").agg(in_order)
+    pairs = matches.groupBy("doc_id", "source_id").agg(in_order)
     return map_partitions(pairs, lambda batches: (columns_of(chains_of(batch)) for batch in batches), _CHAINS)
 
 

@@ -148,6 +148,16 @@ def test_periodic_passages_are_found_whatever_their_period(spark):
     assert sum((100 + n, text, n, text) in found for n, text in passages.items()) == found.total() == len(passages)
 
 
+def test_repeats_within_a_document_are_found_and_removed(spark):
+    passage, block = prose(70, "refrain"), prose(300, "block")
+    rows = [(1, f"{passage} {prose(99, 1)} {passage}"), (2, " ".join([block] * 3)), (3, " ".join(["again"] * 500))]
+    docs = documents(spark, rows)
+    assert all(found.source_end <= found.start for found in find_repeated_passages(docs).collect())
+    remains = {row.doc_id: " ".join(row.text.split()) for row in remove_repeated_passages(docs).collect()}
+    assert (remains[1], remains[2]) == (f"{passage} {prose(99, 1)}", block)
+    assert 40 <= len(remains[3].split()) <= 50
+
+
 def test_a_passage_in_many_documents_is_traced_to_the_first_alone(spark, either_layout):
     common = prose(60, "common")
     rows = [(n, f"{prose(20, n)} a{n} {common} z{n}") for n in range(150)]
