@@ -10,6 +10,8 @@ import random
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,9 +84,15 @@ class LicenseModel:
     threshold: float
     templates: list[list[frozenset]]
 
+    @cached_property
+    def template_pairs(self) -> frozenset:
+        return frozenset().union(*(template for family in self.templates for template in family))
+
     def classify(self, paragraphs: Sequence[str], min_similarity: float) -> Iterator[tuple[int, str, float, float]]:
         """The place, family, probability and template similarity of each paragraph that is a notice."""
-        words = split_words(paragraphs)
+        return self.classify_words(split_words(paragraphs), min_similarity)
+
+    def classify_words(self, words: Words, min_similarity: float) -> Iterator[tuple[int, str, float, float]]:
         chances = probabilities(self.vocabulary.features(words).dot(self.weights))
         for place in np.flatnonzero(chances[:, _ORDINARY] < 0.5).tolist():
             family = int(chances[place, _FIRST_FAMILY:].argmax())
@@ -134,7 +142,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     and its ``template_similarity``: the share of the closest template's word pairs that it has. A family
     that is not probable enough, or that no template confirms by ``min_similarity``, becomes ``unknown``.
     The ``license`` is the family of the likeliest notice. A licence goes before ``proprietary``, whose
-    wording often accompanies one, and that before ``unknown``; ties go to the later notice.
+    wording often accompanies one, and that before ``unknown``; ties go to the later notice. A notice may
+    be wrapped over several lines, but not over a blank one.
 
     A text without notices, also a null or empty one, has a null licence. Every row gets a result, also
     if its id is null or repeated. No rows give no result. Other columns are ignored.
@@ -144,9 +153,13 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
         texts = batch["text"].to_pylist()
         paragraphs = [(row, match) for row, text in enumerate(texts) for match in _PARAGRAPH.finditer(text)]
         notices: list[list[tuple]] = [[] for _ in texts]
-        for place, *verdict in model.classify([match[0] for _, match in paragraphs], min_similarity):
-            row, match = paragraphs[place]
-            notices[row].append((*match.span(), *verdict))
+        adjacent = [
+            row == next_row and texts[row].count("\n", match.end(), following.start()) == 1
+            for (row, match), (next_row, following) in pairwise(paragraphs)
+        ]
+        for first, last, *verdict in _notices([match[0] for _, match in paragraphs], adjacent, model, min_similarity):
+            row, match = paragraphs[first]
+            notices[row].append((match.start(), paragraphs[last][1].end(), *verdict))
         return [batch["doc_id"], notices]
 
     scanned = map_texts(spread(docs.select(document_id(), whole_text())), scan, f"doc_id long, notices {_NOTICES}")
@@ -154,6 +167,39 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     return scanned.selectExpr("doc_id", f"array_max(transform(notices, n -> {rank})).family AS license", "notices")
 
 
+def _notices(pieces: list[str], adjacent: list[bool], model: LicenseModel, min_similarity: float) -> list[tuple]:
+    """The first and last piece and the verdict of each notice.
+
+    Two ``adjacent`` pieces may be of one notice if a template's wording crosses the line break, or both look
+    like notices. Pieces are taken together if that confirms a family better than they do apart.
+    """
+    words = split_words(pieces)
+    found = {place: (place, place, *verdict) for place, *verdict in model.classify_words(words, min_similarity)}
+    offsets = words.word_offsets.tolist()
+    longest = max(len(template) for family in model.templates for template in family)
+
+    def runs_on(place: int) -> bool:
+        start, seam, stop = offsets[place : place + 3]
+        crossing = tuple(words.hashes[seam - 1 : seam + 1].tolist())
+        return start < seam < stop and (crossing in model.template_pairs or (place in found and place + 1 in found))
+
+    seams, spans = {place for place, touching in enumerate(adjacent) if touching and runs_on(place)}, []
+    for first in seams:
+        last = first
+        while last in seams and offsets[last + 1] - offsets[first + 1] <= 2 * longest:
+            last += 1
+            spans.append((first, last))
+    spans.sort(key=lambda span: (span[1] - span[0], span))
+    for first, last in spans:
+        places = range(first, last + 1)
+        parts = {found[place] for place in places if place in found}
+        if all(first <= part[0] and part[1] <= last for part in parts):
+            for _, family, chance, similarity in model.classify(["\n".join(pieces[first : last + 1])], min_similarity):
+                if family != UNKNOWN and all(similarity > part[4] for part in parts if part[2] == family):
+                    found |= dict.fromkeys(places, (first, last, family, chance, similarity))
+    return sorted(set(found.values()))
+
+
 def _sample_paragraphs(docs: DataFrame, count: int) -> list[str]:
     """Only about twice as many documents as needed are drawn, so what tasks hand in does not grow with the corpus."""
     one_in = max(docs.count() // (2 * count + 1), 1)

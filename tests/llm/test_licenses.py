@@ -1,9 +1,11 @@
 """The licence classifier on wording that it was not trained on. The notices here are made up."""
 
+import textwrap
 from collections import Counter
 
 import pytest
 
+from lacuna.llm.license_notices import PASSAGES
 from lacuna.llm.licenses import UNKNOWN, scan_licenses, train_license_model
 from lacuna.llm.queries import document_licenses
 from tests.llm.texts import awkward_rows, documents, prose, with_clashing_columns
@@ -66,6 +68,29 @@ def test_wrapped_lines_are_one_paragraph_and_a_licence_goes_before_reserved_righ
     assert [text[each.start : each.end] for each in found.notices] == ["All rights reserved.", notice]
 
 
+def test_standard_headers_keep_their_family_wherever_their_lines_break(spark, model):
+    header = (
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+        " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"
+    )
+    cases = [("MPL", header)] + [
+        (family, f"\n{mark}".join(textwrap.wrap(passages[0], width, break_long_words=False)))
+        for family, passages in PASSAGES.items()
+        for width in range(10, 90, 7)
+        for mark in ("", " * ", "-- ")
+    ]
+    found = scan_licenses(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)]), model).collect()
+    assert [cases[row.doc_id] for row in found if row.license != cases[row.doc_id][0]] == []
+    assert [(each.start, each.end) for each in min(found).notices] == [(0, len(header))]
+
+
+def test_notices_on_neighbouring_lines_stay_apart(spark, model):
+    text = "Released under the MIT License\nLicensed under the Apache License, Version 2.0\nAll rights reserved"
+    (found,) = scan_licenses(documents(spark, [(1, text)]), model).collect()
+    assert [each.family for each in found.notices] == ["MIT", "Apache", "proprietary"]
+
+
 def test_awkward_rows_are_learned_from_and_scanned_to_their_end(spark):
     rows = [(doc_id, text and f"{text}\nReleased under the MIT License.") for doc_id, text, _ in awkward_rows()]
     docs = with_clashing_columns(documents(spark, rows))
