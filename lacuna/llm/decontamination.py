@@ -12,8 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.arrays import changes, mix, offsets_of, runs
-from lacuna.llm.batches import columns_of, map_texts, text_portions, use_small_transfers
+from lacuna.llm.batches import (
+    BATCH_BYTES,
+    bounded,
+    columns_of,
+    map_partitions,
+    map_texts,
+    text_portions,
+    use_small_transfers,
+)
 from lacuna.llm.documents import KEY_TYPE, document_key, whole_text, with_decisions
+from lacuna.llm.sparse_join import sparse_lookup
 from lacuna.llm.words import ngrams, split_words
+from lacuna.operators.lookup import lookup
 from lacuna.storage.scratch import materialize
 from lacuna.storage.sizes import spread
 
@@ -37,7 +45,7 @@ class Containment:
 
     It does if it has at least the share ``threshold`` of the item's distinct shingles of ``shingle_words``
     words, ignoring case and punctuation. Such a pair is missed with ``miss_probability`` at most.
-    Items are broadcast in blocks of about ``block_bytes``, and each block costs a pass over the documents.
+    Items that fit one block of about ``block_bytes`` are broadcast. More are joined to the documents' windows.
     """
 
     shingle_words: int = 5
@@ -63,27 +71,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment
     its own text, also if its id is null or repeated. An empty table on either side gives no rows. Other
     columns are ignored.
     """
-    matches = _matches(docs, _indexes(benchmark, rule))
+    matches = _matches(docs, *_signed_items(benchmark, rule), rule)
     return matches.select("key.doc_id", *matches.columns[1:])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item.
 
-    The first block of items filters the documents where they lie, so a benchmark of one block needs no join.
+    A benchmark of one block filters the documents where they lie, without a join.
     """
-    indexes = _indexes(benchmark, rule)
-    if (first := next(indexes, None)) is None:
+    items, blocks = _signed_items(benchmark, rule)
+    if not blocks:
         return docs
-    if (second := next(indexes, None)) is not None:
-        contaminated = materialize(_matches(docs, chain([second], indexes)).select("key").distinct())
-        docs = with_decisions(docs, contaminated, "left_anti").select("row.*")
+    if blocks > 1:
+        contaminated = materialize(_matches(docs, items, blocks, rule).select("key").distinct())
+        return with_decisions(docs, contaminated, "left_anti").select("row.*")
+    index = ItemIndex(items.toArrow(), rule)
 
     @F.arrow_udf("boolean")
     def is_clean(texts: pa.Array) -> pa.Array:
         clean = np.ones(len(texts), bool)
         for portion in text_portions(texts):
-            clean[portion][[place for place, *_ in first.search(texts[portion])]] = False
+            clean[portion][[place for place, *_ in index.search(texts[portion])]] = False
         return pa.array(clean)
 
     use_small_transfers(docs.sparkSession)
@@ -107,12 +116,26 @@ class _Shingles:
         firsts = self._firsts[self.offsets[text] : self.offsets[text + 1]][chosen]
         return {self._words.spelled(first, self._width) for first in firsts.tolist()}
 
+    def window_minima(self, windows: list[int], rule: Containment) -> Iterator[tuple]:
+        """Each of the rising ``windows`` and each hash's number, with the text and MinHash value of every window."""
+        place_in_text = np.arange(len(self.hashes)) - self.offsets[self.owners]
+        # Window sizes are powers of two, so each partition's minima follow from those of the one before.
+        starts, layouts = np.arange(len(self.hashes)), []
+        for window in windows:
+            merged = np.flatnonzero(place_in_text[starts] % window == 0)
+            starts = starts[merged]
+            layouts.append((window, merged, self.owners[starts]))
+        for number, multiplier in enumerate(rule.multipliers()):
+            minima = self.hashes * multiplier
+            for window, merged, owners in layouts:
+                minima = np.minimum.reduceat(minima, merged)
+                yield window, number, owners, minima
+
 
 @dataclass(frozen=True)
 class _Partition:
-    """Items with over half of ``window`` distinct shingles: per hash, their ``minima`` in order and whose they are."""
+    """Items with over half of a window's distinct shingles: per hash, their ``minima`` in order and whose they are."""
 
-    window: int
     minima: np.ndarray
     items: np.ndarray
 
@@ -121,56 +144,52 @@ class ItemIndex:
     """The MinHash signatures of a block of items, partitioned by size."""
 
     def __init__(self, items: pa.Table, rule: Containment):
-        self._items = items
+        self._items = items.select(["item_id", "text"])
         self._rule = rule
-        signed = [_sign(items["text"][portion], rule) for portion in text_portions(items["text"])]
-        sizes, signatures = (np.concatenate(part, axis=-1) for part in zip(*signed))
-        windows = np.where(sizes > 0, 1 << np.frexp(sizes - 1)[1], 0)
-        self._partitions = []
-        for window in np.unique(windows[windows > 0]).tolist():
+        windows = items["window"].to_numpy()
+        signatures = items["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(items), -1).T
+        self._partitions = {}
+        for window in np.unique(windows).tolist():
             members = np.flatnonzero(windows == window).astype(np.int32)
             ranked = members[np.argsort(signatures[:, members], axis=1)]
-            self._partitions.append(_Partition(window, np.take_along_axis(signatures, ranked, axis=1), ranked))
+            self._partitions[window] = _Partition(np.take_along_axis(signatures, ranked, axis=1), ranked)
 
     def search(self, texts: pa.Array) -> Iterator[tuple]:
         """The place of each text that contains an item, that item's id, and the counts and share of its shingles."""
         documents = _Shingles(texts, self._rule.shingle_words)
         places, items = np.divmod(self._candidates(documents), len(self._items))
         distinct, items = np.unique(items, return_inverse=True)
-        suspects = self._items.take(distinct)
-        wanted = _Shingles(suspects["text"], self._rule.shingle_words)
-        spelled = [wanted.spelled(item) for item in range(len(suspects))]
-        for place, item in zip(places.tolist(), items.tolist()):
-            same_hash = np.flatnonzero(np.isin(documents.hashes_of(place), wanted.hashes_of(item)))
-            size = len(spelled[item])
-            if len(same_hash) / size >= self._rule.threshold:
-                shared = len(documents.spelled(place, same_hash) & spelled[item])
-                if shared / size >= self._rule.threshold:
-                    yield place, suspects["item_id"][item].as_py(), shared, size, shared / size
+        return _confirmed(documents, places, self._items.take(distinct), items, self._rule)
 
     def _candidates(self, documents: _Shingles) -> np.ndarray:
         """Each text and item, coded as one number, of which a window and the item agree in a MinHash value."""
-        place_in_text = np.arange(len(documents.hashes)) - documents.offsets[documents.owners]
-        # Window sizes are powers of two, so each partition's minima follow from those of the one before.
-        starts, layouts = np.arange(len(documents.hashes)), []
-        for partition in self._partitions:
-            merged = np.flatnonzero(place_in_text[starts] % partition.window == 0)
-            starts = starts[merged]
-            layouts.append((partition, merged, documents.owners[starts]))
-
         found = np.empty(0, np.int64)
-        for row, multiplier in enumerate(self._rule.multipliers()):
-            minima = documents.hashes * multiplier
-            for partition, merged, owners in layouts:
-                minima, known = np.minimum.reduceat(minima, merged), partition.minima[row]
-                first = np.searchsorted(known, minima)
-                if len(hits := np.flatnonzero(known.take(first, mode="clip") == minima)):
-                    hit, nth = runs(np.searchsorted(known, minima[hits], side="right") - first[hits])
-                    items = partition.items[row][first[hits][hit] + nth]
-                    found = np.union1d(found, owners[hits][hit] * len(self._items) + items)
+        for window, row, owners, minima in documents.window_minima(list(self._partitions), self._rule):
+            partition = self._partitions[window]
+            known = partition.minima[row]
+            first = np.searchsorted(known, minima)
+            if len(hits := np.flatnonzero(known.take(first, mode="clip") == minima)):
+                hit, nth = runs(np.searchsorted(known, minima[hits], side="right") - first[hits])
+                items = partition.items[row][first[hits][hit] + nth]
+                found = np.union1d(found, owners[hits][hit] * len(self._items) + items)
         return found
 
 
+def _confirmed(
+    documents: _Shingles, places: np.ndarray, suspects: pa.Table, items: np.ndarray, rule: Containment
+) -> Iterator[tuple]:
+    """Check the texts at ``places`` against the rows ``items`` of ``suspects``, on the exact shingles."""
+    wanted = _Shingles(suspects["text"], rule.shingle_words)
+    spelled = [wanted.spelled(item) for item in range(len(suspects))]
+    for place, item in zip(places.tolist(), items.tolist()):
+        same_hash = np.flatnonzero(np.isin(documents.hashes_of(place), wanted.hashes_of(item)))
+        size = len(spelled[item])
+        if len(same_hash) / size >= rule.threshold:
+            shared = len(documents.spelled(place, same_hash) & spelled[item])
+            if shared / size >= rule.threshold:
+                yield place, suspects["item_id"][item].as_py(), shared, size, shared / size
+
+
 def _sign(texts: pa.Array, rule: Containment) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of distinct shingles, and its smallest value under each hash."""
     shingles, multipliers = _Shingles(texts, rule.shingle_words), rule.multipliers()
@@ -182,28 +201,62 @@ def _sign(texts: pa.Array, rule: Containment) -> tuple[np.ndarray, np.ndarray]:
     return sizes, signatures
 
 
-def _indexes(benchmark: DataFrame, rule: Containment) -> Iterator[ItemIndex]:
-    return (ItemIndex(block, rule) for block in _blocks(benchmark, rule) if len(block))
+def _signed_items(benchmark: DataFrame, rule: Containment) -> tuple[DataFrame, int]:
+    """Each distinct ``item`` with a shingle, with its ``window`` and ``signature``, and how many blocks all fill."""
 
+    def signed(batch: pa.RecordBatch) -> list:
+        sizes, signatures = _sign(batch["text"], rule)
+        windows = np.where(sizes > 0, 1 << np.frexp(sizes - 1)[1], 0)
+        return [*batch.columns, windows, signatures.view(np.int64).T.tolist()]
 
-def _matches(docs: DataFrame, indexes: Iterator[ItemIndex]) -> DataFrame:
-    spark, texts = docs.sparkSession, spread(docs.select(document_key(), whole_text()))
-    found = [_search_block(texts, index) for index in indexes]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES)
+    distinct = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    items = map_texts(distinct, signed, "item_id long, text string, window int, signature array<long>")
+    items = materialize(items.where("window > 0").withColumn("item", F.monotonically_increasing_id()))
+    weight = F.octet_length("text") + _INDEX_BYTES_PER_HASH * len(rule.multipliers())
+    return items, -(-(items.agg(F.sum(weight)).first()[0] or 0) // rule.block_bytes)
 
 
-def _blocks(benchmark: DataFrame, rule: Containment) -> Iterator[pa.Table]:
-    """The distinct items, dealt by a hash into as many blocks as their measured size calls for."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    weight = F.octet_length("text") + _INDEX_BYTES_PER_HASH * len(rule.multipliers())
-    count = -(-(items.agg(F.sum(weight)).first()[0] or 0) // rule.block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return (items.where(block == number).toArrow() for number in range(count))
+def _matches(docs: DataFrame, items: DataFrame, blocks: int, rule: Containment) -> DataFrame:
+    if not blocks:
+        return docs.sparkSession.createDataFrame([], _MATCHES)
+    texts = spread(docs.select(document_key(), whole_text()))
+    if blocks == 1:
+        return _search_block(texts, ItemIndex(items.toArrow(), rule))
+    return _search_by_join(texts, items, rule)
 
 
 def _search_block(texts: DataFrame, index: ItemIndex) -> DataFrame:
-    def search(batch: pa.RecordBatch) -> list:
-        found = columns_of(index.search(batch["text"]))
-        return found and [batch["key"].take(list(found[0])), *found[1:]]
-
-    return materialize(map_texts(texts, search, _MATCHES))
+    return materialize(map_texts(texts, lambda batch: _keyed(batch, index.search(batch["text"])), _MATCHES))
+
+
+def _search_by_join(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    """Join the items' signatures to the windows' minima, and bring each text its suspects a batch at a time."""
+    keys = ["window", "number", "value"]
+    windows = sorted(row.window for row in items.select("window").distinct().collect())
+
+    def minima_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in bounded(batches):
+            for *kind, owners, values in _Shingles(batch["text"], rule.shingle_words).window_minima(windows, rule):
+                yield [batch["key"].take(owners), *(np.full(len(owners), each) for each in kind), values.view(np.int64)]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in bounded(batches):
+            places = batch["suspects"].value_parent_indices().to_numpy()
+            suspects = pa.Table.from_struct_array(batch["suspects"].flatten())
+            documents = _Shingles(batch["text"], rule.shingle_words)
+            yield _keyed(batch, _confirmed(documents, places, suspects, np.arange(len(places)), rule))
+
+    signatures = items.selectExpr("item", "window", "posexplode(signature) AS (number, value)")
+    minima = map_partitions(texts, minima_of, f"key {KEY_TYPE}, window int, number int, value long")
+    hits = sparse_lookup(minima, materialize(signatures.select(*keys).distinct()), keys, "left_semi")
+    pairs = materialize(hits.join(signatures, keys).select("key", "item").distinct())
+    portion = F.expr(f"sum(octet_length(text)) OVER (PARTITION BY key ORDER BY item) div {BATCH_BYTES}")
+    wanted = lookup(pairs, items.select("item", "item_id", "text"), ["item"]).withColumn("portion", portion)
+    suspects = wanted.groupBy("key", "portion").agg(F.collect_list(F.struct("item_id", "text")).alias("suspects"))
+    suspected = sparse_lookup(texts, materialize(pairs.select("key").distinct()), ["key"], "left_semi")
+    return materialize(map_partitions(suspected.join(suspects, "key"), check, _MATCHES))
+
+
+def _keyed(batch: pa.RecordBatch, matches: Iterator[tuple]) -> list:
+    found = columns_of(matches)
+    return found and [batch["key"].take(list(found[0])), *found[1:]]

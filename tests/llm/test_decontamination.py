@@ -60,6 +60,17 @@ def test_awkward_rows_and_items(spark, awkward, block_bytes):
     assert rows_of(kept, "doc_id") == Counter(zip([1, 2, 3, None, 5, -(2**63)]))
 
 
+def test_a_benchmark_of_several_blocks_stays_on_the_cluster(spark, either_layout, monkeypatch):
+    items = [(n, prose(10 + n, n)) for n in range(30)]
+    docs = [(n, f"{prose(50, f'before {n}')} {text}") for n, text in items[::3]]
+    benchmark, fetched = frame(spark, ITEMS, items), []
+    fetch = type(benchmark).toArrow
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda rows: fetched.extend(rows.columns) or fetch(rows))
+    found = find_contamination(documents(spark, docs), benchmark, Containment(block_bytes=8000))
+    assert rows_of(found) == plain_matches(docs, items)
+    assert "text" not in fetched
+
+
 def test_an_empty_side_gives_no_matches(spark, awkward, no_documents):
     assert find_contamination(no_documents, frame(spark, ITEMS, [(1, prose(9, 1))])).isEmpty()
     assert find_contamination(awkward, frame(spark, ITEMS, [(1, None)])).isEmpty()
