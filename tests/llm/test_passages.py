@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lacuna.llm import passages as operator
 from lacuna.llm.chaining import GAP_COST, Fragment, align, best_chains, chain_scores
 from lacuna.llm.passages import Repetition, find_repeated_passages, remove_repeated_passages, winnow
 from lacuna.llm.queries import repeated_passages
@@ -164,6 +165,22 @@ def test_a_passage_in_many_documents_is_traced_to_the_first_alone(spark, either_
     assert passage_texts(spark, rows) == Counter((n, common, 0, common) for n in range(1, 150))
 
 
+def test_near_copies_send_their_words_to_the_search_a_few_times_not_once_per_seed(spark, monkeypatch):
+    # The edits are made up for the test.
+    original, sent, search = words(600, "original"), [], operator._search
+    rows = [(0, " ".join(original))]
+    rows += [(n, " ".join([*original[: 5 * n], f"changed{n}", *original[5 * n + 1 :]])) for n in range(2, 100)]
+
+    def measured(contexts, *arguments, **named):
+        sizes = " + ".join(f"length({name})" for name, kind in contexts.dtypes if kind == "binary")
+        sent.append(contexts.selectExpr(f"sum({sizes})").first()[0])
+        return search(contexts, *arguments, **named)
+
+    monkeypatch.setattr(operator, "_search", measured)
+    assert passage_texts(spark, rows) == Counter((*row, *rows[0]) for row in rows[1:])
+    assert max(sent) < 3 * sum(len(text) for _, text in rows)
+
+
 def test_awkward_rows_lose_only_their_repeats(spark):
     tail = " ".join(words(90_000, "very long")[-70:])
     rows = [*awkward_rows(), (0, f"{prose(80, 'twice')} {prose(70, 'no id')} {tail}", "e")]
