@@ -19,6 +19,7 @@ from lacuna.operators.ordered import scan, total
 from lacuna.operators.precedence import winners
 from lacuna.operators.shards import ROWS_PER_SHARD_SETTING, Cuts
 from lacuna.plans import queries as plans
+from lacuna.plans import replay as replaying
 from lacuna.plans.answers import gaps_in_windows
 from lacuna.plans.replay import History, replay
 from lacuna.schemas import REASONS
@@ -166,6 +167,48 @@ def test_a_replay_pairs_requests_only_with_about_the_rows_that_they_get(spark, m
     assert sum(rows.count() for rows in pairs) <= 4 * MANY
 
 
+def history_of(spark, gaps, reasons, requests, deleted):
+    """The ``gaps`` are stored, or else opened by ``deleted`` granules before the first request."""
+    granules = [
+        {"collectionId": SEA, "beginningDateTime": str(start), "endingDateTime": str(end - timedelta(seconds=1))}
+        for *_, start, end in gaps.where(F.lit(deleted)).collect()
+    ]
+    deliveries = [message(f"m{n}", 1, "delete", granule) for n, granule in enumerate(granules)]
+    return History(
+        collections=frame(spark, schemas.COLLECTIONS.schema, [(SEA, at("1970-01-01"))]),
+        gaps=gaps.where(F.lit(not deleted)),
+        reasons=reasons,
+        tolerances=schemas.TOLERANCES.empty(spark),
+        queue_messages=frame(spark, schemas.QUEUE_MESSAGES.schema, deliveries),
+        catalog=schemas.CATALOG_COLLECTIONS.empty(spark),
+        pages=schemas.GRANULE_PAGES.empty(spark),
+        posts=schemas.POST_REQUESTS.empty(spark),
+        gets=frame(spark, schemas.GET_REQUESTS.schema, requests),
+    )
+
+
+@pytest.mark.parametrize("deleted", [False, True])
+def test_a_replay_stores_no_table_as_large_as_its_answers(spark, monkeypatch, deleted):
+    gaps, requests = hot_gaps(spark, "5000000"), [get(number, "report") for number in range(50)]
+    stored = results_of(monkeypatch, replaying, "materialize")
+    answers = replay(history_of(spark, gaps, reasons_for_all_but_one(gaps), requests, deleted))
+    counts = answers.groupBy("request_id").agg(F.count("start_ts").alias("rows"), F.count("reason").alias("known"))
+    assert rows_of(counts, "rows", "known") == Counter({(MANY, MANY - 1): len(requests)})
+    assert max(table.count() for table in stored) <= MANY
+
+
+@pytest.mark.parametrize("count", [2, 20])
+def test_a_reopened_gap_stands_whole_only_where_the_window_has_none_of_its_reasons(spark, count):
+    gap = hot_gaps(spark, f"{30 * DAY_US}").where("gap_id = 0")
+    reasons = REASONS.conform(hot_gaps(spark, "5000000").where(f"gap_id < {count}").withColumn("reason", F.lit("test")))
+    windows = [{}, {"start": "1970-01-02", "end": "1970-01-03"}, {"start": "1970-01-25", "end": "1970-01-25"}]
+    answers = replay(history_of(spark, gap, reasons, [get(n, "gaps", **each) for n, each in enumerate(windows)], True))
+    everything = [(0, at("1970-01-01") + timedelta(days=n), "test") for n in range(count)]
+    assert rows_of(answers, "request_id", "start_ts", "reason") == Counter(
+        [*everything, (1, at("1970-01-02"), "test"), (2, at("1970-01-01"), None)]
+    )
+
+
 def test_millions_of_copies_in_a_tiny_file_are_spread_at_default_settings(spark):
     copies = materialize(spark.range(3_000_000).selectExpr("'hot' AS key", "0 AS at"))
     assert reads_little(copies) and not is_small(copies)
