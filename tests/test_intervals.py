@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lacuna.functions.times import OPEN_END, from_epoch_micros, length_us
-from lacuna.operators import intervals, overlaps
+from lacuna.operators import flatten, intervals, overlaps
 from lacuna.operators.precedence import winners
 from tests.support import (
     INTERVALS,
@@ -154,6 +154,35 @@ def test_winners_of_deep_nests_across_several_chunks(spark):
         assert rows_of(won.groupBy("us").count()) == Counter([(2, 3 * depth)])
 
 
+def test_a_long_key_is_flattened_a_bounded_chunk_at_a_time(spark, monkeypatch):
+    count, whole = 400_000, flatten._flatten
+
+    def bounded(table, *arguments):
+        if len(table) > count // 4:
+            raise MemoryError(f"{len(table)} rows at once")
+        return whole(table, *arguments)
+
+    monkeypatch.setattr(flatten, "_flatten", bounded)
+    bounds = {"start_ts": from_epoch_micros("id"), "end_ts": from_epoch_micros(F.col("id") + 3)}
+    stretches = winners(spark.range(count).withColumns({"collection_id": F.lit("hot"), **bounds}), ["id"])
+    assert rows_of(stretches.groupBy(length_us().alias("us")).count()) == Counter([(1, count - 1), (3, 1)])
+
+
+@pytest.mark.parametrize("keep", [["priority"], ["odd"]])
+def test_winners_do_not_depend_on_where_chunks_end(spark, monkeypatch, keep):
+    rows = [(*row, n, n % 2) for n, row in enumerate(LOOSE_WITH_COPIES)]
+    ranked = frame(spark, f"{INTERVALS}, priority int, odd int", rows + [(None, *row[1:]) for row in rows])
+
+    def instants():
+        stretches = winners(ranked, ["priority"], keep).collect()
+        return Counter((instant, row[3]) for row in stretches for instant in seconds_of([row]))
+
+    expected = instants()
+    monkeypatch.setattr(flatten, "_ROWS_PER_CHUNK", 3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert instants() == expected
+
+
 def test_cut_by_calendar_ends_exclusively(spark):
     rows = frame(spark, INTERVALS, [("a", at("2024-02-10 12:00"), at("2024-04-01"))])
     assert rows_of(intervals.cut_by_calendar(rows, "month", "month")) == Counter(
