@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lacuna.llm import passages as operator
 from lacuna.llm.chaining import GAP_COST, Fragment, align, best_chains, chain_scores
+from lacuna.llm.contexts import SourceSearch
 from lacuna.llm.passages import Repetition, find_repeated_passages, remove_repeated_passages, winnow
 from lacuna.llm.queries import repeated_passages
 from lacuna.llm.words import split_words
@@ -181,6 +184,88 @@ def test_near_copies_send_their_words_to_the_search_a_few_times_not_once_per_see
     assert max(sent) < 3 * sum(len(text) for _, text in rows)
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """The slices that each search is given."""
+    given, search = [], operator._search
+
+    def recorded(slices, *arguments, **named):
+        given.append(rows_of(slices, "home", "shards", "doc_id", "place"))
+        return search(slices, *arguments, **named)
+
+    monkeypatch.setattr(operator, "_search", recorded)
+    return given
+
+
+def test_contexts_are_searched_once_and_in_waves(spark, monkeypatch, searched):
+    monkeypatch.setattr(operator, "_SMALLEST_WAVE_BYTES", 1, raising=False)
+    monkeypatch.setattr(operator, "_WAVE_SHARE", 0.2, raising=False)
+    texts = {n: prose(300, f"wave {n}") for n in range(30)}
+    rows = [(base + n, text) for n, text in texts.items() for base in (0, 100)]
+    assert passage_texts(spark, rows) == Counter((100 + n, text, n, text) for n, text in texts.items())
+    together = sum(searched, Counter())
+    assert set(together.values()) == {1}
+    assert max(wave.total() for wave in searched) < 0.6 * together.total()
+
+
+def test_copies_of_a_frequent_passage_do_not_visit_every_shard(spark, monkeypatch, searched):
+    monkeypatch.setattr(operator, "_SHARD_ROWS", 10)
+    common = prose(60, "common")
+    rows = [(n, f"a{n} {common} z{n}") for n in range(200)]
+    assert passage_texts(spark, rows) == Counter((n, common, 0, common) for n in range(1, 200))
+    assert {times for (_, _, doc_id, _), times in sum(searched, Counter()).items() if doc_id >= 10} == {1}
+
+
+def test_shards_do_not_change_the_passages(spark, monkeypatch):
+    # The edits are made up for the test.
+    line, passage = prose(12, "line"), words(90, "late")
+    rows = [(n, f"{prose(30, n)} {line} {' '.join(passage[n : n + 20])} z{n}") for n in range(40)]
+    rows += [(100 + n, f"a{n} {line} {' '.join(edited(passage, 9 + n))} {'tick tock ' * 4 * n}") for n in range(15)]
+    whole = passage_texts(spark, rows)
+    monkeypatch.setattr(operator, "_SHARD_ROWS", 4)
+    assert whole.total() >= 14 and passage_texts(spark, rows) == whole
+
+
+def search_of(contexts, docs, rule=Repetition()):
+    """A search among occurrences of one seed that lie far apart."""
+    starts, limits = np.arange(len(docs)) * contexts.shape[1], (rule.context_words, rule.min_words, rule.similarity)
+    return SourceSearch(np.ones(len(docs), np.uint64), docs, starts, contexts.ravel(), starts, *limits)
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.6, 0.8, 0.9])
+@pytest.mark.parametrize("line_words", [4, 22, 38])
+def test_the_index_gives_the_sources_of_a_search_of_all_pairs(line_words, similarity):
+    dice, rule, size = np.random.default_rng(line_words), Repetition(similarity=similarity), 130
+    reach, rows = rule.context_words, np.arange(size)
+    contexts = dice.integers(2, 3000, (25, 2 * reach), np.uint16)[dice.integers(25, size=size)]
+    changed = dice.random(contexts.shape) < dice.choice([0, 0.1, 0.3, 1], size)[:, None]
+    contexts[changed] = dice.integers(2, 3000, changed.sum())
+    contexts[::3, reach + 1 :] = contexts[::3, reach:-1]
+    contexts[:, reach : reach + line_words] = np.arange(line_words) + 2
+    among = search_of(contexts, rows // 2, rule)
+    aligned = np.zeros((size, size), bool)
+    for other in rows:
+        aligned[other + 1 :, other] = among._extents(rows[other + 1 :], np.full(size - other - 1, other))[:, 1]
+    for kinds in (rows, among.lead_ins(4)):
+        allowed = aligned & (kinds[:, None] != kinds)
+        expected = np.where(allowed.any(axis=1), allowed.argmax(axis=1), -1)
+        assert allowed.any() and among.earliest(rows >= 0, kinds)[0].tolist() == expected.tolist()
+
+
+def test_a_large_group_of_copies_behind_an_unrelated_holder_is_searched_in_little_memory():
+    dice, rows = np.random.default_rng(1), np.arange(16_000)
+    contexts = dice.integers(2, 60_000, (2, 248), np.uint16)[np.minimum(rows, 1)]
+    contexts[:, 124:128] = [2, 3, 4, 5]
+    tracemalloc.start()
+    try:
+        sources, _ = search_of(contexts, rows).earliest(rows >= 0, rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sources.tolist() == [-1, -1] + [1] * (len(rows) - 2)
+    assert peak < 6 * contexts.nbytes
+
+
 def test_awkward_rows_lose_only_their_repeats(spark):
     tail = " ".join(words(90_000, "very long")[-70:])
     rows = [*awkward_rows(), (0, f"{prose(80, 'twice')} {prose(70, 'no id')} {tail}", "e")]
