@@ -78,7 +78,7 @@ def update_gaps_in_order(state: Snapshot, decisions: Table, changes: DataFrame)
     standing = state.read_part(decisions, lambda stored: nearby(stored, incoming))
     # A decision beats a copy of the change that made it, so redeliveries do nothing.
     contenders = stack(standing.withColumn("stands", F.lit(True)), incoming.withColumn("stands", F.lit(False)))
-    decided = materialize(winners(contenders, ["sequence", "tiebreak", "is_gap", "stands"]))
+    decided = materialize(winners(contenders, ["sequence", "tiebreak", "is_gap", "stands"]), split_by=["stands"])
     words = decided.where("NOT stands")
     met = gaps_met(state, words)
     return [rewrite(decisions, standing, decided), rewrite_gaps(met, overrule(met, words))]
