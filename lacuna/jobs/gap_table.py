stream_service_with_retries: let each step scan only the rows it needs

Symptom: Each update scanned its inbox, attempts, listings and replay steps in full for readers that want a sliver of them, and searched twice for the gaps it meets.
Evidence: In the event log of the large input, writing about 11,000 dead letters read 960,000 attempts, dating the deletions read all steps three times, and the gap search ran inside two separate writes.
Fix: The update's intermediate tables are partitioned by what their readers filter on, and the batch times and the gaps met are computed once and reused. Applied messages no longer carry their body along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2555 -> 2563 s, shuffle 3.25 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 5.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 164 -> 164 MB; at 6 GB of input CPU 8054 -> 5562 s, shuffle 23.14 -> 23.16 GB, spill 0.00 -> 0.00 GB, read 44.52 -> 33.51 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2597 -> 1828 s, shuffle 3.09 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 5.46 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 178 -> 164 MB.

@@ -15,7 +15,7 @@ from lacuna.plans.updates import gaps_from_scratch, overrule
 from lacuna.schemas import GAPS, GRANULE_EVENTS, Table
 from lacuna.sources.granules import DELETE, INGEST
 from lacuna.storage.quarantine import as_json, quarantine, rejects
-from lacuna.storage.scratch import materialize, reusable
+from lacuna.storage.scratch import materialize
 from lacuna.storage.state import Change, Snapshot, StateStore, replace, rewrite, upsert
 
 # Which change has the last word on each stretch of time, for the queues and for the event log.
@@ -53,9 +53,9 @@ def gaps_near(state: Snapshot, intervals: DataFrame) -> DataFrame:
 
 
 def gaps_met(state: Snapshot, intervals: DataFrame) -> DataFrame:
-    """Exactly the stored gaps that overlap or touch the intervals."""
+    """Exactly the stored gaps that overlap or touch the intervals, found once for all their readers."""
     flagged = flag_overlaps(gaps_near(state, intervals), intervals, "_met", touching=True)
-    return reusable(flagged.where("_met").drop("_met"))
+    return materialize(flagged.where("_met").drop("_met"))
 
 
 def merge_touching_gaps(state: Snapshot) -> list[Change]:

@@ -30,7 +30,7 @@ from lacuna.plans.updates import overlap_totals
 from lacuna.schemas import CATALOG_COLLECTIONS, COLLECTIONS, GRANULE_PAGES, POST_REQUESTS, QUEUE_MESSAGES, Table
 from lacuna.sources import notifications
 from lacuna.sources.catalog import listed_granules, with_bounds, with_collection
-from lacuna.sources.granules import DELETE, covers
+from lacuna.sources.granules import DELETE, cover_problem, covers
 from lacuna.sources.registry import of_collections
 from lacuna.storage.quarantine import quarantine
 from lacuna.storage.scratch import materialize, side_by_side
@@ -120,16 +120,20 @@ class _Update:
 
     def changes(self, landed: DataFrame, landed_until: datetime) -> list[Change]:
         """Take in what has ``landed``, move the clock, and act on all that it has passed."""
-        seen = stack(self.state.read(PROGRESS), landed.selectExpr("feed", "sent_at AS newest"))
+        batch_id = F.when(F.col("feed").isin(*_QUEUES), F.col("number"))
+        items = stack(self.state.read(INBOX), landed).withColumn("batch_id", batch_id)
+        last_sent = materialize(items.groupBy("feed", "batch_id").agg(F.max("sent_at").alias("sent_at")))
+        seen = stack(self.state.read(PROGRESS), last_sent.selectExpr("feed", "sent_at AS newest"))
         newest = dict(_newest_of_each_feed(seen).collect())
         clock = max(landed_until, min(newest.get(feed) or datetime.min for feed in _FEEDS))
         is_due = F.col("due_at") < times.moment(clock)
 
-        inbox = materialize(_with_due_time(stack(self.state.read(INBOX), landed), newest.get(_DELIVERED)))
-        due, waiting = inbox.where(is_due), self.state.read(WAITING)
+        timed = _with_due_time(items, last_sent, newest.get(_DELIVERED))
+        inbox = materialize(timed.withColumn("is_due", is_due), split_by=["is_due", "feed"])
+        due, waiting = inbox.where("is_due"), self.state.read(WAITING)
         delivered = due.where(F.col("feed").isin(*_QUEUES)).selectExpr(f"'{_DELIVERED}' AS feed", "due_at AS newest")
         records = [
-            replace(INBOX, inbox.where(~is_due).distinct()),
+            replace(INBOX, inbox.where("NOT is_due").distinct()),
             replace(PROGRESS, _newest_of_each_feed(stack(seen, delivered))),
         ]
         if due.isEmpty() and waiting.where(is_due).isEmpty():
@@ -147,11 +151,11 @@ class _Update:
         registry = timeline.registered_since(state.read(COLLECTIONS), requests.outcomes)
         tried, listed = side_by_side(
             spark,
-            lambda: materialize(attempt_until(stack(waiting, new), registry, clock, self.policy)),
-            lambda: materialize(self._listed_granules(due, requests.outcomes, clock)),
+            lambda: self._tried_messages(stack(waiting, new), registry, clock),
+            lambda: self._listed_granules(due, requests.outcomes, clock),
         )
         applied = covers(tried.where("outcome = 'applied'"))
-        queued = timeline.as_changes(applied, "tried_at", timeline.BEFORE_POSTS, DELETE, "batch_id")
+        queued = timeline.as_changes(applied, "tried_at", timeline.BEFORE_POSTS, "is_deletion", "batch_id")
         changes = materialize(timeline.gap_changes(requests.outcomes, listed, queued))
         before = gaps_met(state, changes)
         after, overlaps = timeline.play(before, changes)
@@ -161,7 +165,7 @@ class _Update:
             replace(WAITING, stack(not_due, tried.where("outcome = 'waiting'"))),
             *self._settle(tried.where("outcome != 'waiting'"), overlaps),
             *requests.records,
-            quarantine(requests.refused, rejected_listings(listed)),
+            quarantine(requests.refused, rejected_listings(listed.where("is_flawed"))),
         ]
 
     def _new_messages(self, due: DataFrame) -> DataFrame:
@@ -175,19 +179,28 @@ class _Update:
         new = lookup(first_deliveries(deliveries), known, ["message_id"], "left_anti")
         return flag_spoiled(materialize(notifications.decode(new))).withColumn("attempts", F.lit(0))
 
+    def _tried_messages(self, waiting: DataFrame, registry: DataFrame, clock: datetime) -> DataFrame:
+        """The last attempt of each due message. Only retries and dead letters still need their body."""
+        tried = attempt_until(waiting, registry, clock, self.policy).withColumns(
+            {"is_deletion": F.expr(DELETE), "body": F.expr("IF(outcome = 'applied', NULL, body)")}
+        )
+        return materialize(tried, split_by=["outcome", "is_deletion"])
+
     def _listed_granules(self, due: DataFrame, outcomes: DataFrame, clock: datetime) -> DataFrame:
         """The entries that this update's backfills fetch, and those on new pages for earlier backfills."""
         asked_for = timeline.pages_to_backfill(self.pages.where(F.col("fetched_at") < times.moment(clock)), outcomes)
         landed = due.where("feed = 'pages'").selectExpr("number AS page_id").distinct()
         backfilled = self.state.read(REGISTRATIONS).where(NEEDS_BACKFILL).select("collection_id").distinct()
         further = of_collections(with_collection(lookup(self.pages, landed, ["page_id"], "left_semi")), backfilled)
-        return with_bounds(listed_granules(stack(asked_for, further.withColumn("listed_at", F.col("fetched_at")))))
+        listed = with_bounds(listed_granules(stack(asked_for, further.withColumn("listed_at", F.col("fetched_at")))))
+        return materialize(listed.withColumn("is_flawed", cover_problem().isNotNull()), split_by=["is_flawed"])
 
     def _settle(self, finished: DataFrame, overlaps: DataFrame) -> list[Change]:
         """Record the messages that were applied or given up, and warn of the deletions that hit a gap."""
-        count = F.expr(f"IF({DELETE} AND outcome = 'applied', coalesce(overlapped_gaps, 0), NULL)")
+        deleted = "is_deletion AND outcome = 'applied'"
+        count = F.expr(f"IF({deleted}, coalesce(overlapped_gaps, 0), NULL)")
         counted = lookup(finished, materialize(overlaps), ["message_id"], "left").withColumn("overlapped_gaps", count)
-        warnings = overlap_totals(counted.where("overlapped_gaps IS NOT NULL"), "overlapped_gaps")
+        warnings = overlap_totals(counted.where(deleted), "overlapped_gaps")
         dead = finished.where("outcome = 'dead_letter'").withColumnRenamed("batch_id", "last_batch_id")
         return [
             upsert(SETTLED, counted.withColumnRenamed("tried_at", "settled_at")),
@@ -200,10 +213,9 @@ def _newest_of_each_feed(seen: DataFrame) -> DataFrame:
     return seen.groupBy("feed").agg(F.max("newest").alias("newest"))
 
 
-def _with_due_time(items: DataFrame, last_delivery: datetime | None) -> DataFrame:
-    """A post or page is ``due_at`` its own time, and a message at its batch's."""
-    batched = items.withColumn("batch_id", F.when(F.col("feed").isin(*_QUEUES), F.col("number")))
-    timed = lookup(batched, timeline.batch_times(batched.dropna(subset="batch_id")), ["batch_id"], "left")
+def _with_due_time(items: DataFrame, last_sent: DataFrame, last_delivery: datetime | None) -> DataFrame:
+    """A post or page is ``due_at`` its own time, and a message at its batch's, which follows from ``last_sent``."""
+    timed = lookup(items, timeline.batch_times(last_sent.dropna(subset="batch_id")), ["batch_id"], "left")
     delivery = F.greatest("delivered_at", times.moment(last_delivery or datetime.min))
     due_at = F.when(F.col("batch_id").isNull(), F.col("sent_at")).otherwise(delivery)
     return timed.select(*INBOX.columns, due_at.alias("due_at"))

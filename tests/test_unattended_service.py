@@ -12,7 +12,7 @@ from lacuna.jobs import messages
 from lacuna.plans.attempts import RetryPolicy
 from lacuna.schemas import CATALOG_COLLECTIONS, GRANULE_PAGES, POST_REQUESTS, QUEUE_MESSAGES, TOLERANCES
 from lacuna.streaming import service
-from tests.scenarios import SEA, day, description, gaps_in, message, page, post, record, span, stocked
+from tests.scenarios import SEA, causes_in, day, description, gaps_in, message, page, post, record, span, stocked
 from tests.support import crash_once, rows_of, write_table
 
 FEEDS = {"ingest": QUEUE_MESSAGES, "delete": QUEUE_MESSAGES, "posts": POST_REQUESTS, "pages": GRANULE_PAGES}
@@ -83,6 +83,25 @@ def test_attempts_survive_a_stop_and_a_crash_and_see_the_registry_of_their_momen
     assert all(state.read(table).isEmpty() for table in (service.INBOX, service.WAITING, messages.DEAD_DELETIONS))
 
 
+def test_odd_input_is_settled_or_set_aside_and_what_is_not_due_waits(site):
+    name, batch, kind, _, body = message("undated", 1, "ingest", record("01-01", "01-01"))
+    site.land("ingest", (name, batch, kind, None, body), ("blank", 2, "ingest", after("00:00"), None))
+    site.land("ingest", message("kindless", 3, None, record("01-02", "01-02")))
+    name, batch, kind, _, body = message("later", 4, "delete", record("01-04", "01-04"))
+    site.land("delete", *[(name, batch, kind, day("03-01"), body)] * 2)
+    site.land("posts", post(1, "config", collections=[{"short_name": "LAND", "version": "1"}]))
+    site.land("pages", page(1, "LAND", "1", ("01-20", "01-31"), ("01-09", "01-02")), (2, "LAND", "1", day("01-01")))
+
+    site.catch_up(until=day("02-01"))
+    state = site.store.snapshot()
+    assert rows_of(state.read(service.SETTLED), "message_id", "outcome", "overlapped_gaps") == Counter(
+        [("undated", "applied", None), ("blank", "dead_letter", None), ("kindless", "applied", None)]
+    )
+    assert rows_of(state.read(service.INBOX), "feed", "message_id", "body") == Counter([("delete", "later", body)])
+    assert causes_in(state) == Counter(["reversed", "bad_page"])
+    assert gaps_in(state) == Counter([span("01-03", "01-10"), span("01-01", "01-20", LAND)])
+
+
 def test_a_waiting_message_is_retried_although_nothing_lands(site):
     site.land("delete", ("broken", 1, "delete", datetime.now(UTC).replace(tzinfo=None), None))
     running = site.start(interval="1 second", deletion_retry_seconds=8, max_attempts=2, landing_seconds=0)
