@@ -23,6 +23,7 @@ from lacuna.storage.state import Change, Snapshot, StateStore, delete, replace,
 
 _DELIVERY = "batch_id bigint, message_id string, kind string, collection_id string, cause string, body string"
 _OUTCOME = "message_id string, kind string, attempts int, last_batch_id bigint, outcome string, last_cause string"
+_BODY_IF_FAILED = "IF(cause IS NULL, NULL, body)"
 
 FAILED_DELIVERIES = Table("failed_deliveries", _DELIVERY, QUEUE_MESSAGES.key)
 ATTEMPTS = Table("delivery_attempts", _DELIVERY, QUEUE_MESSAGES.key)
@@ -135,14 +136,14 @@ def service_changes(state: Snapshot, decoded: DataFrame, with_redrive: bool = Fa
     judged = deliveries.judge_decoded(decoded, state.read(COLLECTIONS))
     if with_redrive:
         recovered = _recoverable(state)
-        judged = materialize(stack(judged.withColumn("cause", F.expr("nullif(cause, 'sibling')")), recovered))
-        failures = rewrite(FAILED_DELIVERIES, recovered, judged.where("cause IS NOT NULL"))
+        judged = _split_by_failure(stack(judged.withColumn("cause", F.expr("nullif(cause, 'sibling')")), recovered))
+        failures = rewrite(FAILED_DELIVERIES, recovered, judged.where("failed"))
     else:
-        judged = materialize(judged)
-        failures = set_failures_aside(judged)
-    succeeded = judged.where("cause IS NULL")
+        judged = _split_by_failure(judged)
+        failures = set_failures_aside(judged.where("failed"))
+    succeeded = judged.where("NOT failed")
     deleted = covers(succeeded.where(DELETE)).select("message_id", "collection_id", *BOUNDS)
-    overlaps = updates.deletion_warnings(deleted.distinct(), gaps_near(state, deleted))
+    overlaps = materialize(updates.deletion_warnings(deleted.distinct(), gaps_near(state, deleted)))
     records = [failures, add_counts(state, SERVICE_OVERLAPS, overlaps), *_follow_failures(state, judged)]
     return [*in_batch_order(state, succeeded), *records]
 
@@ -182,6 +183,12 @@ def _recoverable(state: Snapshot) -> DataFrame:
     return materialize(decoded.withColumn("cause", deliveries.own_flaw()).where("cause IS NULL"))
 
 
+def _split_by_failure(judged: DataFrame) -> DataFrame:
+    """Write the deliveries that ``failed`` apart from the others, whose body nothing reads again."""
+    flagged = judged.withColumns({"failed": F.expr("cause IS NOT NULL"), "body": F.expr(_BODY_IF_FAILED)})
+    return materialize(flagged.select(*FAILED_DELIVERIES.columns, *BOUNDS, "failed"), split_by=["failed"])
+
+
 def _follow_failures(state: Snapshot, judged: DataFrame) -> list[Change]:
     """Count attempts only from a message's first failure on, so that the tables grow with failures, not traffic."""
     troubled = stack(judged.where("cause IS NOT NULL"), state.read(ATTEMPTS)).select("message_id").distinct()
@@ -196,9 +203,10 @@ def _count_attempts(state: Snapshot, judged: DataFrame) -> list[Change]:
     def stored(table: Table) -> DataFrame:
         return state.read_part(table, lambda rows: lookup(rows, delivered, ["message_id"], "left_semi"))
 
-    fresh = ATTEMPTS.conform(judged.withColumn("body", F.expr("IF(cause IS NULL, NULL, body)")))
+    before = {table: stored(table) for table in (ATTEMPTS, RETRIES, *DEAD_LETTERS.values())}
+    fresh = ATTEMPTS.conform(judged.withColumn("body", F.expr(_BODY_IF_FAILED)))
     best = F.min(F.struct("cause", "kind", "collection_id", "body")).alias("_best")
-    known = stored(ATTEMPTS).unionByName(fresh).groupBy(*ATTEMPTS.key).agg(best).select(*ATTEMPTS.key, "_best.*")
+    known = before[ATTEMPTS].unionByName(fresh).groupBy(*ATTEMPTS.key).agg(best).select(*ATTEMPTS.key, "_best.*")
     attempts = materialize(deliveries.first_attempts(known))
     outcomes = materialize(deliveries.message_outcomes(attempts).where("outcome != 'applied'"))
     dead = outcomes.where("outcome = 'dead_letter'")
@@ -207,4 +215,4 @@ def _count_attempts(state: Snapshot, judged: DataFrame) -> list[Change]:
         RETRIES: outcomes.where("outcome = 'waiting'"),
         **{table: dead.where(F.col("kind") == kind) for kind, table in DEAD_LETTERS.items()},
     }
-    return [rewrite(table, stored(table), rows) for table, rows in results.items()]
+    return [rewrite(table, before[table], rows) for table, rows in results.items()]
